@@ -1,0 +1,35 @@
+"""Tables that are written out in code, such as default rows and lists of rules."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from coachyard.catalog.table import Table
+
+
+def literal_rows(spark: SparkSession, ddl: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
+    """A few typed rows. They go through Arrow, so reading them starts no Python worker."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """An empty table with the declared columns."""
+    return _empty(spark, [(field.name, field.type) for field in table.fields])
+
+
+def no_rows_like(rows: DataFrame) -> DataFrame:
+    """An empty batch DataFrame with the columns of ``rows``, which may be a stream."""
+    return _empty(rows.sparkSession, rows.dtypes)
+
+
+def _empty(spark: SparkSession, columns: Iterable[tuple[str, str]]) -> DataFrame:
+    nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")

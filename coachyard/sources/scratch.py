@@ -1,0 +1,39 @@
+"""Intermediate results, kept in the folder that the cluster names in ``spark.checkpoint.dir``.
+
+That folder is shared, so what is written there outlives the loss of any executor.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a folder that nothing has used yet."""
+    return f"{_scratch_root(spark).rstrip('/')}/coachyard/{purpose}-{uuid4().hex}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="coachyard-"))
+    return context.getCheckpointDir()
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back from Parquet, through ``reader`` if given.
+
+    Like a checkpoint this cuts the lineage. Unlike one it lets later steps read single columns,
+    and tells Spark the true size of the rows, from which it chooses how to join them.
+    """
+    spark = reader or rows.sparkSession
+    folder = new_scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
