@@ -1,14 +1,22 @@
-"""Trips that a bus should not have made, by its insurance and maintenance records."""
+"""The fleet at work: trips that should not have been made, and what trips earn over their cost."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coachyard.functions.terms import MONEY_TOTAL, money_sum, or_zero
 from coachyard.operators.asof import greatest_as_of
-from coachyard.plans.depot import forms_of_kind
+from coachyard.operators.joins import lookup
+from coachyard.operators.mutations import union_all
+from coachyard.operators.ordered import OrderedGroups
+from coachyard.plans.depot import bus_spending, forms_of_kind
+from coachyard.reports.common import totals
+from coachyard.sources.scratch import materialize
 from coachyard.sources.tables import Source, Tables, open_tables
 
+_DAY = 86_400
+
 
 def uninsured_trips(spark: SparkSession, source: Source) -> DataFrame:
     """Trips on a day that no policy of their bus covered, with the last day that one did.
@@ -49,5 +57,82 @@ def trips_past_maintenance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def double_booked_trips(spark: SparkSession, source: Source) -> DataFrame:
+    """Trips scheduled to start before their bus, or a person assigned to drive them, is free.
+
+    ``clashes_with`` is the earlier trip that ends last. Each trip is compared with that one alone,
+    found by a running maximum, so a bus with many trips on one day makes no pairs.
+    """
+    tables = open_tables(spark, source)
+    midnight = f"unix_date(trip_date) * {_DAY}L"
+    overnight = f"IF(scheduled_end_time < scheduled_start_time, {_DAY}, 0)"
+    slots = (
+        lookup(tables["trips"], tables["routes"], "route_id", "inner")
+        .selectExpr(
+            "trip_id",
+            "bus_id",
+            f"{midnight} + scheduled_start_time AS starts",
+            f"{midnight} + scheduled_end_time + {overnight} AS ends",
+        )
+        .where("starts IS NOT NULL AND ends IS NOT NULL")
+    )
+    crews = tables.of_kind("depot_records", "assignment").select("driver_id", "trip_id").distinct()
+    booked = {"bus_id": slots, "driver_id": lookup(crews, slots, "trip_id", "inner")}
+    slot = ["trip_id", "starts", "ends"]
+    bookings = union_all(
+        rows.selectExpr(f"'{key}' AS resource", f"{key} AS resource_id", *slot)
+        for key, rows in booked.items()
+    )
+    return (
+        OrderedGroups.of(
+            materialize(bookings.where(F.isnotnull("resource_id"))),
+            ["resource", "resource_id"],
+            ["starts", "trip_id"],
+        )
+        .with_greatest_before(busy=F.struct("ends", "trip_id"))
+        .rows.where("starts < busy.ends")
+        .selectExpr(
+            "resource",
+            "resource_id",
+            "trip_id",
+            "busy.trip_id AS clashes_with",
+            "least(ends, busy.ends) - starts AS overlap_seconds",
+        )
+    )
+
+
+def trip_margins(spark: SparkSession, source: Source) -> DataFrame:
+    """Revenue, cost and margin of every trip with recorded mileage.
+
+    A trip bears its bus's lifetime spending in proportion to miles, rounded down to cents. Miles
+    driven outside any trip keep their share.
+    """
+    tables = open_tables(spark, source)
+    logged = (
+        forms_of_kind(tables, "mileage")
+        .select("record_id", "bus_id", "trip_id", "miles_traveled")
+        .dropDuplicates(["record_id"])
+        .where("miles_traveled > 0")
+    )
+    legs = materialize(totals(logged, "bus_id", "trip_id", miles=F.sum("miles_traveled")))
+    buses = totals(legs, "bus_id", bus_miles=F.sum("miles")).join(bus_spending(tables), "bus_id")
+    # Whole hundredths multiply and divide exactly, where wide decimals would be rounded.
+    spent, own_miles, bus_miles = (
+        f"CAST({name} * 100 AS decimal(38,0))" for name in ("total_cost", "miles", "bus_miles")
+    )
+    costs = totals(
+        lookup(legs, buses, "bus_id", "inner"),
+        "trip_id",
+        miles=money_sum("miles"),
+        cost=money_sum(F.expr(f"({spent} * {own_miles} DIV {bus_miles}) * 0.01")),
+    )
+    return (
+        costs.join(tables.keys_of("trips"), "trip_id")
+        .join(totals(tables["tickets"], "trip_id", revenue=F.sum("final_price")), "trip_id", "left")
+        .withColumn("revenue", or_zero("revenue"))
+        .withColumn("margin", (F.col("revenue") - F.col("cost")).cast(MONEY_TOTAL))
+    )
+
+
 def _runs(tables: Tables) -> DataFrame:
     return tables["trips"].select("trip_id", "bus_id", "trip_date")

@@ -1,4 +1,4 @@
-"""Whether tickets were paid for."""
+"""Whether the money adds up: prices against payments, and payments against refunds."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.terms import is_registered, or_zero
 from coachyard.functions.text import is_any_of
-from coachyard.operators.mutations import latest_rows
-from coachyard.sources.tables import Source, open_tables
+from coachyard.operators.joins import lookup, narrowed
+from coachyard.operators.validation import names_where
+from coachyard.sources.tables import Source, latest_payments, open_tables
 
 
 def reconcile_ticket_payments(spark: SparkSession, source: Source) -> DataFrame:
@@ -24,9 +25,7 @@ def reconcile_ticket_payments(spark: SparkSession, source: Source) -> DataFrame:
         .select("ticket_id", "final_price")
     )
     received = F.when(is_any_of("status", ["Completed", "Refunded"]), F.col("amount"))
-    payments = latest_rows(
-        tables["payments"].withColumn("paid", received), ["payment_id"], ["updated_at"]
-    ).select("ticket_id", "paid")
+    payments = latest_payments(tables["payments"].withColumn("paid", received))
     refunds = (
         tables.of_kind("adjustments", "refund")
         .where(is_any_of("status", ["Processed"]))
@@ -39,7 +38,7 @@ def reconcile_ticket_payments(spark: SparkSession, source: Source) -> DataFrame:
         " WHEN paid > final_price THEN 'overpaid' END"
     )
     return (
-        prices.unionByName(payments, allowMissingColumns=True)
+        prices.unionByName(payments.select("ticket_id", "paid"), allowMissingColumns=True)
         .unionByName(refunds, allowMissingColumns=True)
         .groupBy("ticket_id")
         .agg(
@@ -50,3 +49,34 @@ def reconcile_ticket_payments(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("finding", finding)
         .where("final_price IS NOT NULL AND finding IS NOT NULL")
     )
+
+
+def suspect_refunds(spark: SparkSession, source: Source) -> DataFrame:
+    """Refunds that contradict the payment they name, which no single-row rule can see.
+
+    ``findings`` lists ``other_ticket`` if the two name different tickets, ``before_payment`` if
+    the refund is the older, and ``exceeds_payment`` if it is one of several processed refunds, or
+    the only one, that return more than was paid.
+    """
+    tables = open_tables(spark, source)
+    refunds = (
+        tables.of_kind("adjustments", "refund")
+        .withColumn("returned", F.when(is_any_of("status", ["Processed"]), F.col("amount")))
+        .select("adjustment_id", "payment_id", "ticket_id", "adjustment_date", "returned")
+        .distinct()
+    )
+    payments = (
+        latest_payments(narrowed(tables["payments"], refunds, "payment_id"))
+        .selectExpr("payment_id", "ticket_id AS paid_ticket_id", "payment_date", "amount AS paid")
+        .join(refunds.groupBy("payment_id").agg(F.sum("returned").alias("in_all")), "payment_id")
+    )
+    findings = {
+        "other_ticket": "ticket_id <> paid_ticket_id",
+        "before_payment": "adjustment_date < payment_date",
+        "exceeds_payment": "returned IS NOT NULL AND in_all > paid",
+    }
+    return (
+        lookup(refunds, payments, "payment_id", "inner")
+        .select("adjustment_id", "payment_id", names_where(findings).alias("findings"))
+        .where("size(findings) > 0")
+    )

@@ -380,7 +380,8 @@ OPERATIONAL = Catalog(
     Table(
         "LifetimeBusCost",
         *owned_by("Buses", "bus_id"),
-        decimal("total_cost", default=0),
+        # Wider than any single amount, because it sums a lifetime of them.
+        decimal("total_cost", 30, default=0),
         moment("last_updated", optional=True, default=Current.TIME),
         not_negative("total_cost"),
     ),

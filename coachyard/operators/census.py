@@ -89,8 +89,9 @@ def _key_counts(
         f"array({', '.join(str(number or 'NULL') for number in numbers)})"
         for numbers in slots.values()
     )
+    scans = [tables[name].selectExpr(f"inline(array({', '.join(uses[name])}))") for name in uses]
     return [
-        union_all(tables[name].selectExpr(f"inline(array({', '.join(uses[name])}))") for name in uses)
+        union_all(scans)
         .where("slot = 0 OR id IS NOT NULL")
         .groupBy("key_no", "id", "text")
         .agg(F.expr(tally))

@@ -19,7 +19,7 @@ from coachyard.policy import BUSINESS_DATE
 
 @dataclass(frozen=True)
 class Stamp:
-    """The values of defaults that depend on the run. Spark supplies ``now`` and ``user`` if unset."""
+    """The defaults that depend on the run. Spark supplies ``now`` and ``user`` if unset."""
 
     today: date = BUSINESS_DATE
     now: datetime | None = None

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.operators.sizing import hot_keys, is_small
+from coachyard.operators.sizing import hot_keys, is_small, measured, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -50,13 +50,32 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return rows
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``table``, less its rows with a key that ``rows`` lacks if that can be had without a shuffle.
+
+    Spark cannot broadcast the kept side of an outer or anti join, so a few new rows would drag a
+    whole stored table through a shuffle. Their keys can be broadcast to cut it down beforehand.
+    """
+    if is_small(table):
+        return table
+    keys = measured(rows.select(key).distinct())
+    return table.join(keys, key, "left_semi") if is_small(keys) else table
+
+
+def unseen(rows: DataFrame, seen: DataFrame | None, key: str) -> DataFrame:
+    """The rows whose key is not in ``seen``, which may be far larger, or not exist yet."""
+    if seen is None:
+        return rows
+    return lookup(rows, narrowed(seen.select(key), rows, key).distinct(), key, "left_anti")
+
+
 def _join(rows: DataFrame, step: Lookup, hot_hashes: Sequence[int]) -> DataFrame:
     partner = {name: f"_partner_{name}" for name in step.on}
     table = step.table.withColumnsRenamed(partner)
     equals = "<=>" if step.nulls_match else "="
     conditions = [f"{name} {equals} {partner[name]}" for name in step.on]
     if hot_hashes:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_partitions(rows)
         listed = ", ".join(f"{value}L" for value in hot_hashes)
         types = dict(rows.dtypes)
         own_key = ", ".join(step.on)

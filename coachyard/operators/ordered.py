@@ -41,6 +41,7 @@ def _nearest(pick: Callable[[str, Column], Column], backwards: bool) -> _Scan:
 
 _PREVIOUS = _nearest(F.max_by, backwards=False)
 _NEXT = _nearest(F.min_by, backwards=True)
+_MAX_BEFORE = _Scan(running=F.max, of_slice=lambda value, _: F.max(value), combine=F.greatest)
 _SUM_BEFORE = _Scan(
     running=F.sum,
     of_slice=lambda value, _: F.sum(value),
@@ -69,7 +70,7 @@ class OrderedGroups:
         ``gauge`` can stand in for ``rows`` when group sizes are checked, if it is cheaper to read.
         """
         if not group or hot_keys(rows if gauge is None else gauge, [group])[0]:
-            # The ranges come from a sample, so the slices are stored before anything relies on them.
+            # The ranges come from a sample, so slices are stored before anything relies on them.
             ranged = rows.repartitionByRange(*group, *order)
             rows = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
         return cls(rows, group, order)
@@ -89,6 +90,10 @@ class OrderedGroups:
         """Add, for each expression, its first non-null value in the group's later rows."""
         return self._scan(_NEXT, values)
 
+    def with_greatest_before(self, **values: Column) -> OrderedGroups:
+        """Add, for each expression, its greatest value in the group's earlier rows."""
+        return self._scan(_MAX_BEFORE, values)
+
     def with_position(self, name: str) -> OrderedGroups:
         """Add each row's place in its group, counted from 1 in 64 bits."""
         earlier = self._scan(_SUM_BEFORE, {name: F.lit(1)})._rows

@@ -25,7 +25,7 @@ from coachyard.catalog.guards import (
 from coachyard.catalog.reporting import AUDIT_LOG, BUSES, CUSTOMERS, TRIPS
 from coachyard.operators.audit import AUDIT_TYPES, audit_rows
 from coachyard.operators.guarding import STATEMENT, guarded_images, judge_statements
-from coachyard.operators.joins import lookup
+from coachyard.operators.joins import lookup, unseen
 from coachyard.operators.mutations import apply_patch, union_all
 from coachyard.operators.replay import change_images, net_patch, row_versions
 from coachyard.session import map_concurrently
@@ -75,7 +75,7 @@ def stage_changes(
     rejected = warehouse.read_if_stored(STATEMENT_VERDICTS)
     changes = tables.changes_to(*[guard.table for guard in guards], ops=ops)
     judged = judge_statements(changes, guards, rejected).dropDuplicates(["change_id"])
-    judged = materialize(judged if log is None else judged.join(log, "change_id", "left_anti"))
+    judged = materialize(unseen(judged, log, "change_id"))
     staged = StagedChanges({}, {}, {})
 
     def replay(guard: Guard) -> None:
@@ -125,7 +125,7 @@ def _apply(
 def apply_guarded_changes(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Apply the whole feed under all four guards in one commit, and report each statement's fate."""
+    """Apply the whole feed under all four guards in one commit; report each statement's fate."""
     verdicts = _apply(spark, source, output, *GUARDS).read(STATEMENT_VERDICTS)
     return verdicts.select(*STATEMENT, "accepted", "rows_sent", "rows_applied", "prices_kept")
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coachyard.catalog.reporting import CONSTRAINTS, REPORTING, TICKETS, TRIP_IN_SERVICE_YEARS
+from coachyard.functions.text import folded
 from coachyard.operators.census import count_violations
-from coachyard.operators.joins import lookup
-from coachyard.operators.mutations import delete_where, update_where
+from coachyard.operators.joins import lookup, unseen
+from coachyard.operators.mutations import delete_where, union_all, update_where
 from coachyard.operators.validation import with_failed_rules
 from coachyard.policy import BUSINESS_DATE, FIRST_SERVICE_DAY
 from coachyard.sources.scratch import materialize
@@ -17,6 +18,7 @@ from coachyard.sources.warehouse import Append, Replace, Upsert, Warehouse
 
 REPAIRED_TRIPS = "repaired_trips"
 CONSTRAINT_STATUS = "constraint_status"
+ACCOUNT_MERGES = "account_merges"
 CLEAN_TICKETS = "clean_tickets"
 TICKET_QUARANTINE = "ticket_quarantine"
 INSERT_LOG = "ticket_insert_log"
@@ -74,6 +76,40 @@ def add_reporting_constraints(
     return status.select("rule_no", "table_name", "violations")
 
 
+def merge_customer_accounts(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Fold accounts that share an email into the lowest id, so that emails can be made unique.
+
+    The merged accounts' tickets move to it in the same commit. Returns ``account_merges``, which
+    lists every account that has gone. Blank and null emails identify nobody and merge nothing.
+    """
+    warehouse = Warehouse(spark, output)
+    tables = open_tables(spark, source).updated_by(warehouse)
+    customers, tickets = tables["customers"], tables["tickets"]
+    emails = customers.select("customer_id", folded("email").alias("email")).where("email <> ''")
+    keepers = emails.groupBy("email").agg(F.min("customer_id").alias("merged_into"))
+    held = tickets.groupBy("customer_id").agg(F.count("*").alias("tickets_moved"))
+    merges = materialize(
+        lookup(emails, keepers, "email")
+        .where("customer_id <> merged_into")
+        .join(held, "customer_id", "left")
+        .fillna(0, ["tickets_moved"])
+        .drop("email")
+    )
+    moved = lookup(tickets, merges, "customer_id").withColumn(
+        "customer_id", F.coalesce("merged_into", "customer_id")
+    )
+    warehouse.commit(
+        {
+            "customers": Replace(customers.join(merges, "customer_id", "left_anti")),
+            "tickets": Replace(moved.select(*tickets.columns)),
+            ACCOUNT_MERGES: Append(merges),
+        }
+    )
+    return warehouse.read(ACCOUNT_MERGES)
+
+
 def delete_invalid_tickets(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -85,7 +121,7 @@ def delete_invalid_tickets(
 
 
 def quarantine_tickets(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Split tickets into ``clean_tickets`` and ``ticket_quarantine``, and list each bad one's faults."""
+    """Split tickets into ``clean_tickets`` and ``ticket_quarantine``; list the faults found."""
     tables = open_tables(spark, source)
     parents = {link.parent: tables[link.parent] for link in TICKETS.foreign_keys}
     judged = with_failed_rules(tables["tickets"], TICKETS, parents)
@@ -114,18 +150,18 @@ def insert_tickets_checked(
     tables = tables.updated_by(warehouse)
 
     sent = tables.changes_to(TICKETS, ops="I").select("change_id", "statement_id", *TICKETS.columns)
-    claims = sent.select("ticket_id", "change_id")
-    inserts = sent.distinct()
-    if (log := warehouse.read_if_stored(INSERT_LOG)) is not None:
-        inserts = inserts.join(log, "change_id", "left_anti")
-        claims = claims.unionByName(log.select(*claims.columns))
-    # Each key that is still free, with the one change that may take it.
-    free_keys = (
+    log = warehouse.read_if_stored(INSERT_LOG)
+    inserts = unseen(sent.distinct(), log, "change_id")
+    claims = union_all(
+        rows.select("ticket_id", "change_id") for rows in (sent, log) if rows is not None
+    )
+    first_claims = (
         claims.where(F.isnotnull("ticket_id"))
         .groupBy("ticket_id")
         .agg(F.min("change_id").alias("change_id"))
-        .join(tables["tickets"], "ticket_id", "left_anti")
-        .selectExpr("change_id", "TRUE AS has_key")
+    )
+    free_keys = unseen(first_claims, tables["tickets"], "ticket_id").selectExpr(
+        "change_id", "TRUE AS has_key"
     )
     parents = {name: tables[name] for name in ("trips", "customers")}
     judged = materialize(

@@ -8,25 +8,34 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coachyard.catalog.feeds import DEPOT_RECORDS
 from coachyard.catalog.fields import decimal, key
 from coachyard.catalog.operational import DEPOT_TABLES, OPERATIONAL
 from coachyard.catalog.table import Table
 from coachyard.functions.terms import or_zero
-from coachyard.operators.conform import Stamp, read_forms
+from coachyard.operators.conform import Stamp, complete_rows, read_forms
 from coachyard.operators.identity import with_identity
+from coachyard.operators.joins import unseen
 from coachyard.operators.mutations import union_all
 from coachyard.operators.validation import LOADED, screen
 from coachyard.plans.loading import LOAD_CUTS, split_into_loads
 from coachyard.policy import BUSINESS_DATE
 from coachyard.session import map_concurrently
+from coachyard.sources.scratch import materialize
 from coachyard.sources.tables import Source, Tables, open_tables
 from coachyard.sources.warehouse import Append, Upsert, Warehouse
 
+DEPOT_LOAD_LOG = "depot_load_log"
 DEPOT_QUARANTINE = "depot_quarantine"
 FUEL_COSTS = "fuel_costs"
 RECORD_IDENTITIES = "record_identities"
 LIFETIME_COST = OPERATIONAL["LifetimeBusCost"]
 
+_OUTCOME = ("record_id", "kind", "outcome")
+_UNUSABLE_FORM = (
+    "CASE WHEN malformed THEN 'malformed' WHEN size(bad_fields) > 0 THEN 'unreadable' END"
+)
+
 # The fields, over all kinds of form, that say what was spent on a bus.
 _SPENDING = Table(
     "spending",
@@ -103,10 +112,8 @@ def assign_identity(
 
 def issue_identities(warehouse: Warehouse, load: DataFrame) -> None:
     """Append keys for the records of a load that have none, continuing from the stored keys."""
-    records = load.select("record_id", "kind", "sent_at").distinct()
     issued = warehouse.read_if_stored(RECORD_IDENTITIES)
-    if issued is not None:
-        records = records.join(issued, "record_id", "left_anti")
+    records = unseen(load.select("record_id", "kind", "sent_at").distinct(), issued, "record_id")
     numbered = with_identity(records, "identity_id", ["sent_at", "record_id"], ["kind"], issued)
     warehouse.commit({RECORD_IDENTITIES: Append(numbered.drop("sent_at"))})
 
@@ -116,60 +123,74 @@ def load_depot_records(
 ) -> DataFrame:
     """Load new depot forms into their seven operational tables, and report each form's outcome.
 
-    Loaded rows get consecutive ids and keep their ``record_id``. All others go, with payload and
-    outcome, to ``depot_quarantine``. A record that an earlier run has seen is not judged again,
-    so ids stay stable as the feed grows.
+    Loaded rows get consecutive ids. All others go, with payload and outcome, to
+    ``depot_quarantine``. ``depot_load_log`` ties each record to its outcome and its row; a record
+    that is in it is not judged again, so ids stay stable as the feed grows.
     """
     tables = open_tables(spark, source)
     tables.verify("depot_records")
     warehouse = Warehouse(spark, output)
     parents = {"Buses": tables["buses"], "Trips": tables["trips"]}
-    unusable = F.expr(
-        "CASE WHEN malformed THEN 'malformed' WHEN size(bad_fields) > 0 THEN 'unreadable' END"
-    )
+    records = tables.of_kind("depot_records", *DEPOT_TABLES).distinct()
+    records = unseen(records, warehouse.read_if_stored(DEPOT_LOAD_LOG), "record_id")
+    # Stored by kind, the feed is read and shuffled once rather than once for each table.
+    records = materialize(records, partition_by=["kind"])
 
-    def load(kind: str) -> tuple[DataFrame, DataFrame]:
+    def judge(kind: str) -> DataFrame:
         table = DEPOT_TABLES[kind]
+        forms = read_forms(records.where(F.col("kind") == kind), table, Stamp(today))
+        forms = forms.withColumn("outcome", F.expr(_UNUSABLE_FORM))
         stored = warehouse.read_if_stored(table.name)
-        records = tables.of_kind("depot_records", kind).distinct()
-        if DEPOT_QUARANTINE in warehouse:
-            records = records.join(_outcomes(warehouse, [kind]), "record_id", "left_anti")
-        forms = read_forms(records, table, Stamp(today)).withColumn("outcome", unusable)
-        judged = screen(forms, table, parents, "record_id", stored, today)
-        good = judged.where(F.col("outcome") == LOADED).select(*table.columns[1:], "record_id")
-        return (
-            with_identity(good, table.id_column, ["record_id"], issued=stored).select(
-                *table.columns, "record_id"
-            ),
-            judged.where(F.col("outcome") != LOADED).select(*records.columns, "outcome"),
-        )
+        return screen(forms, table, parents, "record_id", stored, today)
 
-    good, bad = zip(*map_concurrently(spark, load, DEPOT_TABLES), strict=True)
-    writes = {t.name: Append(rows) for t, rows in zip(DEPOT_TABLES.values(), good, strict=True)}
-    warehouse.commit({**writes, DEPOT_QUARANTINE: Append(union_all(bad))})
-    return _outcomes(warehouse, list(DEPOT_TABLES))
-
-
-def _outcomes(warehouse: Warehouse, kinds: Sequence[str]) -> DataFrame:
-    loaded = [
-        warehouse.read(DEPOT_TABLES[kind].name).selectExpr(
-            "record_id", f"'{kind}' AS kind", f"'{LOADED}' AS outcome"
-        )
-        for kind in kinds
+    judged = dict(zip(DEPOT_TABLES, map_concurrently(spark, judge, DEPOT_TABLES), strict=True))
+    outcomes = union_all(
+        forms.select(*DEPOT_RECORDS.columns, "outcome") for forms in judged.values()
+    )
+    loaded = F.col("outcome") == LOADED
+    numbered = _with_row_ids(warehouse, outcomes.where(loaded).select(*_OUTCOME))
+    failed = outcomes.where(~loaded)
+    log = numbered.unionByName(failed.select(*_OUTCOME), allowMissingColumns=True)
+
+    writes = {DEPOT_QUARANTINE: Append(failed), DEPOT_LOAD_LOG: Append(log)}
+    for kind, table in DEPOT_TABLES.items():
+        ids = numbered.where(F.col("kind") == kind).withColumnRenamed("row_id", table.id_column)
+        rows = judged[kind].join(ids, "record_id").select(*table.columns)
+        writes[table.name] = Append(rows, properties=table.describe())
+    warehouse.commit(writes)
+    return warehouse.read(DEPOT_LOAD_LOG).select(*_OUTCOME)
+
+
+def _with_row_ids(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Number the records of all kinds in one sort, each continuing after its table's last id."""
+    issued = [
+        warehouse.read(table.name).selectExpr(f"'{kind}' AS kind", f"{table.id_column} AS row_id")
+        for kind, table in DEPOT_TABLES.items()
+        if table.name in warehouse
     ]
-    failed = warehouse.read(DEPOT_QUARANTINE).where(F.col("kind").isin(*kinds))
-    return union_all([*loaded, failed.select("record_id", "kind", "outcome")])
+    counters = union_all(issued) if issued else None
+    return materialize(with_identity(records, "row_id", ["record_id"], ["kind"], counters))
 
 
 def lifetime_bus_cost(
     spark: SparkSession, source: Source, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Store what each bus has cost in fuel, upkeep and insurance. Only amounts above 0 count.
+    """What each bus has cost in fuel, upkeep and insurance. Only amounts above 0 count.
 
-    Rows are upserted by bus and stamped with ``last_updated``. The total is stored in a wider
-    type than a single form's amounts, because a sum of them can outgrow that type.
+    The totals are upserted into ``LifetimeBusCost``, stamped with ``now`` or the time of the run.
     """
-    tables = open_tables(spark, source)
+    costs = materialize(bus_spending(open_tables(spark, source)))
+    totals = Upsert(
+        complete_rows(costs, LIFETIME_COST, Stamp(now=now)),
+        LIFETIME_COST.key,
+        properties=LIFETIME_COST.describe(),
+    )
+    Warehouse(spark, output).commit({LIFETIME_COST.name: totals})
+    return costs
+
+
+def bus_spending(tables: Tables) -> DataFrame:
+    """One row per bus with its exact costs by sort, and their total rounded to cents."""
     upkeep = ("maintenance", "cleaning", "damage")
     spent = (
         read_forms(tables.of_kind("depot_records", "fuel", "insurance", *upkeep), _SPENDING)
@@ -185,7 +206,7 @@ def lifetime_bus_cost(
         .groupBy("bus_id")
         .agg(*[F.sum(name).alias(name) for name in ("fuel", "upkeep", "insurance")])
     )
-    costs = (
+    return (
         tables["buses"]
         .join(spent, "bus_id", "left")
         .select(
@@ -195,11 +216,6 @@ def lifetime_bus_cost(
             or_zero("insurance").alias("insurance_cost"),
         )
         .selectExpr(
-            "*",
-            "CAST(fuel_cost + upkeep_cost + insurance_cost AS decimal(30,2)) AS total_cost",
-            f"{Stamp(now=now).default_sql(LIFETIME_COST.field('last_updated'))} AS last_updated",
+            "*", "CAST(fuel_cost + upkeep_cost + insurance_cost AS decimal(30,2)) AS total_cost"
         )
     )
-    warehouse = Warehouse(spark, output)
-    warehouse.commit({LIFETIME_COST.name: Upsert(costs, LIFETIME_COST.key)})
-    return warehouse.read(LIFETIME_COST.name).drop("last_updated")

@@ -13,6 +13,7 @@ from coachyard.catalog.reporting import REPORTING
 from coachyard.catalog.rules import sql_literal
 from coachyard.catalog.table import Table
 from coachyard.operators.conform import complete_rows
+from coachyard.operators.joins import narrowed
 from coachyard.operators.mutations import latest_rows, newer_rows, union_all
 from coachyard.operators.validation import LOADED, screen
 from coachyard.plans.operational import MONEY_TABLES, money_rows
@@ -131,7 +132,8 @@ def merge_payment_load(warehouse: Warehouse, load: DataFrame) -> None:
     key, recency = ["payment_id"], ["updated_at"]
     versions = latest_rows(load, key, recency)
     if CURRENT_PAYMENTS in warehouse:
-        versions = newer_rows(versions, warehouse.read(CURRENT_PAYMENTS), key, recency)
+        stored = narrowed(warehouse.read(CURRENT_PAYMENTS), load, "payment_id")
+        versions = newer_rows(versions, stored, key, recency)
     warehouse.commit({CURRENT_PAYMENTS: Upsert(versions, key)})
 
 

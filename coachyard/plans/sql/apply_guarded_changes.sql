@@ -10,7 +10,8 @@ WITH RECURSIVE sent AS (
     FROM row_changes
     WHERE target_table IN ('tickets', 'trips', 'buses', 'customers')
 ), steps AS (
-    SELECT *, row_number() OVER (PARTITION BY target_table, id ORDER BY changed_at, change_id) AS step
+    SELECT *,
+           row_number() OVER (PARTITION BY target_table, id ORDER BY changed_at, change_id) AS step
     FROM sent
     WHERE accepted AND id IS NOT NULL
 ), originals AS (

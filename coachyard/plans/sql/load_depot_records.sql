@@ -34,7 +34,8 @@ WITH declared (kind, field, type, size, mandatory, fallback) AS (
 ), cells AS (
     SELECT record_id, field, mandatory,
            if(field IN json_keys(form), form ->> field, fallback) AS sent,
-           try_cast(regexp_extract(sent, '^ *([+-]?\d+(\.\d+)?) *$', 1) AS DECIMAL(18, 2)) AS figure,
+           try_cast(regexp_extract(sent, '^ *([+-]?\d+(\.\d+)?) *$', 1) AS DECIMAL(18, 2))
+               AS figure,
            try_cast(regexp_extract(sent, '^\d{4}-\d\d-\d\d$') AS DATE) AS dated,
            sent IS NOT NULL AND CASE type
                WHEN 'number' THEN (abs(figure) < (10 ** (size - 2))::BIGINT) IS NOT TRUE

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coachyard.catalog.feeds import EXTRACT, FEEDS, PAYMENTS
-from coachyard.catalog.rules import Family
+from coachyard.catalog.rules import Check, Family
+from coachyard.catalog.table import Table
+from coachyard.operators.joins import narrowed
 from coachyard.operators.mutations import union_all
-from coachyard.operators.validation import check_violations
-from coachyard.sources.tables import Source, open_tables
+from coachyard.operators.validation import any_broken_sql, check_violations
+from coachyard.sources.tables import Source, latest_payments, open_tables
 
 _COLUMN_NAME = "columns[0] AS column_name"
 
@@ -47,14 +51,18 @@ def check_lengths(spark: SparkSession, source: Source) -> DataFrame:
 
 def _violations(spark: SparkSession, source: Source, family: Family, *details: str) -> DataFrame:
     tables = open_tables(spark, source)
-    found = []
-    for table in EXTRACT.values():
-        checks = [check for check in table.checks if check.family is family]
-        if not checks:
-            continue
-        if table in FEEDS and table is not PAYMENTS:
-            # Repeats are dropped from the few findings, which spares the feed a shuffle.
-            found.append(check_violations(tables[table.name], table, checks).distinct())
-        else:
-            found.append(check_violations(tables.settled(table.name), table, checks))
+    found = [
+        _table_violations(tables[table.name], table, checks)
+        for table in EXTRACT.values()
+        if (checks := [check for check in table.checks if check.family is family])
+    ]
     return union_all(found).selectExpr("table_name", "row_id", *details)
+
+
+def _table_violations(rows: DataFrame, table: Table, checks: Sequence[Check]) -> DataFrame:
+    """Feeds are filtered before their repeats and old versions go, which spares them a shuffle."""
+    if table is PAYMENTS:
+        suspects = narrowed(rows, rows.where(any_broken_sql(checks)), table.id_column)
+        return check_violations(latest_payments(suspects), table, checks)
+    found = check_violations(rows, table, checks)
+    return found.distinct() if table in FEEDS else found

@@ -14,4 +14,6 @@ WITH latest AS (
     UNION SELECT 'adjustments', adjustment_id, 'initiated_by', initiated_by, ['customer', 'company']
           FROM adjustments WHERE kind = 'cancellation'
 )
-SELECT * EXCLUDE (allowed) FROM listed WHERE NOT list_contains(allowed, lower(rtrim(bad_value, ' ')))
+SELECT * EXCLUDE (allowed)
+FROM listed
+WHERE NOT list_contains(allowed, lower(rtrim(bad_value, ' ')))

@@ -20,7 +20,7 @@ def all_jobs() -> dict[str, Job]:
     for package in (import_module(f"coachyard.{name}") for name in _PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, member in vars(import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
+                if inspect.isfunction(member) and _is_job(member):
                     jobs[name] = member
     return jobs
 

@@ -43,7 +43,7 @@ def customer_ticket_summary(
 def top_routes_by_weekday(
     spark: SparkSession, source: Source, year: int = 2016, n: int = 5
 ) -> DataFrame:
-    """For each weekday of the timetable, the ``n`` routes that ran most trips, with their origin."""
+    """For each timetable weekday, the ``n`` routes that ran most trips, with their origin."""
     tables = open_tables(spark, source)
     origins = tables["cities_states"].selectExpr(
         "city_state_id AS city_state_id_origin", "name AS origin_city"

@@ -6,6 +6,7 @@ That folder is shared, so what is written there outlives the loss of any executo
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet, through ``reader`` if given.
 
     Like a checkpoint this cuts the lineage. Unlike one it lets later steps read single columns,
@@ -35,5 +38,5 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     folder = new_scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

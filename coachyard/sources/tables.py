@@ -89,7 +89,7 @@ class Tables:
     def settled(self, name: str) -> DataFrame:
         """A table with one row per key: repeats count once, and payments at their latest."""
         if name == "payments":
-            return latest_rows(self[name], ["payment_id"], ["updated_at"])
+            return latest_payments(self[name])
         if EXTRACT.get(name) in FEEDS:
             return self[name].dropDuplicates(list(EXTRACT[name].key))
         return self[name]
@@ -104,3 +104,8 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         return source
     folder = str(source).rstrip("/")
     return Tables(spark, folder, (Warehouse(spark, folder),))
+
+
+def latest_payments(versions: DataFrame) -> DataFrame:
+    """Each payment as its latest version has it."""
+    return latest_rows(versions, ["payment_id"], ["updated_at"])

@@ -28,36 +28,36 @@ MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
-class Replace:
-    """Make ``rows`` the table; or, given a SQL condition, the part of it ``where`` that holds."""
+class Write:
+    """Rows for one table. ``properties`` are kept with the table if this write creates it anew."""
 
     rows: DataFrame
+    properties: Mapping[str, Any] = field(default_factory=dict, kw_only=True)
+
+
+@dataclass(frozen=True)
+class Replace(Write):
+    """Make the rows the table; or, given a SQL condition, the part of it ``where`` that holds."""
+
     where: str | None = None
     partition_by: Sequence[str] = ()
-    properties: Mapping[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
-class Append:
-    """Add ``rows`` to the table."""
-
-    rows: DataFrame
+class Append(Write):
+    """Add the rows to the table."""
 
 
 @dataclass(frozen=True)
-class Upsert:
+class Upsert(Write):
     """Add or replace rows by ``key``; a row whose ``REMOVED`` column is true deletes its key.
 
     Only these rows are written, however large the table is. Readers apply them.
     """
 
-    rows: DataFrame
     key: Sequence[str]
 
 
-Write = Replace | Append | Upsert
-
-
 @dataclass(frozen=True)
 class _Entry:
     """A table in the manifest: its ``folders``, each with a row filter, then its ``patches``."""
@@ -97,7 +97,7 @@ class Warehouse:
         return self.read(name) if name in self else None
 
     def describe(self, names: Iterable[str]) -> DataFrame:
-        """``table_name``, ``column_count`` and ``row_count`` of tables, counted from their files."""
+        """``table_name``, ``column_count`` and ``row_count`` of tables, counted from the files."""
 
         def size(name: str) -> DataFrame:
             rows = self.read(name)
@@ -149,30 +149,42 @@ class Warehouse:
             self.version, self.marks, self._tables = version, marks, tables
 
     def _write(self, name: str, write: Write) -> _Entry:
-        rows = write.rows
-        entry = self._tables.get(name)
-        if entry is None or (isinstance(write, Replace) and write.where is None):
-            if REMOVED in rows.columns:
-                rows = rows.where(~F.col(REMOVED)).drop(REMOVED)
-            entry = _Entry(rows.schema.jsonValue(), properties=self.properties(name))
-            if isinstance(write, Replace):
-                properties = {**entry.properties, **write.properties}
-                entry = replace(entry, partition_by=write.partition_by, properties=properties)
-            return self._with_folder(name, entry, rows)
-
-        _require_same_columns(name, entry, rows.drop(REMOVED))
+        if name not in self or (isinstance(write, Replace) and write.where is None):
+            return self._created(name, write)
+        entry = self._tables[name]
+        _require_same_columns(name, entry, write.rows.drop(REMOVED))
         if isinstance(write, Upsert):
-            if _is_crowded(entry) or (entry.patches and list(entry.key) != list(write.key)):
-                entry = self._compacted(name, entry)
-            patch = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
-            return replace(entry, patches=[*entry.patches, self._save(name, patch)], key=write.key)
+            return self._patched(name, entry, write)
+        return self._extended(name, entry, write)
+
+    def _created(self, name: str, write: Write) -> _Entry:
+        rows = write.rows
+        if REMOVED in rows.columns:
+            rows = rows.where(~F.col(REMOVED)).drop(REMOVED)
+        entry = _Entry(
+            rows.schema.jsonValue(),
+            partition_by=write.partition_by if isinstance(write, Replace) else (),
+            properties={**self.properties(name), **write.properties},
+        )
+        return self._with_folder(name, entry, rows)
+
+    def _patched(self, name: str, entry: _Entry, write: Upsert) -> _Entry:
+        if _is_crowded(entry) or (entry.patches and list(entry.key) != list(write.key)):
+            entry = self._compacted(name, entry)
+        patch = write.rows
+        if REMOVED not in patch.columns:
+            patch = patch.withColumn(REMOVED, F.lit(False))
+        return replace(entry, patches=[*entry.patches, self._save(name, patch)], key=write.key)
 
+    def _extended(self, name: str, entry: _Entry, write: Write) -> _Entry:
+        # Patches apply to all of a table's folders, so they are folded in before one is added.
         if _is_crowded(entry) or entry.patches:
             entry = self._compacted(name, entry)
+        rows = write.rows
         if isinstance(write, Replace):
             folders = {
-                folder: f"{visible} AND ({write.where}) IS NOT TRUE"
-                for folder, visible in entry.folders.items()
+                folder: f"{kept} AND ({write.where}) IS NOT TRUE"
+                for folder, kept in entry.folders.items()
             }
             entry, rows = replace(entry, folders=folders), rows.where(write.where)
         return self._with_folder(name, entry, rows)

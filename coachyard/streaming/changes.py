@@ -9,7 +9,7 @@ from coachyard.catalog.guards import FROZEN_PRICE, GUARDS
 from coachyard.catalog.reporting import BUSES, TICKETS
 from coachyard.operators.audit import per_column, really_changed
 from coachyard.operators.guarding import STATEMENT, offence
-from coachyard.operators.joins import lookup
+from coachyard.operators.joins import lookup, unseen
 from coachyard.operators.mutations import REMOVED, latest_rows, updated_rows
 from coachyard.operators.replay import ABOUT_CHANGE, CHANGE_ORDER, change_images
 from coachyard.sources.literals import no_rows_like
@@ -134,7 +134,7 @@ def stream_bus_audit(
             return {BUS_CHANGES: Append(new), BUS_TRAIL: Upsert(entries(new), entry_key)}
 
         known = warehouse.read(BUS_CHANGES)
-        new = materialize(batch.distinct().join(known, "change_id", "left_anti"))
+        new = materialize(unseen(batch.distinct(), known, "change_id"))
         touched = new.groupBy("bus_id").agg(F.min("changed_at").alias("since"))
 
         def affected(trail: DataFrame) -> DataFrame:

@@ -113,9 +113,10 @@ def stream_unpaid_tickets(
     warehouse = Warehouse(spark, output)
 
     def with_stored(rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.withColumn("is_new", F.lit(True))
-        stored = warehouse.read_if_stored(name)
-        return rows if stored is None else rows.unionByName(stored.withColumn("is_new", F.lit(False)))
+        rows = rows.selectExpr("*", "TRUE AS is_new")
+        if name not in warehouse:
+            return rows
+        return rows.unionByName(warehouse.read(name).selectExpr("*", "FALSE AS is_new"))
 
     def match(batch: DataFrame) -> dict[str, Write]:
         received = batch.where("paid_at IS NOT NULL").select(*payments.columns)
@@ -126,9 +127,9 @@ def stream_unpaid_tickets(
                 f"IF(purchased_at IS NULL, is_new, {in_time})"
             )
         )
-        paid = matched.where("purchased_at IS NOT NULL").selectExpr("ticket_id", f"TRUE AS {REMOVED}")
+        paid = matched.where("purchased_at IS NOT NULL").select("ticket_id").distinct()
         changed = (
-            waiting.join(paid.distinct(), "ticket_id", "left")
+            waiting.join(paid.withColumn(REMOVED, F.lit(True)), "ticket_id", "left")
             .fillna(False, [REMOVED])
             .where(f"is_new <> {REMOVED}")
             .drop("is_new")

@@ -62,13 +62,14 @@ class Messy:
 
     def person(self) -> dict[str, Any]:
         phones = [f"555010{n:04d}" for n in range(400)]
+        emails = [f"{c}{n}@example.test" for c in "ëË" for n in range(90)]
         years = [1900, 1950, 1951, 1952, 1980, 1981, 1994, 1995, 1996, 2019]
         births = [date(year, month, 1) for year in years for month in (2, 3)]
         return {
             "first_name": self.pick(NAMES, ["y" * 21]),
             "last_name": self.pick(NAMES),
             "birth_date": self.pick([*births, date(2000, 2, 29)]),
-            "email": self.pick([f"{c}{n}@example.test" for c in "ëË" for n in range(90)], ["", " "]),
+            "email": self.pick(emails, ["", " "]),
             "gender": self.pick(["M", "F", "m", "f "], [" M", "X", ""]),
             "phone1": self.pick(phones, ["555", "555010000   "]),
             "phone2": self.pick([*phones, *["555"] * 400], ["0000000000"]),
@@ -231,6 +232,9 @@ def messy_tables(seed: int) -> dict[str, list[dict[str, Any]]]:
         for name, size in SIZES.items()
         if name != "payments"
     }
+    # A few sales keyed in twice, and a few trips run twice at once.
+    for name, key in (("tickets", "ticket_id"), ("trips", "trip_id")):
+        tables[name] += [row | {key: row[key] + 10**6} for row in tables[name][:9]]
     payments = make.payments(tables["tickets"])
     return tables | {
         "code_lists": make.code_lists(),

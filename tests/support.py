@@ -5,20 +5,25 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from coachyard.catalog.feeds import EXTRACT
 from coachyard.catalog.table import Table
 from coachyard.operators.sizing import HOT_KEY_ROWS
 from coachyard.sources.extract import delivered_as
+from coachyard.sources.files import publish_text
 
 Record = Mapping[str, Any]
 
@@ -43,24 +48,24 @@ _PLAIN_TYPES = {
 _PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "decimal": Decimal}
 
 
-def arrow_table(table: Table, records: Iterable[Record]) -> pa.Table:
+def arrow_table(table: Table, rows: Iterable[Record]) -> pa.Table:
     """Typed rows. Omitted columns are null, and dates and amounts can be written as text."""
-    records = list(records)
-    unknown = {name for record in records for name in record} - set(table.columns)
+    rows = list(rows)
+    unknown = {name for record in rows for name in record} - set(table.columns)
     assert not unknown, f"{table.name} has no {unknown}"
     columns = {}
     for field in table.fields:
         family, _, digits = field.type.rstrip(")").partition("(")
         arrow_type = _PLAIN_TYPES.get(family) or pa.decimal128(*map(int, digits.split(",")))
-        values = [record.get(field.name) for record in records]
+        values = [record.get(field.name) for record in rows]
         if parse := _PARSERS.get(family):
             values = [None if value is None else parse(str(value)) for value in values]
         columns[field.name] = pa.array(values, arrow_type)
     return pa.table(columns)
 
 
-def frame(spark: SparkSession, table: Table, records: Iterable[Record]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(table, records), table.ddl)
+def frame(spark: SparkSession, table: Table, rows: Iterable[Record]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), table.ddl)
 
 
 def deliver(folder: Path, **tables: Iterable[Record]) -> str:
@@ -115,17 +120,39 @@ def _type_name(arrow_type: pa.DataType) -> str:
     return f"{arrow_type.value_type}[]" if pa.types.is_list(arrow_type) else str(arrow_type)
 
 
+def records(rows: DataFrame, *order: str) -> list[dict[str, Any]]:
+    return (rows.orderBy(*order) if order else rows).toArrow().to_pylist()
+
+
+def change(number: int, table: str, op: str, statement: int | None = None, **row: Any) -> Record:
+    """A row of the change feed, made ``number`` minutes into the day, by default on its own."""
+    return {
+        "change_id": number,
+        "statement_id": number if statement is None else statement,
+        "target_table": table,
+        "op": op,
+        "changed_at": datetime(2018, 2, 1) + timedelta(minutes=number),
+        "username": "desk",
+        **row,
+    }
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    old = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+def stopping_before_commit(number: int = 1) -> Iterator[None]:
+    """Expect the block to stop once it has written, but not published, its n-th commit."""
+    calls = count(1)
+
+    def publish(*arguments: Any) -> None:
+        if next(calls) >= number:
+            raise Stopped("Stopped")
+        publish_text(*arguments)
+
+    with (
+        mock.patch("coachyard.sources.warehouse.publish_text", publish),
+        pytest.raises((Stopped, StreamingQueryException), match="Stopped"),
+    ):
         yield
-    finally:
-        for name, value in old.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
