@@ -1,18 +1,15 @@
-"""The fleet at work: trips that should not have been made, and what trips earn over their cost."""
+"""Trips that should not have been made: uninsured, overdue for maintenance or double-booked."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.functions.terms import MONEY_TOTAL, money_sum, or_zero
 from coachyard.operators.asof import greatest_as_of
 from coachyard.operators.joins import lookup
 from coachyard.operators.mutations import union_all
 from coachyard.operators.ordered import OrderedGroups
-from coachyard.plans.depot import bus_spending, forms_of_kind
-from coachyard.reports.common import totals
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, Tables, open_tables
 
 _DAY = 86_400
@@ -26,7 +23,7 @@ def uninsured_trips(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     policies = (
-        forms_of_kind(tables, "insurance")
+        tables.forms("insurance")
         .where("start_date < expiration_date")
         .selectExpr("bus_id", "start_date AS trip_date", "expiration_date AS last_covered")
     )
@@ -38,7 +35,7 @@ def uninsured_trips(spark: SparkSession, source: Source) -> DataFrame:
 def trips_past_maintenance(spark: SparkSession, source: Source) -> DataFrame:
     """Trips made after the next maintenance set by their bus's latest service had fallen due."""
     tables = open_tables(spark, source)
-    services = forms_of_kind(tables, "maintenance").selectExpr(
+    services = tables.forms("maintenance").selectExpr(
         "bus_id",
         "maintenance_date AS trip_date",
         "struct(maintenance_date, record_id, next_maintenance_date) AS service",
@@ -101,38 +98,5 @@ def double_booked_trips(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def trip_margins(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue, cost and margin of every trip with recorded mileage.
-
-    A trip bears its bus's lifetime spending in proportion to miles, rounded down to cents. Miles
-    driven outside any trip keep their share.
-    """
-    tables = open_tables(spark, source)
-    logged = (
-        forms_of_kind(tables, "mileage")
-        .select("record_id", "bus_id", "trip_id", "miles_traveled")
-        .dropDuplicates(["record_id"])
-        .where("miles_traveled > 0")
-    )
-    legs = materialize(totals(logged, "bus_id", "trip_id", miles=F.sum("miles_traveled")))
-    buses = totals(legs, "bus_id", bus_miles=F.sum("miles")).join(bus_spending(tables), "bus_id")
-    # Whole hundredths multiply and divide exactly, where wide decimals would be rounded.
-    spent, own_miles, bus_miles = (
-        f"CAST({name} * 100 AS decimal(38,0))" for name in ("total_cost", "miles", "bus_miles")
-    )
-    costs = totals(
-        lookup(legs, buses, "bus_id", "inner"),
-        "trip_id",
-        miles=money_sum("miles"),
-        cost=money_sum(F.expr(f"({spent} * {own_miles} DIV {bus_miles}) * 0.01")),
-    )
-    return (
-        costs.join(tables.keys_of("trips"), "trip_id")
-        .join(totals(tables["tickets"], "trip_id", revenue=F.sum("final_price")), "trip_id", "left")
-        .withColumn("revenue", or_zero("revenue"))
-        .withColumn("margin", (F.col("revenue") - F.col("cost")).cast(MONEY_TOTAL))
-    )
-
-
 def _runs(tables: Tables) -> DataFrame:
     return tables["trips"].select("trip_id", "bus_id", "trip_date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from coachyard.catalog.reporting import BUSES, CUSTOMERS, TICKETS, TRIP_IN_SERVICE_YEARS, TRIPS
+from coachyard.catalog.reporting import BUSES, CUSTOMERS, TICKETS, TRIPS, TRIP_IN_SERVICE_YEARS
 from coachyard.catalog.rules import Check, max_length
 from coachyard.catalog.table import Table
 from coachyard.policy import BUSINESS_DATE, MAX_FIRST_NAME_LENGTH, SERVICE_YEARS

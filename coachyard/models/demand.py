@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coachyard.operators.joins import Lookup, lookup, lookup_all
 from coachyard.reports.common import capacities, tickets_per_trip, trips_in
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, open_tables
 
 # The traits that scale demand, in the order they are fitted. Each factor is pulled towards 1 as

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +10,19 @@ from pyspark.sql import functions as F
 from coachyard.functions.terms import is_discounted, is_no_show, is_registered
 from coachyard.operators.joins import lookup
 from coachyard.reports.common import trips_in
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, Tables, open_tables
 
 # Everything the model sees is known when the ticket is sold.
-_TRAITS = ("lead_days", "registered", "discounted", "online", "cabin_type_id")
+_FLAGS = ("registered", "discounted", "online")
+_TRAITS = ("lead_days", "cabin_type_id", *_FLAGS)
+_BENDS_IN_DAYS = (0, 14, 60)
 _CABINS_WITH_OWN_EFFECT = 8
 # The ridge penalty weighs as much as this many tickets, so it matters only when there are few.
 _PENALTY_IN_TICKETS = 10.0
+# Habits drift between years, so this much of a score is the plain rate of no-shows. That leaves
+# the ranking of tickets as it is, and limits the error if the learned effects have faded.
+_BASE_RATE_WEIGHT = 0.2
 
 
 def predict_no_shows(
@@ -54,7 +57,8 @@ def fit_no_show_model(tickets: DataFrame) -> Column:
         .orderBy(F.desc("tickets"), "cabin_type_id")
         .take(_CABINS_WITH_OWN_EFFECT)
     )
-    features = _feature_sql([cabin.cabin_type_id for cabin in cabins])
+    flags = [*_FLAGS, *(f"cabin_type_id <=> {cabin.cabin_type_id}" for cabin in cabins)]
+    features = [*_lead_time_sql(groups), *(f"CAST({flag} AS double)" for flag in flags)]
     training = groups.select(
         array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
         F.col("no_show").cast("double").alias("label"),
@@ -65,15 +69,26 @@ def fit_no_show_model(tickets: DataFrame) -> Column:
     ).fit(training)
     terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
     log_odds = F.expr(" + ".join(f"{weight!r}D * {feature}" for weight, feature in terms))
-    return 1 / (1 + F.exp(-log_odds - model.intercept))
+    fitted = 1 / (1 + F.exp(-log_odds - model.intercept))
+    return fitted * (1 - _BASE_RATE_WEIGHT) + _BASE_RATE_WEIGHT * missed / total
+
 
+def _lead_time_sql(groups: DataFrame) -> list[str]:
+    """A curve in the logarithm of the lead time that can bend at each of ``_BENDS_IN_DAYS``.
 
-def _feature_sql(cabins: Sequence[int]) -> list[str]:
-    flags = ["registered", "discounted", "online", *(f"cabin_type_id <=> {id_}" for id_ in cabins)]
-    return [
-        "sign(lead_days) * log1p(abs(lead_days))",
-        *(f"CAST({flag} AS double)" for flag in flags),
-    ]
+    A purchase after the trip, or earlier than nearly all in training, more likely has a wrong date
+    than an extreme risk. It is treated as an average one rather than extrapolated.
+    """
+    horizon, average = (
+        groups.where("lead_days >= 0")
+        .selectExpr(
+            "zeroifnull(percentile(lead_days, 0.999, weight))",
+            "zeroifnull(sum(log1p(lead_days) * weight) / sum(weight))",
+        )
+        .first()
+    )
+    lead = f"IF(lead_days >= 0 AND lead_days <= {horizon}, log1p(lead_days), {average!r}D)"
+    return [f"greatest({lead} - log1p({days}), 0)" for days in _BENDS_IN_DAYS]
 
 
 def _tickets(tables: Tables, year: int) -> DataFrame:

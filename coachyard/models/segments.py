@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.terms import is_discounted, is_no_show
 from coachyard.reports.common import totals
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, open_tables
 
 _FEATURES = ("ln(tickets_bought)", "mean_price", "discount_share", "no_show_share")

@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames that know nothing of folders or particular tables."""
+"""The building blocks of the jobs: functions from DataFrames to DataFrames."""

@@ -1,4 +1,11 @@
-"""Counting the violations of many rules over many tables at once."""
+"""Counting the violations of many rules over many tables, with one scan each and one shuffle.
+
+Every row announces the key values that it uses, and all uses of a value are grouped. Each key has
+numbered slots: slot 0 counts the rows that hold a value, and each further slot the rows of one
+reference that name it. A value held twice breaks the unique rule, and a value held by none breaks
+every reference that names it. Checks ride along as one more key, which no row holds and whose
+value lists the checks that a row fails.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +18,16 @@ from pyspark.sql import functions as F
 
 from coachyard.catalog.rules import Check, ForeignKey, Rule, Unique
 from coachyard.catalog.table import Catalog, Table
+from coachyard.operators.literals import literal_rows
 from coachyard.operators.mutations import union_all
 from coachyard.operators.validation import comparable_sql
 from coachyard.policy import BUSINESS_DATE
-from coachyard.sources.literals import literal_rows
 
-_Numbered = Mapping[int, tuple[Table, Rule]]
+_NumberedRules = Mapping[int, tuple[Table, Rule]]
+# For each key of a table, the number of the rule that each of its slots tests, if any.
+_Slots = dict[tuple[Table, tuple[str, ...]], list[int | None]]
+
+_FAILED_CHECKS = -1
 
 
 def count_violations(
@@ -27,91 +38,79 @@ def count_violations(
 ) -> DataFrame:
     """One row per rule: ``rule_no`` from 1, ``table_name``, ``rule`` and ``violations``.
 
-    Violations are rows; a unique key counts every row that shares a value. However many rules
-    there are, each table is scanned once for its checks and once for its keys and references,
-    and the keys of all tables share one shuffle.
+    Violations are rows; a unique key counts every row that shares a value.
     """
-    spark = next(iter(tables.values())).sparkSession
     numbered = dict(enumerate(rules, start=1))
-    counts = [*_check_counts(tables, numbered, today), *_key_counts(tables, catalog, numbered)]
-    found = union_all(counts).groupBy("rule_no").agg(F.sum("violations").alias("violations"))
+    slots = _assign_slots(catalog, numbered)
+    uses = union_all(
+        tables[name].selectExpr(f"inline(array({', '.join(announced)}))")
+        for name, announced in _uses_by_table(numbered, slots, today).items()
+    )
     listing = literal_rows(
-        spark,
+        uses.sparkSession,
         "rule_no int, table_name string, rule string",
         [(number, table.name, rule.name) for number, (table, rule) in numbered.items()],
     )
-    return listing.join(found, "rule_no", "left").fillna(0, ["violations"])
+    return listing.join(_broken_rules(uses, slots), "rule_no", "left").fillna(0, ["violations"])
 
 
-def _check_counts(
-    tables: Mapping[str, DataFrame], rules: _Numbered, today: date
-) -> list[DataFrame]:
-    counters = defaultdict(list)
-    for number, (table, rule) in rules.items():
-        if isinstance(rule, Check):
-            counters[table.name].append(f"{number}, count_if({rule.broken_sql(today)})")
-    return [
-        tables[name]
-        .selectExpr(f"map({', '.join(pairs)}) AS counts")
-        .selectExpr("explode(counts) AS (rule_no, violations)")
-        for name, pairs in counters.items()
-    ]
-
-
-def _key_counts(
-    tables: Mapping[str, DataFrame], catalog: Catalog, rules: _Numbered
-) -> list[DataFrame]:
-    """Test unique keys and references together, by grouping all uses of each key value.
-
-    Each key has numbered slots: slot 0 counts the rows that hold a value, and each further slot
-    the rows of one reference that name it. A value held twice breaks the unique rule, and a
-    value held by none breaks every reference that names it.
-    """
-    slots: dict[tuple[Table, tuple[str, ...]], list[int | None]] = defaultdict(lambda: [None])
+def _assign_slots(catalog: Catalog, rules: _NumberedRules) -> _Slots:
+    slots: _Slots = defaultdict(lambda: [None])
     for number, (table, rule) in rules.items():
         if isinstance(rule, Unique):
             slots[table, rule.columns][0] = number
         elif isinstance(rule, ForeignKey):
             slots[catalog[rule.parent], catalog[rule.parent].key].append(number)
-    if not slots:
-        return []
+    return slots
+
 
-    uses = defaultdict(list)
+def _uses_by_table(rules: _NumberedRules, slots: _Slots, today: date) -> dict[str, list[str]]:
+    uses, failures = defaultdict(list), defaultdict(list)
     for key_no, ((table, columns), numbers) in enumerate(slots.items()):
-        uses[table.name].append(_use_sql(key_no, 0, table, columns))
+        uses[table.name].append(_use_sql(key_no, 0, **_key_value_sql(table, columns)))
         for slot, number in enumerate(numbers[1:], start=1):
             child, reference = rules[number]
-            uses[child.name].append(_use_sql(key_no, slot, child, (reference.column,)))
+            uses[child.name].append(_use_sql(key_no, slot, number=reference.column))
+    for number, (table, rule) in rules.items():
+        if isinstance(rule, Check):
+            failures[table.name].append(f"IF({rule.broken_sql(today)}, '{number}', NULL)")
+    for name, failed in failures.items():
+        uses[name].append(_use_sql(_FAILED_CHECKS, 1, text=f"concat_ws(',', {', '.join(failed)})"))
+    return uses
 
-    width = max(map(len, slots.values()))
-    tally = f"array({', '.join(f'count_if(slot = {slot})' for slot in range(width))}) AS tally"
-    rule_numbers = ", ".join(
-        f"array({', '.join(str(number or 'NULL') for number in numbers)})"
-        for numbers in slots.values()
+
+def _key_value_sql(table: Table, columns: tuple[str, ...]) -> dict[str, str]:
+    """A key's value as a ``number`` if it is a single id, which is compact, or else as ``text``."""
+    values = comparable_sql(table, columns)
+    if len(values) > 1:
+        return {"text": f"to_json(struct({', '.join(values)}))"}
+    return {"number" if table.field(columns[0]).type == "bigint" else "text": values[0]}
+
+
+def _use_sql(key_no: int, slot: int, number: str = "NULL", text: str = "NULL") -> str:
+    return (
+        f"struct({key_no} AS key_no, {slot} AS slot,"
+        f" CAST({number} AS bigint) AS number, CAST({text} AS string) AS text)"
     )
-    scans = [tables[name].selectExpr(f"inline(array({', '.join(uses[name])}))") for name in uses]
-    return [
-        union_all(scans)
-        .where("slot = 0 OR id IS NOT NULL")
-        .groupBy("key_no", "id", "text")
-        .agg(F.expr(tally))
-        .where("tally[0] <> 1")
-        .selectExpr("key_no", "tally[0] AS holders", "posexplode(tally) AS (slot, violations)")
-        .where("violations > 0 AND (slot = 0 OR holders = 0)")
-        .selectExpr(f"get(array({rule_numbers})[key_no], slot) AS rule_no", "violations")
-    ]
 
 
-def _use_sql(key_no: int, slot: int, table: Table, columns: tuple[str, ...]) -> str:
-    """A row's value of a key: ``id`` if it is a single id, which is compact, or else ``text``."""
-    values = comparable_sql(table, Unique(columns))
-    if len(values) > 1:
-        number, text = "NULL", f"to_json(struct({', '.join(values)}))"
-    elif table.field(columns[0]).type == "bigint":
-        number, text = values[0], "NULL"
-    else:
-        number, text = "NULL", values[0]
+def _broken_rules(uses: DataFrame, slots: _Slots) -> DataFrame:
+    width = max([2, *map(len, slots.values())])
+    tally = ", ".join(f"count_if(slot = {slot})" for slot in range(width))
+    padded = [numbers + [None] * (width - len(numbers)) for numbers in slots.values()]
+    tested = ", ".join(str(number or "NULL") for numbers in padded for number in numbers)
+    rule_numbers = (
+        f"IF(key_no = {_FAILED_CHECKS}, CAST(split(text, ',') AS array<int>),"
+        f" array(get(array({tested}), key_no * {width} + slot)))"
+    )
     return (
-        f"named_struct('key_no', {key_no}, 'slot', {slot},"
-        f" 'id', CAST({number} AS bigint), 'text', CAST({text} AS string))"
+        uses.where("slot = 0 OR number IS NOT NULL OR text <> ''")
+        .groupBy("key_no", "number", "text")
+        .agg(F.expr(f"array({tally}) AS tally"))
+        .where("tally[0] <> 1")
+        .selectExpr("*", "posexplode(tally) AS (slot, violations)")
+        .where("violations > 0 AND (slot = 0 OR tally[0] = 0)")
+        .selectExpr(f"explode({rule_numbers}) AS rule_no", "violations")
+        .groupBy("rule_no")
+        .agg(F.sum("violations").alias("violations"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coachyard.operators.joins import lookup
 from coachyard.operators.mutations import union_all
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 
 
 def follow_chains(links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coachyard.catalog.guards import Guard
 from coachyard.operators.joins import lookup
+from coachyard.operators.mutations import without_repeats
 from coachyard.operators.replay import change_images
 from coachyard.operators.sizing import measured
 from coachyard.operators.validation import any_sql
@@ -26,10 +27,16 @@ def offence(guards: Sequence[Guard]) -> Column:
     return F.coalesce(*objections, F.lit(None).cast("string"))
 
 
+def message(guards: Sequence[Guard]) -> Column:
+    """The ``reason`` column in words."""
+    messages = [F.when(F.col("reason") == g.reason, g.message) for g in guards if g.offence]
+    return F.coalesce(*messages, F.lit(None).cast("string"))
+
+
 def judge_statements(
     changes: DataFrame, guards: Sequence[Guard], rejected_before: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``reason`` to every row of a statement that has an offending row; null to the others.
+    """Each change once, with the ``reason`` for which its statement is rejected, or else null.
 
     Late rows of the statements in ``rejected_before`` share their fate.
     """
@@ -41,7 +48,7 @@ def judge_statements(
         .groupBy(*STATEMENT)
         .agg(F.min("reason").alias("reason"))
     )
-    return lookup(changes, measured(rejected), STATEMENT)
+    return without_repeats(lookup(changes, measured(rejected), STATEMENT), "change_id")
 
 
 def guarded_images(stored: DataFrame, judged: DataFrame, guard: Guard) -> DataFrame:

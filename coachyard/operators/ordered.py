@@ -14,8 +14,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coachyard.operators.sizing import hot_keys
-from coachyard.sources.scratch import materialize
+from coachyard.operators.sizing import hot_keys, is_small
+from coachyard.scratch import materialize
 
 _SLICE = "_slice"
 
@@ -65,11 +65,13 @@ class OrderedGroups:
         order: Sequence[str],
         gauge: DataFrame | None = None,
     ) -> OrderedGroups:
-        """Arrange ``rows``. With no ``group`` they form a single sequence, always sliced.
+        """Arrange ``rows``. With no ``group`` they form a single sequence, sliced unless small.
 
-        ``gauge`` can stand in for ``rows`` when group sizes are checked, if it is cheaper to read.
+        ``gauge`` can stand in for ``rows`` when sizes are checked, if it is cheaper to read.
         """
-        if not group or hot_keys(rows if gauge is None else gauge, [group])[0]:
+        gauge = rows if gauge is None else gauge
+        oversized = bool(hot_keys(gauge, [group])[0]) if group else not is_small(gauge)
+        if oversized:
             # The ranges come from a sample, so slices are stored before anything relies on them.
             ranged = rows.repartitionByRange(*group, *order)
             rows = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
@@ -94,10 +96,15 @@ class OrderedGroups:
         """Add, for each expression, its greatest value in the group's earlier rows."""
         return self._scan(_MAX_BEFORE, values)
 
+    def with_sum_before(self, **values: Column) -> OrderedGroups:
+        """Add, for each expression, its sum over the group's earlier rows; 0 if there are none."""
+        summed = self._scan(_SUM_BEFORE, values)._rows
+        return replace(self, _rows=summed.fillna(0, list(values)))
+
     def with_position(self, name: str) -> OrderedGroups:
         """Add each row's place in its group, counted from 1 in 64 bits."""
-        earlier = self._scan(_SUM_BEFORE, {name: F.lit(1)})._rows
-        return replace(self, _rows=earlier.withColumn(name, F.zeroifnull(name) + 1))
+        counted = self.with_sum_before(**{name: F.lit(1)})._rows
+        return replace(self, _rows=counted.withColumn(name, F.col(name) + 1))
 
     def _scan(self, scan: _Scan, values: Mapping[str, Column]) -> OrderedGroups:
         def over(partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
@@ -114,7 +121,8 @@ class OrderedGroups:
 
         sliced = [*self.group, _SLICE]
         order = F.struct(*self.order)
-        carried = (
+        # Only one group can straddle a cut, so there is at most one carried row per partition.
+        carried = materialize(
             rows.groupBy(*sliced)
             .agg(*[scan.of_slice(name, order).alias(name) for name in values])
             .withColumns(over(self.group, [_SLICE]))
@@ -123,10 +131,9 @@ class OrderedGroups:
         )
         same_slice = F.expr(" AND ".join(f"{name} <=> _carried_{name}" for name in sliced))
         combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name in values}
-        # Only one group can straddle a cut, so there is at most one carried row per partition.
         scanned = (
             rows.withColumns(over(sliced, self.order))
-            .join(F.broadcast(carried), same_slice, "left")
+            .join(carried, same_slice, "left")
             .withColumns(combined)
             .drop(*carried.columns)
         )

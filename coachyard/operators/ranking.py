@@ -1,12 +1,40 @@
-"""Top-k selection. Callers end every sort order with a tie-breaker, so results are repeatable."""
+"""Ranking rows. Callers end a sort order with a tie-breaker, so that results are repeatable."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coachyard.operators.joins import lookup
+from coachyard.operators.ordered import OrderedGroups
+from coachyard.operators.sizing import is_small
+from coachyard.scratch import materialize
 
-def top_per_group(rows: DataFrame, group: Column | str, n: int, *order: Column | str) -> DataFrame:
-    """The first ``n`` rows of each group. Spark cuts each group to ``n`` before the shuffle."""
+
+def top_per_group(
+    rows: DataFrame, group: Column | str | list[str], n: int, *order: Column | str
+) -> DataFrame:
+    """The first ``n`` rows of each group.
+
+    Spark plans this as a ``WindowGroupLimit``: every task cuts each group to ``n`` rows before the
+    shuffle, so even a group with a third of all rows is never gathered in one place.
+    """
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+    return rows.withColumn("_place", place).where(f"_place <= {n}").drop("_place")
+
+
+def with_percent_rank(rows: DataFrame, value: str, gauge: DataFrame) -> DataFrame:
+    """Add ``percent_rank``: the share of the other rows with a lower ``value``, null being lowest.
+
+    ``gauge`` is a table with at least as many rows. If it is small, one task ranks them all.
+    """
+    if is_small(gauge):
+        return rows.withColumn("percent_rank", F.percent_rank().over(Window.orderBy(value)))
+    rows = materialize(rows)
+    others = max(rows.count() - 1, 1)
+    ranks = (
+        OrderedGroups.of(rows.groupBy(value).count(), [], [value])
+        .with_sum_before(lower=F.col("count"))
+        .rows.selectExpr(value, f"lower / {others} AS percent_rank")
+    )
+    return lookup(rows, ranks, value, nulls_match=True)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 
 # Session setting: a key with about this many rows or more is spread over several tasks.
 HOT_KEY_ROWS = "spark.coachyard.hotKeyRows"

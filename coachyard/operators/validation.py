@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.catalog.rules import Check, Unique, sql_literal
+from coachyard.catalog.rules import Check, sql_literal
 from coachyard.catalog.table import Table
 from coachyard.operators.joins import Lookup, lookup, lookup_all
 from coachyard.operators.sizing import is_small, measured
 from coachyard.policy import BUSINESS_DATE
+from coachyard.scratch import materialize
 from coachyard.session import map_concurrently
-from coachyard.sources.scratch import materialize
 
 LOADED = "loaded"
 
@@ -37,12 +37,9 @@ def names_where(conditions: Mapping[str, str]) -> Column:
     return F.expr(f"concat({', '.join([*arrays, 'CAST(array() AS array<string>)'])})")
 
 
-def comparable_sql(table: Table, unique: Unique) -> list[str]:
-    """The columns of a unique key in the form in which they are compared."""
-    return [
-        f"lower(rtrim({name}))" if table.field(name).type == "string" else name
-        for name in unique.columns
-    ]
+def comparable_sql(table: Table, columns: Sequence[str]) -> list[str]:
+    """The columns of a key in the form in which they are compared: text is folded."""
+    return [f"lower(rtrim({c}))" if table.field(c).type == "string" else c for c in columns]
 
 
 def check_violations(
@@ -150,7 +147,7 @@ def screen(
     outcome = F.coalesce("outcome", fault) if "outcome" in given else fault
     judged = materialize(flag_orphans(rows, references).withColumn("outcome", outcome).drop(*flags))
     for unique in table.unique_keys:
-        judged = _mark_duplicates(judged, comparable_sql(table, unique), seniority, stored)
+        judged = _mark_duplicates(judged, comparable_sql(table, unique.columns), seniority, stored)
     return judged.fillna(LOADED, ["outcome"])
 
 

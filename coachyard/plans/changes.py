@@ -24,12 +24,12 @@ from coachyard.catalog.guards import (
 )
 from coachyard.catalog.reporting import AUDIT_LOG, BUSES, CUSTOMERS, TRIPS
 from coachyard.operators.audit import AUDIT_TYPES, audit_rows
-from coachyard.operators.guarding import STATEMENT, guarded_images, judge_statements
+from coachyard.operators.guarding import STATEMENT, guarded_images, judge_statements, message
 from coachyard.operators.joins import lookup, unseen
-from coachyard.operators.mutations import apply_patch, union_all
+from coachyard.operators.mutations import apply_patch, union_all, without_repeats
 from coachyard.operators.replay import change_images, net_patch, row_versions
+from coachyard.scratch import materialize
 from coachyard.session import map_concurrently
-from coachyard.sources.scratch import materialize
 from coachyard.sources.tables import Source, Tables, open_tables
 from coachyard.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
 
@@ -74,7 +74,7 @@ def stage_changes(
     log = warehouse.read_if_stored(CHANGE_LOG)
     rejected = warehouse.read_if_stored(STATEMENT_VERDICTS)
     changes = tables.changes_to(*[guard.table for guard in guards], ops=ops)
-    judged = judge_statements(changes, guards, rejected).dropDuplicates(["change_id"])
+    judged = judge_statements(changes, guards, rejected)
     judged = materialize(unseen(judged, log, "change_id"))
     staged = StagedChanges({}, {}, {})
 
@@ -98,7 +98,7 @@ def stage_changes(
     verdicts = so_far.groupBy(*STATEMENT).agg(*map(F.expr, _VERDICT))
     staged.writes |= {
         CHANGE_LOG: Append(entries),
-        STATEMENT_VERDICTS: Upsert(verdicts, STATEMENT),
+        STATEMENT_VERDICTS: Upsert(verdicts.withColumn("message", message(guards)), STATEMENT),
         REJECTED_CHANGES: Append(judged.where(F.isnotnull("reason"))),
     }
     return staged
@@ -150,8 +150,8 @@ def guard_read_only_buses(
     return (
         warehouse.read(STATEMENT_VERDICTS)
         .where("target_table = 'buses'")
-        .select("statement_id", "inserts", "updates", "deletes", "accepted")
-        .withColumns({"message": F.lit(READ_ONLY_BUSES.message), "buses_after": fleet})
+        .select("statement_id", "inserts", "updates", "deletes", "accepted", "message")
+        .withColumn("buses_after", fleet)
     )
 
 
@@ -185,7 +185,7 @@ def bus_audit_log(
 def trip_change_images(spark: SparkSession, source: Source) -> DataFrame:
     """Each change to trips that would apply without a guard, with the trip before and after it."""
     tables = open_tables(spark, source)
-    changes = tables.changes_to(TRIPS).dropDuplicates(["change_id"])
+    changes = without_repeats(tables.changes_to(TRIPS), "change_id")
     details = TRIPS.columns[1:]
     return change_images(tables["trips"], changes, TRIPS).selectExpr(
         "change_id",
@@ -204,6 +204,6 @@ def customer_history(spark: SparkSession, source: Source, output: str | None = N
     """
     tables = open_tables(spark, source)
     changes = judge_statements(tables.changes_to(CUSTOMERS), [NAME_LENGTH])
-    images = guarded_images(tables["customers"], changes.dropDuplicates(["change_id"]), NAME_LENGTH)
+    images = guarded_images(tables["customers"], changes, NAME_LENGTH)
     versions = row_versions(tables["customers"], materialize(images.drop("before")), CUSTOMERS)
     return Warehouse(spark, output).store(CUSTOMER_HISTORY, versions)

@@ -12,7 +12,7 @@ from coachyard.operators.joins import lookup, unseen
 from coachyard.operators.mutations import delete_where, union_all, update_where
 from coachyard.operators.validation import with_failed_rules
 from coachyard.policy import BUSINESS_DATE, FIRST_SERVICE_DAY
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, Tables, open_tables
 from coachyard.sources.warehouse import Append, Replace, Upsert, Warehouse
 

@@ -8,11 +8,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coachyard.analytics.costs import bus_spending
 from coachyard.catalog.feeds import DEPOT_RECORDS
-from coachyard.catalog.fields import decimal, key
 from coachyard.catalog.operational import DEPOT_TABLES, OPERATIONAL
-from coachyard.catalog.table import Table
-from coachyard.functions.terms import or_zero
 from coachyard.operators.conform import Stamp, complete_rows, read_forms
 from coachyard.operators.identity import with_identity
 from coachyard.operators.joins import unseen
@@ -20,9 +18,9 @@ from coachyard.operators.mutations import union_all
 from coachyard.operators.validation import LOADED, screen
 from coachyard.plans.loading import LOAD_CUTS, split_into_loads
 from coachyard.policy import BUSINESS_DATE
+from coachyard.scratch import materialize
 from coachyard.session import map_concurrently
-from coachyard.sources.scratch import materialize
-from coachyard.sources.tables import Source, Tables, open_tables
+from coachyard.sources.tables import Source, open_tables
 from coachyard.sources.warehouse import Append, Upsert, Warehouse
 
 DEPOT_LOAD_LOG = "depot_load_log"
@@ -36,13 +34,6 @@ _UNUSABLE_FORM = (
     "CASE WHEN malformed THEN 'malformed' WHEN size(bad_fields) > 0 THEN 'unreadable' END"
 )
 
-# The fields, over all kinds of form, that say what was spent on a bus.
-_SPENDING = Table(
-    "spending",
-    key("record_id"),
-    *map(decimal, ("fuel_used", "cost_per_gallon", "cost", "premium_amount")),
-)
-
 
 def conform_maintenance_records(spark: SparkSession, source: Source) -> DataFrame:
     """Maintenance forms in their declared types, with the names of the fields that did not fit.
@@ -50,7 +41,8 @@ def conform_maintenance_records(spark: SparkSession, source: Source) -> DataFram
     A payload that cannot be read at all has ``payload`` as its one bad field.
     """
     return (
-        forms_of_kind(open_tables(spark, source), "maintenance")
+        open_tables(spark, source)
+        .forms("maintenance")
         .selectExpr(
             "record_id",
             "bus_id",
@@ -87,16 +79,11 @@ def apply_cleaning_defaults(
 
 def derive_fuel_cost(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store every fuel form with its total cost: fuel used times cost per gallon, exactly."""
-    forms = forms_of_kind(open_tables(spark, source), "fuel")
+    forms = open_tables(spark, source).forms("fuel")
     costs = forms.select("record_id", "bus_id", "fuel_used", "cost_per_gallon", "total_cost")
     return Warehouse(spark, output).store(FUEL_COSTS, costs.distinct())
 
 
-def forms_of_kind(tables: Tables, kind: str) -> DataFrame:
-    """The typed forms of one kind. Repeats are left for the caller to drop once rows are narrow."""
-    return read_forms(tables.of_kind("depot_records", kind), DEPOT_TABLES[kind])
-
-
 def assign_identity(
     spark: SparkSession,
     source: Source,
@@ -187,35 +174,3 @@ def lifetime_bus_cost(
     )
     Warehouse(spark, output).commit({LIFETIME_COST.name: totals})
     return costs
-
-
-def bus_spending(tables: Tables) -> DataFrame:
-    """One row per bus with its exact costs by sort, and their total rounded to cents."""
-    upkeep = ("maintenance", "cleaning", "damage")
-    spent = (
-        read_forms(tables.of_kind("depot_records", "fuel", "insurance", *upkeep), _SPENDING)
-        .selectExpr(
-            "record_id",
-            "bus_id",
-            "IF(kind = 'fuel' AND fuel_used > 0 AND cost_per_gallon > 0,"
-            " fuel_used * cost_per_gallon, NULL) AS fuel",
-            f"IF(kind IN {upkeep} AND cost > 0, cost, NULL) AS upkeep",
-            "IF(kind = 'insurance' AND premium_amount > 0, premium_amount, NULL) AS insurance",
-        )
-        .distinct()
-        .groupBy("bus_id")
-        .agg(*[F.sum(name).alias(name) for name in ("fuel", "upkeep", "insurance")])
-    )
-    return (
-        tables["buses"]
-        .join(spent, "bus_id", "left")
-        .select(
-            "bus_id",
-            or_zero("fuel", "decimal(31,4)").alias("fuel_cost"),
-            or_zero("upkeep").alias("upkeep_cost"),
-            or_zero("insurance").alias("insurance_cost"),
-        )
-        .selectExpr(
-            "*", "CAST(fuel_cost + upkeep_cost + insurance_cost AS decimal(30,2)) AS total_cost"
-        )
-    )

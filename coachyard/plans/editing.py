@@ -20,7 +20,7 @@ from coachyard.operators.identity import with_identity
 from coachyard.operators.joins import lookup
 from coachyard.operators.mutations import REMOVED, delete_where, union_all
 from coachyard.operators.validation import comparable_sql
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 from coachyard.sources.warehouse import Append, Upsert, Warehouse
 
 
@@ -90,7 +90,7 @@ def _breaches(
     counts = [count_violations(tables | {table.name: new}, OPERATIONAL, rules, stamp.today)]
     for unique in (rule for rule in table.all_rules if isinstance(rule, Unique)):
         held, wanted = (
-            rows.selectExpr(*comparable_sql(table, unique)).toDF(*unique.columns)
+            rows.selectExpr(*comparable_sql(table, unique.columns)).toDF(*unique.columns)
             for rows in (others, new)
         )
         taken = lookup(held, wanted.distinct(), unique.columns, "left_semi", nulls_match=True)

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from coachyard.catalog.feeds import CHANGEABLE, EXTRACT, FEEDS, PAYMENTS
 from coachyard.catalog.table import Table
 from coachyard.operators.mutations import union_all
-from coachyard.operators.validation import (
-    comparable_sql,
-    flag_orphans,
-    orphan_flag,
-    rows_sharing,
-)
+from coachyard.operators.validation import comparable_sql, flag_orphans, orphan_flag, rows_sharing
 from coachyard.session import map_concurrently
 from coachyard.sources.tables import Source, open_tables
 
@@ -54,7 +49,7 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
         tables.settled(table.name).selectExpr(
             f"'{table.name}' AS table_name",
             f"{table.id_column} AS row_id",
-            f"{comparable_sql(table, unique)[0]} AS folded_value",
+            f"{comparable_sql(table, unique.columns)[0]} AS folded_value",
         )
         for table in EXTRACT.values()
         for unique in table.unique_keys

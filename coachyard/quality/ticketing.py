@@ -14,7 +14,7 @@ from coachyard.operators.ordered import OrderedGroups
 from coachyard.operators.sizing import measured
 from coachyard.operators.validation import rows_sharing
 from coachyard.reports.common import capacities, tickets_per_trip
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, open_tables
 
 

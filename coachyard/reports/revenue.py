@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.functions.dates import is_weekend
 from coachyard.functions.terms import discount_amount, money_sum
 from coachyard.operators.joins import lookup
-from coachyard.operators.ranking import top_per_group
+from coachyard.operators.ranking import top_per_group, with_percent_rank
 from coachyard.policy import HUB_CITY_ID, WORKING_DAY_IDS
 from coachyard.reports.common import Months, tickets_bought_in, timetable, totals, trips_in
 from coachyard.sources.tables import Source, Tables, open_tables
@@ -41,16 +41,14 @@ def route_revenue_tails(
     Equal revenues share a rank, and routes that sold nothing are not ranked.
     """
     tables = open_tables(spark, source)
-    routes = _route_revenue(tables, tickets_bought_in(tables, year)).join(
-        tables["routes"], "route_id"
-    )
-    # The window holds one row per slot of the timetable, however many tickets there are.
-    rank = F.percent_rank().over(Window.orderBy("revenue"))
-    category = F.when(F.col("rank") >= (100 - percent) / 100, f"Top {percent}%").when(
-        F.col("rank") <= percent / 100, f"Bottom {percent}%"
+    earned = _route_revenue(tables, tickets_bought_in(tables, year))
+    routes = tables.keys_of("routes")
+    rank = F.col("percent_rank")
+    category = F.when(rank >= (100 - percent) / 100, f"Top {percent}%").when(
+        rank <= percent / 100, f"Bottom {percent}%"
     )
     return (
-        routes.withColumn("rank", rank)
+        with_percent_rank(earned.join(routes, "route_id"), "revenue", gauge=routes)
         .withColumn("revenue_category", category)
         .where(F.isnotnull("revenue_category"))
         .selectExpr("route_id", "revenue AS total_revenue", "revenue_category")

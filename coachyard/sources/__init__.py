@@ -1 +1 @@
-"""Where rows come from and go to: extracts, the warehouse and the shared scratch folder."""
+"""Where rows come from and go to: extracts and warehouses."""

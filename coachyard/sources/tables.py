@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.catalog.feeds import EXTRACT, FEEDS
+from coachyard.catalog.operational import DEPOT_TABLES
 from coachyard.catalog.table import Table
-from coachyard.operators.mutations import latest_rows
+from coachyard.operators.conform import Stamp, read_forms
+from coachyard.operators.mutations import latest_rows, without_repeats
 from coachyard.session import map_concurrently
 from coachyard.sources.extract import delivered_as, read_table, stream_table, verify_schema
 from coachyard.sources.warehouse import Warehouse
@@ -70,6 +72,10 @@ class Tables:
         """Some kinds of row from a mixed feed, repeats included."""
         return self[feed].where(F.col("kind").isin(*kinds))
 
+    def forms(self, kind: str, stamp: Stamp | None = None) -> DataFrame:
+        """The depot forms of one kind with their payloads typed, repeats included."""
+        return read_forms(self.of_kind("depot_records", kind), DEPOT_TABLES[kind], stamp)
+
     def changes_to(self, *targets: Table, ops: str | None = None) -> DataFrame:
         """The change feed's rows for some tables, repeats included, with their key as ``row_id``.
 
@@ -91,7 +97,7 @@ class Tables:
         if name == "payments":
             return latest_payments(self[name])
         if EXTRACT.get(name) in FEEDS:
-            return self[name].dropDuplicates(list(EXTRACT[name].key))
+            return without_repeats(self[name], EXTRACT[name].id_column)
         return self[name]
 
 

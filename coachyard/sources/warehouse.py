@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coachyard.operators.mutations import REMOVED, apply_patch, latest_rows, union_all
+from coachyard.scratch import new_scratch_folder
 from coachyard.session import map_concurrently
 from coachyard.sources.files import publish_text, read_last_match
-from coachyard.sources.scratch import new_scratch_folder
 
 # A table that has grown to this many folders is rewritten as one by its next write.
 MAX_FOLDERS = 32

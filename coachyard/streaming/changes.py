@@ -10,10 +10,10 @@ from coachyard.catalog.reporting import BUSES, TICKETS
 from coachyard.operators.audit import per_column, really_changed
 from coachyard.operators.guarding import STATEMENT, offence
 from coachyard.operators.joins import lookup, unseen
+from coachyard.operators.literals import no_rows_like
 from coachyard.operators.mutations import REMOVED, latest_rows, updated_rows
 from coachyard.operators.replay import ABOUT_CHANGE, CHANGE_ORDER, change_images
-from coachyard.sources.literals import no_rows_like
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, open_tables
 from coachyard.sources.warehouse import Append, Upsert, Warehouse, Write
 from coachyard.streaming.runner import drain

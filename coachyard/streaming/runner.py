@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 from coachyard.sources.warehouse import Warehouse, Write
 
 

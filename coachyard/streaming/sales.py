@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.functions.terms import is_discounted, is_registered, money_sum, share_of_capacity
 from coachyard.functions.text import is_any_of
 from coachyard.operators.joins import lookup
+from coachyard.operators.literals import no_rows_like
 from coachyard.operators.mutations import REMOVED
 from coachyard.reports.common import capacities, tickets_per_trip, totals
 from coachyard.reports.occupancy import HEALTHY_LOAD, MIN_LOAD
-from coachyard.sources.literals import no_rows_like
-from coachyard.sources.scratch import materialize
+from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, open_tables
-from coachyard.sources.warehouse import Append, Upsert, Warehouse, Write
+from coachyard.sources.warehouse import Upsert, Warehouse, Write
 from coachyard.streaming.runner import drain
 
 DAILY_REVENUE = "daily_revenue"
@@ -109,36 +111,40 @@ def stream_unpaid_tickets(
         .where(is_any_of("status", ["Completed"]) & F.isnotnull("ticket_id"))
         .selectExpr("ticket_id", "updated_at AS paid_at")
     )
-    in_time = f"paid_at BETWEEN purchased_at AND purchased_at + INTERVAL {hours_to_pay} HOURS"
+    both = tickets.unionByName(payments, allowMissingColumns=True)
     warehouse = Warehouse(spark, output)
+    drain(both, warehouse, UNPAID_TICKETS, partial(_match_payments, warehouse, hours_to_pay))
+    warehouse.ensure(UNPAID_TICKETS, no_rows_like(tickets))
+    return warehouse.read(UNPAID_TICKETS)
+
+
+def _match_payments(warehouse: Warehouse, hours_to_pay: int, batch: DataFrame) -> dict[str, Write]:
+    """Match a batch's tickets and payments with each other and with those still waiting.
+
+    A row enters its table if it is new and stays unmatched, and leaves if it is old and is matched.
+    """
 
-    def with_stored(rows: DataFrame, name: str) -> DataFrame:
+    def with_waiting(rows: DataFrame, name: str) -> DataFrame:
         rows = rows.selectExpr("*", "TRUE AS is_new")
         if name not in warehouse:
             return rows
         return rows.unionByName(warehouse.read(name).selectExpr("*", "FALSE AS is_new"))
 
-    def match(batch: DataFrame) -> dict[str, Write]:
-        received = batch.where("paid_at IS NOT NULL").select(*payments.columns)
-        waiting = with_stored(batch.where("paid_at IS NULL").drop("paid_at"), UNPAID_TICKETS)
-        due = waiting.select("ticket_id", "purchased_at")
-        matched = materialize(
-            lookup(with_stored(received, EARLY_PAYMENTS), due, "ticket_id").where(
-                f"IF(purchased_at IS NULL, is_new, {in_time})"
-            )
-        )
-        paid = matched.where("purchased_at IS NOT NULL").select("ticket_id").distinct()
-        changed = (
-            waiting.join(paid.withColumn(REMOVED, F.lit(True)), "ticket_id", "left")
-            .fillna(False, [REMOVED])
-            .where(f"is_new <> {REMOVED}")
-            .drop("is_new")
-        )
-        return {
-            UNPAID_TICKETS: Upsert(changed, ["ticket_id"]),
-            EARLY_PAYMENTS: Append(matched.where("purchased_at IS NULL").select(*payments.columns)),
-        }
-
-    drain(tickets.unionByName(payments, allowMissingColumns=True), warehouse, UNPAID_TICKETS, match)
-    warehouse.ensure(UNPAID_TICKETS, no_rows_like(tickets))
-    return warehouse.read(UNPAID_TICKETS)
+    def patch(rows: DataFrame, matched: str) -> DataFrame:
+        flagged = rows.withColumn(REMOVED, F.isnotnull(matched))
+        return flagged.where(f"is_new <> {REMOVED}").drop("is_new", matched)
+
+    payment = ["ticket_id", "paid_at"]
+    tickets = with_waiting(batch.where("paid_at IS NULL").drop("paid_at"), UNPAID_TICKETS)
+    payments = with_waiting(batch.where("paid_at IS NOT NULL").select(*payment), EARLY_PAYMENTS)
+    met = materialize(lookup(payments, tickets.select("ticket_id", "purchased_at"), "ticket_id"))
+    settled = (
+        met.where(f"paid_at BETWEEN purchased_at AND purchased_at + INTERVAL {hours_to_pay} HOURS")
+        .selectExpr("ticket_id", "TRUE AS paid")
+        .distinct()
+    )
+    unpaid = patch(tickets.join(settled, "ticket_id", "left"), "paid")
+    return {
+        UNPAID_TICKETS: Upsert(unpaid, ["ticket_id"]),
+        EARLY_PAYMENTS: Upsert(patch(met, "purchased_at").distinct(), payment),
+    }

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from coachyard import build_session
 from tests.messy import messy_tables
-from tests.support import AS_IF_HUGE, deliver
+from tests.support import AS_IF_HUGE, deliver, session_with
 
 settings.register_profile(
     "spark",
@@ -22,24 +22,35 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# On a few rows, compiling and printing plans takes far longer than running them.
+FOR_FEW_ROWS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
-    )
+    session = build_session("local[*]", FOR_FEW_ROWS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def compiled(spark: SparkSession) -> SparkSession:
+    """A session that generates code, as production does."""
+    return session_with(spark, {"spark.sql.codegen.wholeStage": "true"})
+
+
 @pytest.fixture(scope="session")
 def huge(spark: SparkSession) -> SparkSession:
     """A session that treats every table as huge and every repeated key as hot."""
-    session = spark.newSession()
-    for name, value in AS_IF_HUGE.items():
-        session.conf.set(name, value)
-    return session
+    return session_with(spark, AS_IF_HUGE)
 
 
 @pytest.fixture(scope="session", params=["spark", "huge"])

@@ -48,6 +48,14 @@ _PLAIN_TYPES = {
 _PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "decimal": Decimal}
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session on the same cluster, with some settings of its own."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def arrow_table(table: Table, rows: Iterable[Record]) -> pa.Table:
     """Typed rows. Omitted columns are null, and dates and amounts can be written as text."""
     rows = list(rows)

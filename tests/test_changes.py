@@ -62,7 +62,8 @@ def test_one_bad_date_rejects_its_whole_statement(spark, tmp_path, output):
             change(3, "trips", "I", statement=8, trip_id=3),
         ],
     )
-    assert bag(changes.guard_trip_dates(spark, source, output).select("trip_id")) == {(1,): 1, (3,): 1}
+    trips = changes.guard_trip_dates(spark, source, output)
+    assert bag(trips.select("trip_id")) == {(1,): 1, (3,): 1}
     warehouse = Warehouse(spark, output)
     rejected = warehouse.read(changes.REJECTED_CHANGES).select("trip_id", "reason")
     assert bag(rejected) == {(2, "trip_date"): 1, (999_999, "trip_date"): 1}

@@ -17,7 +17,8 @@ def test_help_lists_every_job():
 def test_options_reach_the_report(spark, messy, output):
     options = ["--year", "2017", "--months", "5", "6", "--k", "2", "--save", output]
     main(["top_trips_by_revenue", messy, *options])
-    assert_same_rows(spark.read.parquet(output), top_trips_by_revenue(spark, messy, 2017, [5, 6], 2))
+    expected = top_trips_by_revenue(spark, messy, 2017, [5, 6], 2)
+    assert_same_rows(spark.read.parquet(output), expected)
 
 
 def test_options_are_typed_like_their_parameters():

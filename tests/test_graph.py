@@ -4,7 +4,7 @@ from itertools import pairwise
 from random import Random
 
 from coachyard.operators.graph import connected_components, fewest_hops, follow_chains
-from coachyard.sources.literals import literal_rows
+from coachyard.operators.literals import literal_rows
 from tests.support import bag, tuples
 
 

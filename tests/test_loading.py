@@ -69,7 +69,7 @@ def test_loads_fill_the_created_schema_with_rows_that_keep_its_rules(spark, mess
     loaded = [*MONEY_TABLES.values(), *DEPOT_TABLES.values()]
     assert broken_rules(spark, messy, output, loaded) == []
 
-    sizes = {name: rows for name, _, rows in tuples(create_operational_schema(spark, messy, output))}
+    sizes = dict(tuples(create_operational_schema(spark, messy, output).drop("column_count")))
     assert (sizes["Roles"], sizes["PaymentMethods"], sizes["LifetimeBusCost"]) == (1, 3, 14)
     for table in DEPOT_TABLES.values():
         ids = Warehouse(spark, output).read(table.name).select(table.id_column)
@@ -168,5 +168,5 @@ def test_merging_accounts_leaves_emails_unique_and_loses_no_ticket(spark, messy,
     emails = after["customers"].selectExpr("lower(rtrim(email)) AS email").where("email <> ''")
     assert set(bag(emails).values()) == {1}
     keeper = dict(tuples(merges.drop("tickets_moved")))
-    owners = [dict(tuples(t["tickets"].select("ticket_id", "customer_id"))) for t in (before, after)]
-    assert {ticket: keeper.get(owner, owner) for ticket, owner in owners[0].items()} == owners[1]
+    old, new = (tuples(t["tickets"].select("ticket_id", "customer_id")) for t in (before, after))
+    assert {ticket: keeper.get(owner, owner) for ticket, owner in old} == dict(new)

@@ -24,7 +24,8 @@ def area_under_curve(scores, outcomes):
 def test_no_show_scores_beat_the_base_rate_and_lead_time_alone(spark, large):
     facts = run_sql(
         large,
-        """SELECT ticket_id, year(trip_date) AS year, coalesce(trip_date - purchase_date, 0) AS days,
+        """SELECT ticket_id, year(trip_date) AS year,
+                  coalesce(trip_date - purchase_date, 0) AS days,
                   boarding_date IS NULL OR boarding_time IS NULL AS missed
            FROM tickets JOIN trips USING (trip_id)""",
     ).to_pandas()

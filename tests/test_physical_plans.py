@@ -11,34 +11,40 @@ from coachyard.reports import occupancy, passengers, revenue, views
 QUERIES = [*BUSINESS_REPORTS, *(view.query for view in views.VIEWS)]
 
 
-def plan_of(query, capsys):
-    query.explain("formatted")
-    return capsys.readouterr().out
+@pytest.fixture
+def plan_of(huge, messy, capsys):
+    """The plan that a query gets when every table counts as huge."""
+
+    def explain(query):
+        query(huge, messy).explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_reports_use_no_python_no_product_and_no_forced_broadcast(huge, messy, capsys, query):
-    plan = plan_of(query(huge, messy), capsys)
+def test_reports_use_no_python_no_product_and_no_forced_broadcast(plan_of, query):
+    plan = plan_of(query)
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin|BroadcastExchange", plan)
-    assert "customer_name" not in plan
+    assert "ReadSchema" in plan and "customer_name" not in plan
 
 
-def test_periods_reach_the_parquet_reader_through_a_salted_join(huge, messy, capsys):
-    plan = plan_of(passengers.top_customers_after_hour(huge, messy), capsys)
+def test_periods_reach_the_parquet_reader_through_a_salted_join(plan_of):
+    plan = plan_of(passengers.top_customers_after_hour)
     assert "_salt" in plan
     assert "GreaterThanOrEqual(boarding_date,2016-01-01)" in plan
     assert "LessThan(boarding_date,2016-05-01)" in plan
 
 
-def test_counting_tickets_reads_one_column_and_sums_before_the_shuffle(huge, messy, capsys):
-    plan = plan_of(occupancy.trips_in_load_band(huge, messy), capsys)
+def test_counting_tickets_reads_one_column_and_sums_before_the_shuffle(plan_of):
+    plan = plan_of(occupancy.trips_in_load_band)
     assert "ReadSchema: struct<trip_id:bigint>" in plan and "partial_count" in plan
 
 
-def test_top_lists_are_cut_before_they_are_sorted(spark, messy, capsys):
-    assert "TakeOrderedAndProject" in plan_of(revenue.top_trips_by_revenue(spark, messy), capsys)
-    assert "WindowGroupLimit" in plan_of(views.top_routes_by_weekday(spark, messy), capsys)
+def test_top_lists_are_cut_before_they_are_sorted(plan_of):
+    assert "TakeOrderedAndProject" in plan_of(revenue.top_trips_by_revenue)
+    assert "WindowGroupLimit" in plan_of(views.top_routes_by_weekday)
 
 
-def test_range_checks_reach_the_parquet_reader(spark, messy, capsys):
-    assert "LessThan(final_price,0.00)" in plan_of(rows.check_ranges(spark, messy), capsys)
+def test_range_checks_reach_the_parquet_reader(plan_of):
+    assert "LessThan(final_price,0.00)" in plan_of(rows.check_ranges)

@@ -1,4 +1,4 @@
-"""Reports on rows small enough to work out by hand, and with parameters other than the defaults."""
+"""Reports on rows small enough to work out by hand, also with other parameters."""
 
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
@@ -113,7 +113,7 @@ def test_delay_percentiles_are_real_delays_of_nearly_the_right_rank(
     starts = [n * n * 7919 % 86_400 for n in range(trips_on_route)]
     trips = [{"trip_id": n, "route_id": 1, "start_time_actual": s} for n, s in enumerate(starts)]
     routes = [{"route_id": 1, "scheduled_start_time": 3659}, {"route_id": 2}]
-    unknown = [{"trip_id": -1, "route_id": 1}, {"trip_id": -2, "route_id": 2, "start_time_actual": 5}]
+    unknown = [{"trip_id": -1, "route_id": 1}, trips[0] | {"trip_id": -2, "route_id": 2}]
     deliver(tmp_path, routes=routes, trips=[*unknown, *trips[::2]])
     source = deliver(tmp_path, trips=trips[1::2])
 

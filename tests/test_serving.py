@@ -41,8 +41,8 @@ def test_a_new_run_replaces_the_reports_even_with_empty_ones(spark, messy, empty
 
 def test_one_month_of_facts_is_rebuilt_alone(spark, tmp_path, output):
     def tickets(price):
-        days = ["2017-01-31", "2017-02-01", None]
-        return [{"ticket_id": n, "purchase_date": d, "final_price": price} for n, d in enumerate(days)]
+        days = enumerate(["2017-01-31", "2017-02-01", None])
+        return [{"ticket_id": n, "purchase_date": d, "final_price": price} for n, d in days]
 
     old, new = (deliver(tmp_path / price, tickets=tickets(price)) for price in "12")
     serving.build_ticket_facts(spark, old, output)

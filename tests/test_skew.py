@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from coachyard.operators.identity import with_identity
 from coachyard.operators.joins import lookup, narrowed, unseen
+from coachyard.operators.literals import literal_rows
 from coachyard.operators.ordered import OrderedGroups
 from coachyard.operators.sizing import HOT_KEY_ROWS, hot_keys
-from coachyard.sources.literals import literal_rows
-from tests.support import bag, tuples
+from tests.support import AS_IF_HUGE, bag, session_with, tuples
 
 
-def session_with(spark, **settings):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", settings["broadcast"])
-    session.conf.set(HOT_KEY_ROWS, settings.get("hot", "5000"))
-    return session
+@pytest.fixture
+def session(spark):
+    """No broadcasts, many partitions, and hot keys that have to be found by sampling."""
+    sampling = {HOT_KEY_ROWS: "5000", "spark.sql.shuffle.partitions": "32"}
+    return session_with(spark, AS_IF_HUGE | sampling)
 
 
 def skewed(session, rows=90_000):
@@ -32,8 +31,7 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_sampling_finds_the_hot_keys_and_no_others(spark):
-    session = session_with(spark, broadcast="-1")
+def test_sampling_finds_the_hot_keys_and_no_others(session):
     by_key, by_id = hot_keys(skewed(session), [["key"], ["id"]])
     assert set(by_key) == set(session.sql("SELECT xxhash64(0L), xxhash64(NULL)").first())
     assert by_id == []
@@ -50,16 +48,14 @@ def test_a_salted_join_equals_the_plain_join(huge, how, nulls_match):
     assert bag(lookup(rows, table, "key", how, nulls_match)) == bag(plain.drop("other"))
 
 
-def test_salting_spreads_a_hot_key_over_the_tasks(spark):
-    session = session_with(spark, broadcast="-1")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
+def test_salting_spreads_a_hot_key_over_the_tasks(session):
     rows, table = skewed(session), session.range(90_000).selectExpr("id AS key", "-id AS tag")
     assert largest_share(rows.join(table, "key", "left")) > 0.33
     assert largest_share(lookup(rows, table, "key")) < 0.2
 
 
 def test_a_large_table_is_cut_down_to_a_few_keys_before_it_is_joined(spark):
-    session = session_with(spark, broadcast="10k")
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"})
     seen, rows = session.range(100_000), literal_rows(session, "id bigint", [[5], [-5], [None]])
     assert tuples(narrowed(seen, rows, "id")) == [(5,)]
     assert bag(unseen(rows, seen, "id")) == {(-5,): 1, (None,): 1}
@@ -77,7 +73,8 @@ def test_running_values_equal_a_row_by_row_walk(either):
         known = [v for v in earlier if v is not None]
         later = [v for g, s, v in rows if g == group and s > step and v is not None]
         neighbours = (known[-1] if known else None, later[0] if later else None)
-        expected.append((group, step, value, *neighbours, max(known, default=None), len(earlier) + 1))
+        greatest = max(known, default=None)
+        expected.append((group, step, value, *neighbours, greatest, len(earlier) + 1))
 
     random.shuffle(rows)
     scanned = (
@@ -90,9 +87,7 @@ def test_running_values_equal_a_row_by_row_walk(either):
     assert tuples(scanned.rows.orderBy("step")) == expected
 
 
-def test_slicing_spreads_a_hot_group_over_the_tasks(spark):
-    session = session_with(spark, broadcast="-1")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
+def test_slicing_spreads_a_hot_group_over_the_tasks(session):
     numbered = OrderedGroups.of(skewed(session), ["key"], ["id"]).with_position("position").rows
     assert largest_share(numbered.where("position > 0")) < 0.2
     assert numbered.where("key = 0 AND position <> id / 3 + 1").isEmpty()

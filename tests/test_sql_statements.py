@@ -16,7 +16,7 @@ SORTED_REPORTS = [
     if ".reports." in JOBS[name].__module__ and "\nORDER BY" in sql_statement(JOBS[name])
 ]
 # Pairs of session and extract, by the names of their fixtures.
-CASES = [("spark", "sample"), ("spark", "messy"), ("huge", "messy"), ("spark", "empty")]
+CASES = [("compiled", "sample"), ("spark", "messy"), ("huge", "messy"), ("spark", "empty")]
 
 
 def compare(name, session, extract):

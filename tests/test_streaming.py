@@ -41,7 +41,8 @@ def test_batches_and_a_stop_do_not_change_the_result(spark, tmp_path, output, jo
 
     source = arrive(2, **tables)
     assert_same_rows(job(spark, source, output), run_sql(source, sql_statement(job)))
-    arrive(0), arrive(1)
+    arrive(0)
+    arrive(1)
     with stopping_before_commit(2):
         job(spark, source, output, files_per_batch=1)
     expected = run_sql(source, sql_statement(job))
@@ -95,9 +96,11 @@ def test_a_payment_counts_whether_it_comes_before_or_after_its_ticket(spark, tmp
         return {ticket for (ticket,) in bag(listed.select("ticket_id"))}
 
     def paid(ticket_id, at):
-        return {"payment_id": ticket_id, "ticket_id": ticket_id, "status": "completed ", "updated_at": at}
+        ids = {"payment_id": ticket_id, "ticket_id": ticket_id}
+        return ids | {"status": "completed ", "updated_at": at}
 
     sale = {"customer_id": 1, "purchase_date": "2017-01-01", "purchase_time": 60}
     assert unpaid(payments=[paid(1, "2017-01-01 00:01")]) == set()
     assert unpaid(tickets=[sale | {"ticket_id": n} for n in (1, 2, 3)]) == {2, 3}
+    assert Warehouse(spark, output).read(sales.EARLY_PAYMENTS).isEmpty()
     assert unpaid(payments=[paid(2, "2017-01-02 00:01"), paid(3, "2017-01-02 00:01:01")]) == {3}

@@ -3,10 +3,10 @@ from unittest import mock
 
 import pytest
 
+from coachyard.operators.literals import literal_rows
 from coachyard.operators.mutations import REMOVED
+from coachyard.scratch import materialize, new_scratch_folder
 from coachyard.sources import warehouse as storage
-from coachyard.sources.literals import literal_rows
-from coachyard.sources.scratch import materialize, new_scratch_folder
 from coachyard.sources.warehouse import Append, Replace, Upsert, Warehouse
 from tests.support import bag, stopping_before_commit, tuples
 
