@@ -7,13 +7,15 @@ WITH bookings AS (
           UNION
           SELECT 'driver_id', driver_id, trip_id FROM depot_records WHERE kind = 'assignment')
     JOIN trips USING (trip_id) JOIN routes USING (route_id)
-    WHERE scheduled_end_time IS NOT NULL
+    WHERE resource_id IS NOT NULL AND starts IS NOT NULL AND ends IS NOT NULL
+), queued AS (
+    SELECT *, max([ends, trip_id]) OVER (
+        PARTITION BY resource, resource_id ORDER BY starts, trip_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS busy
+    FROM bookings
 )
-SELECT DISTINCT ON (resource, resource_id, later.trip_id)
-       resource, resource_id, later.trip_id, earlier.trip_id AS clashes_with,
-       least(later.ends, earlier.ends) - later.starts AS overlap_seconds
-FROM bookings AS later JOIN bookings AS earlier USING (resource, resource_id)
-WHERE later.starts < earlier.ends
-  AND (earlier.starts < later.starts
-       OR earlier.starts = later.starts AND earlier.trip_id < later.trip_id)
-ORDER BY resource, resource_id, later.trip_id, earlier.ends DESC, earlier.trip_id DESC
+SELECT resource, resource_id, trip_id, busy[2] AS clashes_with,
+       least(ends, busy[1]) - starts AS overlap_seconds
+FROM queued
+WHERE starts < busy[1]

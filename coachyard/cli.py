@@ -1,4 +1,4 @@
-"""The command line: ``coachyard JOB SOURCE [--output FOLDER] [--PARAMETER VALUE ...]``.
+"""The command line: ``coachyard JOB SOURCE... [--output FOLDER] [--PARAMETER VALUE ...]``.
 
 Every job is a subcommand, and every parameter of its function that text can express is an option.
 """
@@ -11,10 +11,12 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from coachyard.registry import Job, all_jobs, stores_results
 from coachyard.session import build_session
+from coachyard.sources.extract import SchemaMismatch
 
 _READERS: dict[str, Callable[[str], Any]] = {
     "int": int,
@@ -29,7 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     spark = SparkSession.getActiveSession() or build_session(master)
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except (AnalysisException, SchemaMismatch) as error:
+        raise SystemExit(f"coachyard: {error}") from error
     if save:
         result.write.parquet(save)
     elif show:
@@ -44,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("``", "").replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about.replace("``", ""))
         command.set_defaults(job=job)
-        command.add_argument("source", help="folder of an extract or a warehouse")
+        command.add_argument("source", nargs="+", help="warehouse folders, then an extract's")
         if stores_results(job):
             command.add_argument("--output", required=True, help="warehouse folder to write to")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")

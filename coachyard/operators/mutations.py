@@ -75,3 +75,11 @@ def apply_patch(rows: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFr
     same_key = F.expr(" AND ".join(f"{name} <=> _patched_{name}" for name in key))
     untouched = rows.join(patched, same_key, "left_anti")
     return untouched.unionByName(patch.where(~F.col(REMOVED)).drop(REMOVED))
+
+
+def combine_patches(patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """One patch with the effect of several applied in turn."""
+    if len(patches) == 1:
+        return patches[0]
+    turns = union_all(patch.withColumn("_turn", F.lit(n)) for n, patch in enumerate(patches))
+    return latest_rows(turns, key, ["_turn"]).drop("_turn")

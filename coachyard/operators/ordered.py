@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coachyard.operators.sizing import hot_keys, is_small
+from coachyard.operators.sizing import fits_one_task, hot_keys
 from coachyard.scratch import materialize
 
 _SLICE = "_slice"
@@ -70,7 +70,7 @@ class OrderedGroups:
         ``gauge`` can stand in for ``rows`` when sizes are checked, if it is cheaper to read.
         """
         gauge = rows if gauge is None else gauge
-        oversized = bool(hot_keys(gauge, [group])[0]) if group else not is_small(gauge)
+        oversized = bool(hot_keys(gauge, [group])[0]) if group else not fits_one_task(gauge)
         if oversized:
             # The ranges come from a sample, so slices are stored before anything relies on them.
             ranged = rows.repartitionByRange(*group, *order)

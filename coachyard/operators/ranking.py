@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coachyard.operators.joins import lookup
 from coachyard.operators.ordered import OrderedGroups
-from coachyard.operators.sizing import is_small
+from coachyard.operators.sizing import fits_one_task
 from coachyard.scratch import materialize
 
 
@@ -26,9 +26,10 @@ def top_per_group(
 def with_percent_rank(rows: DataFrame, value: str, gauge: DataFrame) -> DataFrame:
     """Add ``percent_rank``: the share of the other rows with a lower ``value``, null being lowest.
 
-    ``gauge`` is a table with at least as many rows. If it is small, one task ranks them all.
+    ``gauge`` is a table with at least as many rows. Unless it fits one task, ranks are
+    found by a sliced running count.
     """
-    if is_small(gauge):
+    if fits_one_task(gauge):
         return rows.withColumn("percent_rank", F.percent_rank().over(Window.orderBy(value)))
     rows = materialize(rows)
     others = max(rows.count() - 1, 1)

@@ -13,6 +13,7 @@ from coachyard.scratch import materialize
 HOT_KEY_ROWS = "spark.coachyard.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+_BYTES_PER_NARROW_ROW = 8
 _SAMPLES_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 1000
 
@@ -24,7 +25,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are, by Spark's estimate, too few for any key of theirs to be hot."""
+    return _estimated_bytes(rows) <= _hot_key_rows(rows) * _BYTES_PER_NARROW_ROW
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -44,9 +50,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
     any other holds under a thousandth of the rows per list, and adaptive execution splits it.
     """
     found: list[list[int]] = [[] for _ in keys]
-    if not keys or is_small(rows):
+    if not keys or fits_one_task(rows):
         return found
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = _hot_key_rows(rows)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
     largest = (
         rows.select(F.array(*[F.xxhash64(*columns) for columns in keys]).alias("hashes"))
@@ -61,3 +67,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
     for position, key_hash, _ in largest:
         found[position].append(key_hash)
     return found
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coachyard.functions.terms import age_band, delay_minutes, is_registered
 from coachyard.operators.joins import lookup
 from coachyard.reports.common import totals
+from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, open_tables
 
 
@@ -59,15 +60,18 @@ def approx_frequent_customers(
     """Accounts that hold more than one in ``one_in`` of all registered tickets, with their counts.
 
     A frequent-items sketch first names a few candidates that are sure to include all of them.
-    Only those are then counted, so the long tail of accounts is never shuffled.
+    Only those are then counted, so the long tail of accounts is never shuffled. Spark's sketch
+    needs ``one_in`` to be below 10,000.
     """
     buyers = open_tables(spark, source)["tickets"].where(is_registered()).select("customer_id")
     sketch = buyers.freqItems(["customer_id"], support=1 / (one_in + 1))
-    candidates = sketch.select(F.explode(sketch.columns[0]).alias("customer_id"))
-    # The sketch keeps about `one_in` candidates at most, whatever the size of the table.
-    shortlisted = buyers.join(F.broadcast(candidates), "customer_id", "left_semi")
+    candidates = sketch.selectExpr(f"explode({sketch.columns[0]}) AS candidate")
+    # The sketch keeps about `one_in` candidates at most, whatever the size of the table. All other
+    # accounts are counted together, under a null candidate.
+    marked = buyers.join(F.broadcast(candidates), F.expr("customer_id = candidate"), "left")
+    counts = materialize(totals(marked, "candidate", estimated_tickets=F.count("*")))
     return (
-        totals(shortlisted, "customer_id", estimated_tickets=F.count("*"))
-        .withColumn("registered_tickets", buyers.agg(F.count("*")).scalar())
-        .where(F.col("estimated_tickets") * one_in > F.col("registered_tickets"))
+        counts.withColumn("registered_tickets", counts.agg(F.sum("estimated_tickets")).scalar())
+        .where(f"candidate IS NOT NULL AND estimated_tickets * {one_in} > registered_tickets")
+        .withColumnRenamed("candidate", "customer_id")
     )

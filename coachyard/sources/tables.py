@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from os import PathLike
 
@@ -101,15 +101,20 @@ class Tables:
         return self[name]
 
 
-Source = str | PathLike[str] | Tables
+Folder = str | PathLike[str]
+Source = Folder | Sequence[Folder] | Tables
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables in a folder, which can be an extract, a warehouse or both."""
+    """The tables in an extract or a warehouse.
+
+    Of several folders the first that has a table counts, and only the last can be an extract.
+    """
     if isinstance(source, Tables):
         return source
-    folder = str(source).rstrip("/")
-    return Tables(spark, folder, (Warehouse(spark, folder),))
+    given = [source] if isinstance(source, str | PathLike) else source
+    folders = [str(folder).rstrip("/") for folder in given]
+    return Tables(spark, folders[-1], tuple(Warehouse(spark, folder) for folder in folders))
 
 
 def latest_payments(versions: DataFrame) -> DataFrame:

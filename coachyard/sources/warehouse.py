@@ -10,15 +10,22 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
 from threading import Lock
-from typing import Any
+from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coachyard.operators.mutations import REMOVED, apply_patch, latest_rows, union_all
+from coachyard.operators.mutations import (
+    REMOVED,
+    apply_patch,
+    combine_patches,
+    delete_where,
+    union_all,
+)
 from coachyard.scratch import new_scratch_folder
 from coachyard.session import map_concurrently
 from coachyard.sources.files import publish_text, read_last_match
@@ -58,17 +65,23 @@ class Upsert(Write):
     key: Sequence[str]
 
 
+class _Part(TypedDict):
+    """One write to a table: a patch if it has a ``key``, or else rows to add."""
+
+    folder: str
+    key: list[str]
+    replaces_where: str | None
+
+
 @dataclass(frozen=True)
 class _Entry:
-    """A table in the manifest: its ``folders``, each with a row filter, then its ``patches``."""
+    """A table in the manifest, with its parts in the order they were written."""
 
     schema: dict[str, Any]
+    partition_by: Sequence[str]
+    properties: dict[str, Any]
+    parts: Sequence[_Part] = ()
     version: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
-    patches: Sequence[str] = ()
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    properties: dict[str, Any] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -151,11 +164,16 @@ class Warehouse:
     def _write(self, name: str, write: Write) -> _Entry:
         if name not in self or (isinstance(write, Replace) and write.where is None):
             return self._created(name, write)
-        entry = self._tables[name]
-        _require_same_columns(name, entry, write.rows.drop(REMOVED))
+        entry, rows = self._tables[name], write.rows
+        _require_same_columns(name, entry, rows.drop(REMOVED))
+        if len(entry.parts) >= MAX_FOLDERS:
+            entry = self._with_part(name, replace(entry, parts=()), self._contents(entry))
+        if isinstance(write, Replace):
+            return self._with_part(name, entry, rows.where(write.where), where=write.where)
         if isinstance(write, Upsert):
-            return self._patched(name, entry, write)
-        return self._extended(name, entry, write)
+            patch = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
+            return self._with_part(name, entry, patch, key=write.key)
+        return self._with_part(name, entry, rows)
 
     def _created(self, name: str, write: Write) -> _Entry:
         rows = write.rows
@@ -166,66 +184,44 @@ class Warehouse:
             partition_by=write.partition_by if isinstance(write, Replace) else (),
             properties={**self.properties(name), **write.properties},
         )
-        return self._with_folder(name, entry, rows)
-
-    def _patched(self, name: str, entry: _Entry, write: Upsert) -> _Entry:
-        if _is_crowded(entry) or (entry.patches and list(entry.key) != list(write.key)):
-            entry = self._compacted(name, entry)
-        patch = write.rows
-        if REMOVED not in patch.columns:
-            patch = patch.withColumn(REMOVED, F.lit(False))
-        return replace(entry, patches=[*entry.patches, self._save(name, patch)], key=write.key)
-
-    def _extended(self, name: str, entry: _Entry, write: Write) -> _Entry:
-        # Patches apply to all of a table's folders, so they are folded in before one is added.
-        if _is_crowded(entry) or entry.patches:
-            entry = self._compacted(name, entry)
-        rows = write.rows
-        if isinstance(write, Replace):
-            folders = {
-                folder: f"{kept} AND ({write.where}) IS NOT TRUE"
-                for folder, kept in entry.folders.items()
-            }
-            entry, rows = replace(entry, folders=folders), rows.where(write.where)
-        return self._with_folder(name, entry, rows)
-
-    def _compacted(self, name: str, entry: _Entry) -> _Entry:
-        emptied = replace(entry, folders={}, patches=())
-        return self._with_folder(name, emptied, self._contents(entry))
-
-    def _with_folder(self, name: str, entry: _Entry, rows: DataFrame) -> _Entry:
-        folder = self._save(name, rows, entry.partition_by)
-        return replace(entry, folders={**entry.folders, folder: "TRUE"})
-
-    def _save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        return self._with_part(name, entry, rows)
+
+    def _with_part(
+        self,
+        name: str,
+        entry: _Entry,
+        rows: DataFrame,
+        key: Sequence[str] = (),
+        where: str | None = None,
+    ) -> _Entry:
         folder = f"{name}/{self.version + 1:06d}-{uuid4().hex[:12]}"
-        if partition_by:
+        if entry.partition_by:
             # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{folder}")
-        return folder
+            rows = rows.hint("rebalance", *entry.partition_by)
+        rows.write.partitionBy(*entry.partition_by).parquet(f"{self.folder}/{folder}")
+        part = _Part(folder=folder, key=list(key), replaces_where=where)
+        return replace(entry, parts=[*entry.parts, part])
 
     def _contents(self, entry: _Entry) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
-
-        def load(folder: str, declared: StructType) -> DataFrame:
-            return self.spark.read.schema(declared).parquet(f"{self.folder}/{folder}")
-
-        rows = union_all(load(name, schema).where(kept) for name, kept in entry.folders.items())
-        if entry.patches:
-            patch_schema = StructType(list(schema)).add(REMOVED, "boolean")
-            patch = union_all(
-                load(folder, patch_schema).withColumn("_age", F.lit(age))
-                for age, folder in enumerate(entry.patches)
-            )
-            if len(entry.patches) > 1:
-                patch = latest_rows(patch, entry.key, ["_age"])
-            rows = apply_patch(rows, patch.drop("_age"), entry.key)
-        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
-
-
-def _is_crowded(entry: _Entry) -> bool:
-    return len(entry.folders) + len(entry.patches) >= MAX_FOLDERS
+        patch_schema = StructType(list(schema)).add(REMOVED, "boolean")
+
+        def load(part: _Part) -> DataFrame:
+            reader = self.spark.read.schema(patch_schema if part["key"] else schema)
+            return reader.parquet(f"{self.folder}/{part['folder']}")
+
+        first, *later = entry.parts
+        rows = load(first)
+        for key, parts in groupby(later, lambda part: part["key"]):
+            if key:
+                rows = apply_patch(rows, combine_patches([load(part) for part in parts], key), key)
+                continue
+            for part in parts:
+                if part["replaces_where"]:
+                    rows = delete_where(rows, F.expr(part["replaces_where"]))
+                rows = rows.unionByName(load(part))
+        # Spark reads partition columns last.
+        return rows.select(*schema.names) if entry.partition_by else rows
 
 
 def _require_same_columns(name: str, entry: _Entry, rows: DataFrame) -> None:

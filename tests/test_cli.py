@@ -6,7 +6,7 @@ from coachyard import Warehouse
 from coachyard.cli import build_parser, main
 from coachyard.registry import all_jobs
 from coachyard.reports.revenue import top_trips_by_revenue
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, bag
 
 
 def test_help_lists_every_job():
@@ -31,3 +31,15 @@ def test_a_job_needs_an_output_and_shows_its_result(spark, messy, output, capsys
         main(["repair_trip_dates", messy])
     main(["repair_trip_dates", messy, "--output", output])
     assert "repaired" in capsys.readouterr().out and "trips" in Warehouse(spark, output)
+
+
+def test_a_warehouse_can_be_laid_over_an_extract(spark, messy, tmp_path, output):
+    main(["repair_trip_dates", messy, "--output", output, "--show", "0"])
+    main(["check_ranges", output, messy, "--save", str(tmp_path / "findings")])
+    tables = bag(spark.read.parquet(str(tmp_path / "findings")).select("table_name"))
+    assert ("payments",) in tables and ("trips",) not in tables
+
+
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        main(["check_lengths", str(tmp_path)])

@@ -52,6 +52,34 @@ def test_the_demand_forecast_beats_each_routes_mean(spark, large):
     assert errors[0] < 0.9 * errors[1]
 
 
+def test_models_recover_planted_effects_beside_odd_rows(spark, tmp_path):
+    """Every bus runs half full, and of all tickets only those bought a month ahead go unused."""
+    buses = [{"bus_id": seats, "capacity": seats} for seats in (10, 40)]
+    trips = [
+        {"trip_id": year * 1000 + n, "trip_date": f"{year}-06-01", "bus_id": (10, 40)[n % 2]}
+        for year in (2016, 2017)
+        for n in range(400)
+    ]
+    sales = [
+        {"purchase_date": trip["trip_date"], "boarding_date": trip["trip_date"], "boarding_time": 0}
+        | ({"purchase_date": trip["trip_date"][:5] + "05-01", "boarding_time": None} if n else {})
+        | {"trip_id": trip["trip_id"]}
+        for trip in trips
+        for n in range(trip["bus_id"] // 2)
+    ]
+    trips += [{"trip_id": 1, "trip_date": "2017-01-01", "route_id": 9, "bus_id": 9}, {"trip_id": 2}]
+    sales += [{"trip_id": 1}, {"trip_id": 1, "purchase_date": "1900-01-01"}, {"trip_id": 3}, {}]
+    tickets = [sale | {"ticket_id": n} for n, sale in enumerate(sales)]
+    source = deliver(tmp_path, buses=buses, trips=trips, tickets=tickets)
+
+    *planted, undated, ancient = tuples(predict_no_shows(spark, source).orderBy("ticket_id"))
+    assert all(abs(missed - probability) < 0.25 for _, missed, probability in planted)
+    assert 0 < undated[2] < 1 and 0 < ancient[2] < 1
+    unknown, *usual = tuples(forecast_trip_demand(spark, source).orderBy("trip_id"))
+    assert unknown == (1, 2, 12.5)
+    assert all(abs(sold - predicted) < 0.5 for _, sold, predicted in usual)
+
+
 def test_models_do_not_see_what_happened_in_the_year_they_predict(spark, messy):
     tables = open_tables(spark, messy)
     trips, tickets = tables["trips"], tables["tickets"]
@@ -86,9 +114,9 @@ def test_models_return_nothing_for_empty_tables(spark, empty):
         assert bag(model(spark, empty)) == {}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-def test_segments_are_five_tight_clusters_of_true_habits(spark, data_dir, scale):
-    source = str(data_dir / scale)
+@pytest.mark.parametrize("extract", ["messy", "sf0.001", "sf0.01", "sf0.1"])
+def test_segments_are_five_tight_clusters_of_true_habits(spark, data_dir, messy, extract):
+    source = messy if extract == "messy" else str(data_dir / extract)
     segmented = segment_customers(spark, source)
     habits = run_sql(
         source,
