@@ -13,7 +13,7 @@ from coachyard.catalog.table import Table
 from coachyard.operators.joins import Lookup, lookup, lookup_all
 from coachyard.operators.sizing import is_small, measured
 from coachyard.policy import BUSINESS_DATE
-from coachyard.scratch import materialize
+from coachyard.scratch import materialize, materialize_bulk
 from coachyard.session import map_concurrently
 
 LOADED = "loaded"
@@ -145,7 +145,8 @@ def screen(
         f" WHEN {any_sql(flags)} THEN 'reference' END"
     )
     outcome = F.coalesce("outcome", fault) if "outcome" in given else fault
-    judged = materialize(flag_orphans(rows, references).withColumn("outcome", outcome).drop(*flags))
+    flagged = flag_orphans(rows, references)
+    judged = materialize_bulk(flagged.withColumn("outcome", outcome).drop(*flags))
     for unique in table.unique_keys:
         judged = _mark_duplicates(judged, comparable_sql(table, unique.columns), seniority, stored)
     return judged.fillna(LOADED, ["outcome"])

@@ -28,7 +28,7 @@ from coachyard.operators.guarding import STATEMENT, guarded_images, judge_statem
 from coachyard.operators.joins import lookup, unseen
 from coachyard.operators.mutations import apply_patch, union_all, without_repeats
 from coachyard.operators.replay import change_images, net_patch, row_versions
-from coachyard.scratch import materialize
+from coachyard.scratch import materialize, materialize_bulk
 from coachyard.session import map_concurrently
 from coachyard.sources.tables import Source, Tables, open_tables
 from coachyard.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
@@ -75,7 +75,7 @@ def stage_changes(
     rejected = warehouse.read_if_stored(STATEMENT_VERDICTS)
     changes = tables.changes_to(*[guard.table for guard in guards], ops=ops)
     judged = judge_statements(changes, guards, rejected)
-    judged = materialize(unseen(judged, log, "change_id"))
+    judged = materialize_bulk(unseen(judged, log, "change_id"))
     staged = StagedChanges({}, {}, {})
 
     def replay(guard: Guard) -> None:

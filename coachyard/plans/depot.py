@@ -18,7 +18,7 @@ from coachyard.operators.mutations import union_all
 from coachyard.operators.validation import LOADED, screen
 from coachyard.plans.loading import LOAD_CUTS, split_into_loads
 from coachyard.policy import BUSINESS_DATE
-from coachyard.scratch import materialize
+from coachyard.scratch import materialize, materialize_bulk
 from coachyard.session import map_concurrently
 from coachyard.sources.tables import Source, open_tables
 from coachyard.sources.warehouse import Append, Upsert, Warehouse
@@ -121,7 +121,7 @@ def load_depot_records(
     records = tables.of_kind("depot_records", *DEPOT_TABLES).distinct()
     records = unseen(records, warehouse.read_if_stored(DEPOT_LOAD_LOG), "record_id")
     # Stored by kind, the feed is read and shuffled once rather than once for each table.
-    records = materialize(records, partition_by=["kind"])
+    records = materialize_bulk(records, partition_by=["kind"])
 
     def judge(kind: str) -> DataFrame:
         table = DEPOT_TABLES[kind]

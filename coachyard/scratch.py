@@ -28,15 +28,27 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and read them back from Parquet.
+
+    Like a checkpoint this cuts the lineage. Unlike one it lets later steps read single columns,
+    and tells Spark the size of the rows, from which it chooses how to join them. The files are
+    not compressed, or millions of repetitive rows could pass for small enough to broadcast.
+    """
+    spark = rows.sparkSession
+    folder = new_scratch_folder(spark, "step")
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder, compression="none")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_bulk(
     rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None
 ) -> DataFrame:
-    """Compute ``rows`` once and read them back from Parquet, through ``reader`` if given.
+    """Like :func:`materialize`, but compressed as a source table is, for copies of whole feeds.
 
-    Like a checkpoint this cuts the lineage. Unlike one it lets later steps read single columns,
-    and tells Spark the true size of the rows, from which it chooses how to join them.
+    The rows are read back through the session ``reader``, if one is given.
     """
     spark = reader or rows.sparkSession
-    folder = new_scratch_folder(spark, "step")
+    folder = new_scratch_folder(spark, "bulk")
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from coachyard.scratch import materialize
+from coachyard.scratch import materialize_bulk
 from coachyard.sources.warehouse import Warehouse, Write
 
 
@@ -25,7 +25,7 @@ def drain(
     def commit(batch: DataFrame, number: int) -> None:
         # Computed exactly once, even if skipped, so that the stream's state moves on. Reading it
         # back through the caller's session restores adaptive execution, which streams turn off.
-        rows = materialize(batch, reader=warehouse.spark)
+        rows = materialize_bulk(batch, reader=warehouse.spark)
         if number > warehouse.marks.get(name, -1):
             warehouse.commit(writes_for(rows), marks={name: number})
 

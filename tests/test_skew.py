@@ -1,15 +1,17 @@
 """Salted joins and sliced windows give the plain results, and really do spread a hot key."""
 
+from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from coachyard.operators.attribution import count_per_statement
 from coachyard.operators.identity import with_identity
 from coachyard.operators.joins import lookup, narrowed, unseen
 from coachyard.operators.literals import literal_rows
 from coachyard.operators.ordered import OrderedGroups
-from coachyard.operators.sizing import HOT_KEY_ROWS, hot_keys
+from coachyard.operators.sizing import HOT_KEY_ROWS, hot_keys, is_small, measured
 from tests.support import AS_IF_HUGE, bag, session_with, tuples
 
 
@@ -61,6 +63,13 @@ def test_a_large_table_is_cut_down_to_a_few_keys_before_it_is_joined(spark):
     assert bag(unseen(rows, seen, "id")) == {(-5,): 1, (None,): 1}
 
 
+def test_repetitive_rows_do_not_pass_for_small_once_stored(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    rows = session.range(200_000).selectExpr("id", "array(repeat('x', 50)) AS tags")
+    assert not is_small(measured(rows.drop("id")))
+    assert is_small(measured(rows.where("id < 1000")))
+
+
 def test_running_values_equal_a_row_by_row_walk(either):
     random = Random(3)
     rows = [
@@ -99,3 +108,32 @@ def test_identities_continue_without_gaps_however_rows_are_split(spark, partitio
     issued = literal_rows(spark, "number bigint", [[3], [2**40]])
     numbered = with_identity(rows, "number", ["sent"], issued=issued)
     assert bag(numbered) == {(n - 500, 2**40 + n): 1 for n in range(1, 501)}
+
+
+def affected_rows(rows, requests):
+    counts = count_per_statement(rows, requests, by=[]).groupBy("statement_id").sum("row_count")
+    return +Counter(dict(tuples(counts)))
+
+
+def test_rows_are_attributed_to_statements_as_a_pairwise_check_does_it(either):
+    random = Random(8)
+    statements = [set(random.sample(range(9), random.randint(1, 5))) for _ in range(60)]
+    picks = [random.sample(range(10), random.randint(1, 5)) for _ in range(100)]
+    rows = [(roots[:causes], roots[causes:]) for roots in picks for causes in (1, 2, 3)]
+    requests = [(number, root) for number, named in enumerate(statements) for root in named]
+    assert affected_rows(
+        literal_rows(either, "causes array<int>, unless array<int>", rows),
+        literal_rows(either, "statement_id int, root int", requests),
+    ) == Counter(
+        number
+        for number, named in enumerate(statements)
+        for causes, unless in rows
+        if named.intersection(causes) and named.isdisjoint(unless)
+    )
+
+
+def test_rows_and_statements_that_share_two_roots_are_never_paired(spark):
+    many = spark.range(50_000)
+    rows = many.selectExpr("array(-1, -2, id) AS causes", "CAST(array() AS array<long>) AS unless")
+    requests = many.selectExpr("id AS statement_id", "explode(array(-1, -2, id)) AS root")
+    assert affected_rows(rows, requests) == dict.fromkeys(range(50_000), 50_000)
