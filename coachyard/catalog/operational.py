@@ -1,4 +1,8 @@
-"""The 42 tables of the operational database: the company's schema, with all its rules."""
+"""The 42 tables of the operational database.
+
+The values below are the company's schema: table and column names, sizes, defaults, allowed values
+and bounds. Tables are in the order in which they can be created.
+"""
 
 from coachyard.catalog.fields import (
     Current,

@@ -30,10 +30,7 @@ def any_broken_sql(checks: Iterable[Check], today: date = BUSINESS_DATE) -> str:
 
 def names_where(conditions: Mapping[str, str]) -> Column:
     """An array of the names whose SQL condition is true, in the order given."""
-    arrays = [
-        f"IF({condition}, array({sql_literal(name)}), array())"
-        for name, condition in conditions.items()
-    ]
+    arrays = [f"IF({sql}, array({sql_literal(name)}), array())" for name, sql in conditions.items()]
     return F.expr(f"concat({', '.join([*arrays, 'CAST(array() AS array<string>)'])})")
 
 

@@ -1,7 +1,8 @@
-"""Batch jobs that store their results.
+"""Batch jobs that load, change and store tables, and the previews that go with them.
 
-Each takes a session, a ``source`` of tables and an ``output`` folder, which it keeps as a
-:class:`~coachyard.sources.warehouse.Warehouse`, and returns a result read from what it stored.
-Without an ``output`` it writes to a new folder under ``spark.checkpoint.dir``. Any job can be
-stopped and run again on the same output without losing or doubling a row.
+A job takes a session, a ``source`` of tables and an ``output`` folder, which it keeps as a
+:class:`~coachyard.sources.warehouse.Warehouse`. Without an ``output`` it writes to a new folder
+under ``spark.checkpoint.dir``. Jobs that change a table start from the output's version of it, if
+there is one; loads and derived tables read the source alone. Any job can be stopped and run again
+on the same output without losing or doubling a row.
 """

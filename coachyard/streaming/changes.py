@@ -10,7 +10,6 @@ from coachyard.catalog.reporting import BUSES, TICKETS
 from coachyard.operators.audit import per_column, really_changed
 from coachyard.operators.guarding import STATEMENT, offence
 from coachyard.operators.joins import lookup, unseen
-from coachyard.operators.literals import no_rows_like
 from coachyard.operators.mutations import REMOVED, latest_rows, updated_rows
 from coachyard.operators.replay import ABOUT_CHANGE, CHANGE_ORDER, change_images
 from coachyard.scratch import materialize
@@ -20,6 +19,7 @@ from coachyard.streaming.runner import drain
 
 STREAMED_TICKETS = "streamed_tickets"
 STATEMENT_ALERTS = "statement_alerts"
+SCREENED_CHANGES = "screened_changes"
 BUS_TRAIL = "bus_trail"
 BUS_CHANGES = "bus_changes"
 
@@ -54,9 +54,8 @@ def stream_guarded_ticket_changes(
         changed = updated_rows(warehouse.read(STREAMED_TICKETS), latest, TICKETS.key, is_later)
         return {STREAMED_TICKETS: Upsert(changed, TICKETS.key)}
 
-    drain(updates, warehouse, STREAMED_TICKETS, merge)
     return (
-        warehouse.read(STREAMED_TICKETS)
+        drain(updates, warehouse, STREAMED_TICKETS, merge)
         .selectExpr(*TICKETS.columns, "last_change.change_id AS last_change_id")
         .where(F.isnotnull("last_change_id"))
     )
@@ -68,30 +67,38 @@ def stream_statement_verdicts(
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep one alert per statement that a guard objects to, however far apart its rows arrive."""
-    guarded = [guard.table.name for guard in GUARDS if guard.offence]
-    alerts = (
+    """Keep one alert per statement that a guard objects to, however far apart its rows arrive.
+
+    The rows so far are kept, narrow, in ``screened_changes``, and a batch recounts the statements
+    that it touches. Repeats are dropped there and not in the stream's state, which would send all
+    copies of a row to one task.
+    """
+    warehouse = Warehouse(spark, output)
+    screened = (
         open_tables(spark, source)
         .stream("row_changes", files_per_batch)
-        .where(F.col("target_table").isin(guarded))
+        .where(F.col("target_table").isin([guard.table.name for guard in GUARDS if guard.offence]))
         .select("change_id", *STATEMENT, offence(GUARDS).alias("offence"))
-        .dropDuplicates(["change_id"])
-        .groupBy(*STATEMENT)
-        .agg(
+    )
+
+    def raise_alerts(batch: DataFrame) -> dict[str, Write]:
+        known = warehouse.read_if_stored(SCREENED_CHANGES)
+        new = so_far = unseen(batch.distinct(), known, "change_id")
+        if known is not None:
+            touched = batch.select(*STATEMENT).distinct()
+            so_far = new.unionByName(lookup(known, touched, STATEMENT, "left_semi"))
+        alerts = so_far.groupBy(*STATEMENT).agg(
             F.min("offence").alias("reason"),
             F.count("*").alias("rows_sent"),
             F.count("offence").alias("bad_rows"),
             F.expr("min(IF(offence IS NULL, NULL, change_id)) AS first_bad_change_id"),
         )
-    )
+        return {
+            SCREENED_CHANGES: Append(new),
+            STATEMENT_ALERTS: Upsert(alerts.where("bad_rows > 0"), STATEMENT),
+        }
 
-    def raise_alerts(changed: DataFrame) -> dict[str, Write]:
-        return {STATEMENT_ALERTS: Upsert(changed.where("bad_rows > 0"), STATEMENT)}
-
-    warehouse = Warehouse(spark, output)
-    drain(alerts, warehouse, STATEMENT_ALERTS, raise_alerts)
-    warehouse.ensure(STATEMENT_ALERTS, no_rows_like(alerts))
-    return warehouse.read(STATEMENT_ALERTS)
+    return drain(screened, warehouse, STATEMENT_ALERTS, raise_alerts)
 
 
 def stream_bus_audit(
@@ -149,7 +156,4 @@ def stream_bus_audit(
         )
         return {BUS_CHANGES: Append(new), BUS_TRAIL: Upsert(patch, entry_key)}
 
-    drain(changes, warehouse, BUS_TRAIL, audit)
-    if BUS_TRAIL not in warehouse:
-        warehouse.commit(audit(no_rows_like(changes)))
-    return warehouse.read(BUS_TRAIL)
+    return drain(changes, warehouse, BUS_TRAIL, audit)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from coachyard.operators.literals import no_rows_like
 from coachyard.scratch import materialize_bulk
 from coachyard.sources.warehouse import Warehouse, Write
 
@@ -15,8 +16,8 @@ def drain(
     warehouse: Warehouse,
     name: str,
     writes_for: Callable[[DataFrame], Mapping[str, Write]],
-) -> None:
-    """Commit the writes for every batch that is available now, then stop.
+) -> DataFrame:
+    """Commit the writes for every batch that is available now, and return the table ``name``.
 
     A batch's number is committed together with its writes. If Spark delivers the batch again,
     because the job stopped before its own checkpoint was updated, it is recognised and skipped.
@@ -40,3 +41,7 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+    if name not in warehouse:
+        # No file has landed yet; an empty batch creates the tables.
+        warehouse.commit(writes_for(no_rows_like(stream)))
+    return warehouse.read(name)

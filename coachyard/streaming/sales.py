@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from coachyard.functions.terms import is_discounted, is_registered, money_sum, share_of_capacity
 from coachyard.functions.text import is_any_of
 from coachyard.operators.joins import lookup
-from coachyard.operators.literals import no_rows_like
 from coachyard.operators.mutations import REMOVED
 from coachyard.reports.common import capacities, tickets_per_trip, totals
 from coachyard.reports.occupancy import HEALTHY_LOAD, MIN_LOAD
@@ -42,9 +41,7 @@ def stream_daily_revenue(
         revenue=money_sum("final_price"),
     )
     warehouse = Warehouse(spark, output)
-    drain(days, warehouse, DAILY_REVENUE, lambda changed: {DAILY_REVENUE: Upsert(changed, key)})
-    warehouse.ensure(DAILY_REVENUE, no_rows_like(days))
-    return warehouse.read(DAILY_REVENUE)
+    return drain(days, warehouse, DAILY_REVENUE, lambda rows: {DAILY_REVENUE: Upsert(rows, key)})
 
 
 def stream_trip_load(
@@ -67,8 +64,8 @@ def stream_trip_load(
         loads = warehouse.read(TRIP_LOAD).select(*seats.columns).join(counts, "trip_id")
         return {TRIP_LOAD: Upsert(_with_load_state(loads), ["trip_id"])}
 
-    drain(tickets_per_trip(tables.stream("tickets", files_per_batch)), warehouse, TRIP_LOAD, update)
-    return warehouse.read(TRIP_LOAD)
+    sold = tickets_per_trip(tables.stream("tickets", files_per_batch))
+    return drain(sold, warehouse, TRIP_LOAD, update)
 
 
 def _with_load_state(trips: DataFrame) -> DataFrame:
@@ -113,9 +110,7 @@ def stream_unpaid_tickets(
     )
     both = tickets.unionByName(payments, allowMissingColumns=True)
     warehouse = Warehouse(spark, output)
-    drain(both, warehouse, UNPAID_TICKETS, partial(_match_payments, warehouse, hours_to_pay))
-    warehouse.ensure(UNPAID_TICKETS, no_rows_like(tickets))
-    return warehouse.read(UNPAID_TICKETS)
+    return drain(both, warehouse, UNPAID_TICKETS, partial(_match_payments, warehouse, hours_to_pay))
 
 
 def _match_payments(warehouse: Warehouse, hours_to_pay: int, batch: DataFrame) -> dict[str, Write]:

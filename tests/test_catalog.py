@@ -1,13 +1,15 @@
 import json
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from coachyard.catalog.fields import key
 from coachyard.catalog.operational import OPERATIONAL
-from coachyard.catalog.reporting import CONSTRAINTS, REPORTING
+from coachyard.catalog.reporting import AUDIT_LOG, CONSTRAINTS, REPORTING
 from coachyard.catalog.rules import ForeignKey, OnDelete, sql_literal
 from coachyard.catalog.table import Catalog, Table
+from coachyard.operators.conform import Stamp, complete_rows
 
 TABLES = list(OPERATIONAL.values())
 FIELDS = [field for table in TABLES for field in table.fields]
@@ -57,3 +59,13 @@ def test_declarations_survive_json():
 def test_literals_are_escaped(spark):
     tricky = "it's a \\ backslash"
     assert spark.sql(f"SELECT {sql_literal(tricky)}").first()[0] == tricky
+
+
+def test_omitted_columns_get_the_time_and_user_of_the_run_but_nulls_stay(spark):
+    def stamped(rows, stamp=None):
+        return complete_rows(rows, AUDIT_LOG, stamp).select("audit_date", "username").first()
+
+    entry, noon = spark.sql("SELECT 1 AS audit_id"), datetime(2018, 2, 28, 12)
+    assert stamped(entry, Stamp(now=noon, user="desk")) == (noon, "desk")
+    assert None not in list(stamped(entry))
+    assert stamped(entry.selectExpr("*", "NULL AS username"), Stamp(now=noon)) == (noon, None)

@@ -58,14 +58,14 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, empty, job
     assert_same_rows(job(spark, deliver(tmp_path)), run_sql(empty, sql_statement(job)))
 
 
-def test_a_batch_that_was_stored_but_not_acknowledged_is_skipped(spark, messy, output):
+@pytest.mark.parametrize("job", [sales.stream_daily_revenue, changes.stream_statement_verdicts])
+def test_a_batch_that_was_stored_but_not_acknowledged_is_skipped(spark, messy, output, job):
     commit = Warehouse.commit
 
     def commit_and_stop(*arguments, **options):
         commit(*arguments, **options)
         raise Stopped
 
-    job = changes.stream_statement_verdicts
     with (
         mock.patch.object(Warehouse, "commit", commit_and_stop),
         pytest.raises(StreamingQueryException),
