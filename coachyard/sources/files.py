@@ -27,12 +27,17 @@ def read_last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a UTF-8 file as :func:`publish_bytes` does."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. An existing file is an error."""
     file_system, target = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
