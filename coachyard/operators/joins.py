@@ -80,11 +80,21 @@ def _join(rows: DataFrame, step: Lookup, hot_hashes: Sequence[int]) -> DataFrame
         types = dict(rows.dtypes)
         own_key = ", ".join(step.on)
         partner_key = ", ".join(f"CAST({partner[name]} AS {types[name]})" for name in step.on)
-        # A repeated task has the same number and the same rows, so it picks the same salt.
-        salt = f"IF(xxhash64({own_key}) IN ({listed}), pmod(spark_partition_id(), {salts}), 0)"
+        spread = f"pmod({_row_hash_sql(rows, step.on)}, {salts})"
+        salt = f"IF(xxhash64({own_key}) IN ({listed}), {spread}, 0)"
         last_salt = f"IF(xxhash64({partner_key}) IN ({listed}), {salts - 1}, 0)"
         rows = rows.withColumn("_salt", F.expr(salt))
         table = table.withColumn("_partner_salt", F.expr(f"explode(sequence(0, {last_salt}))"))
         conditions.append("_salt = _partner_salt")
     joined = rows.join(table, F.expr(" AND ".join(conditions)), step.how)
     return joined.drop(*partner.values(), "_salt", "_partner_salt")
+
+
+def _row_hash_sql(rows: DataFrame, key: Sequence[str]) -> str:
+    """Tells the rows of one key apart by their first ids, without reading any wide column.
+
+    The partition number serves rows that have no id. A repeated task has the same number and the
+    same rows, so it picks the same salts.
+    """
+    ids = [name for name, kind in rows.dtypes if kind == "bigint" and name not in key]
+    return f"hash({', '.join(['spark_partition_id()', *ids[:2]])})"
