@@ -1,52 +1,68 @@
-"""Shuffling many small records as few rows: one per destination, with a list for each field.
+"""Shuffling many small records as few rows: one compressed parcel for each destination.
 
 A record of a few bytes would cost several times its size as a Spark row of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+import zstandard
 
-from coachyard.llm.arrays import list_array, run_offsets
+from coachyard.llm.arrays import binary_array, flat_bytes, offsets_of, run_offsets
 
+PARCEL_COLUMNS = "`to` int, sender int, records int, payload binary"
+_SCHEMA = pa.schema(
+    {"to": pa.int32(), "sender": pa.int32(), "records": pa.int32(), "payload": pa.binary()}
+)
+NO_PARCELS = _SCHEMA.empty_table()
 
-@dataclass(frozen=True)
-class Parcels:
-    """The layout of rows that hold ``to``, ``sender`` and a list for each of the ``fields``."""
 
-    fields: Mapping[str, pa.DataType]
+class Parcels:
+    """Records of fixed ``fields``, given as NumPy types, and perhaps a short binary ``content``.
 
-    @property
-    def arrow_schema(self) -> pa.Schema:
-        lists = {name: pa.list_(kind) for name, kind in self.fields.items()}
-        return pa.schema({"to": pa.int32(), "sender": pa.int32(), **lists})
+    A payload holds the first byte of every record, then the second and so on, which compresses
+    well, and after those the contents.
+    """
 
-    @property
-    def schema(self) -> StructType:
-        return from_arrow_schema(self.arrow_schema)
+    def __init__(self, with_content: bool = False, **fields: str):
+        self._with_content = with_content
+        self._record = np.dtype([*fields.items(), *[("content_size", "<u2")] * with_content])
 
-    def pack(self, sender: int, to: np.ndarray, **records: np.ndarray | pa.Array) -> pa.Table:
+    def pack(
+        self, sender: int, to: np.ndarray, content: pa.Array | None = None, **fields: np.ndarray
+    ) -> pa.Table:
         order = np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
-        offsets = run_offsets(to[order])
-        lists = [
-            list_array(pa.array(records[name]).cast(kind).take(order), offsets)
-            for name, kind in self.fields.items()
+        records = np.zeros(len(order), self._record)
+        for name, values in fields.items():
+            records[name] = values[order]
+        data, ends = np.zeros(0, np.uint8), np.zeros(len(order) + 1, np.int64)
+        if self._with_content:
+            data, ends = flat_bytes(content.take(order))
+            records["content_size"] = np.diff(ends)
+        planes = records.view(np.uint8).reshape(-1, self._record.itemsize).T
+        offsets, compress = run_offsets(to[order]), zstandard.ZstdCompressor(level=1).compress
+        payloads = [
+            compress(planes[:, first:end].tobytes() + data[ends[first] : ends[end]].tobytes())
+            for first, end in pairwise(offsets.tolist())
         ]
-        addresses = [to[order[offsets[:-1]]], np.full(len(offsets) - 1, sender)]
-        return pa.table([*addresses, *lists], schema=self.arrow_schema)
+        columns = [to[order[offsets[:-1]]], [sender] * len(payloads), np.diff(offsets), payloads]
+        return pa.table(columns, schema=_SCHEMA)
 
     def unpack(self, parcels: pa.Table) -> dict[str, np.ndarray | pa.Array]:
-        """The fields of all records, and the ``sender`` of each. Binary fields stay in Arrow."""
-        sizes = pc.list_value_length(parcels[next(iter(self.fields))]).to_numpy()
-        records = {"sender": np.repeat(parcels["sender"].to_numpy(), sizes)}
-        for name, kind in self.fields.items():
-            values = pc.list_flatten(parcels[name].combine_chunks())
-            records[name] = values if kind == pa.binary() else values.to_numpy(zero_copy_only=False)
-        return records
+        """The fields of all records by name, with the ``sender`` of each and any ``content``."""
+        counts, width = parcels["records"].to_numpy(), self._record.itemsize
+        decompress = zstandard.ZstdDecompressor().decompress
+        planes, contents = [np.zeros((width, 0), np.uint8)], [np.zeros(0, np.uint8)]
+        for count, payload in zip(counts.tolist(), parcels["payload"].to_pylist(), strict=True):
+            data = np.frombuffer(decompress(payload), np.uint8)
+            planes.append(data[: width * count].reshape(width, count))
+            contents.append(data[width * count :])
+        records = np.hstack(planes).T.ravel().view(self._record)
+        fields = {name: records[name].copy() for name in self._record.names}
+        if self._with_content:
+            offsets = offsets_of(fields.pop("content_size"))
+            fields["content"] = binary_array(np.concatenate(contents), offsets)
+        return fields | {"sender": np.repeat(parcels["sender"].to_numpy(), counts)}

@@ -43,33 +43,19 @@ from coachyard.llm.arrays import (
     struct_array,
     substrings,
 )
-from coachyard.llm.parcels import Parcels
+from coachyard.llm.parcels import NO_PARCELS, PARCEL_COLUMNS, Parcels
 from coachyard.llm.segments import Segments, padded_rows
 from coachyard.llm.suffix_array import maximal_repeats
 from coachyard.llm.tables import doc_order, text_or_empty, unwrap_row, whole_row
 from coachyard.llm.workers import ship_package
 
-_ANNOUNCED = Parcels({"tag": pa.int32()})
-_SHARED = Parcels({"tag": pa.int32(), "scatter": pa.bool_()})
+_ANNOUNCED = Parcels(tag="<i4")
+_SHARED = Parcels(tag="<i4", scatter="?")
 _SEGMENTS = Parcels(
-    {
-        "tag": pa.int32(),
-        "position": pa.int32(),
-        "scatter": pa.bool_(),
-        "first_doc": pa.int64(),
-        "several_docs": pa.bool_(),
-        "content": pa.binary(),
-    }
+    with_content=True, tag="<i4", position="<i4", scatter="?", first_doc="<i8", several_docs="?"
 )
 _REPEATS = Parcels(
-    {
-        "position": pa.int32(),
-        "scatter": pa.bool_(),
-        "serial": pa.int32(),
-        "start": pa.int16(),
-        "length": pa.int16(),
-        "first_doc": pa.int64(),
-    }
+    position="<i4", scatter="?", serial="<i4", start="<i2", length="<i2", first_doc="<i8"
 )
 _SEGMENTS_PER_ARRAY = 2048
 _BYTES_PER_ROW = 64
@@ -190,21 +176,21 @@ def _search(
         return _Block(rows, search.min_bytes, parts)
 
     def with_blocks(
-        parcels: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: StructType
+        parcels: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         paired = blocks.groupBy("block").cogroup(parcels.groupBy("to"))
         return paired.applyInArrow(lambda rows, received: step(opened(rows), received), schema)
 
     shared = (
         blocks.groupBy("block")
-        .applyInArrow(lambda rows: opened(rows).announce(), _ANNOUNCED.schema)
+        .applyInArrow(lambda rows: opened(rows).announce(), PARCEL_COLUMNS)
         .groupBy("to")
-        .applyInArrow(lambda parcels: _shared_keys(parcels, search.crowded_key), _SHARED.schema)
+        .applyInArrow(lambda parcels: _shared_keys(parcels, search.crowded_key), PARCEL_COLUMNS)
     )
     repeats = (
-        with_blocks(shared, _Block.send_segments, _SEGMENTS.schema)
+        with_blocks(shared, _Block.send_segments, PARCEL_COLUMNS)
         .groupBy("to")
-        .applyInArrow(lambda parcels: _find_repeats(parcels, search.min_bytes), _REPEATS.schema)
+        .applyInArrow(lambda parcels: _find_repeats(parcels, search.min_bytes), PARCEL_COLUMNS)
     )
     fields = [blocks.schema["row"]] * with_row + StructType.fromDDL(columns).fields
     return with_blocks(repeats, finish, StructType(fields))
@@ -317,9 +303,8 @@ def _shared_keys(parcels: pa.Table, crowded_key: int) -> pa.Table:
     distinct = run_offsets(pairs)[:-1]
     pairs, counts = pairs[distinct], np.repeat(counts, counts)[distinct]
     pairs, counts = pairs[counts > 1], counts[counts > 1]
-    return _SHARED.pack(
-        parcels["to"][0].as_py(), pairs.astype(np.int32), tag=pairs >> 32, scatter=counts > crowded_key
-    )
+    bucket, blocks = parcels["to"][0].as_py(), pairs.astype(np.int32)
+    return _SHARED.pack(bucket, blocks, tag=pairs >> 32, scatter=counts > crowded_key)
 
 
 def _find_repeats(parcels: pa.Table, min_bytes: int) -> pa.Table:
@@ -353,7 +338,7 @@ def _find_repeats(parcels: pa.Table, min_bytes: int) -> pa.Table:
             replies.append((record, serial + of, start, length, earliest[of]))
         serial += len(found.lengths)
     if not replies:
-        return _REPEATS.arrow_schema.empty_table()
+        return NO_PARCELS
     record, serials, start, length, earliest = map(np.concatenate, zip(*replies, strict=True))
     return _REPEATS.pack(
         parcels["to"][0].as_py(),

@@ -35,7 +35,8 @@ def brute_force(rows, size):
             if first[data[at : at + size]] < order:
                 gone[at : at + size] = b"x" * size
         runs = tuple(run.span() for run in re.finditer(b"x+", gone))
-        results[id_, runs, bytes(byte for byte, out in zip(data, gone, strict=True) if not out)] += 1
+        kept = bytes(byte for byte, out in zip(data, gone, strict=True) if not out)
+        results[id_, runs, kept] += 1
     return results
 
 
