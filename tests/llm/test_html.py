@@ -43,12 +43,12 @@ def soup(number, story, chatter):
         ),
         ("<p>1 < 2 and 3 > 2</span></div>", "1 < 2 and 3 > 2"),
         ("<main><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></main>", "a\nb\nc\nd"),
-        (f"<article><p>{BODY}<div class='ad-slot'>Buy</div><form><p>Mail<input></form><p>End</article>", f"{BODY}\nEnd"),
+        (f"<article><p>{BODY}<div class='ad-slot'>Buy</div><form>Mail</form>End", f"{BODY}\nEnd"),
         (
             f"<article><p>Short</article><div id=comments><article><p>{BODY}</article></div>",
             "Short",
         ),
-        (f"<article><header><h1>T</h1></header><section><p>{BODY}</section><footer>By</footer></article>", f"T\n{BODY}"),
+        (f"<article><header><h1>T</h1></header><section>{BODY}</section><footer>By", f"T\n{BODY}"),
         (
             f"<form><div class=has-sidebar><h1>T</h1><p>{BODY}</div></form><aside>More</aside>",
             f"T\n{BODY}",

@@ -1,5 +1,6 @@
 import json
 import random
+from collections import Counter
 from itertools import accumulate, product
 
 import numpy as np
@@ -165,9 +166,8 @@ def test_token_files_hold_every_row_in_id_order(either, output):
     assert [row["start"] for row in stored] == [
         0, *accumulate(row["n_tokens"] for row in stored[:-1])
     ]
-    assert sorted((str(row["doc_id"]), np.frombuffer(row["ids"], "<u4").tolist()) for row in stored) == sorted(
-        (str(id_), [*expected_ids(text), 2]) for id_, text in odd_rows()
-    )
+    found = Counter((row["doc_id"], *np.frombuffer(row["ids"], "<u4").tolist()) for row in stored)
+    assert found == Counter((id_, *expected_ids(text), 2) for id_, text in odd_rows())
 
 
 def test_empty_tables_stay_empty(spark, output):
