@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.operators.joins import Lookup, lookup, lookup_all
-from coachyard.reports.common import capacities, tickets_per_trip, trips_in
+from coachyard.operators.joins import lookup
+from coachyard.reports.common import capacities, tickets_per_trip, totals, trips_in
 from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, open_tables
 
-# The traits that scale demand, in the order they are fitted. Each factor is pulled towards 1 as
+# The traits that may scale demand, in the order they are tried. Each factor is pulled towards 1 as
 # if it had seen this many more average trips.
 _PRIOR_TRIPS = {"seats": 5.0, "month": 10.0, "route_id": 1.5, "weekday": 50.0}
-# While fitting, a trip counts for no more than this many times the 99th percentile of sales.
-_OUTLIER_MULTIPLE = 3
+# A refinement must take this share off the held-out squared error, which chance rarely does.
+_MIN_GAIN = 0.01
+# Fits 0 and 1 each learn from half of the training trips and are judged on the other half.
+_FINAL_FIT = 2
 
 
 def forecast_trip_demand(
@@ -24,16 +26,22 @@ def forecast_trip_demand(
 ) -> DataFrame:
     """Each trip of ``forecast_year``: the tickets it sold, and those that ``train_year`` predicts.
 
-    The forecast is the average sale times one factor each for the bus's size, the month, the
-    route and the weekday. A factor is the ratio of sales to what the earlier factors predicted,
-    so fitting one takes a single aggregation. A value never seen in training has the factor 1.
+    The forecast starts as the route's mean, or the overall mean for an unseen route. It then tries
+    to pull uncertain means towards the overall one, and a factor each for the bus's size, the
+    month, the route and the weekday. A step stays only if it helps on held-out training trips.
     """
     tables = open_tables(spark, source)
+    training = f"year(trip_date) = {train_year}"
     trips = materialize(
         lookup(trips_in(tables, [train_year, forecast_year]), capacities(tables), "bus_id")
         .join(tickets_per_trip(tables["tickets"]), "trip_id", "left")
+        .withColumn(
+            "fit", F.expr(f"explode(sequence(IF({training}, 0, {_FINAL_FIT}), {_FINAL_FIT}))")
+        )
         .selectExpr(
             "trip_id",
+            "fit",
+            f"{training} AND fit <> pmod(hash(trip_id), 2) AS teaches",
             "route_id",
             "year(trip_date) AS year",
             "month(trip_date) AS month",
@@ -42,24 +50,55 @@ def forecast_trip_demand(
             "zeroifnull(tickets_sold) AS tickets_sold",
         )
     )
-    training = trips.where(F.col("year") == train_year)
-    (usual_peak,) = training.agg(F.percentile_approx("tickets_sold", 0.99)).first()
-    ceiling = _OUTLIER_MULTIPLE * max(usual_peak or 0, 1)
-    training = training.withColumn("sold", F.least("tickets_sold", F.lit(ceiling)))
-    average = training.agg(F.avg("sold")).first()[0] or 0.0
-
-    factors: list[Lookup] = []
-    for trait, prior_trips in _PRIOR_TRIPS.items() if average else ():
-        prior = prior_trips * average
-        ratio = (F.sum("sold") + prior) / (F.sum(_forecast(average, factors)) + prior)
-        fitted = lookup_all(training, factors).groupBy(trait).agg(ratio.alias(f"{trait}_factor"))
-        factors.append(Lookup(materialize(fitted), [trait]))
-
-    return lookup_all(trips.where(F.col("year") == forecast_year), factors).select(
-        "trip_id", "tickets_sold", _forecast(average, factors).alias("predicted_tickets")
+    best = materialize(_with_route_means(trips))
+    least_error = _held_out_error(best)
+    for refine in (_shrunk, *(partial(_scaled, trait=trait) for trait in _PRIOR_TRIPS)):
+        refined = refine(best)
+        if (error := _held_out_error(refined)) < (1 - _MIN_GAIN) * least_error:
+            best, least_error = materialize(refined), error
+    return best.where(f"fit = {_FINAL_FIT} AND year = {forecast_year}").selectExpr(
+        "trip_id", "tickets_sold", "predicted AS predicted_tickets"
+    )
+
+
+def _with_route_means(trips: DataFrame) -> DataFrame:
+    """Add the fit's ``average``, the route's mean as ``predicted``, and the ``trust`` it deserves.
+
+    That is the variance between routes as a share of itself plus the mean's own sampling variance.
+    """
+    teaching, sold = trips.where("teaches"), F.col("tickets_sold")
+    averages = materialize(totals(teaching, "fit", average=F.avg(sold)))
+    routes = totals(
+        teaching, "fit", "route_id", mean=F.avg(sold), noise=F.variance(sold) / F.count(sold)
+    )
+    routes = materialize(
+        routes.join(averages, "fit")
+        .withColumn("distance", F.expr("pow(mean - average, 2)"))
+        .withColumn("noise", F.coalesce("noise", "distance"))
+    )
+    fits = totals(routes, "fit", "average", spread=F.expr("greatest(avg(distance - noise), 0)"))
+    known = lookup(trips, routes.drop("average", "distance"), ["fit", "route_id"])
+    return lookup(known, materialize(fits), "fit").selectExpr(
+        *trips.columns,
+        "zeroifnull(average) AS average",
+        "coalesce(mean, average, 0) AS predicted",
+        "coalesce(try_divide(spread, spread + noise), 1) AS trust",
     )
 
 
-def _forecast(average: float, factors: Sequence[Lookup]) -> Column:
-    terms = [f"coalesce({factor.on[0]}_factor, 1)" for factor in factors]
-    return F.expr(" * ".join([f"{average!r}D", *terms]))
+def _shrunk(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("predicted", F.expr("trust * predicted + (1 - trust) * average"))
+
+
+def _scaled(trips: DataFrame, trait: str) -> DataFrame:
+    """Multiply by the ratio of sales to forecasts among the training trips with the same trait."""
+    prior = _PRIOR_TRIPS[trait] * F.max("average")
+    ratio = F.try_divide(F.sum("tickets_sold") + prior, F.sum("predicted") + prior)
+    factors = materialize(totals(trips.where("teaches"), "fit", trait, factor=ratio))
+    scaled = lookup(trips, factors, ["fit", trait])
+    return scaled.withColumn("predicted", F.expr("predicted * coalesce(factor, 1)")).drop("factor")
+
+
+def _held_out_error(trips: DataFrame) -> float:
+    held_out = trips.where(f"fit <> {_FINAL_FIT} AND NOT teaches")
+    return held_out.selectExpr("zeroifnull(sum(pow(predicted - tickets_sold, 2)))").first()[0]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from itertools import pairwise
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import Matrices
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.functions.terms import is_discounted, is_no_show, is_registered
@@ -17,7 +21,12 @@ from coachyard.sources.tables import Source, Tables, open_tables
 _FLAGS = ("registered", "discounted", "online")
 _TRAITS = ("lead_days", "cabin_type_id", *_FLAGS)
 _BENDS_IN_DAYS = (0, 14, 60)
-_CABINS_WITH_OWN_EFFECT = 8
+# The curve bends only where at least this share of the training tickets lies on either side.
+_MIN_SHARE_PER_SIDE = 0.02
+# A cabin's rate is pulled towards the overall one as if it had sold this many more tickets.
+_PRIOR_TICKETS = 200
+# Spark scales a bound by its feature's spread, which for a constant feature rules out infinity.
+_NO_BOUND = -1e9
 # The ridge penalty weighs as much as this many tickets, so it matters only when there are few.
 _PENALTY_IN_TICKETS = 10.0
 # Habits drift between years, so this much of a score is the plain rate of no-shows. That leaves
@@ -35,60 +44,61 @@ def predict_no_shows(
     ticket, but reads the tickets once instead of once per iteration.
     """
     tables = open_tables(spark, source)
-    probability = fit_no_show_model(_tickets(tables, train_year))
-    return _tickets(tables, score_year).select(
-        "ticket_id", "no_show", probability.alias("probability")
-    )
+    score = fit_no_show_model(_tickets(tables, train_year))
+    return score(_tickets(tables, score_year)).select("ticket_id", "no_show", "probability")
 
 
-def fit_no_show_model(tickets: DataFrame) -> Column:
-    """Learn from tickets with their traits and ``no_show``; return the model as an expression."""
+def fit_no_show_model(tickets: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Learn from tickets with their traits and ``no_show``; the result adds ``probability``.
+
+    The risk never falls as the lead time grows, also beyond the lead times seen in training.
+    """
     groups = materialize(tickets.groupBy(*_TRAITS, "no_show").agg(F.count("*").alias("weight")))
-    total, missed = groups.selectExpr("sum(weight)", "sum(IF(no_show, weight, 0))").first()
-    if not total:
-        return F.lit(0.5)
-    if missed in (0, total):
-        return F.lit((missed + 0.5) / (total + 1))
-
-    cabins = (
-        groups.where(F.isnotnull("cabin_type_id"))
-        .groupBy("cabin_type_id")
-        .agg(F.sum("weight").alias("tickets"))
-        .orderBy(F.desc("tickets"), "cabin_type_id")
-        .take(_CABINS_WITH_OWN_EFFECT)
+    beyond = [f"sum(IF(lead_days > {days}, weight, 0)) / sum(weight)" for days in _BENDS_IN_DAYS]
+    misses = "sum(IF(no_show, weight, 0))"
+    total, missed, *shares = groups.selectExpr("sum(weight)", misses, *beyond).first()
+    if not total or missed in (0, total):
+        constant = ((missed or 0) + 0.5) / ((total or 0) + 1)
+        return lambda rows: rows.withColumn("probability", F.lit(constant))
+
+    rate = missed / total
+    lift = f"ln(({misses} / {rate!r}D + {_PRIOR_TICKETS}) / (sum(weight) + {_PRIOR_TICKETS}))"
+    cabins = materialize(groups.groupBy("cabin_type_id").agg(F.expr(f"{lift} AS cabin_lift")))
+    lead_time = _lead_time_sql(
+        days
+        for days, share in zip(_BENDS_IN_DAYS, shares, strict=True)
+        if min(share, 1 - share) >= _MIN_SHARE_PER_SIDE
     )
-    flags = [*_FLAGS, *(f"cabin_type_id <=> {cabin.cabin_type_id}" for cabin in cabins)]
-    features = [*_lead_time_sql(groups), *(f"CAST({flag} AS double)" for flag in flags)]
-    training = groups.select(
+    others = ["zeroifnull(cabin_lift)", *(f"CAST({flag} AS double)" for flag in _FLAGS)]
+    features = lead_time + others
+    training = lookup(groups, cabins, "cabin_type_id").select(
         array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
         F.col("no_show").cast("double").alias("label"),
         "weight",
     )
+    lowest = [0.0] * len(lead_time) + [_NO_BOUND] * len(others)
     model = LogisticRegression(
-        weightCol="weight", regParam=_PENALTY_IN_TICKETS / total, maxIter=50, tol=1e-5
+        weightCol="weight",
+        regParam=_PENALTY_IN_TICKETS / total,
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(features), lowest),
+        maxIter=50,
+        tol=1e-5,
     ).fit(training)
     terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
     log_odds = F.expr(" + ".join(f"{weight!r}D * {feature}" for weight, feature in terms))
     fitted = 1 / (1 + F.exp(-log_odds - model.intercept))
-    return fitted * (1 - _BASE_RATE_WEIGHT) + _BASE_RATE_WEIGHT * missed / total
-
+    probability = fitted * (1 - _BASE_RATE_WEIGHT) + _BASE_RATE_WEIGHT * rate
+    return lambda rows: lookup(rows, cabins, "cabin_type_id").withColumn("probability", probability)
 
-def _lead_time_sql(groups: DataFrame) -> list[str]:
-    """A curve in the logarithm of the lead time that can bend at each of ``_BENDS_IN_DAYS``.
 
-    A purchase after the trip, or earlier than nearly all in training, more likely has a wrong date
-    than an extreme risk. It is treated as an average one rather than extrapolated.
-    """
-    horizon, average = (
-        groups.where("lead_days >= 0")
-        .selectExpr(
-            "zeroifnull(percentile(lead_days, 0.999, weight))",
-            "zeroifnull(sum(log1p(lead_days) * weight) / sum(weight))",
-        )
-        .first()
-    )
-    lead = f"IF(lead_days >= 0 AND lead_days <= {horizon}, log1p(lead_days), {average!r}D)"
-    return [f"greatest({lead} - log1p({days}), 0)" for days in _BENDS_IN_DAYS]
+def _lead_time_sql(bends: Iterable[int]) -> list[str]:
+    """The signed logarithm of the lead time, cut at the bends into pieces that add up to it."""
+    lead = "signum(lead_days) * log1p(abs(lead_days))"
+    edges = ["NULL", *(f"log1p({days})" for days in bends), "NULL"]
+    return [
+        f"(least(greatest({lead}, {low}), {high}) - coalesce({low}, 0))"
+        for low, high in pairwise(edges)
+    ]
 
 
 def _tickets(tables: Tables, year: int) -> DataFrame:

@@ -136,3 +136,53 @@ def test_segments_are_five_tight_clusters_of_true_habits(spark, data_dir, messy,
     distances = ((points[:, None] - centres) ** 2).sum(2)
     assert (distances.argmin(1) == labels).mean() >= 0.95
     assert distances[np.arange(len(points)), labels].sum() <= 0.6 * (points**2).sum()
+
+
+def two_years_of_trips(spark, count):
+    day = "make_date(2016 + id % 2, 1, 1) + int(pmod(hash(id), 365))"
+    return spark.range(2 * count).selectExpr(
+        "id AS trip_id", f"{day} AS trip_date", "id DIV 2 % 200 AS route_id", "0L AS bus_id"
+    )
+
+
+@pytest.mark.parametrize(
+    "outlier",
+    ["IF(route_id = 0, 45 + pmod(hash(trip_id, 1), 11), NULL)", "IF(trip_id = 8, 20000, NULL)"],
+    ids=["popular route", "huge trip"],
+)
+def test_the_forecast_is_no_worse_than_the_route_mean_beside_outliers(spark, empty, outlier):
+    sales = F.expr(f"coalesce({outlier}, 1 + pmod(hash(trip_id, 1), 5))")
+    trips = two_years_of_trips(spark, 6000).withColumn("sold", sales)
+    tickets = trips.selectExpr("trip_id", "explode(sequence(1, sold)) AS seat")
+    forecast = forecast_trip_demand(
+        spark, open_tables(spark, empty).replacing(trips=trips, tickets=tickets)
+    )
+    means = trips.where("trip_id % 2 = 0").groupBy("route_id").agg(F.avg("sold").alias("guess"))
+    both = forecast.join(trips, "trip_id").join(means, "route_id").toArrow().to_pandas()
+    assert ((both.predicted_tickets - both.sold) ** 2).sum() <= (
+        (both.guess - both.sold) ** 2
+    ).sum()
+
+
+def test_risk_keeps_rising_beyond_the_lead_times_seen_in_training(spark, empty):
+    trips = two_years_of_trips(spark, 15_000)
+    tickets = trips.selectExpr(
+        "trip_id",
+        "trip_id AS ticket_id",
+        "pmod(hash(trip_id, 1), IF(trip_id % 2 = 0, 31, 46)) AS days",
+        "trip_date - days AS purchase_date",
+        "IF(pmod(hash(trip_id, 2), 100) < 5 + days, NULL, trip_date) AS boarding_date",
+        "route_id % 20 AS cabin_type_id",
+        *[
+            f"1 AS {name}"
+            for name in ("boarding_time", "customer_id", "discount_id", "employee_id")
+        ],
+    )
+    scored = predict_no_shows(
+        spark, open_tables(spark, empty).replacing(trips=trips, tickets=tickets)
+    )
+    scored = scored.join(tickets, "ticket_id").toArrow().to_pandas()
+    model, by_days = (
+        area_under_curve(s, scored.no_show) for s in (scored.probability, scored.days)
+    )
+    assert model > by_days - 0.01
