@@ -32,6 +32,8 @@ from coachyard.sources.files import publish_text, read_last_match
 
 # A table that has grown to this many folders is rewritten as one by its next write.
 MAX_FOLDERS = 32
+# Properties of a table that records what has been done to the reporting tables since their load.
+PROGRESS = {"progress": True}
 
 
 @dataclass(frozen=True)
@@ -85,12 +87,16 @@ class _Entry:
 
 
 class Warehouse:
-    """The tables stored under ``folder``, or under a new scratch folder if none is given."""
+    """The tables stored under ``folder``, or under a new scratch folder if none is given.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    With a ``version`` they are as that commit left them, and can only be read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, version: int | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_scratch_folder(spark, "output")
-        manifest = json.loads(read_last_match(spark, f"{self.folder}/_manifests/*.json") or "{}")
+        file = "*.json" if version is None else f"{version:010d}.json"
+        manifest = json.loads(read_last_match(spark, f"{self.folder}/_manifests/{file}") or "{}")
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, Any] = manifest.get("marks", {})
         self._tables = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
@@ -102,9 +108,12 @@ class Warehouse:
     def names(self) -> list[str]:
         return list(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later commits do not change what this DataFrame holds."""
-        return self._contents(self._tables[name])
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later commits do not change what this DataFrame holds.
+
+        ``among`` holds values of key columns; other rows are left out before patches are applied.
+        """
+        return self._contents(self._tables[name], among)
 
     def read_if_stored(self, name: str) -> DataFrame | None:
         return self.read(name) if name in self else None
@@ -140,16 +149,22 @@ class Warehouse:
         if name not in self:
             self.commit({name: Replace(rows)})
 
-    def commit(self, writes: Mapping[str, Write], marks: Mapping[str, Any] | None = None) -> None:
+    def commit(
+        self,
+        writes: Mapping[str, Write],
+        marks: Mapping[str, Any] | None = None,
+        forget: Sequence[str] = (),
+    ) -> None:
         """Carry out the writes, then publish all of them and the progress ``marks`` at once.
 
-        Any kind of write creates its table if there is none yet.
+        Any kind of write creates its table if there is none yet. The tables in ``forget`` leave
+        the manifest, though their files stay.
         """
         entries = map_concurrently(self.spark, lambda item: self._write(*item), writes.items())
         with self._publishing:
             version = self.version + 1
             marks = {**self.marks, **(marks or {})}
-            tables = dict(self._tables)
+            tables = {name: entry for name, entry in self._tables.items() if name not in forget}
             for name, entry in zip(writes, entries, strict=True):
                 tables[name] = replace(entry, version=version)
             manifest = {
@@ -202,13 +217,16 @@ class Warehouse:
         part = _Part(folder=folder, key=list(key), replaces_where=where)
         return replace(entry, parts=[*entry.parts, part])
 
-    def _contents(self, entry: _Entry) -> DataFrame:
+    def _contents(self, entry: _Entry, among: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
         patch_schema = StructType(list(schema)).add(REMOVED, "boolean")
 
         def load(part: _Part) -> DataFrame:
             reader = self.spark.read.schema(patch_schema if part["key"] else schema)
-            return reader.parquet(f"{self.folder}/{part['folder']}")
+            rows = reader.parquet(f"{self.folder}/{part['folder']}")
+            if among is None:
+                return rows
+            return rows.join(among, among.columns, "left_semi").select(*rows.columns)
 
         first, *later = entry.parts
         rows = load(first)

@@ -117,13 +117,15 @@ def _match_payments(warehouse: Warehouse, hours_to_pay: int, batch: DataFrame) -
     """Match a batch's tickets and payments with each other and with those still waiting.
 
     A row enters its table if it is new and stays unmatched, and leaves if it is old and is matched.
+    Only the waiting rows of the batch's own tickets take part, however long the backlog is.
     """
+    named = materialize(batch.select("ticket_id").distinct())
 
     def with_waiting(rows: DataFrame, name: str) -> DataFrame:
         rows = rows.selectExpr("*", "TRUE AS is_new")
         if name not in warehouse:
             return rows
-        return rows.unionByName(warehouse.read(name).selectExpr("*", "FALSE AS is_new"))
+        return rows.unionByName(warehouse.read(name, named).selectExpr("*", "FALSE AS is_new"))
 
     def patch(rows: DataFrame, matched: str) -> DataFrame:
         flagged = rows.withColumn(REMOVED, F.isnotnull(matched))

@@ -104,3 +104,19 @@ def test_a_payment_counts_whether_it_comes_before_or_after_its_ticket(spark, tmp
     assert unpaid(tickets=[sale | {"ticket_id": n} for n in (1, 2, 3)]) == {2, 3}
     assert Warehouse(spark, output).read(sales.EARLY_PAYMENTS).isEmpty()
     assert unpaid(payments=[paid(2, "2017-01-02 00:01"), paid(3, "2017-01-02 00:01:01")]) == {3}
+
+
+def test_a_small_batch_writes_only_the_backlog_rows_of_its_own_tickets(spark, tmp_path, output):
+    sale = {"customer_id": 1, "purchase_date": "2017-01-01", "purchase_time": 0}
+    paid = {"status": "Completed", "updated_at": "2017-01-01 01:00"}
+
+    def payments(tickets):
+        return [paid | {"payment_id": n, "ticket_id": n} for n in tickets]
+
+    backlog = [sale | {"ticket_id": n} for n in range(5000)]
+    source = deliver(tmp_path, tickets=backlog, payments=payments(range(5000, 10_000)))
+    sales.stream_unpaid_tickets(spark, source, output)
+    deliver(tmp_path, payments=payments(range(10)))
+    with mock.patch.object(sales, "materialize", wraps=sales.materialize) as stored:
+        assert sales.stream_unpaid_tickets(spark, source, output).count() == 4990
+    assert {call.args[0].count() for call in stored.call_args_list} == {10}
