@@ -1,7 +1,7 @@
 """The feeds that arrive beside the reporting tables, unvalidated and with repeated rows."""
 
-from coachyard.catalog.fields import day, decimal, key, moment, text
-from coachyard.catalog.operational import INITIATORS, PAYMENT_STATUSES, REFUND_STATUSES
+from coachyard.catalog.fields import Field, day, decimal, key, moment, text
+from coachyard.catalog.operational import INITIATORS, OPERATIONAL, PAYMENT_STATUSES, REFUND_STATUSES
 from coachyard.catalog.reporting import BUSES, CUSTOMERS, REPORTING, TICKETS, TRIPS
 from coachyard.catalog.rules import (
     ForeignKey,
@@ -123,7 +123,33 @@ DEPOT_RECORDS = Table(
     ForeignKey("trip_id", "trips", {"assignment": OnDelete.CASCADE, "mileage": OnDelete.SET_NULL}),
 )
 
-FEEDS = (ROW_CHANGES, PAYMENTS, ADJUSTMENTS, DEPOT_RECORDS)
+
+def _exported_fields() -> list[Field]:
+    """Every stored column of the operational database, each name once and free of its rules."""
+    types: dict[str, str] = {}
+    for field in (field for table in OPERATIONAL.values() for field in table.fields):
+        if not field.computed:
+            types.setdefault(field.name, field.type)
+    return [Field(name, sql_type, optional=True) for name, sql_type in types.items()]
+
+
+EXPORTED_FIELDS = _exported_fields()
+
+# An unchecked export of the operational database: one row per stored row of any of its tables.
+OPERATIONAL_ROWS = Table("operational_rows", key("row_id"), text("table_name"), *EXPORTED_FIELDS)
+
+# One row per row of a statement on that export. An insert can name columns as `omitted`.
+OPERATIONAL_CHANGES = Table(
+    "operational_changes",
+    key("change_id"),
+    key("statement_id"),
+    text("target_table"),
+    text("op"),
+    *all_optional(key("row_id"), Field("omitted", "array<string>")),
+    *EXPORTED_FIELDS,
+)
+
+FEEDS = (ROW_CHANGES, PAYMENTS, ADJUSTMENTS, DEPOT_RECORDS, OPERATIONAL_CHANGES)
 
 # Everything that can be read from an extract.
-EXTRACT = Catalog(*REPORTING.values(), PAYMENT_METHODS, CODE_LISTS, *FEEDS)
+EXTRACT = Catalog(*REPORTING.values(), PAYMENT_METHODS, CODE_LISTS, OPERATIONAL_ROWS, *FEEDS)

@@ -20,6 +20,7 @@ class Guard:
     neither, the table takes every change.
     """
 
+    name: str
     table: Table
     offence: str | None = None
     reason: str | None = None
@@ -36,19 +37,28 @@ def _writes_row_breaking(check: Check) -> str:
 
 
 TRIP_DATES = Guard(
+    "trip_dates",
     TRIPS,
     _writes_row_breaking(TRIP_IN_SERVICE_YEARS),
     reason="trip_date",
     message=f"Trips must be dated from {SERVICE_YEARS[0]} to {SERVICE_YEARS[-1]}",
 )
 READ_ONLY_BUSES = Guard(
+    "read_only",
     BUSES,
     _EVERY_ROW,
     reason="read_only",
     message="Input, modification or deletion of rows not allowed",
 )
-FROZEN_PRICE = Guard(TICKETS, frozen=("final_price",))
+UNGUARDED_BUSES = Guard("unguarded", BUSES)
+FROZEN_PRICE = Guard(
+    "frozen_price",
+    TICKETS,
+    message="A ticket's price cannot change; the rest of the update was applied",
+    frozen=("final_price",),
+)
 NAME_LENGTH = Guard(
+    "name_length",
     CUSTOMERS,
     _writes_row_breaking(max_length(MAX_FIRST_NAME_LENGTH, "first_name")),
     reason="first_name",

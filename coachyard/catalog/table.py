@@ -62,11 +62,14 @@ class Table:
         """A not-null check for every column that is not optional."""
         return [not_null(field.name) for field in self.fields if not field.optional]
 
+    @property
+    def length_limits(self) -> list[Check]:
+        return [max_length(f.max_length, f.name) for f in self.fields if f.max_length]
+
     @property
     def all_rules(self) -> list[Rule]:
         """The declared rules, after those that the key and the column declarations imply."""
-        lengths = [max_length(f.max_length, f.name) for f in self.fields if f.max_length]
-        return [Unique(self.key, primary=True), *self.mandatory, *lengths, *self.rules]
+        return [Unique(self.key, primary=True), *self.mandatory, *self.length_limits, *self.rules]
 
     def describe(self) -> dict[str, Any]:
         """The whole declaration as JSON-ready data, to be stored beside the rows."""

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from coachyard.plans.journal import FeedConflict
 from coachyard.registry import Job, all_jobs, stores_results
 from coachyard.session import build_session
 from coachyard.sources.extract import SchemaMismatch
@@ -33,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(master)
     try:
         result = job(spark, **options)
-    except (AnalysisException, SchemaMismatch) as error:
+    except (AnalysisException, FeedConflict, SchemaMismatch) as error:
         raise SystemExit(f"coachyard: {error}") from error
     if save:
         result.write.parquet(save)

@@ -52,6 +52,11 @@ def month_name(day: Column | str) -> Column:
     return F.date_format(day, "MMMM")
 
 
+def weekday_name(day: Column | str) -> Column:
+    """The full English name of the date's day of the week."""
+    return F.date_format(day, "EEEE")
+
+
 def years_between(earlier: Column | str, later: Column | str) -> Column:
     """The number of new years between two dates, whatever their days and months."""
     return F.year(later) - F.year(earlier)

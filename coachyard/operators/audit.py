@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from coachyard.catalog.reporting import AUDIT_LOG
 from coachyard.catalog.table import Table
-from coachyard.operators.conform import complete_rows
 from coachyard.operators.identity import last_issued, with_identity
 from coachyard.operators.validation import any_sql
 
@@ -60,6 +59,7 @@ def audit_rows(
     """New rows for the audit log, with ids that continue those of ``log`` without a gap.
 
     Entries are numbered before they are spread into one row per column, which sorts far less.
+    Each row also names the ``change_id`` behind it.
     """
     entries = audit_entries(images, table, types).withColumn(
         "type_no", F.expr(f"instr('{AUDIT_TYPES}', audit_type)")
@@ -74,4 +74,4 @@ def audit_rows(
             "audit_date": F.col("changed_at"),
         }
     )
-    return complete_rows(rows, AUDIT_LOG)
+    return rows.select(*[F.col(f.name).cast(f.type) for f in AUDIT_LOG.fields], "change_id")

@@ -28,27 +28,30 @@ def offence(guards: Sequence[Guard]) -> Column:
 
 
 def message(guards: Sequence[Guard]) -> Column:
-    """The ``reason`` column in words."""
-    messages = [F.when(F.col("reason") == g.reason, g.message) for g in guards if g.offence]
+    """In words, why a statement has a ``reason`` or some ``prices_kept``."""
+    objected = F.expr("reason IS NOT NULL OR prices_kept > 0")
+    messages = [
+        F.when(objected & (F.col("target_table") == guard.table.name), guard.message)
+        for guard in guards
+        if guard.message
+    ]
     return F.coalesce(*messages, F.lit(None).cast("string"))
 
 
-def judge_statements(
-    changes: DataFrame, guards: Sequence[Guard], rejected_before: DataFrame | None = None
-) -> DataFrame:
-    """Each change once, with the ``reason`` for which its statement is rejected, or else null.
-
-    Late rows of the statements in ``rejected_before`` share their fate.
-    """
-    offenders = changes.select(*STATEMENT, offence(guards).alias("reason"))
-    if rejected_before is not None:
-        offenders = offenders.unionByName(rejected_before.select(*STATEMENT, "reason"))
+def with_reasons(changes: DataFrame) -> DataFrame:
+    """Add the ``reason`` for which each row's statement is rejected: its least ``offence``."""
     rejected = (
-        offenders.where(F.isnotnull("reason"))
+        changes.where(F.isnotnull("offence"))
         .groupBy(*STATEMENT)
-        .agg(F.min("reason").alias("reason"))
+        .agg(F.min("offence").alias("reason"))
     )
-    return without_repeats(lookup(changes, measured(rejected), STATEMENT), "change_id")
+    return lookup(changes, measured(rejected), STATEMENT)
+
+
+def judge_statements(changes: DataFrame, guards: Sequence[Guard]) -> DataFrame:
+    """Each change once, with the ``reason`` for which its statement is rejected, or else null."""
+    judged = with_reasons(changes.withColumn("offence", offence(guards)))
+    return without_repeats(judged, "change_id")
 
 
 def guarded_images(stored: DataFrame, judged: DataFrame, guard: Guard) -> DataFrame:

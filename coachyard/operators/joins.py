@@ -50,6 +50,21 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return rows
 
 
+def join_spread(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join in which either side may hold very many rows of one key.
+
+    The keys that are hot on the right are looked up from there, so that side is salted for them.
+    """
+    hashes = [] if is_small(right) else hot_keys(right, [[on]])[0]
+    if not hashes:
+        return lookup(left, right, on, "inner")
+    hot = F.xxhash64(F.col(on).cast(right.schema[on].dataType)).isin(hashes)
+    usual = lookup(left.where(~hot), right.where(~hot), on, "inner")
+    return usual.unionByName(
+        _join(right.where(hot), Lookup(left.where(hot), [on], "inner"), hashes)
+    )
+
+
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """``table``, less its rows with a key that ``rows`` lacks if that can be had without a shuffle.
 

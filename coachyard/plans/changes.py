@@ -1,16 +1,11 @@
 """Applying the change feed to the reporting tables under their guards.
 
-These jobs share three tables in their output. ``change_log`` has one row for every change that
-has been judged, which is how a restart, or a feed that overlaps the last one, applies nothing
-twice. ``statement_verdicts`` sums it up per statement, and ``rejected_changes`` keeps the rows of
-rejected statements whole.
+These jobs keep a journal in their output (see ``journal``). So a restart applies nothing twice, and
+a feed gives the same tables and verdicts whether it comes at once or in parts with late rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,105 +15,30 @@ from coachyard.catalog.guards import (
     NAME_LENGTH,
     READ_ONLY_BUSES,
     TRIP_DATES,
+    UNGUARDED_BUSES,
     Guard,
 )
 from coachyard.catalog.reporting import AUDIT_LOG, BUSES, CUSTOMERS, TRIPS
 from coachyard.operators.audit import AUDIT_TYPES, audit_rows
-from coachyard.operators.guarding import STATEMENT, guarded_images, judge_statements, message
-from coachyard.operators.joins import lookup, unseen
-from coachyard.operators.mutations import apply_patch, union_all, without_repeats
-from coachyard.operators.replay import change_images, net_patch, row_versions
-from coachyard.scratch import materialize, materialize_bulk
-from coachyard.session import map_concurrently
-from coachyard.sources.tables import Source, Tables, open_tables
-from coachyard.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
-
-CHANGE_LOG = "change_log"
-STATEMENT_VERDICTS = "statement_verdicts"
-REJECTED_CHANGES = "rejected_changes"
+from coachyard.operators.guarding import STATEMENT, guarded_images, judge_statements
+from coachyard.operators.joins import lookup
+from coachyard.operators.mutations import without_repeats
+from coachyard.operators.replay import change_images, row_versions
+from coachyard.plans.journal import CHANGE_LOG, STATEMENT_VERDICTS, judged_by, stage_changes
+from coachyard.scratch import materialize
+from coachyard.sources.tables import Source, open_tables
+from coachyard.sources.warehouse import Append, Upsert, Warehouse
+
+AUDIT_RETRACTIONS = "audit_retractions"
 CUSTOMER_HISTORY = "customer_history"
 
-_VERDICT = (
-    "bool_and(reason IS NULL) AS accepted",
-    "min(reason) AS reason",
-    "count(*) AS rows_sent",
-    "count_if(op = 'I') AS inserts",
-    "count_if(op = 'U') AS updates",
-    "count_if(op = 'D') AS deletes",
-    "count_if(applied) AS rows_applied",
-    "count_if(overruled) AS prices_kept",
-)
-
-
-@dataclass
-class StagedChanges:
-    """What new changes amount to. A job can add writes of its own before it commits them.
-
-    Per table that can change, ``images`` holds the applied changes and ``results`` the new rows.
-    """
-
-    images: dict[str, DataFrame]
-    results: dict[str, DataFrame]
-    writes: dict[str, Write]
-
-
-def stage_changes(
-    tables: Tables, warehouse: Warehouse, guards: Sequence[Guard], ops: str | None = None
-) -> StagedChanges:
-    """Judge and replay the changes that the warehouse has not seen, without committing them.
-
-    They apply to the warehouse's version of a table if it has one, and then only the rows that
-    change are written. Otherwise they apply to the source's, which is written in full.
-    """
-    current = tables.updated_by(warehouse)
-    log = warehouse.read_if_stored(CHANGE_LOG)
-    rejected = warehouse.read_if_stored(STATEMENT_VERDICTS)
-    changes = tables.changes_to(*[guard.table for guard in guards], ops=ops)
-    judged = judge_statements(changes, guards, rejected)
-    judged = materialize_bulk(unseen(judged, log, "change_id"))
-    staged = StagedChanges({}, {}, {})
-
-    def replay(guard: Guard) -> None:
-        table = guard.table
-        images = materialize(guarded_images(current[table.name], judged, guard))
-        patch = net_patch(images, table)
-        result = apply_patch(current[table.name], patch, table.key)
-        staged.images[table.name], staged.results[table.name] = images, result
-        staged.writes[table.name] = (
-            Upsert(patch, table.key) if table.name in warehouse else Replace(result)
-        )
-
-    map_concurrently(tables.spark, replay, [guard for guard in guards if not guard.read_only])
-
-    entries = _log_entries(judged, list(staged.images.values()))
-    so_far = entries
-    if log is not None:
-        statements = judged.select(*STATEMENT).distinct()
-        so_far = entries.unionByName(lookup(log, statements, STATEMENT, "left_semi"))
-    verdicts = so_far.groupBy(*STATEMENT).agg(*map(F.expr, _VERDICT))
-    staged.writes |= {
-        CHANGE_LOG: Append(entries),
-        STATEMENT_VERDICTS: Upsert(verdicts.withColumn("message", message(guards)), STATEMENT),
-        REJECTED_CHANGES: Append(judged.where(F.isnotnull("reason"))),
-    }
-    return staged
-
-
-def _log_entries(judged: DataFrame, images: list[DataFrame]) -> DataFrame:
-    entries = judged.select("change_id", *STATEMENT, "op", "row_id", "reason")
-    if not images:
-        return entries.selectExpr("*", "FALSE AS applied", "FALSE AS overruled")
-    applied = union_all(
-        rows.selectExpr("change_id", "TRUE AS applied", "overruled") for rows in images
-    )
-    return entries.join(applied, "change_id", "left").fillna(False, ["applied", "overruled"])
-
 
 def _apply(
     spark: SparkSession, source: Source, output: str | None, *guards: Guard, ops: str | None = None
 ) -> Warehouse:
-    warehouse = Warehouse(spark, output)
-    warehouse.commit(stage_changes(open_tables(spark, source), warehouse, guards, ops).writes)
+    tables, warehouse = open_tables(spark, source), Warehouse(spark, output)
+    changes = tables.changes_to(*[guard.table for guard in guards], ops=ops)
+    stage_changes(tables, warehouse, guards, changes).commit()
     return warehouse
 
 
@@ -126,7 +46,7 @@ def apply_guarded_changes(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Apply the whole feed under all four guards in one commit; report each statement's fate."""
-    verdicts = _apply(spark, source, output, *GUARDS).read(STATEMENT_VERDICTS)
+    verdicts = judged_by(_apply(spark, source, output, *GUARDS), STATEMENT_VERDICTS, GUARDS)
     return verdicts.select(*STATEMENT, "accepted", "rows_sent", "rows_applied", "prices_kept")
 
 
@@ -148,8 +68,7 @@ def guard_read_only_buses(
     warehouse = _apply(spark, tables, output, READ_ONLY_BUSES)
     fleet = tables.updated_by(warehouse)["buses"].agg(F.count("*")).scalar()
     return (
-        warehouse.read(STATEMENT_VERDICTS)
-        .where("target_table = 'buses'")
+        judged_by(warehouse, STATEMENT_VERDICTS, [READ_ONLY_BUSES])
         .select("statement_id", "inserts", "updates", "deletes", "accepted", "message")
         .withColumn("buses_after", fleet)
     )
@@ -159,8 +78,8 @@ def guard_frozen_price(spark: SparkSession, source: Source, output: str | None =
     """Tickets after their updates, at their old prices, with how often each price was kept."""
     warehouse = _apply(spark, source, output, FROZEN_PRICE, ops="U")
     attempts = (
-        warehouse.read(CHANGE_LOG)
-        .where("target_table = 'tickets' AND overruled")
+        judged_by(warehouse, CHANGE_LOG, [FROZEN_PRICE])
+        .where("overruled")
         .groupBy(F.col("row_id").alias("ticket_id"))
         .agg(F.count("*").alias("prices_kept"))
     )
@@ -172,14 +91,30 @@ def bus_audit_log(
 ) -> DataFrame:
     """Apply changes to buses with their guard off, logging every column of every changed row.
 
-    The log is only ever appended to, in the same commit as the buses themselves.
+    The log is only ever appended to, in the same commit as the buses themselves. If a late change
+    alters what logged ones did, their corrected entries are appended, and the ids of the entries
+    that no longer hold go to ``audit_retractions``.
     """
     warehouse = Warehouse(spark, output)
-    staged = stage_changes(open_tables(spark, source), warehouse, [Guard(BUSES)])
-    log = warehouse.read_if_stored(AUDIT_LOG.name)
-    entries = audit_rows(staged.images["buses"], BUSES, log, types)
-    warehouse.commit({**staged.writes, AUDIT_LOG.name: Append(entries)})
-    return warehouse.read(AUDIT_LOG.name)
+    staged = stage_changes(open_tables(spark, source), warehouse, [UNGUARDED_BUSES])
+    images, log = staged.images["buses"], warehouse.read_if_stored(AUDIT_LOG.name)
+    if log is not None and CHANGE_LOG in warehouse:
+        images, retracted = _audit_corrections(staged.judged, images, log)
+        staged.writes[AUDIT_RETRACTIONS] = Upsert(retracted, ["audit_id"])
+    staged.commit(**{AUDIT_LOG.name: Append(audit_rows(images, BUSES, log, types))})
+    return warehouse.read(AUDIT_LOG.name).select(*AUDIT_LOG.columns)
+
+
+def _audit_corrections(
+    judged: DataFrame, images: DataFrame, log: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The images that are not in the log as they now are, and the entries that no longer hold."""
+    logged = judged.where("applied").selectExpr("change_id", "replaced_buses AS logged")
+    confirmed = images.join(logged, "change_id").where("before <=> logged").select("change_id")
+    confirmed = materialize(confirmed)
+    stale = materialize(logged.join(confirmed, "change_id", "left_anti").select("change_id"))
+    retracted = lookup(log, stale, "change_id", "left_semi").select("audit_id")
+    return images.join(confirmed, "change_id", "left_anti"), retracted
 
 
 def trip_change_images(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,28 +1,28 @@
-"""Bringing the reporting tables in line with their rules, and keeping new rows that way."""
+"""Bringing the reporting tables in line with their rules."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coachyard.catalog.feeds import EXTRACT
 from coachyard.catalog.reporting import CONSTRAINTS, REPORTING, TICKETS, TRIP_IN_SERVICE_YEARS
 from coachyard.functions.text import folded
 from coachyard.operators.census import count_violations
-from coachyard.operators.joins import lookup, unseen
-from coachyard.operators.mutations import delete_where, union_all, update_where
-from coachyard.operators.validation import with_failed_rules
+from coachyard.operators.joins import lookup
+from coachyard.operators.mutations import delete_where, update_where
+from coachyard.operators.validation import rows_sharing, with_failed_rules
 from coachyard.policy import BUSINESS_DATE, FIRST_SERVICE_DAY
 from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, Tables, open_tables
-from coachyard.sources.warehouse import Append, Replace, Upsert, Warehouse
+from coachyard.sources.warehouse import PROGRESS, Append, Replace, Upsert, Warehouse
 
 REPAIRED_TRIPS = "repaired_trips"
 CONSTRAINT_STATUS = "constraint_status"
 ACCOUNT_MERGES = "account_merges"
+UNMERGED_ACCOUNTS = "unmerged_accounts"
 CLEAN_TICKETS = "clean_tickets"
 TICKET_QUARANTINE = "ticket_quarantine"
-INSERT_LOG = "ticket_insert_log"
-INSERT_QUARANTINE = "ticket_insert_quarantine"
 
 
 def with_repaired_dates(trips: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def _store_repaired_trips(tables: Tables, warehouse: Warehouse) -> Tables:
     warehouse.commit(
         {
             "trips": Replace(mended.select(*trips.columns)),
-            REPAIRED_TRIPS: Upsert(old_dates, ["trip_id"]),
+            REPAIRED_TRIPS: Upsert(old_dates, ["trip_id"], properties=PROGRESS),
         }
     )
     return tables.updated_by(warehouse)
@@ -79,10 +79,11 @@ def add_reporting_constraints(
 def merge_customer_accounts(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Fold accounts that share an email into the lowest id, so that emails can be made unique.
+    """Fold accounts that share an email into the lowest id, as a step towards unique emails.
 
-    The merged accounts' tickets move to it in the same commit. Returns ``account_merges``, which
-    lists every account that has gone. Blank and null emails identify nobody and merge nothing.
+    Every reference to a merged account moves in the same commit. Returns ``account_merges``, which
+    lists every account that has gone. Blank and null emails identify nobody and merge nothing, but
+    they collide too: ``unmerged_accounts`` lists those that still need an email of their own.
     """
     warehouse = Warehouse(spark, output)
     tables = open_tables(spark, source).updated_by(warehouse)
@@ -97,16 +98,22 @@ def merge_customer_accounts(
         .fillna(0, ["tickets_moved"])
         .drop("email")
     )
-    moved = lookup(tickets, merges, "customer_id").withColumn(
-        "customer_id", F.coalesce("merged_into", "customer_id")
-    )
-    warehouse.commit(
-        {
-            "customers": Replace(customers.join(merges, "customer_id", "left_anti")),
-            "tickets": Replace(moved.select(*tickets.columns)),
-            ACCOUNT_MERGES: Append(merges),
-        }
+    remaining = customers.join(merges, "customer_id", "left_anti")
+    colliding = rows_sharing(
+        remaining.select("customer_id", folded("email").alias("email")), ["email"]
     )
+    writes = {
+        "customers": Replace(remaining),
+        ACCOUNT_MERGES: Append(merges, properties=PROGRESS),
+        UNMERGED_ACCOUNTS: Replace(colliding, properties=PROGRESS),
+    }
+    for table in EXTRACT.values():
+        for link in (link for link in table.foreign_keys if link.parent == "customers"):
+            rows = writes[table.name].rows if table.name in writes else tables[table.name]
+            moved = lookup(rows, merges.withColumnRenamed("customer_id", link.column), link.column)
+            moved = moved.withColumn(link.column, F.coalesce("merged_into", link.column))
+            writes[table.name] = Replace(moved.select(*rows.columns))
+    warehouse.commit(writes)
     return warehouse.read(ACCOUNT_MERGES)
 
 
@@ -125,65 +132,8 @@ def quarantine_tickets(spark: SparkSession, source: Source, output: str | None =
     tables = open_tables(spark, source)
     parents = {link.parent: tables[link.parent] for link in TICKETS.foreign_keys}
     judged = with_failed_rules(tables["tickets"], TICKETS, parents)
+    faulty = materialize(judged.where("size(failed_rules) > 0"))
+    clean = tables["tickets"].join(faulty.select("ticket_id"), "ticket_id", "left_anti")
     warehouse = Warehouse(spark, output)
-    warehouse.commit(
-        {
-            CLEAN_TICKETS: Replace(judged.where("size(failed_rules) = 0").drop("failed_rules")),
-            TICKET_QUARANTINE: Replace(judged.where("size(failed_rules) > 0")),
-        }
-    )
+    warehouse.commit({CLEAN_TICKETS: Replace(clean), TICKET_QUARANTINE: Replace(faulty)})
     return warehouse.read(TICKET_QUARANTINE).select("ticket_id", "failed_rules")
-
-
-def insert_tickets_checked(
-    spark: SparkSession, source: Source, output: str | None = None
-) -> DataFrame:
-    """Append the feed's new tickets to the stored ones, each statement all or nothing.
-
-    A row is bad if it breaks a check, names an unknown trip or customer, or has a key that is
-    null, stored already or sent by an earlier insert. Rejected statements go whole to
-    ``ticket_insert_quarantine``, and ``ticket_insert_log`` keeps any row from being judged twice.
-    """
-    tables = open_tables(spark, source)
-    warehouse = Warehouse(spark, output)
-    warehouse.ensure("tickets", tables["tickets"])
-    tables = tables.updated_by(warehouse)
-
-    sent = tables.changes_to(TICKETS, ops="I").select("change_id", "statement_id", *TICKETS.columns)
-    log = warehouse.read_if_stored(INSERT_LOG)
-    inserts = unseen(sent.distinct(), log, "change_id")
-    claims = union_all(
-        rows.select("ticket_id", "change_id") for rows in (sent, log) if rows is not None
-    )
-    first_claims = (
-        claims.where(F.isnotnull("ticket_id"))
-        .groupBy("ticket_id")
-        .agg(F.min("change_id").alias("change_id"))
-    )
-    free_keys = unseen(first_claims, tables["tickets"], "ticket_id").selectExpr(
-        "change_id", "TRUE AS has_key"
-    )
-    parents = {name: tables[name] for name in ("trips", "customers")}
-    judged = materialize(
-        with_failed_rules(inserts, TICKETS, parents)
-        .join(free_keys, "change_id", "left")
-        .withColumn("failed_rules", F.expr("IF(has_key, array(), array('key')) || failed_rules"))
-        .withColumn("bad", F.expr("size(failed_rules) > 0"))
-        .drop("has_key")
-    )
-    rejected = judged.where("bad").select("statement_id").distinct()
-    warehouse.commit(
-        {
-            "tickets": Append(
-                lookup(judged, rejected, "statement_id", "left_anti").select(*TICKETS.columns)
-            ),
-            INSERT_QUARANTINE: Append(lookup(judged, rejected, "statement_id", "left_semi")),
-            INSERT_LOG: Append(judged.select("change_id", "statement_id", "ticket_id", "bad")),
-        }
-    )
-    return (
-        warehouse.read(INSERT_LOG)
-        .groupBy("statement_id")
-        .agg(F.count("*").alias("rows_sent"), F.count_if("bad").alias("bad_rows"))
-        .withColumn("accepted", F.col("bad_rows") == 0)
-    )

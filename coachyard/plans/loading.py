@@ -16,10 +16,11 @@ from coachyard.operators.conform import complete_rows
 from coachyard.operators.joins import narrowed
 from coachyard.operators.mutations import latest_rows, newer_rows, union_all
 from coachyard.operators.validation import LOADED, screen
+from coachyard.plans.journal import feed_mark
 from coachyard.plans.operational import MONEY_TABLES, money_rows
 from coachyard.session import map_concurrently
 from coachyard.sources.tables import Source, open_tables
-from coachyard.sources.warehouse import Replace, Upsert, Warehouse
+from coachyard.sources.warehouse import PROGRESS, Replace, Upsert, Warehouse
 
 # Feeds that are taken in several loads are cut at these moments unless others are given.
 LOAD_CUTS = (datetime(2017, 1, 1),)
@@ -34,16 +35,22 @@ def load_reporting_tables(
     """Store the twelve reporting tables as delivered, and count the rows and nulls of each column.
 
     A missing or mistyped column stops the job before it writes. The output folder can then be
-    the source of any report.
+    the source of any report. Tickets are stored in order of purchase, so a report on a period
+    skips the rest. What jobs had recorded about the replaced tables is forgotten with them, so the
+    change feed applies to the new ones afresh.
     """
     tables = open_tables(spark, source)
     tables.verify(*REPORTING)
     warehouse = Warehouse(spark, output)
+    in_order = tables["tickets"].repartitionByRange("purchase_date", "ticket_id")
+    tables = tables.replacing(tickets=in_order.sortWithinPartitions("purchase_date"))
     warehouse.commit(
         {
             name: Replace(tables[name], properties=table.describe())
             for name, table in REPORTING.items()
-        }
+        },
+        marks=dict.fromkeys(map(feed_mark, REPORTING)),
+        forget=[name for name in warehouse.names() if warehouse.properties(name) == PROGRESS],
     )
     return union_all(_null_counts(warehouse.read(name), table) for name, table in REPORTING.items())
 

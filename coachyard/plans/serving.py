@@ -9,16 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.catalog.guards import FROZEN_PRICE, GUARDS
+from coachyard.catalog.reporting import REPORTING
 from coachyard.catalog.rules import sql_literal
 from coachyard.functions.dates import in_period, years_between
 from coachyard.functions.terms import discount_amount, is_no_show, is_registered, or_zero
 from coachyard.operators.joins import Lookup, lookup, lookup_all
+from coachyard.operators.mutations import REMOVED
 from coachyard.operators.sizing import measured
-from coachyard.plans.changes import stage_changes
 from coachyard.plans.cleaning import with_repaired_dates
-from coachyard.policy import BUSINESS_DATE
+from coachyard.plans.journal import stage_changes
 from coachyard.reports import occupancy, passengers, reliability, revenue, sales
+from coachyard.reports.common import ROLLUPS
 from coachyard.reports.views import city_trips_by_gender, register_views
+from coachyard.scratch import materialize_bulk
 from coachyard.session import map_concurrently
 from coachyard.sources.tables import Source, Tables, open_tables
 from coachyard.sources.warehouse import Replace, Upsert, Warehouse
@@ -57,22 +60,26 @@ def run_report_suite(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    run: str = BUSINESS_DATE.isoformat(),
+    run: str | None = None,
 ) -> DataFrame:
     """Store all 21 business reports, each in a folder of its own, and count their rows.
 
-    Each report is published as soon as it is done, tagged with ``run``. A restart under the same
-    tag computes only the missing ones; a new tag computes all again.
+    Each report is published as soon as it is done, tagged with ``run``, by default a fingerprint of
+    the source's files. A restart under the same tag computes only the missing ones; a new tag
+    computes all again. Fifteen of the reports share three rollups of the tickets.
     """
     tables = open_tables(spark, source)
     warehouse = Warehouse(spark, output)
+    run = run or tables.fingerprint(*REPORTING)
+    missing = [r for r in BUSINESS_REPORTS if warehouse.properties(r.__name__).get("run") != run]
+    if missing:
+        summed = map_concurrently(spark, materialize_bulk, [r.summed(tables) for r in ROLLUPS])
+        tables = tables.replacing(**{r.name: rows for r, rows in zip(ROLLUPS, summed, strict=True)})
 
     def store(report: Callable[[SparkSession, Source], DataFrame]) -> None:
-        if warehouse.properties(report.__name__).get("run") != run:
-            result = Replace(report(spark, tables), properties={"run": run})
-            warehouse.commit({report.__name__: result})
+        warehouse.commit({report.__name__: Replace(report(spark, tables), properties={"run": run})})
 
-    map_concurrently(spark, store, BUSINESS_REPORTS)
+    map_concurrently(spark, store, missing)
     stored = warehouse.describe(report.__name__ for report in BUSINESS_REPORTS)
     return stored.selectExpr("table_name AS report", "row_count")
 
@@ -159,11 +166,10 @@ def refresh_revenue_after_changes(
         warehouse.store(ROUTE_REVENUE, before)
 
     staged = stage_changes(tables, warehouse, [FROZEN_PRICE])
-    moved = (
-        staged.images["tickets"]
-        .selectExpr("explode(map(-1, before, 1, after)) AS (sign, ticket)")
-        .select("sign", "ticket.*")
-    )
+    patch = staged.patches["tickets"]
+    old = tables["tickets"].join(measured(patch.select("ticket_id")), "ticket_id", "left_semi")
+    new = patch.where(~F.col(REMOVED)).drop(REMOVED)
+    moved = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     totals = (
         _route_revenue(moved, F.col("sign"), tables["trips"])
         .where("tickets <> 0 OR revenue <> 0")
@@ -176,7 +182,7 @@ def refresh_revenue_after_changes(
             or_zero(or_zero("revenue_after") + F.col("revenue")).alias("revenue_after"),
         )
     )
-    warehouse.commit({**staged.writes, ROUTE_REVENUE: Upsert(totals, _REVENUE_KEY)})
+    staged.commit(**{ROUTE_REVENUE: Upsert(totals, _REVENUE_KEY)})
     return warehouse.read(ROUTE_REVENUE).where("tickets_before > 0 OR tickets_after > 0")
 
 
@@ -202,7 +208,7 @@ def refresh_views_after_changes(
     warehouse = Warehouse(spark, output)
     staged = stage_changes(tables, warehouse, GUARDS)
     trips = with_repaired_dates(staged.results["trips"]).drop("repaired")
-    warehouse.commit({**staged.writes, "trips": Replace(trips)})
+    staged.commit(trips=Replace(trips))
     register_views(spark, tables.updated_by(warehouse))
     before = city_trips_by_gender(spark, tables).selectExpr("'before' AS stage", "*")
     return before.unionByName(spark.sql("SELECT 'after' AS stage, * FROM vw_city_trip_gender_2016"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.catalog.feeds import CHANGEABLE, EXTRACT, FEEDS, PAYMENTS
 from coachyard.catalog.table import Table
 from coachyard.operators.mutations import union_all
+from coachyard.operators.sizing import is_small
 from coachyard.operators.validation import comparable_sql, flag_orphans, orphan_flag, rows_sharing
 from coachyard.session import map_concurrently
 from coachyard.sources.tables import Source, open_tables
@@ -71,27 +74,43 @@ def check_driver_trip_unique(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Orphans: every reference, in any table or feed, that matches no row of its parent."""
+    """Orphans: every reference, in any table or feed, that matches no row of its parent.
+
+    A table is read once as a child and once as a parent. References to small parents are settled
+    on the spot. All others meet the keys of all large parents in one anti-join, whose hot keys
+    adaptive execution splits.
+    """
     tables = open_tables(spark, source)
+    children = [table for table in EXTRACT.values() if table.foreign_keys]
+    parents = sorted({link.parent for table in children for link in table.foreign_keys})
+    keys = {name: tables[name].select(EXTRACT[name].id_column) for name in parents}
+    large = [name for name in parents if EXTRACT[name] in FEEDS or not is_small(keys[name])]
 
-    def orphans(table: Table) -> DataFrame:
+    def suspects(table: Table) -> DataFrame:
         rows = tables.settled(table.name) if table is PAYMENTS else tables[table.name]
-        parents = {link.column: tables.keys_of(link.parent) for link in table.foreign_keys}
+        small = {k.column: keys[k.parent] for k in table.foreign_keys if k.parent not in large}
         findings = ", ".join(
-            f"struct('{name}' AS column_name, IF({orphan_flag(name)}, {name}, NULL) AS missing_id)"
-            for name in parents
+            f"struct('{link.column}' AS column_name, {parents.index(link.parent)} AS parent,"
+            f" IF({orphan_flag(link.column) if link.column in small else 'TRUE'},"
+            f" {link.column}, NULL) AS missing_id)"
+            for link in table.foreign_keys
         )
-        found = (
-            flag_orphans(rows, parents)
-            .where(" OR ".join(map(orphan_flag, parents)))
-            .selectExpr(
-                f"'{table.name}' AS table_name",
-                f"{table.id_column} AS row_id",
-                f"inline(array({findings}))",
-            )
-            .where(F.isnotnull("missing_id"))
+        return flag_orphans(rows, small).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{table.id_column} AS row_id",
+            f"inline(array({findings}))",
         )
-        return found.distinct() if table in FEEDS else found
 
-    children = [table for table in EXTRACT.values() if table.foreign_keys]
-    return union_all(map_concurrently(spark, orphans, children))
+    held = union_all(
+        keys[name].toDF("missing_id").withColumn("parent", F.lit(parents.index(name)))
+        for name in large
+    )
+    return (
+        union_all(map_concurrently(spark, suspects, children))
+        .where(F.isnotnull("missing_id"))
+        # Keeps the optimizer from pushing the join into the union, once for each child.
+        .observe(f"references-{uuid4().hex}", F.count("*"))
+        .join(held, ["parent", "missing_id"], "left_anti")
+        .select("table_name", "row_id", "column_name", "missing_id")
+        .distinct()
+    )

@@ -3,17 +3,68 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.functions.dates import ALL_MONTHS, in_period, seconds_of
+from coachyard.functions.dates import ALL_MONTHS, hour_of, in_period, seconds_of
+from coachyard.functions.terms import is_discounted, is_no_show, is_registered
 from coachyard.sources.tables import Tables
 
 Years = int | Iterable[int]
 Months = Iterable[int]
 
 
+@dataclass(frozen=True)
+class Rollup:
+    """Tickets summed by ``keys`` and by the year or month (the ``grain``) of their purchase.
+
+    Several reports can share one. A report that is run alone gets the tickets themselves under the
+    same column names, and sums only what it needs. Either way it counts with :func:`ticket_count`.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    grain: str
+    only: str = "TRUE"
+
+    def rows(self, tables: Tables) -> DataFrame:
+        if tables.is_stored(self.name):
+            return tables[self.name]
+        traits = {
+            "registered": is_registered(),
+            "discounted": is_discounted(),
+            "no_show": is_no_show(),
+            "purchase_hour": hour_of("purchase_time"),
+        }
+        return tables["tickets"].withColumns(traits).where(self.only)
+
+    def summed(self, tables: Tables) -> DataFrame:
+        rows = self.rows(tables)
+        period = F.trunc("purchase_date", self.grain).alias("purchase_date")
+        return totals(
+            rows, *self.keys, period, tickets=ticket_count(rows), final_price=F.sum("final_price")
+        )
+
+
+BY_TRIP = Rollup("sales_by_trip", ("trip_id", "registered", "no_show"), "year")
+BY_DISCOUNT = Rollup("sales_by_discount", ("discount_id", "customer_id"), "month", "discounted")
+BY_SORT = Rollup(
+    "sales_by_sort", (
+        "cabin_type_id", "purchase_hour", "registered", "discounted", "no_show"
+    ), "month"
+)
+ROLLUPS = (BY_TRIP, BY_DISCOUNT, BY_SORT)
+
+
+def ticket_count(rows: DataFrame, condition: str | None = None) -> Column:
+    """An aggregate: the number of tickets that rows of tickets, or of a rollup, stand for."""
+    if "tickets" in rows.columns:
+        return F.expr(f"sum(IF({condition or 'TRUE'}, tickets, 0))")
+    return F.count_if(F.expr(condition)) if condition else F.count("*")
+
+
 def trips_in(tables: Tables, years: Years, months: Months = ALL_MONTHS) -> DataFrame:
     return tables["trips"].where(in_period("trip_date", years, months))
 
@@ -34,7 +85,7 @@ def totals(rows: DataFrame, *keys: Column | str, **measures: Column) -> DataFram
 
 def tickets_per_trip(tickets: DataFrame) -> DataFrame:
     """``trip_id`` and ``tickets_sold`` of the trips that have tickets."""
-    return totals(tickets, "trip_id", tickets_sold=F.count("*"))
+    return totals(tickets, "trip_id", tickets_sold=ticket_count(tickets))
 
 
 def timetable(tables: Tables) -> DataFrame:

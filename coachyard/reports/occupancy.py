@@ -12,6 +12,7 @@ from coachyard.operators.joins import Lookup, lookup, lookup_all
 from coachyard.operators.ranking import top_per_group
 from coachyard.policy import SERVICE_YEARS, WORKING_DAYS
 from coachyard.reports.common import (
+    BY_TRIP,
     Months,
     Years,
     capacities,
@@ -39,7 +40,7 @@ def trips_in_load_band(
     tables = open_tables(spark, source)
     return (
         lookup(trips_in(tables, years), capacities(tables), "bus_id", "inner")
-        .join(tickets_per_trip(tables["tickets"]), "trip_id")
+        .join(tickets_per_trip(BY_TRIP.rows(tables)), "trip_id")
         .where(F.col("tickets_sold").between(*map(share_of_capacity, band)))
         .selectExpr("trip_id", "capacity", "tickets_sold AS quantity")
         .orderBy(F.desc("quantity"), "trip_id")
@@ -56,7 +57,7 @@ def underfilled_trips(
     tables = open_tables(spark, source)
     return (
         lookup(trips_in(tables, years), capacities(tables), "bus_id", "inner")
-        .join(tickets_per_trip(tables["tickets"]), "trip_id", "left")
+        .join(tickets_per_trip(BY_TRIP.rows(tables)), "trip_id", "left")
         .select(
             "trip_id",
             F.col("trip_date").alias("date"),
@@ -80,7 +81,7 @@ def low_load_weekends(
     trips = trips_in(tables, year).where(is_weekend("trip_date"))
     return (
         lookup(trips, capacities(tables), "bus_id", "inner")
-        .join(tickets_per_trip(tables["tickets"]), "trip_id")
+        .join(tickets_per_trip(BY_TRIP.rows(tables)), "trip_id")
         .groupBy(week_number("trip_date").alias("week_number"))
         .agg(F.try_divide(F.sum("tickets_sold"), F.sum("capacity")).alias("load_ratio"))
         .where(F.col("load_ratio").between(*band))
@@ -103,7 +104,7 @@ def busiest_route_per_weekday(
     trips = trips_in(tables, year, months).where(
         F.col("start_time_actual").between(*map(seconds_of, leaving))
     )
-    sold = trips.join(tickets_per_trip(tables["tickets"]), "trip_id")
+    sold = trips.join(tickets_per_trip(BY_TRIP.rows(tables)), "trip_id")
     routes = totals(sold, "route_id", tickets_sold=F.sum("tickets_sold")).join(
         timetable(tables).where(is_any_of("weekday_name", WORKING_DAYS)), "route_id"
     )

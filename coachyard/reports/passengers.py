@@ -12,9 +12,11 @@ from coachyard.operators.joins import lookup
 from coachyard.operators.ranking import top_per_group
 from coachyard.policy import WEEKEND_DAYS
 from coachyard.reports.common import (
+    BY_TRIP,
     Months,
     left_after,
     routes_on,
+    ticket_count,
     tickets_per_trip,
     timetable,
     totals,
@@ -65,7 +67,7 @@ def peak_unregistered_hour(
     tables = open_tables(spark, source)
     trips = trips_in(tables, year).where(left_after(after))
     sold = totals(
-        trips.join(tickets_per_trip(tables["tickets"].where(~is_registered())), "trip_id"),
+        trips.join(tickets_per_trip(BY_TRIP.rows(tables).where("NOT registered")), "trip_id"),
         "route_id",
         hour_of("start_time_actual").alias("departure_hour"),
         tickets=F.sum("tickets_sold"),
@@ -111,9 +113,10 @@ def top_customers_after_hour(
 
 
 def _registration_counts(tables: Tables) -> DataFrame:
+    tickets = BY_TRIP.rows(tables)
     return totals(
-        tables["tickets"],
+        tickets,
         "trip_id",
-        registered_count=F.count_if(is_registered()),
-        non_registered_count=F.count_if(~is_registered()),
+        registered_count=ticket_count(tickets, "registered"),
+        non_registered_count=ticket_count(tickets, "NOT registered"),
     )

@@ -1,25 +1,32 @@
-"""Buses that leave late, and passengers who do not turn up."""
+"""Buses that leave late or on the wrong day, and passengers who do not turn up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.functions.dates import hour_of
-from coachyard.functions.terms import delay_minutes, is_no_show, is_registered
+from coachyard.functions.dates import weekday_name
+from coachyard.functions.terms import delay_minutes, or_zero
 from coachyard.functions.text import is_any_of
-from coachyard.operators.joins import lookup
+from coachyard.operators.joins import lookup, narrowed
 from coachyard.policy import WEEKEND_DAYS
-from coachyard.reports.common import Months, routes_on, totals, trips_in
+from coachyard.reports.common import (
+    BY_SORT,
+    BY_TRIP,
+    Months,
+    routes_on,
+    ticket_count,
+    totals,
+    trips_in,
+)
 from coachyard.sources.tables import Source, open_tables
 
 
 def no_shows_by_purchase_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Unregistered passengers' no-shows by the hour of purchase, the worst hour first."""
-    missed = open_tables(spark, source)["tickets"].where(~is_registered() & is_no_show())
-    return totals(
-        missed, hour_of("purchase_time").alias("purchase_hour"), missed_tickets_count=F.count("*")
-    ).orderBy(F.desc("missed_tickets_count"), "purchase_hour")
+    missed = BY_SORT.rows(open_tables(spark, source)).where("NOT registered AND no_show")
+    hours = totals(missed, "purchase_hour", missed_tickets_count=ticket_count(missed))
+    return hours.orderBy(F.desc("missed_tickets_count"), "purchase_hour")
 
 
 def most_delayed_routes(
@@ -45,8 +52,8 @@ def fewest_no_show_routes(
 ) -> DataFrame:
     """The ``k`` routes with fewest no-shows by registered customers, among those that had any."""
     tables = open_tables(spark, source)
-    tickets = tables["tickets"].where(is_registered() & is_no_show())
-    trips = totals(tickets, "trip_id", missed=F.count("*")).join(
+    tickets = BY_TRIP.rows(tables).where("registered AND no_show")
+    trips = totals(tickets, "trip_id", missed=ticket_count(tickets)).join(
         trips_in(tables, year, months), "trip_id"
     )
     return (
@@ -55,3 +62,25 @@ def fewest_no_show_routes(
         .orderBy("missed_trips", "route_id")
         .limit(k)
     )
+
+
+def trips_off_timetable(spark: SparkSession, source: Source) -> DataFrame:
+    """Trips that ran on another day of the week than their route's, with their sales.
+
+    Reports by timetable day and by calendar day file these tickets under different days.
+    """
+    tables = open_tables(spark, source)
+    routes = tables["routes"].where("weekday_id BETWEEN 1 AND 7").select("route_id", "weekday_id")
+    days_early = (F.col("weekday_id") - 1 - F.weekday("trip_date")).cast("int")
+    trips = lookup(tables["trips"], routes, "route_id", "inner").where(days_early != 0)
+    tickets = narrowed(tables["tickets"].select("trip_id", "final_price"), trips, "trip_id")
+    sales = totals(tickets, "trip_id", sold=F.count("*"), takings=F.sum("final_price"))
+    return trips.join(sales, "trip_id", "left").select(
+        "trip_id",
+        "route_id",
+        "trip_date",
+        weekday_name(F.date_add("trip_date", days_early)).alias("timetable_weekday"),
+        weekday_name("trip_date").alias("calendar_weekday"),
+        F.zeroifnull("sold").alias("tickets_sold"),
+        or_zero("takings").alias("revenue"),
+    )

@@ -7,12 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.functions.dates import is_weekend
+from coachyard.functions.dates import in_period, is_weekend
 from coachyard.functions.terms import discount_amount, money_sum
 from coachyard.operators.joins import lookup
 from coachyard.operators.ranking import top_per_group, with_percent_rank
 from coachyard.policy import HUB_CITY_ID, WORKING_DAY_IDS
-from coachyard.reports.common import Months, tickets_bought_in, timetable, totals, trips_in
+from coachyard.reports.common import (
+    BY_DISCOUNT,
+    BY_TRIP,
+    Months,
+    ticket_count,
+    timetable,
+    totals,
+    trips_in,
+)
 from coachyard.sources.tables import Source, Tables, open_tables
 
 EVEN_MONTHS = (2, 4, 6, 8, 10, 12)
@@ -25,7 +33,7 @@ def top_trips_by_revenue(
     tables = open_tables(spark, source)
     trips = trips_in(tables, year, months).where(~is_weekend("trip_date"))
     return (
-        totals(tables["tickets"], "trip_id", max_revenue=money_sum("final_price"))
+        totals(BY_TRIP.rows(tables), "trip_id", max_revenue=money_sum("final_price"))
         .join(trips, "trip_id")
         .select("max_revenue", "trip_id")
         .orderBy(F.desc("max_revenue"), "trip_id")
@@ -41,7 +49,7 @@ def route_revenue_tails(
     Equal revenues share a rank, and routes that sold nothing are not ranked.
     """
     tables = open_tables(spark, source)
-    earned = _route_revenue(tables, tickets_bought_in(tables, year))
+    earned = _route_revenue(tables, BY_TRIP.rows(tables).where(in_period("purchase_date", year)))
     routes = tables.keys_of("routes")
     rank = F.col("percent_rank")
     category = F.when(rank >= (100 - percent) / 100, f"Top {percent}%").when(
@@ -67,7 +75,7 @@ def peak_departure_revenue(
         (F.col("city_state_id_origin") == origin) & F.col("weekday_id").isin(*weekday_ids)
     )
     slots = totals(
-        _route_revenue(tables, tables["tickets"]).join(routes, "route_id"),
+        _route_revenue(tables, BY_TRIP.rows(tables)).join(routes, "route_id"),
         "weekday_id",
         "weekday_name",
         "scheduled_start_time",
@@ -90,7 +98,7 @@ def age_discount_total(
     tables = open_tables(spark, source)
     age = year - F.year("birth_date")
     return (
-        _discount_use(tables, tickets_bought_in(tables, year))
+        _discount_use(tables, in_period("purchase_date", year))
         .join(tables["customers"].where((age < under) | (age > over)), "customer_id")
         .agg(
             _discount_sum().alias("total_discounted_amount"),
@@ -104,7 +112,7 @@ def top_unregistered_discounts(
 ) -> DataFrame:
     """The ``k`` discounts most used by buyers whose ticket matches no customer record."""
     tables = open_tables(spark, source)
-    buyers = _discount_use(tables, tickets_bought_in(tables, year, months))
+    buyers = _discount_use(tables, in_period("purchase_date", year, months))
     used = totals(
         buyers.join(tables["customers"], "customer_id", "left_anti"),
         "discount_id",
@@ -126,15 +134,16 @@ def _route_revenue(tables: Tables, tickets: DataFrame) -> DataFrame:
     )
 
 
-def _discount_use(tables: Tables, tickets: DataFrame) -> DataFrame:
+def _discount_use(tables: Tables, period: Column) -> DataFrame:
     """Tickets and money spent per buyer and known discount."""
+    tickets = BY_DISCOUNT.rows(tables).where(period)
     rates = tables["discounts"].select("discount_id", "percentage")
     return totals(
         lookup(tickets, rates, "discount_id", "inner"),
         "customer_id",
         "discount_id",
         "percentage",
-        tickets=F.count("*"),
+        tickets=ticket_count(tickets),
         spent=F.sum("final_price"),
     )
 

@@ -7,12 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coachyard.functions.dates import in_period
 from coachyard.functions.terms import is_discounted, is_registered, money_sum
 from coachyard.functions.text import folded, is_any_of
 from coachyard.operators.joins import lookup
 from coachyard.operators.ranking import top_per_group
 from coachyard.policy import SERVICE_YEARS, WEEKEND_DAYS, WORKING_DAY_IDS
-from coachyard.reports.common import Months, Years, routes_on, tickets_bought_in, timetable, totals
+from coachyard.reports.common import (
+    BY_SORT,
+    Months,
+    Years,
+    routes_on,
+    ticket_count,
+    tickets_bought_in,
+    timetable,
+    totals,
+)
 from coachyard.sources.tables import Source, Tables, open_tables
 
 
@@ -47,8 +57,9 @@ def top_cabin_type(
 ) -> DataFrame:
     """The cabin that registered customers bought most at full fare. Namesakes count as one."""
     tables = open_tables(spark, source)
-    tickets = tickets_bought_in(tables, year, months).where(is_registered() & ~is_discounted())
-    sold = totals(tickets, "cabin_type_id", tickets=F.count("*"))
+    bought = BY_SORT.rows(tables).where(in_period("purchase_date", year, months))
+    tickets = bought.where("registered AND NOT discounted")
+    sold = totals(tickets, "cabin_type_id", tickets=ticket_count(tickets))
     cabins = totals(
         sold.join(tables["cabin_types"], "cabin_type_id"),
         folded("name").alias("folded_name"),

@@ -141,10 +141,15 @@ def register_views(spark: SparkSession, source: Source) -> None:
 def publish_views(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the four views, and return each one's row count and total as read through SQL."""
     register_views(spark, source)
+    return measure_views(spark)
+
+
+def measure_views(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """The row count and the total of each view, as the session sees it under ``prefix``."""
     return spark.sql(
         " UNION ALL ".join(
             f"SELECT '{view.name}' AS view_name, count(*) AS row_count,"
-            f" coalesce(sum({view.measure}), 0) AS measure_total FROM {view.name}"
+            f" coalesce(sum({view.measure}), 0) AS measure_total FROM {prefix}{view.name}"
             for view in VIEWS
         )
     )

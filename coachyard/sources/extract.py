@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from coachyard.catalog.feeds import CODE_LISTS, EXTRACT, PAYMENT_METHODS
 from coachyard.catalog.reporting import LOOKUPS
@@ -30,6 +33,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.where(f"list_name = '{name}'").selectExpr(f"code_id AS {id_column}", *others)
 
 
+def read_filling_in(
+    spark: SparkSession, folder: str, table: Table, if_missing: Mapping[str, str]
+) -> DataFrame:
+    """A delivered table, with SQL constants for the columns that some of its files lack.
+
+    Spark's Parquet reader decides that file by file, so nulls in the other files stay null.
+    """
+    schema = StructType.fromDDL(table.ddl)
+    for name, constant in if_missing.items():
+        schema[name].metadata = {"EXISTS_DEFAULT": constant}
+    return spark.read.schema(schema).parquet(f"{folder}/{table.name}.parquet")
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

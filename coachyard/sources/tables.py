@@ -5,19 +5,30 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 from os import PathLike
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.catalog.feeds import EXTRACT, FEEDS
+from coachyard.catalog.feeds import EXTRACT, FEEDS, ROW_CHANGES
+from coachyard.catalog.fields import Current
 from coachyard.catalog.operational import DEPOT_TABLES
 from coachyard.catalog.table import Table
 from coachyard.operators.conform import Stamp, read_forms
 from coachyard.operators.mutations import latest_rows, without_repeats
 from coachyard.session import map_concurrently
-from coachyard.sources.extract import delivered_as, read_table, stream_table, verify_schema
+from coachyard.sources.extract import (
+    delivered_as,
+    read_filling_in,
+    read_table,
+    stream_table,
+    verify_schema,
+)
 from coachyard.sources.warehouse import Warehouse
 
+# Stands for a date whose column was not delivered. No database holds such a day.
+_OMITTED_DATE = "DATE '+999999-12-31'"
+
 
 class Tables:
     """Tables by name, looked for in ``frames``, then in each warehouse, then in the extract."""
@@ -76,17 +87,50 @@ class Tables:
         """The depot forms of one kind with their payloads typed, repeats included."""
         return read_forms(self.of_kind("depot_records", kind), DEPOT_TABLES[kind], stamp)
 
-    def changes_to(self, *targets: Table, ops: str | None = None) -> DataFrame:
+    def changes_to(
+        self, *targets: Table, ops: str | None = None, defaults: Stamp | None = None
+    ) -> DataFrame:
         """The change feed's rows for some tables, repeats included, with their key as ``row_id``.
 
-        ``ops`` limits them to some operations, as in ``"IU"``.
+        ``ops`` limits them to some operations, as in ``"IU"``. With ``defaults``, inserts that were
+        delivered without a column get its default.
         """
-        changes = self["row_changes"].where(F.col("target_table").isin([t.name for t in targets]))
+        changes = self._completed_changes(targets, defaults) if defaults else self["row_changes"]
+        changes = changes.where(F.col("target_table").isin([t.name for t in targets]))
         if ops:
             changes = changes.where(F.col("op").isin(*ops))
         keys = " ".join(f"WHEN '{table.name}' THEN {table.id_column}" for table in targets)
         return changes.withColumn("row_id", F.expr(f"CASE target_table {keys} END"))
 
+    def _completed_changes(self, targets: Sequence[Table], stamp: Stamp) -> DataFrame:
+        defaulted = {f.name: (t, f) for t in targets for f in t.fields if f.default is Current.DATE}
+        omitted = dict.fromkeys(defaulted, _OMITTED_DATE)
+        if self.is_stored(ROW_CHANGES.name):
+            feed = self[ROW_CHANGES.name]
+            feed = feed.selectExpr(
+                "*", *[f"{omitted[c]} AS {c}" for c in omitted.keys() - feed.columns]
+            )
+        else:
+            feed = read_filling_in(self.spark, self.extract, ROW_CHANGES, omitted)
+        for name, (table, field) in defaulted.items():
+            default = (
+                f"IF(op = 'I' AND target_table = '{table.name}', {stamp.default_sql(field)}, NULL)"
+            )
+            feed = feed.withColumn(name, F.expr(f"IF({name} = {_OMITTED_DATE}, {default}, {name})"))
+        return feed
+
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes when a file of one of these tables is added, removed or rewritten."""
+        files = sorted({file for name in names for file in self[name].inputFiles()})
+        plans = [self[name].semanticHash() for name in names if name in self._frames]
+        listed = 0
+        if files:
+            listing = self.spark.read.format("binaryFile").load([unquote(file) for file in files])
+            (listed,) = listing.selectExpr(
+                "bit_xor(xxhash64(path, length, modificationTime))"
+            ).first()
+        return "/".join(map(str, [listed, *plans]))
+
     def keys_of(self, name: str) -> DataFrame:
         """Each key of a table or feed, once."""
         keys = self[name].select(*EXTRACT[name].key)

@@ -215,6 +215,25 @@ class Messy:
             "payload": self.pick([payload], MALFORMED),
         }
 
+    def parts_row(self, number: int) -> dict[str, Any]:
+        """A row of the operational export's tables of parts, with null and repeated keys."""
+        names = ["PartInventory", "PartSuppliers", "Suppliers", "PartsUsed", "partsused"]
+        return {
+            "row_id": BIG - number,
+            "table_name": self.random.choice(names),
+            **{
+                key: self.pick(list(range(9)))
+                for key in ("part_id", "part_supplier_id", "supplier_id")
+            },
+            **{
+                name: self.pick([-1, 0, 5, 2**31 - 1])
+                for name in ("quantity", "reorder_level", "lead_time")
+            },
+            **{name: self.pick(["Bolt ", "Écrou"]) for name in ("name", "part_name")},
+            "active": self.pick([True, False]),
+            "usage_date": self.pick(["2017-01-01", "2017-06-30"]),
+        }
+
     def as_feed(self, rows: list[dict[str, Any]]) -> list[dict[str, Any]]:
         """The rows out of order, some twice and one many times."""
         feed = rows + self.random.sample(rows, len(rows) // 10) + rows[:1] * 30
@@ -242,4 +261,5 @@ def messy_tables(seed: int) -> dict[str, list[dict[str, Any]]]:
         "row_changes": make.as_feed([make.change(n) for n in range(900)]),
         "adjustments": make.as_feed([make.adjustment(n, payments) for n in range(160)]),
         "depot_records": make.as_feed([make.depot_record(n) for n in range(700)]),
+        "operational_rows": [make.parts_row(n) for n in range(120)],
     }

@@ -42,6 +42,7 @@ _PLAIN_TYPES = {
     "int": pa.int32(),
     "string": pa.string(),
     "boolean": pa.bool_(),
+    "array<string>": pa.list_(pa.string()),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }

@@ -12,7 +12,7 @@ from coachyard.catalog.feeds import ROW_CHANGES
 from coachyard.catalog.reporting import BUSES
 from coachyard.operators.mutations import apply_patch
 from coachyard.operators.replay import change_images, net_patch
-from coachyard.plans import changes
+from coachyard.plans import changes, journal
 from tests.support import (
     assert_same_rows,
     bag,
@@ -65,9 +65,9 @@ def test_one_bad_date_rejects_its_whole_statement(spark, tmp_path, output):
     trips = changes.guard_trip_dates(spark, source, output)
     assert bag(trips.select("trip_id")) == {(1,): 1, (3,): 1}
     warehouse = Warehouse(spark, output)
-    rejected = warehouse.read(changes.REJECTED_CHANGES).select("trip_id", "reason")
+    rejected = warehouse.read(journal.REJECTED_CHANGES).select("trip_id", "reason")
     assert bag(rejected) == {(2, "trip_date"): 1, (999_999, "trip_date"): 1}
-    verdicts = warehouse.read(changes.STATEMENT_VERDICTS).select("statement_id", "accepted")
+    verdicts = warehouse.read(journal.STATEMENT_VERDICTS).select("statement_id", "accepted")
     assert dict(tuples(verdicts)) == {7: False, 8: True}
 
 

@@ -10,10 +10,10 @@ import pytest
 from coachyard import Warehouse, open_tables
 from coachyard.catalog.feeds import PAYMENTS
 from coachyard.catalog.operational import DEPOT_TABLES, OPERATIONAL
-from coachyard.catalog.reporting import REPORTING
+from coachyard.catalog.reporting import CONSTRAINTS, REPORTING
 from coachyard.catalog.rules import ForeignKey
 from coachyard.operators.census import count_violations
-from coachyard.plans import cleaning, depot, loading
+from coachyard.plans import cleaning, constraints, depot, loading
 from coachyard.plans.operational import MONEY_TABLES, create_operational_schema
 from coachyard.reports.views import top_routes_by_weekday
 from coachyard.sources.extract import SchemaMismatch
@@ -153,11 +153,11 @@ def test_inserts_are_all_or_nothing_and_happen_once(spark, tmp_path, output):
         ],
     )
     for _ in range(2):
-        verdicts = cleaning.insert_tickets_checked(spark, source, output)
+        verdicts = constraints.insert_tickets_checked(spark, source, output)
         assert bag(verdicts) == {(7, 2, 1, False): 1, (8, 1, 0, True): 1}
     warehouse = Warehouse(spark, output)
     assert bag(warehouse.read("tickets").select("ticket_id")) == {(1,): 1, (3,): 1}
-    quarantined = warehouse.read(cleaning.INSERT_QUARANTINE).select("change_id", "failed_rules")
+    quarantined = warehouse.read(constraints.INSERT_QUARANTINE).select("change_id", "failed_rules")
     assert bag(quarantined) == {(1, ()): 1, (2, ("key", "price")): 1}
 
 
@@ -170,3 +170,9 @@ def test_merging_accounts_leaves_emails_unique_and_loses_no_ticket(spark, messy,
     keeper = dict(tuples(merges.drop("tickets_moved")))
     old, new = (tuples(t["tickets"].select("ticket_id", "customer_id")) for t in (before, after))
     assert {ticket: keeper.get(owner, owner) for ticket, owner in old} == dict(new)
+    old, new = (
+        tuples(t["adjustments"].select("adjustment_id", "customer_id")) for t in (before, after)
+    )
+    assert {row: keeper.get(owner, owner) for row, owner in old} == dict(new) != dict(old)
+    blocking = count_violations({"customers": after["customers"]}, REPORTING, [CONSTRAINTS[5]])
+    assert blocking.first().violations == after[cleaning.UNMERGED_ACCOUNTS].count() > 0

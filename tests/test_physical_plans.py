@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from coachyard import open_tables
 from coachyard.plans.serving import BUSINESS_REPORTS
 from coachyard.quality import rows
+from coachyard.quality.keys import check_foreign_keys
 from coachyard.reports import occupancy, passengers, revenue, views
+from coachyard.reports.common import ROLLUPS
+from coachyard.scratch import materialize_bulk
 
 QUERIES = [*BUSINESS_REPORTS, *(view.query for view in views.VIEWS)]
 
@@ -48,3 +52,23 @@ def test_top_lists_are_cut_before_they_are_sorted(plan_of):
 
 def test_range_checks_reach_the_parquet_reader(plan_of):
     assert "LessThan(final_price,0.00)" in plan_of(rows.check_ranges)
+
+
+def scans(rows, table):
+    plan = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = [plan.apply(number) for number in range(plan.size())]
+    files = [
+        leaf.relation().inputFiles() for leaf in leaves if leaf.nodeName() == "LogicalRelation"
+    ]
+    return sum(any(f"/{table}.parquet" in file for file in own) for own in files)
+
+
+def test_the_reference_check_reads_tickets_once_as_child_and_once_as_parent(huge, messy):
+    assert scans(check_foreign_keys(huge, messy), "tickets") == 2
+
+
+def test_the_report_suite_reads_tickets_eight_times(spark, messy):
+    tables = open_tables(spark, messy)
+    summed = {rollup.name: materialize_bulk(rollup.summed(tables)) for rollup in ROLLUPS}
+    reports = [report(spark, tables.replacing(**summed)) for report in BUSINESS_REPORTS]
+    assert len(ROLLUPS) + sum(scans(report, "tickets") for report in reports) == 8

@@ -4,7 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from coachyard import Warehouse, open_tables
-from coachyard.plans import changes, cleaning, serving
+from coachyard.plans import changes, cleaning, publishing, serving
 from coachyard.reports.views import VIEWS, city_trips_by_gender
 from coachyard.statements import sql_statement
 from tests.support import (
@@ -32,9 +32,9 @@ def test_a_restarted_suite_finishes_only_the_missing_reports(spark, messy, outpu
         assert counts[report.__name__] == expected.num_rows
 
 
-def test_a_new_run_replaces_the_reports_even_with_empty_ones(spark, messy, empty, output):
+def test_a_changed_source_replaces_the_reports_even_with_empty_ones(spark, messy, empty, output):
     serving.run_report_suite(spark, messy, output)
-    counts = serving.run_report_suite(spark, empty, output, run="next")
+    counts = serving.run_report_suite(spark, empty, output)
     assert counts.count() == 21
     assert tuples(counts.where("row_count > 0")) == [("age_discount_total", 1)]
 
@@ -96,3 +96,26 @@ def test_views_move_to_the_changed_tables_only_once_they_are_stored(spark, messy
         assert_same_rows(rows, city_trips_by_gender(spark, tables))
     for view in VIEWS:
         assert_same_rows(session.table(view.name), view.query(spark, changed))
+
+
+def test_the_tag_of_a_run_follows_the_files_of_its_source(spark, tmp_path):
+    tables = open_tables(spark, deliver(tmp_path / "an extract"))
+    first = tables.fingerprint("tickets", "trips")
+    assert tables.fingerprint("tickets", "trips") == first
+    deliver(tmp_path / "an extract", tickets=[{"ticket_id": 1}])
+    assert tables.fingerprint("tickets", "trips") != first
+
+
+def test_catalog_views_serve_other_sessions_and_follow_deliveries(spark, messy, empty, output):
+    publishing.publish_catalog(open_tables(spark, empty), output)
+    publishing.land_tickets(open_tables(spark, messy)["tickets"])
+    seen = publishing.serve_current_views(spark, messy, output)
+    totals = dict(
+        tuples(seen.where(f"view_name = '{VIEWS[0].name}'").select("delivery", "measure_total"))
+    )
+    assert 0 < totals[1] < totals[2]
+    analyst = spark.newSession()
+    for view in VIEWS:
+        expected = run_sql(messy, sql_statement(view.query))
+        assert_same_rows(analyst.table(f"{publishing.DATABASE}.{view.name}"), expected)
+        assert (2, view.name, len(expected), sum(expected[view.measure].to_pylist())) in bag(seen)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coachyard.operators.attribution import count_per_statement
 from coachyard.operators.identity import with_identity
-from coachyard.operators.joins import lookup, narrowed, unseen
+from coachyard.operators.joins import join_spread, lookup, narrowed, unseen
 from coachyard.operators.literals import literal_rows
 from coachyard.operators.ordered import OrderedGroups
 from coachyard.operators.sizing import HOT_KEY_ROWS, hot_keys, is_small, measured
@@ -56,6 +56,18 @@ def test_salting_spreads_a_hot_key_over_the_tasks(session):
     assert largest_share(lookup(rows, table, "key")) < 0.2
 
 
+def test_a_hot_key_is_spread_even_if_it_comes_in_one_partition(session):
+    table = session.range(90_000).selectExpr("id AS key", "-id AS tag")
+    assert largest_share(lookup(skewed(session).coalesce(1), table, "key")) < 0.1
+
+
+def test_a_root_that_a_third_of_all_statements_name_has_no_dominant_task(session):
+    steps = session.range(180_000).selectExpr("id DIV 2 AS key", "id AS step")
+    joined, plain = join_spread(steps, skewed(session), "key"), steps.join(skewed(session), "key")
+    assert largest_share(joined) < 0.1 < 0.4 < largest_share(plain)
+    assert bag(joined) == bag(plain)
+
+
 def test_a_large_table_is_cut_down_to_a_few_keys_before_it_is_joined(spark):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"})
     seen, rows = session.range(100_000), literal_rows(session, "id bigint", [[5], [-5], [None]])
