@@ -41,7 +41,7 @@ _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Latin-1 letters, then perhaps punctuation: that preparation only lower-cases and parts the two.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 _SPACE = re.compile(rb"\s")
-WINDOW_BYTES = 4 << 20
+WINDOW_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -106,6 +106,8 @@ class TextEncoder:
             ids, word_offsets = flat_lists(self._ids_of(words.distinct).take(words.codes))
             found.append(ids)
             id_offsets += word_offsets[words.offsets]
+        # A worker outlives its task, and would otherwise keep the peak of its hash tables.
+        pa.default_memory_pool().release_unused()
         return np.concatenate(found), id_offsets
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
