@@ -167,7 +167,7 @@ def _group_members(nodes: DataFrame) -> DataFrame:
     )
     pooled = stars.groupBy(F.col("node").alias("head")).agg(F.min("head").alias("group"))
     members = materialize(
-        lookup(stars, pooled, "head", "inner")
+        lookup(stars, materialize(pooled), "head", "inner")
         .join(nodes.select("node", "doc", "digest", "shingles"), "node")
         .groupBy("node", "doc", "digest", "shingles", "group")
         .agg(F.sum("mates").alias("mates"))
@@ -175,7 +175,8 @@ def _group_members(nodes: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(
         _load().alias("load"), F.max(F.struct("mates", "node"))["node"].alias("hub")
     )
-    return lookup(members, groups, "group", "inner").withColumn("is_hub", F.expr("node = hub"))
+    sized = lookup(members, materialize(groups), "group", "inner")
+    return sized.withColumn("is_hub", F.expr("node = hub"))
 
 
 def _load() -> Column:
@@ -221,7 +222,7 @@ def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
     met = "explode(sequence(0L, others + IF(label = main, 0, main_slices) - 1))"
     return (
-        lookup(hopeful, groups, "group", "inner")
+        lookup(hopeful, materialize(groups), "group", "inner")
         .selectExpr("group", "label", "text", f"{own} AS own", f"{met} AS met")
         .withColumn("tile", F.expr("shiftleft(least(own, met), 32) + greatest(own, met)"))
     )
