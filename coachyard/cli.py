@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any
 
@@ -28,8 +28,8 @@ _READERS: dict[str, Callable[[str], Any]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     spark = SparkSession.getActiveSession() or build_session(master)
     try:
@@ -42,15 +42,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coachyard", description="Run a report or a job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("``", "").replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about.replace("``", ""))
         command.set_defaults(job=job)
-        command.add_argument("source", nargs="+", help="warehouse folders, then an extract's")
+        if inspect.signature(job).parameters["source"].annotation == "str":
+            command.add_argument("source", help="folder of the tables")
+        else:
+            command.add_argument("source", nargs="+", help="warehouse folders, then an extract's")
         if stores_results(job):
             command.add_argument("--output", required=True, help="warehouse folder to write to")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")

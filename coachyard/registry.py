@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (import_module(f"coachyard.{name}") for name in _PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(found.name)).items():
-                if inspect.isfunction(member) and _is_job(member):
-                    jobs[name] = member
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    members = vars(module).items()
+    return {name: job for name, job in members if inspect.isfunction(job) and _is_job(job)}
+
+
 def _is_job(function: Callable[..., object]) -> bool:
     signature = inspect.signature(function)
     return (

@@ -15,5 +15,7 @@ from pyspark.sql import DataFrame
 def sql_statement(query: Callable[..., DataFrame]) -> str | None:
     """The SQL for a query with its default parameters; None if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

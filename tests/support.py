@@ -102,8 +102,8 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as hashable tuples, in their order, with floats rounded to 12 digits."""
 
     def plain(value: Any) -> Any:
-        if isinstance(value, list):
-            return tuple(value)
+        if isinstance(value, list | dict):
+            return tuple(map(plain, value.values() if isinstance(value, dict) else value))
         return float(f"{value:.12g}") if isinstance(value, float) else value
 
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
