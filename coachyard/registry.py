@@ -25,8 +25,12 @@ def all_jobs() -> dict[str, Job]:
 
 
 def jobs_in(module: ModuleType) -> dict[str, Job]:
-    members = vars(module).items()
-    return {name: job for name, job in members if inspect.isfunction(job) and _is_job(job)}
+    """The jobs that one module defines."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
+    }
 
 
 def _is_job(function: Callable[..., object]) -> bool:
