@@ -3,7 +3,7 @@
 A service that logs the whole history with every request stores one conversation many times, each
 copy a little longer. Only the maximal ones should be trained on.
 
-Input rows are turns: ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A
+Input rows are turns: integer ``conv_id``, ``turn``, ``role`` and ``text``; the rest is ignored. A
 null text is empty and a null role is ``unknown``. Turns are ordered by ``turn`` (nulls first), ties
 by role and a hash of the text, and a repeated row counts once. Rows with a null ``conv_id`` form
 one conversation. An empty table gives an empty result.
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coachyard.llm.tables import text_or_empty
+from coachyard.llm.tables import LAST_ID, text_or_empty
 from coachyard.operators.ordered import OrderedGroups
 
 # The rolling hash is a sum of 32-bit words in each of these lanes, which cannot overflow a long.
@@ -52,30 +52,28 @@ def format_conversations(
     no task or row has to hold all of it.
     """
     ordered = _ordered_turns(turns)
-    retained = _maximal(ordered).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), _part_of(F.col("n_turns"), turns_per_row)))
-    )
     header = F.concat(F.lit(template.begin), template.defuse(F.col("role")), F.lit("\n"))
     pieces = ordered.rows.select(
-        F.struct("conv_id", _part_of(F.col("position"), turns_per_row).alias("part")).alias("key"),
+        "conv_id",
+        F.floor((F.col("position") - 1) / turns_per_row).cast("int").alias("part"),
         "position",
         (F.col("role") == template.trained_role).alias("trained"),
         header.alias("header"),
         F.concat(template.defuse(F.col("text")), F.lit(template.end)).alias("body"),
-    ).join(retained.select(F.struct("conv_id", "part").alias("key"), "n_turns", "n_copies"), "key")
+    ).join(_maximal(ordered), "conv_id")
 
     piece = F.concat("header", "body", F.lit("\n"))
-    end = F.sum(F.length(piece)).over(Window.partitionBy("key").orderBy("position")) - 1
+    in_part = Window.partitionBy("conv_id", "part").orderBy("position")
+    end = F.sum(F.length(piece)).over(in_part) - 1
     span = F.struct((end - F.length("body")).alias("start"), end.alias("end"))
     in_order = F.sort_array(F.collect_list(F.struct("position", piece.alias("piece"))))
-    return (
+    return _with_null_id(
         pieces.withColumn("span", F.when(F.col("trained"), span))
-        .groupBy("key", "n_turns", "n_copies")
+        .groupBy("conv_id", "part", "n_turns", "n_copies")
         .agg(
             F.array_join(in_order["piece"], "").alias("text"),
             F.sort_array(F.collect_list("span")).alias("trained_spans"),
         )
-        .select("key.*", "n_turns", "n_copies", "text", "trained_spans")
     )
 
 
@@ -85,25 +83,32 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Roles and texts are compared exactly; turn numbers only give the order. Of equal conversations
     the lowest id stays, and ``n_copies`` counts them. Branches of a common beginning all stay.
     """
-    return _maximal(_ordered_turns(turns))
+    return _with_null_id(_maximal(_ordered_turns(turns)))
 
 
-def _part_of(position: Column, turns_per_row: int) -> Column:
-    return F.floor((position - 1) / turns_per_row).cast("int")
+def _with_null_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("conv_id", F.nullif("conv_id", F.lit(LAST_ID)))
 
 
 def _ordered_turns(turns: DataFrame) -> OrderedGroups:
-    """The distinct turns, each with its ``position`` from 1."""
+    """The distinct turns, each with its ``position`` from 1.
+
+    Repeats are dropped inside the window and the id has no nulls, so that ordering, joining and
+    rendering can all share one shuffle of the texts.
+    """
+    order = ["turn", "role", "digest"]
     rows = turns.select(
-        "conv_id",
+        F.coalesce(F.col("conv_id").cast("long"), F.lit(LAST_ID)).alias("conv_id"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         text_or_empty().alias("text"),
-    ).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    ordered = OrderedGroups.of(
-        rows.distinct(), ["conv_id"], ["turn", "role", "digest"], gauge=turns.select("conv_id")
+    ).withColumn("digest", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
+    return (
+        OrderedGroups.of(rows, ["conv_id"], order, gauge=turns.select("conv_id"))
+        .with_previous(previous=F.struct(*order))
+        .where(~F.col("previous").eqNullSafe(F.struct(*order)))
+        .with_position("position")
     )
-    return ordered.with_position("position")
 
 
 def _maximal(ordered: OrderedGroups) -> DataFrame:
