@@ -14,7 +14,7 @@ from coachyard.catalog.operational import DEPOT_TABLES, OPERATIONAL
 from coachyard.operators.conform import Stamp, complete_rows, read_forms
 from coachyard.operators.identity import with_identity
 from coachyard.operators.joins import unseen
-from coachyard.operators.mutations import union_all
+from coachyard.operators.mutations import REMOVED, union_all
 from coachyard.operators.validation import LOADED, screen
 from coachyard.plans.loading import LOAD_CUTS, split_into_loads
 from coachyard.policy import BUSINESS_DATE
@@ -28,6 +28,7 @@ DEPOT_QUARANTINE = "depot_quarantine"
 FUEL_COSTS = "fuel_costs"
 RECORD_IDENTITIES = "record_identities"
 LIFETIME_COST = OPERATIONAL["LifetimeBusCost"]
+LIFETIME_COST_QUARANTINE = "lifetime_cost_quarantine"
 
 _OUTCOME = ("record_id", "kind", "outcome")
 _UNUSABLE_FORM = (
@@ -165,12 +166,19 @@ def lifetime_bus_cost(
     """What each bus has cost in fuel, upkeep and insurance. Only amounts above 0 count.
 
     The totals are upserted into ``LifetimeBusCost``, stamped with ``now`` or the time of the run.
+    A total too large for that table is null. Its bus keeps whatever row it had there, and stays in
+    ``lifetime_cost_quarantine`` with its three parts until a run finds that the total fits.
     """
-    costs = materialize(bus_spending(open_tables(spark, source)))
+    total = F.col("total_cost").try_cast(LIFETIME_COST.field("total_cost").type)
+    costs = materialize(bus_spending(open_tables(spark, source)).withColumn("total_cost", total))
+    fits = F.isnotnull("total_cost")
     totals = Upsert(
-        complete_rows(costs, LIFETIME_COST, Stamp(now=now)),
+        complete_rows(costs.where(fits), LIFETIME_COST, Stamp(now=now)),
         LIFETIME_COST.key,
         properties=LIFETIME_COST.describe(),
     )
-    Warehouse(spark, output).commit({LIFETIME_COST.name: totals})
+    quarantine = Upsert(costs.withColumn(REMOVED, fits).drop("total_cost"), LIFETIME_COST.key)
+    Warehouse(spark, output).commit(
+        {LIFETIME_COST.name: totals, LIFETIME_COST_QUARANTINE: quarantine}
+    )
     return costs

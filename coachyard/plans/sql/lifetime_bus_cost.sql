@@ -24,6 +24,7 @@ SELECT bus_id,
            ::DECIMAL(20, 2) AS upkeep_cost,
        coalesce(sum(premium) FILTER (kind = 'insurance' AND premium > 0), 0)
            ::DECIMAL(20, 2) AS insurance_cost,
-       (fuel_cost + upkeep_cost + insurance_cost)::DECIMAL(30, 2) AS total_cost
+       try_cast((fuel_cost + upkeep_cost + insurance_cost)::DECIMAL(30, 2) AS DECIMAL(10, 2))
+           AS total_cost
 FROM buses LEFT JOIN amounts USING (bus_id)
 GROUP BY bus_id

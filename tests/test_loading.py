@@ -1,5 +1,6 @@
 """What the loading and cleaning jobs store, and that running them again doubles nothing."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
 
@@ -110,8 +111,40 @@ def test_a_late_old_payment_version_never_replaces_a_newer_one(spark, output):
 def test_lifetime_costs_are_upserted_and_stamped(spark, messy, output):
     for now in (datetime(2018, 2, 27), datetime(2018, 2, 28, 6)):
         costs = depot.lifetime_bus_cost(spark, messy, output, now)
-    expected = {(row[0], row[-1], now): 1 for row in tuples(costs)}
+    expected = {(row[0], row[-1], now): 1 for row in tuples(costs) if row[-1] is not None}
+    too_large = {row[:-1]: 1 for row in tuples(costs) if row[-1] is None}
     assert bag(Warehouse(spark, output).read("LifetimeBusCost")) == expected
+    assert bag(Warehouse(spark, output).read(depot.LIFETIME_COST_QUARANTINE)) == too_large
+
+
+def test_a_total_that_does_not_fit_is_quarantined_until_it_does(spark, tmp_path, output):
+    def run(folder, *forms):
+        sent = [
+            {"record_id": number, "bus_id": bus, "kind": kind, "payload": json.dumps(fields)}
+            for number, (bus, kind, fields) in enumerate(forms)
+        ]
+        buses = [{"bus_id": 1}, {"bus_id": 2}]
+        source = deliver(tmp_path / folder, buses=buses, depot_records=sent)
+        costs = depot.lifetime_bus_cost(spark, source, output)
+        stored = Warehouse(spark, output).read("LifetimeBusCost")
+        for rows in (costs, stored):
+            assert dict(rows.dtypes)["total_cost"] == "decimal(10,2)"
+        return (
+            dict(tuples(costs.select("bus_id", "total_cost"))),
+            dict(tuples(stored.select("bus_id", "total_cost"))),
+            tuples(Warehouse(spark, output).read(depot.LIFETIME_COST_QUARANTINE)),
+        )
+
+    most = Decimal("99999999.99")
+    upkeep = [(bus, "damage", {"cost": str(most)}) for bus in (1, 2)]
+    rounds_down = (1, "fuel", {"fuel_used": "0.49", "cost_per_gallon": "0.01"})
+    rounds_up = (2, "fuel", {"fuel_used": "0.50", "cost_per_gallon": "0.01"})
+    assert run("first", *upkeep, rounds_down, rounds_up) == (
+        {1: most, 2: None},
+        {1: most},
+        [(2, Decimal("0.005"), most, 0)],
+    )
+    assert run("corrected", *upkeep) == ({1: most, 2: most}, {1: most, 2: most}, [])
 
 
 def test_repairing_repaired_trips_changes_nothing(spark, messy, output):
