@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coachyard.functions.terms import age_band, delay_minutes, is_registered
 from coachyard.operators.joins import lookup
+from coachyard.operators.sizing import shuffle_partitions
 from coachyard.reports.common import totals
 from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, open_tables
@@ -61,12 +62,11 @@ def approx_frequent_customers(
 
     A frequent-items sketch first names a few candidates that are sure to include all of them.
     Only those are then counted, so the long tail of accounts is never shuffled. Spark's sketch
-    needs ``one_in`` to be below 10,000.
+    needs ``one_in`` to be at most 100,000.
     """
     buyers = open_tables(spark, source)["tickets"].where(is_registered()).select("customer_id")
-    sketch = buyers.freqItems(["customer_id"], support=1 / (one_in + 1))
-    candidates = sketch.selectExpr(f"explode({sketch.columns[0]}) AS candidate")
-    # The sketch keeps about `one_in` candidates at most, whatever the size of the table. All other
+    candidates = _frequent_candidates(buyers, one_in)
+    # There are at most twice `one_in` candidates, whatever the size of the table. All other
     # accounts are counted together, under a null candidate.
     marked = buyers.join(F.broadcast(candidates), F.expr("customer_id = candidate"), "left")
     counts = materialize(totals(marked, "candidate", estimated_tickets=F.count("*")))
@@ -75,3 +75,23 @@ def approx_frequent_customers(
         .where(f"candidate IS NOT NULL AND estimated_tickets * {one_in} > registered_tickets")
         .withColumnRenamed("candidate", "customer_id")
     )
+
+
+def _frequent_candidates(buyers: DataFrame, one_in: int) -> DataFrame:
+    """A ``candidate`` for every account above the threshold, and for some below it.
+
+    A sketch of ten times ``one_in`` items overcounts by at most 0.35 thresholds, so fewer than
+    twice ``one_in`` accounts can seem to reach one. The sketches of the input splits are merged in
+    parallel lanes first, which leaves the last task one sketch per shuffle partition.
+    """
+    tracked = 10 * one_in
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    return (
+        buyers.withColumn("lane", F.spark_partition_id() % shuffle_partitions(buyers))
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(customer_id, {tracked}) AS sketch"))
+        # Grouping gives no row for an empty table, where a merge of no sketches would fail.
+        .groupBy(F.isnotnull("lane"))
+        .agg(merged)
+        .selectExpr(f"explode(approx_top_k_estimate(sketch, {2 * one_in}).item) AS candidate")
+    )

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from coachyard.reports import estimates, occupancy, passengers, reliability, revenue, sales, views
-from tests.support import bag, deliver, run_sql, tuples
+from tests.support import bag, deliver, run_sql, session_with, tuples
 
 
 def tickets(*batches):
@@ -133,3 +133,15 @@ def test_a_frequent_customer_is_found_among_many_rare_ones(spark, tmp_path):
         source = deliver(tmp_path, tickets=rows)
     assert run_sql(source, "SELECT count(customer_id) FROM tickets")[0][0].as_py() == 4000
     assert tuples(estimates.approx_frequent_customers(spark, source, 10)) == [(-1, 404, 4000)]
+
+
+def test_frequent_customers_survive_merging_many_full_sketches(spark, tmp_path):
+    """Every file overflows its sketch; one account is spread thinly and one lies in one file."""
+    for part in range(12):
+        frequent = [-1] * 21 + [-2] * (241 if part == 7 else 0) + [-3] * 20
+        buyers = frequent + list(range(1000 * part, 1000 * (part + 1) - len(frequent)))
+        rows = [{"ticket_id": 1000 * part + n, "customer_id": c} for n, c in enumerate(buyers)]
+        source = deliver(tmp_path, tickets=rows)
+    three_lanes = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
+    found = estimates.approx_frequent_customers(three_lanes, source, 50)
+    assert sorted(tuples(found)) == [(-2, 241, 12_000), (-1, 252, 12_000)]
