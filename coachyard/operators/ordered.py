@@ -81,6 +81,11 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE)
 
+    @property
+    def is_sliced(self) -> bool:
+        """Whether some group was too large for one task."""
+        return _SLICE in self._rows.columns
+
     def where(self, condition: Column) -> OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
@@ -116,7 +121,7 @@ class OrderedGroups:
             return {name: scan.running(name).over(window) for name in values}
 
         rows = self._rows.withColumns(dict(values))
-        if _SLICE not in rows.columns:
+        if not self.is_sliced:
             return replace(self, _rows=rows.withColumns(over(self.group, self.order)))
 
         sliced = [*self.group, _SLICE]
