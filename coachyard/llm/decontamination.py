@@ -1,8 +1,11 @@
 """Finding benchmark items inside training documents, even if they were edited a little.
 
 Both sides are folded to lower-case letters and digits with single spaces. An item leaks into a
-document if some stretch of the document is within its edit budget. Documents are read whole and
-never shuffled; the benchmark goes to the executors in blocks of bounded size.
+document if some stretch of the document is within its edit budget. Documents are read whole.
+
+The benchmark is measured first. Within a size limit it is broadcast, and no document is shuffled.
+A larger one stays on the executors: both sides are cut into parts of bounded size, and every part
+of the distinct texts meets every part of the benchmark in a task of its own.
 
 A null text is empty and holds nothing. Each document row is judged alone, so repeats agree and an
 empty table stays empty. Repeated benchmark rows count once, and an empty benchmark finds nothing.
@@ -16,16 +19,19 @@ from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.llm.edit_matching import Folded, PatternSet
-from coachyard.llm.tables import text_or_empty
+from coachyard.llm.tables import text_digest, text_or_empty, unwrap_row, whole_row
 from coachyard.llm.workers import in_slices, ship_package
+from coachyard.operators.joins import lookup
+from coachyard.scratch import materialize
 
 _LEAK = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end": pa.int64()})
 _LEAKS = "array<struct<item_id:long,distance:int,end:long>>"
+_TEXT_BYTES_PER_STEP = 1 << 19
+_BYTES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -33,12 +39,15 @@ class LeakSearch:
     """An item may differ by ``error_rate`` edits per folded character.
 
     One with fewer than ``min_chars`` of them, such as the answer "yes", is no evidence of a leak
-    and matches nothing. ``block_chars`` is about how much of the benchmark a task indexes at once.
+    and matches nothing. The other two settings affect only how work is spread: ``part_bytes`` is
+    the largest benchmark that is broadcast, and beyond that about what a task holds of each side;
+    ``index_bytes`` is how much of the benchmark a task indexes at once.
     """
 
     error_rate: float = 0.1
     min_chars: int = 20
-    block_chars: int = 2 << 20
+    part_bytes: int = 32 << 20
+    index_bytes: int = 2 << 20
 
 
 DEFAULT_SEARCH = LeakSearch()
@@ -52,48 +61,104 @@ def find_leaks(
     Each is a struct of ``item_id``, the least edit ``distance``, and the code point after the
     ``end`` of the first match at that distance. They are sorted by item.
     """
-    return docs.withColumn("leaks", F.sort_array(_leaks(benchmark, search)))
+    return unwrap_row(_searched(docs, benchmark, search), leaks=F.sort_array("leaks"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = DEFAULT_SEARCH
 ) -> DataFrame:
     """The unchanged rows in which :func:`find_leaks` finds nothing."""
-    return docs.where(F.size(_leaks(benchmark, search)) == 0)
+    return unwrap_row(_searched(docs, benchmark, search).where(F.size("leaks") == 0))
 
 
-def _leaks(benchmark: DataFrame, search: LeakSearch) -> Column:
+def _searched(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each document as ``row``, with its ``leaks`` in any order."""
     if not 0 <= search.error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and below 0.5")
-    ship_package(benchmark.sparkSession)
-    blocks = _broadcast_blocks(benchmark, search)
+    ship_package(docs.sparkSession)
+    items = benchmark.select(F.col("item_id").cast("long"), _valid_text()).distinct()
+    item_parts = _count_parts(items, search)
+    if item_parts == 1:
+        return docs.select(whole_row(), _leaks_by_broadcast(items, search).alias("leaks"))
+    found = materialize(_leaks_by_parts(docs, items, item_parts, search))
+    return lookup(docs.select(whole_row(), text_digest()), found, "digest").select(
+        "row", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks")
+    )
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
+def _count_parts(rows: DataFrame, search: LeakSearch) -> int:
+    size = rows.agg(F.sum(F.octet_length(text_or_empty()) + _BYTES_PER_ROW)).first()[0] or 1
+    return -(-size // search.part_bytes)
+
+
+def _leaks_by_broadcast(items: DataFrame, search: LeakSearch) -> Column:
+    shared = items.sparkSession.sparkContext.broadcast(items.toArrow())
 
     @F.arrow_udf(_LEAKS)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        indexed = lru_cache(maxsize=1)(lambda number: _index(blocks[number].value, search))
-        for texts in batches:
-            found: list[list[tuple]] = [[] for _ in range(len(texts))]
-            for number in range(len(blocks)):
-                item_ids, patterns = indexed(number)
-                for rows in in_slices(texts, 1 << 19):
-                    for row, item, distance, end in patterns.search(
-                        Folded.of(texts[rows].to_pylist())
-                    ):
-                        found[rows.start + row].append((item_ids[item], distance, end))
-            yield pa.array(found, pa.list_(_LEAK))
-
-    return leaks(F.make_valid_utf8(text_or_empty()))
-
-
-def _broadcast_blocks(benchmark: DataFrame, search: LeakSearch) -> list[Broadcast]:
-    """Measure the benchmark, then fetch and broadcast it one block at a time."""
-    items = benchmark.select(
-        F.col("item_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text")
-    ).distinct()
-    count = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // search.block_chars)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    context = benchmark.sparkSession.sparkContext
-    return [context.broadcast(items.where(block == number).toArrow()) for number in range(count)]
+        yield from map(_Matcher(shared.value, search).leaks_in, batches)
+
+    return leaks(_valid_text())
+
+
+def _leaks_by_parts(
+    docs: DataFrame, items: DataFrame, item_parts: int, search: LeakSearch
+) -> DataFrame:
+    """``digest`` and ``leaks`` of the distinct texts that hold an item."""
+
+    def own(parts: int, *key: str) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int")
+
+    def every(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    def meet(texts: pa.Table, own_items: pa.Table) -> pa.Table:
+        leaks = _Matcher(own_items, search).leaks_in(texts["text"].combine_chunks())
+        return pa.table({"digest": texts["digest"], "leaks": leaks})
+
+    text_parts = _count_parts(docs, search)
+    text_side = (
+        docs.select(text_digest(), _valid_text())
+        .distinct()
+        .withColumn("text_part", own(text_parts, "digest"))
+        .withColumn("item_part", every(item_parts))
+    )
+    item_side = items.select(
+        "*",
+        every(text_parts).alias("text_part"),
+        own(item_parts, "item_id", "text").alias("item_part"),
+    )
+    return (
+        text_side.groupBy("text_part", "item_part")
+        .cogroup(item_side.groupBy("text_part", "item_part"))
+        .applyInArrow(meet, f"digest binary, leaks {_LEAKS}")
+        .where(F.size("leaks") > 0)
+        .groupBy("digest")
+        .agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
+    )
+
+
+class _Matcher:
+    """Some benchmark items, of which one block at a time is indexed."""
+
+    def __init__(self, items: pa.Table, search: LeakSearch):
+        texts = items["text"].combine_chunks()
+        blocks = [items[rows] for rows in in_slices(texts, search.index_bytes)]
+        self._block_numbers = range(len(blocks))
+        self._indexed = lru_cache(maxsize=1)(lambda number: _index(blocks[number], search))
+
+    def leaks_in(self, texts: pa.Array) -> pa.Array:
+        found: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for item_ids, patterns in map(self._indexed, self._block_numbers):
+            for rows in in_slices(texts, _TEXT_BYTES_PER_STEP):
+                folded = Folded.of(texts[rows].to_pylist())
+                for row, item, distance, end in patterns.search(folded):
+                    found[rows.start + row].append((item_ids[item], distance, end))
+        return pa.array(found, pa.list_(_LEAK))
 
 
 def _index(items: pa.Table, search: LeakSearch) -> tuple[list[int], PatternSet]:
@@ -102,6 +167,5 @@ def _index(items: pa.Table, search: LeakSearch) -> tuple[list[int], PatternSet]:
     patterns = [joined[start:end].rstrip() for start, end in pairwise(folded.offsets.tolist())]
     usable = [at for at, pattern in enumerate(patterns) if len(pattern) >= max(search.min_chars, 1)]
     item_ids = items["item_id"].to_pylist()
-    return [item_ids[at] for at in usable], PatternSet(
-        [patterns[at] for at in usable], search.error_rate
-    )
+    indexed = PatternSet([patterns[at] for at in usable], search.error_rate)
+    return [item_ids[at] for at in usable], indexed

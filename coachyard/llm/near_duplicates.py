@@ -29,7 +29,14 @@ from pyspark.sql import functions as F
 from coachyard.llm.arrays import list_array, offsets_of, struct_array
 from coachyard.llm.dart_minhash import band_keys, dart_minhash
 from coachyard.llm.shingles import shingle_bags, spanning_links, units
-from coachyard.llm.tables import LAST_ID, doc_order, text_or_empty, unwrap_row, whole_row
+from coachyard.llm.tables import (
+    LAST_ID,
+    doc_order,
+    text_digest,
+    text_or_empty,
+    unwrap_row,
+    whole_row,
+)
 from coachyard.llm.workers import sliced_udf
 from coachyard.operators.graph import connected_components
 from coachyard.operators.joins import lookup
@@ -63,14 +70,12 @@ def near_duplicate_classes(
     """One row per row: ``doc_id``, ``class_id`` (the class's lowest id) and ``class_size``."""
     nodes = _classified_nodes(docs, similarity)
     classes = nodes.groupBy("label").agg(
-        F.nullif(F.min("doc"), F.lit(LAST_ID)).alias("class_id"), F.sum("copies").alias(
-            "class_size"
-        )
-    )
-    by_text = lookup(nodes, materialize(classes), "label").select(
-        "digest", "class_id", "class_size"
+        F.nullif(F.min("doc"), F.lit(LAST_ID)).alias("class_id"),
+        F.sum("copies").alias("class_size"),
     )
-    rows = docs.select("doc_id", _digest())
+    classified = lookup(nodes, materialize(classes), "label")
+    by_text = classified.select("digest", "class_id", "class_size")
+    rows = docs.select("doc_id", text_digest())
     return lookup(rows, by_text, "digest").select("doc_id", "class_id", "class_size")
 
 
@@ -83,22 +88,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
         .select("keeper.*")
     )
     return unwrap_row(
-        docs.select(doc_order().alias("doc"), _digest(), whole_row())
+        docs.select(doc_order().alias("doc"), text_digest(), whole_row())
         .join(keepers, ["doc", "digest"], "left_semi")
         .dropDuplicates(["doc", "digest"])
     )
 
 
-def _digest() -> Column:
-    return F.substring(F.unhex(F.sha2(text_or_empty(), 256)), 1, 16).alias("digest")
-
-
 def _classified_nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct text's ``digest``, lowest ``doc``, number of ``copies`` and class ``label``."""
     if not 0 < similarity.threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = docs.select(
-        doc_order().alias("doc"), _digest(), F.make_valid_utf8(text_or_empty()).alias("text")
+        doc_order().alias("doc"), text_digest(), F.make_valid_utf8(text_or_empty()).alias("text")
     )
     nodes = _sketched_nodes(texts, similarity)
     members = materialize_bulk(

@@ -16,6 +16,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def text_digest() -> Column:
+    """``digest``: 128 bits that stand for the whole text, a null one being empty."""
+    return F.substring(F.unhex(F.sha2(text_or_empty(), 256)), 1, 16).alias("digest")
+
+
 def doc_order() -> Column:
     """``doc_id`` as a sort key without nulls: a document that has no id comes after all others."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))

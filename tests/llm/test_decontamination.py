@@ -1,6 +1,7 @@
 """The benchmark items here are made up, and their copies are corrupted on purpose."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
-from tests.support import records, tuples
+from tests.support import assert_same_rows, records, tuples
 
 
 def benchmark(spark, rows):
@@ -83,8 +84,10 @@ def test_the_filters_lose_no_match(percent):
     assert list(PatternSet(patterns, percent / 100).search(Folded.of(texts))) == expected
 
 
-@pytest.mark.parametrize("block_chars", [10**6, 60])
-def test_leaks_are_found_through_case_marks_and_edits(spark, block_chars):
+@pytest.mark.parametrize(
+    "search", [LeakSearch(), LeakSearch(index_bytes=60), LeakSearch(part_bytes=400)]
+)
+def test_leaks_are_found_through_case_marks_and_edits(spark, search):
     question, other = "Which river runs through the old town of Ébreuil?", prose(8, 30)
     items = benchmark(
         spark, [(1, question), (1, question), (2, other), (3, None), (4, "?!"), (5, "one")]
@@ -95,9 +98,7 @@ def test_leaks_are_found_through_case_marks_and_edits(spark, block_chars):
         (3, "Which river runs through"),
         (4, " the old town of Ébreuil? one"),
     ]
-    found = records(
-        find_leaks(documents(spark, rows), items, LeakSearch(block_chars=block_chars)), "doc_id"
-    )
+    found = records(find_leaks(documents(spark, rows), items, search), "doc_id")
     assert found[0]["leaks"] == [{"item_id": 1, "distance": 0, "end": rows[0][1].index("!")}]
     assert [(leak["item_id"], leak["distance"]) for leak in found[1]["leaks"]] == [(1, 3), (2, 0)]
     assert found[2]["leaks"] == found[3]["leaks"] == []
@@ -113,6 +114,20 @@ def test_clean_odd_rows_stay_as_they_are(spark):
     assert tuples(find_leaks(documents(spark, []), benchmark(spark, [(1, prose(4, 50))]))) == []
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(either):
+    items = benchmark(either, [(number, prose(number, 50)) for number in range(150)])
+    quoting = [(100 + n, f"{prose(n, 50)} and {prose(149 - n, 50)}") for n in range(20)]
+    copies = [(200 + n, quoting[0][1]) for n in range(20)]
+    docs = with_clashing_columns(documents(either, odd_rows() + quoting + copies))
+    in_parts = LeakSearch(part_bytes=20_000)
+    with mock.patch.object(either.sparkContext, "broadcast", side_effect=AssertionError):
+        found, kept = find_leaks(docs, items, in_parts), drop_contaminated(docs, items, in_parts)
+        assert tuples(find_leaks(documents(either, []), items, in_parts)) == []
+    assert_same_rows(found, find_leaks(docs, items))
+    assert_same_rows(kept, drop_contaminated(docs, items))
+    assert found.where("size(leaks) = 2").count() == 40
+
+
 def test_sample_documents_are_flagged_exactly_if_they_quote_an_item(spark, sample):
     items = [
         text.upper()
