@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coachyard.llm.tables import LAST_ID, text_or_empty
+from coachyard.llm.tables import LAST_ID, text_digest, text_or_empty
 from coachyard.operators.ordered import OrderedGroups
 
 # The rolling hash is a sum of 32-bit words in each of these lanes, which cannot overflow a long.
@@ -52,6 +52,11 @@ def format_conversations(
     no task or row has to hold all of it.
     """
     ordered = _ordered_turns(turns)
+    retained, key = _maximal(ordered), ["conv_id"]
+    if ordered.is_sliced:
+        # Joining on the id alone would gather a huge conversation in one task again.
+        parts = F.expr(f"explode(sequence(0, int((n_turns - 1) DIV {turns_per_row})))")
+        retained, key = retained.withColumn("part", parts), ["conv_id", "part"]
     header = F.concat(F.lit(template.begin), template.defuse(F.col("role")), F.lit("\n"))
     pieces = ordered.rows.select(
         "conv_id",
@@ -60,7 +65,7 @@ def format_conversations(
         (F.col("role") == template.trained_role).alias("trained"),
         header.alias("header"),
         F.concat(template.defuse(F.col("text")), F.lit(template.end)).alias("body"),
-    ).join(_maximal(ordered), "conv_id")
+    ).join(retained, key)
 
     piece = F.concat("header", "body", F.lit("\n"))
     in_part = Window.partitionBy("conv_id", "part").orderBy("position")
@@ -102,7 +107,7 @@ def _ordered_turns(turns: DataFrame) -> OrderedGroups:
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         text_or_empty().alias("text"),
-    ).withColumn("digest", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
+    ).withColumn("digest", text_digest())
     return (
         OrderedGroups.of(rows, ["conv_id"], order, gauge=turns.select("conv_id"))
         .with_previous(previous=F.struct(*order))
