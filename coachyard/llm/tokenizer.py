@@ -13,13 +13,14 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from coachyard.llm.arrays import Words, flat_bytes, flat_lists
+from coachyard.llm.arrays import Words, binary_array, flat_bytes, flat_lists, list_array, offsets_of
+from coachyard.llm.word_cache import WordCache
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -40,6 +41,8 @@ _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Latin-1 letters, then perhaps punctuation: that preparation only lower-cases and parts the two.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+_IS_LETTER = np.isin(np.arange(0x100), list(ascii_letters.encode()))
+_IS_STOP = np.isin(np.arange(0x100), list(b"!,.:;?"))
 _SPACE = re.compile(rb"\s")
 WINDOW_BYTES = 2 << 20
 
@@ -81,6 +84,8 @@ def _is_supported(spec: dict) -> bool:
 
 def plain_pieces(word: str) -> list[str] | None:
     """The pieces to merge for an ordinary word, in byte symbols; None for any other word."""
+    if word.isascii() and word.isalpha():
+        return [word.lower()]
     if not (plain := _PLAIN_WORD.fullmatch(word)):
         return None
     letters, marks = plain[1].lower(), plain[2]
@@ -93,9 +98,7 @@ class TextEncoder:
     """Applies a word encoder to texts, a window at a time, with a cache of bounded size."""
 
     def __init__(self, encode_word: Callable[[str], Sequence[int]], cache_bytes: int = 64 << 20):
-        self._encode_word = encode_word
-        self._cache_bytes = cache_bytes
-        self._cache = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())}).empty_table()
+        self._cache = WordCache(encode_word, cache_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text's ids in it."""
@@ -111,25 +114,17 @@ class TextEncoder:
         return np.concatenate(found), id_offsets
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        words = words.cast(pa.binary())
-        places = pc.index_in(self._cache["word"], value_set=words)
-        known = places.drop_null().to_numpy()
-        unknown = np.delete(np.arange(len(words)), known)
-        missing = words.take(unknown)
-        encoded = (self._encode_word(word.decode(errors="replace")) for word in missing.to_pylist())
-        learnt = pa.array(encoded, pa.list_(pa.int32()), size=len(missing))
-        ids = pa.concat_arrays([*self._cache["ids"].filter(places.is_valid()).chunks, learnt])
-        if len(missing):
-            self._remember(pa.table({"word": missing, "ids": learnt}))
-        order = np.empty(len(words), np.int64)
-        order[np.concatenate([known, unknown])] = np.arange(len(words))
-        return ids.take(order)
-
-    def _remember(self, learnt: pa.Table) -> None:
-        """Frequent words tend to be met first, so a full cache keeps its older half."""
-        self._cache = pa.concat_tables([self._cache, learnt])
-        while self._cache.nbytes > self._cache_bytes:
-            self._cache = self._cache.slice(0, len(self._cache) // 2)
+        """Look up ``Word,`` as ``word`` and ``,``, so that a word's variants share one entry.
+
+        Next to an ASCII letter neither character can combine, so the tokenizer does the same.
+        """
+        data, offsets = flat_bytes(words)
+        data, first, last = np.pad(data, (0, 1)), offsets[:-1], offsets[1:] - 1
+        data[first[_IS_LETTER[data[first]] & _IS_LETTER[data[first + 1]]]] |= 0x20
+        stopped = (first < last) & _IS_STOP[data[last]] & _IS_LETTER[data[last - 1]]
+        cuts = np.insert(offsets, np.flatnonzero(stopped) + 1, last[stopped])
+        ids, id_offsets = flat_lists(self._cache.ids_of(binary_array(data, cuts)))
+        return list_array(ids, id_offsets[offsets_of(1 + stopped)])
 
 
 def _windows(data: np.ndarray) -> Iterator[tuple[int, int]]:

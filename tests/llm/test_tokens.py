@@ -91,6 +91,23 @@ def test_small_windows_and_a_full_cache_change_nothing(monkeypatch):
     )
 
 
+@pytest.mark.parametrize("cache_bytes", [1, 2000, 1 << 20])
+def test_words_that_differ_only_slightly_never_share_a_cache_entry(cache_bytes):
+    stems = ["a", "a\0", "A", "Ab", "AB", "J\u030c", "j\u030c", "It's", "é", "7", "<|endoftext|>x"]
+    stems += ["a" * length + last for length in (21, 22, 23, 24) for last in ("a", "b", "\x17")]
+    texts = [stem + marks for stem in stems for marks in ("", ",", "?!", "'.", ";\u0301")] + ["."]
+    encoder = TextEncoder(expected_ids, cache_bytes)
+    for _ in range(2):
+        assert encoded(encoder, texts) == list(map(expected_ids, texts))
+
+
+def test_ids_too_wide_or_too_many_for_the_cache_stay_exact():
+    ids = {"wide": [70_000, 1], "edge": [65_535], "many": list(range(13)), "none": []}
+    encoder = TextEncoder(ids.__getitem__)
+    for _ in range(2):
+        assert encoded(encoder, list(ids)) == list(ids.values())
+
+
 def test_the_lookahead_covers_a_cascade_of_merges():
     assert sufficient_lookahead([("c", "d"), ("b", "c"), ("a", "b")], "</w>") == 3
     assert sufficient_lookahead([("a", "b"), ("b", "c"), ("c", "d")], "</w>") == 1
