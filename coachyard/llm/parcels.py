@@ -1,15 +1,22 @@
 """Shuffling many small records as few rows: one compressed parcel for each destination.
 
-A record of a few bytes would cost several times its size as a Spark row of its own.
+A record of a few bytes would cost several times its size as a Spark row of its own. With very many
+destinations a sender has hardly one record for each, and that cost would return. Senders and
+destinations are then grouped into districts, and a relay for each pair of districts repacks what
+passes between them. For ``n`` parts that takes ``2 * n ** 1.5`` parcels instead of ``n ** 2``, and
+a relay holds about as much as one destination does.
 """
 
 from __future__ import annotations
 
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from coachyard.llm.arrays import binary_array, flat_bytes, offsets_of, run_offsets
 
@@ -20,18 +27,57 @@ _SCHEMA = pa.schema(
 NO_PARCELS = _SCHEMA.empty_table()
 
 
+def district_size(parts: int, max_direct_parts: int) -> int:
+    """How many parts share a relay; 1 if they are few enough to need none."""
+    return 1 if parts <= max_direct_parts else isqrt(parts - 1) + 1
+
+
 class Parcels:
     """Records of fixed ``fields``, given as NumPy types, and perhaps a short binary ``content``.
 
     A payload holds the first byte of every record, then the second and so on, which compresses
-    well, and after those the contents.
+    well, and after those the contents. With a ``district`` above 1 a parcel names only the district
+    at one of its ends, and each record carries its ``peer`` within that.
     """
 
-    def __init__(self, with_content: bool = False, **fields: str):
-        self._with_content = with_content
-        self._record = np.dtype([*fields.items(), *[("content_size", "<u2")] * with_content])
+    def __init__(self, district: int, with_content: bool = False, **fields: str):
+        self._district, self._with_content = district, with_content
+        if district > 1:
+            fields["peer"] = np.min_scalar_type(district - 1).str
+        if with_content:
+            fields["content_size"] = "<u2"
+        self._record = np.dtype(list(fields.items()))
+
+    def pack(self, sender: int, to: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Table:
+        """The parcels that carry each record from ``sender`` towards its destination ``to``."""
+        if self._district > 1:
+            to, fields["peer"] = np.divmod(to, self._district)
+        return self._pack(sender, to, **fields)
+
+    def deliver(self, packed: DataFrame) -> GroupedData:
+        """The parcels of all senders, grouped by their destination ``to``."""
+        if self._district > 1:
+            packed = (
+                packed.withColumn("origin", F.expr(f"sender DIV {self._district}"))
+                .groupBy("origin", "to")
+                .applyInArrow(lambda parcels: self._relay(parcels), PARCEL_COLUMNS)
+            )
+        return packed.groupBy("to")
 
-    def pack(
+    def unpack(self, delivered: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+        """The fields of all records by name, with the ``sender`` of each and any ``content``."""
+        fields = self._unpack(delivered)
+        if self._district > 1:
+            fields["sender"] = fields["sender"] * self._district + fields.pop("peer")
+        return fields
+
+    def _relay(self, parcels: pa.Table) -> pa.Table:
+        fields = self._unpack(parcels)
+        to = parcels["to"][0].as_py() * self._district + fields["peer"].astype(np.int32)
+        fields["peer"] = fields.pop("sender") % self._district
+        return self._pack(parcels["origin"][0].as_py(), to, **fields)
+
+    def _pack(
         self, sender: int, to: np.ndarray, content: pa.Array | None = None, **fields: np.ndarray
     ) -> pa.Table:
         order = np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
@@ -51,8 +97,7 @@ class Parcels:
         columns = [to[order[offsets[:-1]]], [sender] * len(payloads), np.diff(offsets), payloads]
         return pa.table(columns, schema=_SCHEMA)
 
-    def unpack(self, parcels: pa.Table) -> dict[str, np.ndarray | pa.Array]:
-        """The fields of all records by name, with the ``sender`` of each and any ``content``."""
+    def _unpack(self, parcels: pa.Table) -> dict[str, np.ndarray | pa.Array]:
         counts, width = parcels["records"].to_numpy(), self._record.itemsize
         decompress = zstandard.ZstdDecompressor().decompress
         planes, contents = [np.zeros((width, 0), np.uint8)], [np.zeros(0, np.uint8)]

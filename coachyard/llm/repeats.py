@@ -26,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,20 +43,12 @@ from coachyard.llm.arrays import (
     struct_array,
     substrings,
 )
-from coachyard.llm.parcels import NO_PARCELS, PARCEL_COLUMNS, Parcels
+from coachyard.llm.parcels import NO_PARCELS, PARCEL_COLUMNS, Parcels, district_size
 from coachyard.llm.segments import Segments, padded_rows
 from coachyard.llm.suffix_array import maximal_repeats
 from coachyard.llm.tables import doc_order, text_or_empty, unwrap_row, whole_row
 from coachyard.llm.workers import ship_package
 
-_ANNOUNCED = Parcels(tag="<i4")
-_SHARED = Parcels(tag="<i4", scatter="?")
-_SEGMENTS = Parcels(
-    with_content=True, tag="<i4", position="<i4", scatter="?", first_doc="<i8", several_docs="?"
-)
-_REPEATS = Parcels(
-    position="<i4", scatter="?", serial="<i4", start="<i2", length="<i2", first_doc="<i8"
-)
 _SEGMENTS_PER_ARRAY = 2048
 _BYTES_PER_ROW = 64
 _LONGEST_WINDOW = 1024
@@ -64,15 +56,17 @@ _LONGEST_WINDOW = 1024
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """Repeats have ``min_bytes`` or more. The other two settings affect only how work is spread.
+    """Repeats have ``min_bytes`` or more. The other settings affect only how work is spread.
 
     A task needs some twenty times ``block_bytes`` of memory; larger blocks mean fewer and fuller
-    rows in the shuffles. A key announced more than ``crowded_key`` times is scattered.
+    rows in the shuffles. A key announced more than ``crowded_key`` times is scattered. More than
+    ``max_direct_blocks`` blocks talk to the buckets through relays (see ``parcels``).
     """
 
     min_bytes: int = 50
     block_bytes: int = 4 << 20
     crowded_key: int = 8192
+    max_direct_blocks: int = 1 << 15
 
 
 DEFAULT_SEARCH = RepeatSearch()
@@ -172,40 +166,53 @@ def _search(
         whole_row().withField("text", F.when(F.isnotnull("text"), "")).alias("row"),
     )
 
+    mail = _Mail(district_size(parts, search.max_direct_blocks))
+
     def opened(rows: pa.Table) -> _Block:
-        return _Block(rows, search.min_bytes, parts)
+        return _Block(rows, search.min_bytes, parts, mail)
 
     def with_blocks(
-        parcels: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: StructType | str
+        parcels: GroupedData, step: Callable[[_Block, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
-        paired = blocks.groupBy("block").cogroup(parcels.groupBy("to"))
+        paired = blocks.groupBy("block").cogroup(parcels)
         return paired.applyInArrow(lambda rows, received: step(opened(rows), received), schema)
 
-    shared = (
-        blocks.groupBy("block")
-        .applyInArrow(lambda rows: opened(rows).announce(), PARCEL_COLUMNS)
-        .groupBy("to")
-        .applyInArrow(lambda parcels: _shared_keys(parcels, search.crowded_key), PARCEL_COLUMNS)
+    announced = blocks.groupBy("block").applyInArrow(
+        lambda rows: opened(rows).announce(), PARCEL_COLUMNS
+    )
+    shared = mail.announced.deliver(announced).applyInArrow(
+        lambda parcels: _shared_keys(parcels, search.crowded_key, mail), PARCEL_COLUMNS
     )
-    repeats = (
-        with_blocks(shared, _Block.send_segments, PARCEL_COLUMNS)
-        .groupBy("to")
-        .applyInArrow(lambda parcels: _find_repeats(parcels, search.min_bytes), PARCEL_COLUMNS)
+    segments = with_blocks(mail.shared.deliver(shared), _Block.send_segments, PARCEL_COLUMNS)
+    repeats = mail.segments.deliver(segments).applyInArrow(
+        lambda parcels: _find_repeats(parcels, search.min_bytes, mail), PARCEL_COLUMNS
     )
     fields = [blocks.schema["row"]] * with_row + StructType.fromDDL(columns).fields
-    return with_blocks(repeats, finish, StructType(fields))
+    return with_blocks(mail.repeats.deliver(repeats), finish, StructType(fields))
+
+
+class _Mail:
+    """The records that the first four steps send."""
+
+    def __init__(self, district: int):
+        segment = {"position": "<i4", "scatter": "?", "first_doc": "<i8"}
+        self.announced = Parcels(district, tag="<i4")
+        self.shared = Parcels(district, tag="<i4", scatter="?")
+        self.segments = Parcels(district, with_content=True, tag="<i4", **segment, several_docs="?")
+        self.repeats = Parcels(district, serial="<i4", start="<i2", length="<i2", **segment)
 
 
 class _Block:
     """Some documents, in an order that does not depend on how they arrived, and their segments."""
 
-    def __init__(self, rows: pa.Table, window: int, buckets: int):
+    def __init__(self, rows: pa.Table, window: int, buckets: int, mail: _Mail):
         self.rows = rows.sort_by([("doc", "ascending"), ("text", "ascending")])
         self.data, self.offsets = flat_bytes(self.rows["text"].combine_chunks())
         self._number = rows["block"][0].as_py()
         self._docs = self.rows["doc"].to_numpy()
         self._segments = Segments.of(self.data, self.offsets, window)
         self._buckets = np.uint64(buckets)
+        self._mail = mail
 
     def announce(self) -> pa.Table:
         """Each key once per distinct segment, and once more if it recurs within the block."""
@@ -216,10 +223,10 @@ class _Block:
         distinct = np.unique(row_codes(variants.rows()), return_index=True)[1]
         announced = [self._segments.keys[~recurs], variants.keys[distinct], recurring]
         bucket, tag = self._address(np.concatenate(announced))
-        return _ANNOUNCED.pack(self._number, bucket, tag=tag)
+        return self._mail.announced.pack(self._number, bucket, tag=tag)
 
     def send_segments(self, parcels: pa.Table) -> pa.Table:
-        answers = _SHARED.unpack(parcels)
+        answers = self._mail.shared.unpack(parcels)
         shared = _joined(answers["sender"], answers["tag"])
         own = _joined(*self._address(self._segments.keys))
         segments, scatter = self._select(own, shared, answers["scatter"])
@@ -228,7 +235,7 @@ class _Block:
         first = np.unique(codes, return_index=True)[1]
         sent, row_starts = segments[first], first * rows.shape[1]
         bucket, tag = self._address(sent.keys)
-        return _SEGMENTS.pack(
+        return self._mail.segments.pack(
             self._number,
             bucket,
             tag=tag,
@@ -241,7 +248,7 @@ class _Block:
 
     def occurrences(self, parcels: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of group id, its first document, row, position in the block and length."""
-        repeats = _REPEATS.unpack(parcels)
+        repeats = self._mail.repeats.unpack(parcels)
         keys = self._segments.keys
         named = keys[np.searchsorted(self._segments.starts, repeats["position"], "right") - 1]
         segments, _ = self._select(keys, named, repeats["scatter"])
@@ -296,20 +303,20 @@ class _Block:
         return np.searchsorted(self.offsets, positions, "right") - 1
 
 
-def _shared_keys(parcels: pa.Table, crowded_key: int) -> pa.Table:
-    announced = _ANNOUNCED.unpack(parcels)
+def _shared_keys(parcels: pa.Table, crowded_key: int, mail: _Mail) -> pa.Table:
+    announced = mail.announced.unpack(parcels)
     pairs = np.sort(_joined(announced["tag"], announced["sender"]))
     counts = np.diff(run_offsets(pairs >> 32))
     distinct = run_offsets(pairs)[:-1]
     pairs, counts = pairs[distinct], np.repeat(counts, counts)[distinct]
     pairs, counts = pairs[counts > 1], counts[counts > 1]
     bucket, blocks = parcels["to"][0].as_py(), pairs.astype(np.int32)
-    return _SHARED.pack(bucket, blocks, tag=pairs >> 32, scatter=counts > crowded_key)
+    return mail.shared.pack(bucket, blocks, tag=pairs >> 32, scatter=counts > crowded_key)
 
 
-def _find_repeats(parcels: pa.Table, min_bytes: int) -> pa.Table:
+def _find_repeats(parcels: pa.Table, min_bytes: int, mail: _Mail) -> pa.Table:
     """Index a bucket's distinct segments, a few keys at a time, and tell all who sent them."""
-    sent = _SEGMENTS.unpack(parcels)
+    sent = mail.segments.unpack(parcels)
     contents = sent["content"].dictionary_encode()
     codes = contents.indices.to_numpy()
     data, offsets = flat_bytes(contents.dictionary)
@@ -340,7 +347,7 @@ def _find_repeats(parcels: pa.Table, min_bytes: int) -> pa.Table:
     if not replies:
         return NO_PARCELS
     record, serials, start, length, earliest = map(np.concatenate, zip(*replies, strict=True))
-    return _REPEATS.pack(
+    return mail.repeats.pack(
         parcels["to"][0].as_py(),
         sent["sender"][record],
         position=sent["position"][record],

@@ -20,6 +20,9 @@ from tests.llm.corpus import (
 )
 from tests.support import records, tuples
 
+SCATTERED = RepeatSearch(block_bytes=30_000, crowded_key=3)
+RELAYED = RepeatSearch(block_bytes=30_000, crowded_key=3, max_direct_blocks=1)
+
 
 def brute_force(rows, size):
     """Each row's id, removed runs and kept bytes, from a table of all windows."""
@@ -99,8 +102,8 @@ def test_the_interval_tree_gives_exactly_the_maximal_repeats(strings):
 
 @pytest.mark.parametrize(
     "search",
-    [RepeatSearch(), RepeatSearch(block_bytes=30_000, crowded_key=3), RepeatSearch(min_bytes=7)],
-    ids=["default", "scattered", "short"],
+    [RepeatSearch(), SCATTERED, RELAYED, RepeatSearch(min_bytes=7)],
+    ids=["default", "scattered", "relayed", "short"],
 )
 def test_removal_equals_brute_force(spark, search):
     assert marked(documents(spark, tangled_rows()), search) == brute_force(
@@ -144,5 +147,6 @@ def test_texts_lose_whole_characters_and_emptied_ones_go(spark):
     assert_clashing_columns_survive(result)
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert tuples(mark_repeats(documents(spark, []))) == []
+@pytest.mark.parametrize("search", [RepeatSearch(), RELAYED], ids=["default", "relayed"])
+def test_an_empty_table_stays_empty(spark, search):
+    assert tuples(mark_repeats(documents(spark, []), search)) == []
