@@ -19,6 +19,9 @@ from coachyard.llm.workers import in_slices, ship_package, sliced_udf
 from coachyard.operators.joins import lookup
 from coachyard.scratch import materialize
 
+_MIN_EXACT_VOTES = 3
+_MIN_EXACT_SHARE = 2 / 3
+
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Replace the ``html`` of each page by ``text`` and the ``content_path`` that it came from.
@@ -52,22 +55,33 @@ def vote_on_paths(pages: DataFrame, templates: int = 4, min_support: float = 0.2
     Every page votes for its best container. Up to ``templates`` paths win, if they have
     ``min_support`` times the votes of the first. Votes are summed and ranked before each shuffle,
     so a host that holds most pages costs no more than any other.
+
+    A path can lead to several containers, which are either parts of the article or columns of the
+    layout. If two thirds of its voters, and at least three, favour the same one, they are taken for
+    columns, and that one's exact path is listed before the general path.
     """
-    best_path = sliced_udf(pages.sparkSession, _best_paths, "string")
+    ballot = sliced_udf(pages.sparkSession, _ballots, "path string, exact_path string")
+    favourite = F.max(F.when(F.isnotnull("exact_path"), F.struct("pages", "exact_path")))
+    needed = F.greatest(F.lit(_MIN_EXACT_VOTES), _MIN_EXACT_SHARE * F.col("votes"))
+    exact_path = F.when(F.col("favourite.pages") >= needed, F.col("favourite.exact_path"))
+    ranked = F.struct("place", F.array_compact(F.array(exact_path, "path")).alias("paths"))
     by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     return (
-        pages.groupBy(
+        pages.select(
             url_host(F.col("url")).alias("host"),
-            best_path(text_or_empty("html").cast("binary")).alias("path"),
+            ballot(text_or_empty("html").cast("binary")).alias("ballot"),
         )
+        .groupBy("host", "ballot.path", "ballot.exact_path")
         .agg(F.count("*").alias("pages"))
-        .selectExpr("host", "path", "IF(host = '' OR path IS NULL, 0, pages) AS votes")
+        .groupBy("host", "path")
+        .agg(F.sum("pages").alias("voters"), favourite.alias("favourite"))
+        .withColumn("votes", F.expr("IF(host = '' OR path IS NULL, 0, voters)"))
         .withColumn("place", F.row_number().over(by_votes))
         .where(f"place <= {templates} AND votes > 0")
         .withColumn("most", F.max("votes").over(Window.partitionBy("host")))
         .where(F.col("votes") >= min_support * F.col("most"))
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+        .agg(F.flatten(F.sort_array(F.collect_list(ranked))["paths"]).alias("paths"))
     )
 
 
@@ -75,8 +89,9 @@ def _parsed(html: pa.Array) -> Iterator[Page]:
     return (Page(page.decode("utf-8-sig", "replace")) for page in html.to_pylist())
 
 
-def _best_paths(html: pa.Array) -> pa.Array:
-    return pa.array([page.best_path() for page in _parsed(html)], pa.string())
+def _ballots(html: pa.Array) -> pa.Array:
+    ballot = pa.struct({"path": pa.string(), "exact_path": pa.string()})
+    return pa.array([(page.best_path(), page.exact_path()) for page in _parsed(html)], ballot)
 
 
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html import unescape
+from operator import attrgetter
+from typing import NamedTuple
 
 # Every alternative may end at the end of the page, so broken markup is still read in linear time.
 _MARKUP = re.compile(
@@ -20,6 +22,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_DIGITS = re.compile(r"\d+")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 # HTML elements by their part in a page. All others are inline and do not break a run of text.
@@ -55,6 +58,17 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 _ARTICLE_BONUS = 2.0
+_GENERAL_STEP = attrgetter("step")
+_EXACT_ROOT = "body"
+
+
+class _StartTag(NamedTuple):
+    """Its ``step`` in a general path, its full ``spelling``, and what its attributes suggest."""
+
+    step: str
+    spelling: str
+    furniture: bool
+    bonus: float
 
 
 @dataclass(slots=True, eq=False)
@@ -63,6 +77,7 @@ class _Element:
 
     tag: str
     step: str
+    spelling: str
     parent: _Element | None = None
     furniture: bool = False
     bonus: float = 1.0
@@ -79,10 +94,14 @@ class Page:
 
     A container's path lists it and its ancestors by tag and sorted class names, without the digits
     in those, as in ``>div.page>article.post-``. Pages made from one template so share their paths.
+
+    Such a path cannot tell ``col-8`` from ``col-4``, or one unnamed cell from the next. An exact
+    path does: it keeps digits and ids, and gives an unnamed element's place among its like, as in
+    ``body>div.col-8>div[2/3]``.
     """
 
     def __init__(self, html: str):
-        self._elements = [_Element("body", "")]
+        self._elements = [_Element("body", "", _EXACT_ROOT)]
         self._blocks: list[tuple[_Element, str]] = []
         self._open = self._elements[:]
         self._open_tags: Counter[str] = Counter()
@@ -91,7 +110,25 @@ class Page:
         self._settle_furniture()
 
     def best_path(self) -> str | None:
-        """The path of the container that looks most like an article; None if none holds text.
+        """The path of the container that looks most like an article; None if none holds text."""
+        return self._best and _path_to(self._best, _GENERAL_STEP)
+
+    def exact_path(self) -> str | None:
+        """The exact path of that container; None unless others lie at :meth:`best_path` too."""
+        if self._best is None or len(self._containers_at(self.best_path())) == 1:
+            return None
+        return _path_to(self._best, self._exact_steps.get)
+
+    def text_at(self, path: str) -> str | None:
+        """The text in the containers at ``path``, less furniture; None if there are none."""
+        if not (containers := self._containers_at(path)):
+            return None
+        wanted = set(self._outside_furniture(containers))
+        return "\n".join(text for element, text in self._blocks if element in wanted)
+
+    @cached_property
+    def _best(self) -> _Element | None:
+        """The container with the highest score, and of equal ones the first.
 
         A container scores the text of its own paragraphs that is not link text, and three fifths
         of that of the containers just below it. An ``article`` scores all the text inside it.
@@ -110,25 +147,27 @@ class Page:
             score = element.bonus * (total[element] if element.tag == "article" else score)
             if score > 0 and score >= best_score:
                 best, best_score = element, score
-        steps = []
-        while best:
-            steps.append(best.step)
-            best = best.parent
-        return ">".join(reversed(steps)) if steps else None
+        return best
 
-    def text_at(self, path: str) -> str | None:
-        """The text in the containers at ``path``, less furniture; None if there are none."""
+    @cached_property
+    def _exact_steps(self) -> dict[_Element, str]:
+        steps = {element: element.spelling for element in self._elements}
+        unnamed = [element for element in self._elements[1:] if element.spelling == element.tag]
+        alike, place = Counter((element.parent, element.tag) for element in unnamed), Counter()
+        for element in unnamed:
+            place[kind := (element.parent, element.tag)] += 1
+            steps[element] += f"[{place[kind]}/{alike[kind]}]"
+        return steps
+
+    def _containers_at(self, path: str) -> list[_Element]:
         steps = path.split(">")
+        step_of = self._exact_steps.get if steps[0] == _EXACT_ROOT else _GENERAL_STEP
         matched = {self._elements[0]: 1}
         for element in self._elements[1:]:
             depth = matched.get(element.parent, len(steps))
-            if depth < len(steps) and element.step == steps[depth] and not element.furniture:
+            if depth < len(steps) and step_of(element) == steps[depth] and not element.furniture:
                 matched[element] = depth + 1
-        containers = [element for element, depth in matched.items() if depth == len(steps)]
-        if not containers:
-            return None
-        wanted = set(self._outside_furniture(containers))
-        return "\n".join(text for element, text in self._blocks if element in wanted)
+        return [element for element, depth in matched.items() if depth == len(steps)]
 
     def _outside_furniture(self, roots: Iterable[_Element]) -> list[_Element]:
         reached = dict.fromkeys(roots)
@@ -175,7 +214,7 @@ class Page:
                     self._start(tag, attributes)
             elif hidden_depth:
                 hidden_depth += (tag == hidden_tag) * (-1 if closing else 1)
-            elif not closing and _describe(tag, attributes)[1] and not attributes.endswith("/"):
+            elif not (closing or attributes.endswith("/")) and _describe(tag, attributes).furniture:
                 hidden_tag, hidden_depth = tag, 1
             elif tag == "a":
                 in_link = not closing and "href" in attributes.lower()
@@ -202,9 +241,9 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         while (top := self._open[-1]).tag == "p" or top.tag in _CLOSES.get(tag, ()):
             self._close(top.tag)
-        step, named_furniture, bonus = _describe(tag, attributes)
+        step, spelling, named_furniture, bonus = _describe(tag, attributes)
         heads_article = tag == "header" and top.in_article
-        element = _Element(tag, step, top, named_furniture, bonus)
+        element = _Element(tag, step, spelling, top, named_furniture, bonus)
         element.furniture |= tag in _FURNITURE and not heads_article
         element.holds_headline, element.holds_main = tag == "h1", tag == "main"
         element.in_article = top.in_article or tag == "article"
@@ -218,12 +257,24 @@ class Page:
             self._open_tags[self._open.pop().tag] -= 1
 
 
+def _path_to(element: _Element | None, step_of: Callable[[_Element], str]) -> str:
+    steps = []
+    while element:
+        steps.append(step_of(element))
+        element = element.parent
+    return ">".join(reversed(steps))
+
+
+def _selector(tag: str, classes: str, name: str) -> str:
+    selector = ".".join([tag, *sorted(set(classes.split()))]) + (name and f"#{name}")
+    return selector.replace(">", "")
+
+
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, float]:
-    """A start tag's step in a path, whether it is hidden or named as furniture, and its bonus."""
+def _describe(tag: str, attributes: str) -> _StartTag:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = sorted(set(re.sub(r"[\d>]", "", values.get("class", "")).lower().split()))
-    name = "" if classes else re.sub(r"[\d>]", "", values.get("id", "")).lower()
+    classes, name = values.get("class", "").lower(), values.get("id", "").lower()
+    general_classes = _DIGITS.sub("", classes).strip()
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
     words = {word.lower() for word in _NAME_PARTS.findall(labels)}
     hidden = (
@@ -233,8 +284,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, float]:
         or _INVISIBLE.search(values.get("style", "").lower())
     )
     promising = tag in ("article", "main") or words & _ARTICLE_WORDS
-    return (
-        ".".join([tag, *classes]) + (name and f"#{name}"),
-        bool(hidden or words & _FURNITURE_WORDS),
-        _ARTICLE_BONUS if promising else 1.0,
+    return _StartTag(
+        step=_selector(tag, general_classes, "" if general_classes else _DIGITS.sub("", name)),
+        spelling=_selector(tag, classes, name),
+        furniture=bool(hidden or words & _FURNITURE_WORDS),
+        bonus=_ARTICLE_BONUS if promising else 1.0,
     )

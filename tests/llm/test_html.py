@@ -82,6 +82,44 @@ def test_the_host_overrules_a_page_whose_comments_outweigh_its_story(either):
     assert dict(tuples(vote_on_paths(pages(either, rows))))["a.test"] == (">div.w>div.k-.z",)
 
 
+def test_the_host_tells_its_article_from_columns_at_the_same_general_path(spark):
+    layouts = {
+        "grid": "<div class=row><div class=col-4><p>{side}</div><div class=col-8><p>{story}</div>",
+        "ids": "<div class=box id=left><p>{side}</div><div class=box id=middle><p>{story}</div>",
+        "cells": "<table><tr><td>{side}<td>{story}<td>Open daily</table>",
+    }
+    stories = [(prose(number, 30, 30), "Weather") for number in range(5)] + [("Brief.", BODY)]
+    rows = [
+        (number, f"https://{host}.test/", layout.format(story=story, side=side))
+        for host, layout in layouts.items()
+        for number, (story, side) in enumerate(stories)
+    ]
+    found = records(extract_main_text(pages(spark, rows)))
+    assert len(found) == len(rows)
+    assert [row["text"] for row in found] == [stories[row["page_id"]][0] for row in found]
+    assert {row["content_path"] for row in found} == {
+        "body>div.row>div.col-8",
+        "body>div.box#middle",
+        "body>table[1/1]>tr[1/1]>td[2/3]",
+    }
+
+
+def test_an_article_in_parts_stays_whole(spark):
+    numbered = "<div class=part-1><p>{}</div><div class=part-2><p>{}</div>"
+    alike = "<div class=part><p>{}</div><div class=part><p>{}</div>"
+    cases = [
+        *[("numbered", numbered, parts) for parts in [(BODY, "End."), ("Start.", BODY)] * 4],
+        *[("alike", alike, (BODY, "End."))] * 4,
+        ("lonely", numbered, (BODY, "End.")),
+    ]
+    rows = [
+        (number, f"https://{host}.test/", layout.format(*parts))
+        for number, (host, layout, parts) in enumerate(cases)
+    ]
+    found = records(extract_main_text(pages(spark, rows)), "page_id")
+    assert [row["text"] for row in found] == ["\n".join(parts) for *_, parts in cases]
+
+
 def test_odd_pages_each_give_one_row(spark):
     long = prose(1, 100_000)
     rows = [(1, None, None), (2, "x", ""), (None, None, "bare"), (None, None, "bare")]
