@@ -81,16 +81,56 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` is binary, four little-endian bytes per id, ready for ``numpy.frombuffer``.
     """
     ship_package(spark)
-    parts = spark.read.schema("part int, part_start long").parquet(f"{folder}/parts")
-    # There is one part for each task that wrote, however large the corpus is.
     return (
-        _chunks(spark, folder)
-        .join(F.broadcast(parts), "part")
-        .selectExpr("part_start + start AS start", "doc_ids", "lengths", "words")
+        _placed_chunks(spark, folder)
+        .select("start", "doc_ids", "lengths", "words")
         .mapInArrow(_unpack, "doc_id long, start long, n_tokens long, ids binary")
     )
 
 
+def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
+    """The stream's ids from ``start`` up to ``end``, as pieces of ``start`` and binary ``ids``.
+
+    Parquet skips the parts outside the range, and the block offsets spare a chunk at either end
+    from being decoded whole. Whatever lies outside the stream, or an empty range, gives no rows.
+    """
+    ship_package(spark)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for origin, low, high, block_offsets, words in zip(*batch.columns, strict=True):
+                ids = simple8b.decode_range(
+                    np.frombuffer(words.as_py(), "<u8"),
+                    block_offsets.values.to_numpy(),
+                    low.as_py() - origin.as_py(),
+                    high.as_py() - origin.as_py(),
+                )
+                yield pa.record_batch({"start": [low], "ids": [ids.astype("<u4").tobytes()]})
+
+    holders = [F.max(F.when(F.col("part_start") <= at, F.col("part"))) for at in (start, end - 1)]
+    first_part, last_part = _parts(spark, folder).agg(*map(F.zeroifnull, holders)).first()
+    low = F.greatest("start", F.lit(start)).alias("low")
+    high = F.least(F.col("start") + F.col("n_tokens"), F.lit(end)).alias("high")
+    return (
+        _placed_chunks(spark, folder)
+        .where(F.col("part").between(first_part, last_part))
+        .select("start", low, high, "block_offsets", "words")
+        .where("low < high")
+        .mapInArrow(cut, "start long, ids binary")
+    )
+
+
+def _placed_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """The chunks, with ``start`` counted from the beginning of the stream."""
+    # There is one part for each task that wrote, however large the corpus is.
+    placed = _chunks(spark, folder).join(F.broadcast(_parts(spark, folder)), "part")
+    return placed.withColumn("start", F.col("part_start") + F.col("start"))
+
+
+def _parts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("part int, part_start long").parquet(f"{folder}/parts")
+
+
 def _chunks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_CHUNK).parquet(f"{folder}/chunks")
 

@@ -19,7 +19,7 @@ from coachyard.llm.bpe import (
     streaming_encoder,
     sufficient_lookahead,
 )
-from coachyard.llm.token_files import read_token_files, write_token_files
+from coachyard.llm.token_files import read_token_files, read_token_range, write_token_files
 from coachyard.llm.tokenizer import TextEncoder, TokenizerFile, library_encoder
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -29,7 +29,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import records, tuples
+from tests.support import records, session_with, tuples
 
 FILE = TokenizerFile.read()
 LIBRARY = FILE.load()
@@ -187,9 +187,23 @@ def test_token_files_hold_every_row_in_id_order(either, output):
     assert found == Counter((id_, *expected_ids(text), 2) for id_, text in odd_rows())
 
 
+def test_any_range_of_the_stream_can_be_read_alone(spark, output):
+    in_parts = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(number, prose(number, 300)) for number in range(24)]
+    write_token_files(documents(in_parts, rows), output, FILE, end_id=2)
+    stream = [id_ for _, text in rows for id_ in (*expected_ids(text), 2)]
+    for start, end in [(-5, 2**40), (1023, 1025), (3000, 9001), (7, 7), (9, 3), (2**40, 2**41)]:
+        pieces = records(read_token_range(spark, output, start, end), "start")
+        ids = np.frombuffer(b"".join(piece["ids"] for piece in pieces), "<u4")
+        assert ids.tolist() == stream[max(start, 0) : end]
+    plan = read_token_range(spark, output, 0, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(part,0), LessThanOrEqual(part,0)" in plan
+
+
 def test_empty_tables_stay_empty(spark, output):
     write_token_files(documents(spark, []), output, FILE, end_id=2)
     assert tuples(read_token_files(spark, output)) == []
+    assert tuples(read_token_range(spark, output, 0, 10)) == []
     assert tuples(round_trip(documents(spark, []), FILE)) == []
 
 
