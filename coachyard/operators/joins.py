@@ -1,27 +1,63 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced under hot keys, and that shuffle only the rows which may match."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.operators.sizing import hot_keys, is_small, measured, shuffle_partitions
+from coachyard.operators.bloom import might_be_among
+from coachyard.operators.sizing import is_small, shuffle_partitions
+from coachyard.operators.statistics import PARTNER, hot_join_keys
+from coachyard.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row, or a few, per value of the columns ``on``, which both sides have.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table that ``multiplies``
+    may have many rows per value after all.
     """
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
     nulls_match: bool = False
+    multiplies: bool = False
+
+
+class KeySet:
+    """The values of some key columns, for cutting large tables down to those keys.
+
+    Keys within the broadcast threshold are broadcast. More of them become a Bloom filter, which
+    drops nearly all other rows as they are read, so a shuffle follows the keys and not the table.
+    Only keys beyond the filter's size limit cost a shuffle of the whole table. Null is a key too.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.keys = rows if is_small(rows) else materialize(rows.distinct())
+
+    @cached_property
+    def _bloom(self) -> Column | None:
+        return might_be_among(self.keys)
+
+    def candidates(self, table: DataFrame) -> DataFrame:
+        """The table's rows with these keys and perhaps others, found without a shuffle."""
+        if is_small(self.keys):
+            return self._semi_join(table)
+        return table if self._bloom is None else table.where(self._bloom)
+
+    def matching(self, table: DataFrame) -> DataFrame:
+        """Exactly the table's rows with these keys."""
+        return self._semi_join(table if is_small(self.keys) else self.candidates(table))
+
+    def _semi_join(self, table: DataFrame) -> DataFrame:
+        return lookup(table, self.keys, self.keys.columns, "left_semi", nulls_match=True)
 
 
 def lookup(
@@ -32,7 +68,7 @@ def lookup(
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``rows`` with one table; see :func:`lookup_all`."""
-    return lookup_all(rows, [Lookup(table, [on] if isinstance(on, str) else on, how, nulls_match)])
+    return lookup_all(rows, [Lookup(table, _names(on), how, nulls_match)])
 
 
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
@@ -43,49 +79,69 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     table's rows for those keys are copied to match.
     """
     shuffled = [index for index, step in enumerate(lookups) if not is_small(step.table)]
-    hashes = hot_keys(rows, [lookups[index].on for index in shuffled])
+    hashes = hot_join_keys(rows, [lookups[index].on for index in shuffled])
     hot = dict(zip(shuffled, hashes, strict=True))
     for index, step in enumerate(lookups):
         rows = _join(rows, step, hot.get(index, []))
     return rows
 
 
+def lookup_few(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Like :func:`lookup_all`, but keeping only the rows that match some table, as few will.
+
+    Each table's last column must not be null. If any join needs a shuffle, Bloom filters of the
+    tables' keys first drop nearly all rows that match none.
+    """
+    if not all(is_small(step.table) for step in lookups):
+        tests = [might_be_among(step.table.select(*step.on)) for step in lookups]
+        if all(test is not None for test in tests):
+            rows = rows.where(reduce(operator.or_, tests))
+    matched = " OR ".join(f"{step.table.columns[-1]} IS NOT NULL" for step in lookups)
+    return lookup_all(rows, lookups).where(matched)
+
+
 def join_spread(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """An inner join in which either side may hold very many rows of one key.
 
     The keys that are hot on the right are looked up from there, so that side is salted for them.
     """
-    hashes = [] if is_small(right) else hot_keys(right, [[on]])[0]
+
+    def side(rows: DataFrame) -> Lookup:
+        return Lookup(rows, [on], "inner", multiplies=True)
+
+    hashes = [] if is_small(right) else hot_join_keys(right, [[on]])[0]
     if not hashes:
-        return lookup(left, right, on, "inner")
+        return lookup_all(left, [side(right)])
     hot = F.xxhash64(F.col(on).cast(right.schema[on].dataType)).isin(hashes)
-    usual = lookup(left.where(~hot), right.where(~hot), on, "inner")
-    return usual.unionByName(
-        _join(right.where(hot), Lookup(left.where(hot), [on], "inner"), hashes)
-    )
+    usual = lookup_all(left.where(~hot), [side(right.where(~hot))])
+    return usual.unionByName(_join(right.where(hot), side(left.where(hot)), hashes))
 
 
-def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``table``, less its rows with a key that ``rows`` lacks if that can be had without a shuffle.
+def narrowed(table: DataFrame, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """``table``, less most or all of its rows with a key that ``rows`` lacks; see :class:`KeySet`.
 
     Spark cannot broadcast the kept side of an outer or anti join, so a few new rows would drag a
-    whole stored table through a shuffle. Their keys can be broadcast to cut it down beforehand.
+    whole stored table through a shuffle, unless their keys cut it down beforehand.
     """
     if is_small(table):
         return table
-    keys = measured(rows.select(key).distinct())
-    return table.join(keys, key, "left_semi") if is_small(keys) else table
+    return KeySet(rows.select(*_names(key)).dropna()).candidates(table)
 
 
-def unseen(rows: DataFrame, seen: DataFrame | None, key: str) -> DataFrame:
+def unseen(rows: DataFrame, seen: DataFrame | None, key: str | Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``seen``, which may be far larger, or not exist yet."""
     if seen is None:
         return rows
-    return lookup(rows, narrowed(seen.select(key), rows, key).distinct(), key, "left_anti")
+    keys = narrowed(seen.select(*_names(key)), rows, key)
+    return lookup(rows, keys if is_small(keys) else keys.distinct(), key, "left_anti")
+
+
+def _names(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
 
 
 def _join(rows: DataFrame, step: Lookup, hot_hashes: Sequence[int]) -> DataFrame:
-    partner = {name: f"_partner_{name}" for name in step.on}
+    partner = {name: f"{'_other_' if step.multiplies else PARTNER}{name}" for name in step.on}
     table = step.table.withColumnsRenamed(partner)
     equals = "<=>" if step.nulls_match else "="
     conditions = [f"{name} {equals} {partner[name]}" for name in step.on]
@@ -99,10 +155,10 @@ def _join(rows: DataFrame, step: Lookup, hot_hashes: Sequence[int]) -> DataFrame
         salt = f"IF(xxhash64({own_key}) IN ({listed}), {spread}, 0)"
         last_salt = f"IF(xxhash64({partner_key}) IN ({listed}), {salts - 1}, 0)"
         rows = rows.withColumn("_salt", F.expr(salt))
-        table = table.withColumn("_partner_salt", F.expr(f"explode(sequence(0, {last_salt}))"))
-        conditions.append("_salt = _partner_salt")
+        table = table.withColumn("_table_salt", F.expr(f"explode(sequence(0, {last_salt}))"))
+        conditions.append("_salt = _table_salt")
     joined = rows.join(table, F.expr(" AND ".join(conditions)), step.how)
-    return joined.drop(*partner.values(), "_salt", "_partner_salt")
+    return joined.drop(*partner.values(), "_salt", "_table_salt")
 
 
 def _row_hash_sql(rows: DataFrame, key: Sequence[str]) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachyard.operators.ranking import top_per_group
@@ -70,7 +70,7 @@ def newer_rows(
 
 
 def apply_patch(rows: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Upsert and delete by key, null being a key too. The patch has one row per key."""
+    """Put the patch's rows in the place of all rows with their keys, null being a key too."""
     patched = patch.selectExpr(*[f"{name} AS _patched_{name}" for name in key])
     same_key = F.expr(" AND ".join(f"{name} <=> _patched_{name}" for name in key))
     untouched = rows.join(patched, same_key, "left_anti")
@@ -82,4 +82,5 @@ def combine_patches(patches: Sequence[DataFrame], key: Sequence[str]) -> DataFra
     if len(patches) == 1:
         return patches[0]
     turns = union_all(patch.withColumn("_turn", F.lit(n)) for n, patch in enumerate(patches))
-    return latest_rows(turns, key, ["_turn"]).drop("_turn")
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_turn")))
+    return turns.withColumn("_age", age).where("_age = 1").drop("_turn", "_age")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.catalog.table import Table
+from coachyard.operators.joins import KeySet
 from coachyard.operators.mutations import REMOVED, latest_rows
 from coachyard.operators.ordered import OrderedGroups
 
@@ -34,9 +35,8 @@ def change_images(
         *ABOUT_CHANGE, key, f"IF(op = 'D', NULL, {row}) AS sent"
     )
     # A stored row enters as an insert without a time, which sorts before every real change.
-    starts = stored.join(events.select(key).distinct(), key, "left_semi").selectExpr(
-        key, "'I' AS op", f"{row} AS sent"
-    )
+    touched = KeySet(events.select(key)).matching(stored)
+    starts = touched.selectExpr(key, "'I' AS op", f"{row} AS sent")
     earlier_rows = {"before": F.col("sent")}
     if frozen:
         earlier_rows["_original"] = F.expr(

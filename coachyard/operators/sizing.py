@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from coachyard.scratch import materialize
 
@@ -30,7 +32,18 @@ def is_small(rows: DataFrame) -> bool:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the rows are, by Spark's estimate, too few for any key of theirs to be hot."""
-    return _estimated_bytes(rows) <= _hot_key_rows(rows) * _BYTES_PER_NARROW_ROW
+    return estimated_rows(rows) <= hot_key_rows(rows.sparkSession)
+
+
+def estimated_rows(rows: DataFrame) -> int:
+    """How many rows Spark's estimate of their size has room for."""
+    return _estimated_bytes(rows) // _BYTES_PER_NARROW_ROW
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind the rows. Spark's own estimate multiplies them at a join."""
+    tables = optimized_plan(rows).collectLeaves()
+    return sum(_bytes_of(tables.apply(number)) for number in range(tables.size()))
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -42,17 +55,22 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The values, in order, of a column that only names things such as tables or jobs."""
+    return sorted(value for (value,) in rows.select(column).distinct().collect())
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
     """For each list of key columns, the ``xxhash64`` of the values that are hot in ``rows``.
 
     One sampled pass over the key columns serves all the lists. The answer only steers how rows
-    are partitioned, never which rows a job returns. At most the thousand largest keys are named;
-    any other holds under a thousandth of the rows per list, and adaptive execution splits it.
+    are partitioned, never which rows a job returns. A list names its thousand largest keys at most;
+    any other holds under a thousandth of the rows, and adaptive execution splits it.
     """
     found: list[list[int]] = [[] for _ in keys]
     if not keys or fits_one_task(rows):
         return found
-    hot_rows = _hot_key_rows(rows)
+    hot_rows = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
     largest = (
         rows.select(F.array(*[F.xxhash64(*columns) for columns in keys]).alias("hashes"))
@@ -62,16 +80,29 @@ def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
         .count()
         .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
+        .take(_MAX_HOT_KEYS * len(keys))
     )
     for position, key_hash, _ in largest:
         found[position].append(key_hash)
-    return found
+    return [hashes[:_MAX_HOT_KEYS] for hashes in found]
 
 
-def _hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+def key_hash(key: Iterable[StructField]) -> Column:
+    """A hash of columns, nulls included, in the given types whatever types the rows have."""
+    return F.xxhash64(*[F.col(field.name).try_cast(field.dataType.simpleString()) for field in key])
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def optimized_plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _bytes_of(optimized_plan(rows))
+
+
+def _bytes_of(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -167,7 +167,7 @@ def refresh_revenue_after_changes(
 
     staged = stage_changes(tables, warehouse, [FROZEN_PRICE])
     patch = staged.patches["tickets"]
-    old = tables["tickets"].join(measured(patch.select("ticket_id")), "ticket_id", "left_semi")
+    old = tables.among("tickets", patch.select("ticket_id"))
     new = patch.where(~F.col(REMOVED)).drop(REMOVED)
     moved = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     totals = (

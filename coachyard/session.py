@@ -18,6 +18,9 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bloom filters of up to 64 MB, for changes with up to a hundred million keys.
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(64 * 2**23),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "100000000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

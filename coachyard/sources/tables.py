@@ -15,6 +15,7 @@ from coachyard.catalog.fields import Current
 from coachyard.catalog.operational import DEPOT_TABLES
 from coachyard.catalog.table import Table
 from coachyard.operators.conform import Stamp, read_forms
+from coachyard.operators.joins import KeySet
 from coachyard.operators.mutations import latest_rows, without_repeats
 from coachyard.session import map_concurrently
 from coachyard.sources.extract import (
@@ -55,6 +56,13 @@ class Tables:
             raise KeyError(f"no table named {name}")
         return read_table(self.spark, self.extract, name)
 
+    def among(self, name: str, keys: DataFrame) -> DataFrame:
+        """The table's rows with these values; see :meth:`Warehouse.read`."""
+        for warehouse in self._warehouses:
+            if name in warehouse and name not in self._frames:
+                return warehouse.read(name, keys)
+        return KeySet(keys).matching(self[name])
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table of the extract as a stream of the files that land in it."""
         if self.extract is None:

@@ -3,22 +3,27 @@
 Every write goes to a new folder, ``<table>/<version>-<id>``. It becomes visible when the next
 manifest, ``_manifests/<version>.json``, appears. A job that stops halfway therefore leaves all
 tables as they were, and nothing is ever overwritten or deleted. One job writes at a time.
+
+A column whose name starts with an underscore is hidden: readers get it only on request, and it is
+null in rows that are added without it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from itertools import groupby
 from threading import Lock
-from typing import Any, TypedDict
+from typing import Any, NotRequired, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from coachyard.operators.joins import KeySet
 from coachyard.operators.mutations import (
     REMOVED,
     apply_patch,
@@ -26,8 +31,11 @@ from coachyard.operators.mutations import (
     delete_where,
     union_all,
 )
+from coachyard.operators.sizing import fits_one_task, is_small
+from coachyard.operators.statistics import adopt_key_statistics, key_statistics
 from coachyard.scratch import new_scratch_folder
 from coachyard.session import map_concurrently
+from coachyard.sources.buckets import BUCKET, bucket_count, bucket_of, buckets_holding, in_buckets
 from coachyard.sources.files import publish_text, read_last_match
 
 # A table that has grown to this many folders is rewritten as one by its next write.
@@ -38,10 +46,14 @@ PROGRESS = {"progress": True}
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for one table. ``properties`` are kept with the table if this write creates it anew."""
+    """Rows for one table, and what the table keeps if this write creates it anew.
+
+    Those are its ``properties``, and the columns ``bucket_by`` whose values it is read by.
+    """
 
     rows: DataFrame
     properties: Mapping[str, Any] = field(default_factory=dict, kw_only=True)
+    bucket_by: Sequence[str] = field(default=(), kw_only=True)
 
 
 @dataclass(frozen=True)
@@ -59,7 +71,7 @@ class Append(Write):
 
 @dataclass(frozen=True)
 class Upsert(Write):
-    """Add or replace rows by ``key``; a row whose ``REMOVED`` column is true deletes its key.
+    """Add or replace all rows of a ``key``; a row whose ``REMOVED`` column is true is left out.
 
     Only these rows are written, however large the table is. Readers apply them.
     """
@@ -68,11 +80,16 @@ class Upsert(Write):
 
 
 class _Part(TypedDict):
-    """One write to a table: a patch if it has a ``key``, or else rows to add."""
+    """One write to a table: a patch if it has a ``key``, or else rows to add.
+
+    A large one also records the ``hot_keys`` of its id columns, so that no job samples it again.
+    """
 
     folder: str
     key: list[str]
     replaces_where: str | None
+    buckets: NotRequired[int]
+    hot_keys: NotRequired[dict[str, list[int]]]
 
 
 @dataclass(frozen=True)
@@ -84,6 +101,15 @@ class _Entry:
     properties: dict[str, Any]
     parts: Sequence[_Part] = ()
     version: int = 0
+    bucket_by: Sequence[str] = ()
+
+    @property
+    def fields(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    @property
+    def bucket_key(self) -> list[StructField]:
+        return [self.fields[name] for name in self.bucket_by]
 
 
 class Warehouse:
@@ -101,6 +127,7 @@ class Warehouse:
         self.marks: dict[str, Any] = manifest.get("marks", {})
         self._tables = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
         self._publishing = Lock()
+        self._holding_back = False
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -108,15 +135,20 @@ class Warehouse:
     def names(self) -> list[str]:
         return list(self._tables)
 
-    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str, among: DataFrame | None = None, hidden: bool = False) -> DataFrame:
         """The table as it is now. Later commits do not change what this DataFrame holds.
 
-        ``among`` holds values of key columns; other rows are left out before patches are applied.
+        ``among`` holds the wanted values of some columns, null being one too. Other rows are left
+        out before any shuffle, and other buckets are not read at all.
         """
-        return self._contents(self._tables[name], among)
+        rows = self._contents(self._tables[name], None if among is None else KeySet(among))
+        unwanted = [] if hidden else _hidden_columns(rows.columns)
+        return rows.drop(*unwanted) if unwanted else rows
 
-    def read_if_stored(self, name: str) -> DataFrame | None:
-        return self.read(name) if name in self else None
+    def read_if_stored(
+        self, name: str, among: DataFrame | None = None, hidden: bool = False
+    ) -> DataFrame | None:
+        return self.read(name, among, hidden) if name in self else None
 
     def describe(self, names: Iterable[str]) -> DataFrame:
         """``table_name``, ``column_count`` and ``row_count`` of tables, counted from the files."""
@@ -135,19 +167,19 @@ class Warehouse:
         """What was stored with the table; empty if there is no such table."""
         return self._tables[name].properties if name in self else {}
 
-    def version_of(self, name: str) -> int:
-        """The commit that last wrote the table; 0 if none has."""
-        return self._tables[name].version if name in self else 0
+    def version_of(self, *names: str) -> int:
+        """The commit that last wrote one of these tables; 0 if none has."""
+        return max((self._tables[name].version for name in names if name in self), default=0)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a new version of one table and read it back."""
         self.commit({name: Replace(rows)})
         return self.read(name)
 
-    def ensure(self, name: str, rows: DataFrame) -> None:
+    def ensure(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> None:
         """Create the table with these rows, unless it exists."""
         if name not in self:
-            self.commit({name: Replace(rows)})
+            self.commit({name: Replace(rows, bucket_by=bucket_by)})
 
     def commit(
         self,
@@ -161,26 +193,50 @@ class Warehouse:
         the manifest, though their files stay.
         """
         entries = map_concurrently(self.spark, lambda item: self._write(*item), writes.items())
+        self._publish(dict(zip(writes, entries, strict=True)), marks or {}, forget)
+
+    def revert(self, names: Sequence[str], version: int) -> None:
+        """Make these tables what they were after an earlier commit. No rows are written."""
+        earlier = Warehouse(self.spark, self.folder, version)._tables
+        self._publish({name: earlier[name] for name in names if name in earlier}, {}, names)
+
+    @contextmanager
+    def as_one_commit(self) -> Iterator[None]:
+        """Publish the block's commits together when it ends. Until then only it can read them."""
+        before, nested = (self.marks, self._tables), self._holding_back
+        self._holding_back = True
+        try:
+            yield
+            self._holding_back = nested
+            if self._tables is not before[1]:
+                self._publish({}, {}, ())
+        except BaseException:
+            (self.marks, self._tables), self._holding_back = before, nested
+            raise
+
+    def _publish(
+        self, entries: Mapping[str, _Entry], marks: Mapping[str, Any], forget: Sequence[str]
+    ) -> None:
         with self._publishing:
             version = self.version + 1
-            marks = {**self.marks, **(marks or {})}
+            marks = {**self.marks, **marks}
             tables = {name: entry for name, entry in self._tables.items() if name not in forget}
-            for name, entry in zip(writes, entries, strict=True):
-                tables[name] = replace(entry, version=version)
-            manifest = {
-                "version": version,
-                "marks": marks,
-                "tables": {name: asdict(entry) for name, entry in tables.items()},
-            }
-            path = f"{self.folder}/_manifests/{version:010d}.json"
-            publish_text(self.spark, path, json.dumps(manifest))
-            self.version, self.marks, self._tables = version, marks, tables
+            tables |= {name: replace(entry, version=version) for name, entry in entries.items()}
+            if not self._holding_back:
+                manifest = {
+                    "version": version,
+                    "marks": marks,
+                    "tables": {name: asdict(entry) for name, entry in tables.items()},
+                }
+                path = f"{self.folder}/_manifests/{version:010d}.json"
+                publish_text(self.spark, path, json.dumps(manifest))
+                self.version = version
+            self.marks, self._tables = marks, tables
 
     def _write(self, name: str, write: Write) -> _Entry:
         if name not in self or (isinstance(write, Replace) and write.where is None):
             return self._created(name, write)
-        entry, rows = self._tables[name], write.rows
-        _require_same_columns(name, entry, rows.drop(REMOVED))
+        entry, rows = _reconciled(name, self._tables[name], write.rows)
         if len(entry.parts) >= MAX_FOLDERS:
             entry = self._with_part(name, replace(entry, parts=()), self._contents(entry))
         if isinstance(write, Replace):
@@ -198,6 +254,7 @@ class Warehouse:
             rows.schema.jsonValue(),
             partition_by=write.partition_by if isinstance(write, Replace) else (),
             properties={**self.properties(name), **write.properties},
+            bucket_by=write.bucket_by,
         )
         return self._with_part(name, entry, rows)
 
@@ -210,23 +267,49 @@ class Warehouse:
         where: str | None = None,
     ) -> _Entry:
         folder = f"{name}/{self.version + 1:06d}-{uuid4().hex[:12]}"
-        if entry.partition_by:
-            # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *entry.partition_by)
-        rows.write.partitionBy(*entry.partition_by).parquet(f"{self.folder}/{folder}")
         part = _Part(folder=folder, key=list(key), replaces_where=where)
+        layout = list(entry.partition_by)
+        if entry.bucket_by and (count := bucket_count(rows)) > 1:
+            part["buckets"] = count
+            rows = rows.select("*", bucket_of(entry.bucket_key, count))
+            layout.append(BUCKET)
+        if layout:
+            # Gathers small partitions into few files and splits large ones over many tasks.
+            rows = rows.hint("rebalance", *layout)
+        rows.write.partitionBy(*layout).parquet(f"{self.folder}/{folder}")
+        files = self._files(entry, part)
+        if not (is_small(files) or fits_one_task(files)):
+            part["hot_keys"] = key_statistics(files)
         return replace(entry, parts=[*entry.parts, part])
 
-    def _contents(self, entry: _Entry, among: DataFrame | None = None) -> DataFrame:
-        schema = StructType.fromJson(entry.schema)
-        patch_schema = StructType(list(schema)).add(REMOVED, "boolean")
+    def _files(self, entry: _Entry, part: _Part) -> DataFrame:
+        schema = entry.fields
+        if part["key"]:
+            schema.add(REMOVED, "boolean")
+        if "buckets" in part:
+            schema.add(BUCKET, "integer")
+        files = self.spark.read.schema(schema).parquet(f"{self.folder}/{part['folder']}")
+        if "hot_keys" in part:
+            adopt_key_statistics(files, part["hot_keys"])
+        return files
+
+    def _contents(self, entry: _Entry, among: KeySet | None = None) -> DataFrame:
+        asked = set(among.keys.columns) if among else set()
+        finest, buckets = max(part.get("buckets", 1) for part in entry.parts), None
+        if finest > 1 and asked >= set(entry.bucket_by):
+            buckets = buckets_holding(among.keys, entry.bucket_key, finest)
+
+        def keeps_values(part: _Part) -> bool:
+            """Whether the part cannot take a wanted value away from a row, or give it one."""
+            return not part["key"] or asked <= set(part["key"])
 
         def load(part: _Part) -> DataFrame:
-            reader = self.spark.read.schema(patch_schema if part["key"] else schema)
-            rows = reader.parquet(f"{self.folder}/{part['folder']}")
-            if among is None:
-                return rows
-            return rows.join(among, among.columns, "left_semi").select(*rows.columns)
+            rows = self._files(entry, part)
+            if among and keeps_values(part):
+                if buckets is not None and "buckets" in part:
+                    rows = rows.where(in_buckets(buckets, part["buckets"]))
+                rows = among.matching(rows)
+            return rows.drop(BUCKET) if "buckets" in part else rows
 
         first, *later = entry.parts
         rows = load(first)
@@ -238,11 +321,25 @@ class Warehouse:
                 if part["replaces_where"]:
                     rows = delete_where(rows, F.expr(part["replaces_where"]))
                 rows = rows.unionByName(load(part))
+        if not all(map(keeps_values, later)):
+            rows = among.matching(rows)
         # Spark reads partition columns last.
-        return rows.select(*schema.names) if entry.partition_by else rows
+        return rows.select(*entry.fields.names) if entry.partition_by else rows
+
+
+def _hidden_columns(names: Iterable[str]) -> list[str]:
+    return [name for name in names if name.startswith("_") and name != REMOVED]
 
 
-def _require_same_columns(name: str, entry: _Entry, rows: DataFrame) -> None:
-    stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(entry.schema)}
-    if dict(rows.dtypes) != stored:
-        raise ValueError(f"{name} is stored as {stored}, but the new rows are {dict(rows.dtypes)}")
+def _reconciled(name: str, entry: _Entry, rows: DataFrame) -> tuple[_Entry, DataFrame]:
+    """The table and the rows with each other's hidden columns. Any other difference is an error."""
+    schema = entry.fields
+    for column in sorted(set(_hidden_columns(schema.names)) ^ set(_hidden_columns(rows.columns))):
+        if column in schema.names:
+            rows = rows.withColumn(column, F.lit(None).cast(schema[column].dataType))
+        else:
+            schema.add(rows.schema[column])
+    stored = {f.name: f.dataType.simpleString() for f in schema}
+    if (given := dict(rows.drop(REMOVED).dtypes)) != stored:
+        raise ValueError(f"{name} is stored as {stored}, but the new rows are {given}")
+    return replace(entry, schema=schema.jsonValue()), rows

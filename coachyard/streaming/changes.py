@@ -40,7 +40,8 @@ def stream_guarded_ticket_changes(
     tables = open_tables(spark, source)
     warehouse = Warehouse(spark, output)
     never = F.lit(None).cast("struct<changed_at: timestamp_ntz, change_id: bigint>")
-    warehouse.ensure(STREAMED_TICKETS, tables["tickets"].withColumn("last_change", never))
+    untouched = tables["tickets"].withColumn("last_change", never)
+    warehouse.ensure(STREAMED_TICKETS, untouched, bucket_by=TICKETS.key)
     updates = (
         tables.stream("row_changes", files_per_batch)
         .where("target_table = 'tickets' AND op = 'U'")
@@ -51,7 +52,8 @@ def stream_guarded_ticket_changes(
 
     def merge(batch: DataFrame) -> dict[str, Write]:
         latest = latest_rows(batch, TICKETS.key, ["last_change"])
-        changed = updated_rows(warehouse.read(STREAMED_TICKETS), latest, TICKETS.key, is_later)
+        stored = warehouse.read(STREAMED_TICKETS, batch.select(*TICKETS.key))
+        changed = updated_rows(stored, latest, TICKETS.key, is_later)
         return {STREAMED_TICKETS: Upsert(changed, TICKETS.key)}
 
     return (
@@ -82,11 +84,11 @@ def stream_statement_verdicts(
     )
 
     def raise_alerts(batch: DataFrame) -> dict[str, Write]:
-        known = warehouse.read_if_stored(SCREENED_CHANGES)
-        new = so_far = unseen(batch.distinct(), known, "change_id")
-        if known is not None:
-            touched = batch.select(*STATEMENT).distinct()
-            so_far = new.unionByName(lookup(known, touched, STATEMENT, "left_semi"))
+        new = so_far = batch.distinct()
+        if SCREENED_CHANGES in warehouse:
+            known = materialize(warehouse.read(SCREENED_CHANGES, batch.select(*STATEMENT)))
+            new = lookup(new, known.select("change_id"), "change_id", "left_anti")
+            so_far = new.unionByName(known)
         alerts = so_far.groupBy(*STATEMENT).agg(
             F.min("offence").alias("reason"),
             F.count("*").alias("rows_sent"),
@@ -94,7 +96,7 @@ def stream_statement_verdicts(
             F.expr("min(IF(offence IS NULL, NULL, change_id)) AS first_bad_change_id"),
         )
         return {
-            SCREENED_CHANGES: Append(new),
+            SCREENED_CHANGES: Append(new, bucket_by=STATEMENT),
             STATEMENT_ALERTS: Upsert(alerts.where("bad_rows > 0"), STATEMENT),
         }
 
@@ -115,7 +117,7 @@ def stream_bus_audit(
     """
     tables = open_tables(spark, source)
     warehouse = Warehouse(spark, output)
-    entry_key = ["change_id", "column_name"]
+    entry_key = ["change_id", "column_name", "bus_id"]
     changes = (
         tables.stream("row_changes", files_per_batch)
         .where("target_table = 'buses' AND bus_id IS NOT NULL")
@@ -126,7 +128,8 @@ def stream_bus_audit(
         images = change_images(tables["buses"], history, BUSES)
         logged = images.where((F.col("op") != "U") | really_changed(BUSES))
         return per_column(logged, BUSES).selectExpr(
-            *entry_key,
+            "change_id",
+            "column_name",
             "op AS audit_type",
             "bus_id",
             "old_value",
@@ -138,9 +141,12 @@ def stream_bus_audit(
     def audit(batch: DataFrame) -> dict[str, Write]:
         if BUS_CHANGES not in warehouse:
             new = batch.distinct()
-            return {BUS_CHANGES: Append(new), BUS_TRAIL: Upsert(entries(new), entry_key)}
+            return {
+                BUS_CHANGES: Append(new, bucket_by=BUSES.key),
+                BUS_TRAIL: Upsert(entries(new), entry_key, bucket_by=BUSES.key),
+            }
 
-        known = warehouse.read(BUS_CHANGES)
+        known = materialize(warehouse.read(BUS_CHANGES, batch.select("bus_id")))
         new = materialize(unseen(batch.distinct(), known, "change_id"))
         touched = new.groupBy("bus_id").agg(F.min("changed_at").alias("since"))
 
@@ -150,7 +156,8 @@ def stream_bus_audit(
 
         history = new.unionByName(lookup(known, touched, "bus_id", "left_semi"))
         fresh = materialize(affected(entries(history)))
-        stale = affected(warehouse.read(BUS_TRAIL)).join(fresh, entry_key, "left_anti")
+        trail = warehouse.read(BUS_TRAIL, new.select("bus_id"))
+        stale = affected(trail).join(fresh, entry_key, "left_anti")
         patch = fresh.withColumn(REMOVED, F.lit(False)).unionByName(
             stale.withColumn(REMOVED, F.lit(True))
         )

@@ -58,10 +58,12 @@ def stream_trip_load(
     warehouse = Warehouse(spark, output)
     buses = capacities(tables).where("capacity > 0")
     seats = lookup(tables["trips"], buses, "bus_id", "inner").select("trip_id", "capacity")
-    warehouse.ensure(TRIP_LOAD, _with_load_state(seats.selectExpr("*", "0L AS tickets_sold")))
+    empty = _with_load_state(seats.selectExpr("*", "0L AS tickets_sold"))
+    warehouse.ensure(TRIP_LOAD, empty, bucket_by=["trip_id"])
 
     def update(counts: DataFrame) -> dict[str, Write]:
-        loads = warehouse.read(TRIP_LOAD).select(*seats.columns).join(counts, "trip_id")
+        trips = warehouse.read(TRIP_LOAD, counts.select("trip_id"))
+        loads = trips.select(*seats.columns).join(counts, "trip_id")
         return {TRIP_LOAD: Upsert(_with_load_state(loads), ["trip_id"])}
 
     sold = tickets_per_trip(tables.stream("tickets", files_per_batch))
@@ -117,9 +119,10 @@ def _match_payments(warehouse: Warehouse, hours_to_pay: int, batch: DataFrame) -
     """Match a batch's tickets and payments with each other and with those still waiting.
 
     A row enters its table if it is new and stays unmatched, and leaves if it is old and is matched.
-    Only the waiting rows of the batch's own tickets take part, however long the backlog is.
+    Both backlogs are bucketed by ticket, so a batch reads only the buckets of its own tickets.
     """
-    named = materialize(batch.select("ticket_id").distinct())
+    ticket = ["ticket_id"]
+    named = materialize(batch.select(*ticket).distinct())
 
     def with_waiting(rows: DataFrame, name: str) -> DataFrame:
         rows = rows.selectExpr("*", "TRUE AS is_new")
@@ -142,6 +145,6 @@ def _match_payments(warehouse: Warehouse, hours_to_pay: int, batch: DataFrame) -
     )
     unpaid = patch(tickets.join(settled, "ticket_id", "left"), "paid")
     return {
-        UNPAID_TICKETS: Upsert(unpaid, ["ticket_id"]),
-        EARLY_PAYMENTS: Upsert(patch(met, "purchased_at").distinct(), payment),
+        UNPAID_TICKETS: Upsert(unpaid, ticket, bucket_by=ticket),
+        EARLY_PAYMENTS: Upsert(patch(met, "purchased_at").distinct(), payment, bucket_by=ticket),
     }

@@ -73,6 +73,40 @@ def test_one_partition_can_be_replaced_alone(spark, output, pairs, stored):
     assert stored("t") == {2: "y", 3: None, 4: "x"}
 
 
+def test_a_patch_can_hold_several_rows_of_a_key(spark, output, pairs):
+    warehouse = Warehouse(spark, output)
+    for rows in ([(1, "a"), (2, "a")], [(1, "b"), (1, "b"), (1, "c")], [(2, "d")]):
+        warehouse.commit({"t": Upsert(pairs(*rows), ["id"])})
+    assert bag(warehouse.read("t")) == {(1, "b"): 2, (1, "c"): 1, (2, "d"): 1}
+
+
+def test_steps_are_published_together_or_not_at_all(spark, output, pairs, stored):
+    warehouse = Warehouse(spark, output)
+    warehouse.store("t", pairs((1, "first")))
+    warehouse.store("t", pairs((2, "second")))
+
+    def steps():
+        with warehouse.as_one_commit():
+            warehouse.revert(["t"], version=1)
+            warehouse.commit({"t": Append(warehouse.read("t").selectExpr("-id AS id", "value"))})
+            assert stored("t") == {2: "second"}
+
+    with stopping_before_commit():
+        steps()
+    assert tuples(warehouse.read("t")) == [(2, "second")]
+    steps()
+    assert (stored("t"), warehouse.version) == ({1: "first", -1: "first"}, 3)
+
+
+def test_hidden_columns_are_read_on_request_and_need_not_be_written(spark, output, pairs, stored):
+    warehouse = Warehouse(spark, output)
+    marked = pairs((2, "b")).selectExpr("*", "7 AS _mark")
+    for rows in (pairs((1, "a")), marked, pairs((3, "c"))):
+        warehouse.commit({"t": Append(rows)})
+    assert stored("t") == {1: "a", 2: "b", 3: "c"}
+    assert dict(tuples(warehouse.read("t", hidden=True).drop("value"))) == {1: None, 2: 7, 3: None}
+
+
 def test_rows_of_another_shape_are_refused(spark, output, pairs):
     warehouse = Warehouse(spark, output)
     warehouse.store("t", pairs())
