@@ -15,6 +15,8 @@ from coachyard.operators.sizing import measured
 from coachyard.operators.validation import any_sql
 
 STATEMENT = ("statement_id", "target_table")
+# The offence of a row that breaks a constraint, though no guard objects to it.
+CONSTRAINT = "constraint"
 
 
 def offence(guards: Sequence[Guard]) -> Column:
@@ -29,7 +31,7 @@ def offence(guards: Sequence[Guard]) -> Column:
 
 def message(guards: Sequence[Guard]) -> Column:
     """In words, why a statement has a ``reason`` or some ``prices_kept``."""
-    objected = F.expr("reason IS NOT NULL OR prices_kept > 0")
+    objected = F.expr(f"reason <> '{CONSTRAINT}' OR prices_kept > 0")
     messages = [
         F.when(objected & (F.col("target_table") == guard.table.name), guard.message)
         for guard in guards
@@ -39,11 +41,11 @@ def message(guards: Sequence[Guard]) -> Column:
 
 
 def with_reasons(changes: DataFrame) -> DataFrame:
-    """Add the ``reason`` for which each row's statement is rejected: its least ``offence``."""
+    """Add the ``reason`` for which each row's statement is rejected: a guard's offence, if any."""
     rejected = (
         changes.where(F.isnotnull("offence"))
         .groupBy(*STATEMENT)
-        .agg(F.min("offence").alias("reason"))
+        .agg(F.min_by("offence", F.col("offence") == CONSTRAINT).alias("reason"))
     )
     return lookup(changes, measured(rejected), STATEMENT)
 

@@ -1,28 +1,38 @@
-"""Letting the reporting constraints and defaults bind the writes that the change feed asks for."""
+"""Letting the reporting constraints and defaults bind the writes that the change feed asks for.
+
+The unique rules keep their state in ``unique_claims``: each value's first claim and first rival,
+bucketed by value. It is built from the tables once. A delivery then reads and writes only the part
+for its own values, so neither the tables nor the earlier changes are shuffled again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.catalog.feeds import CHANGEABLE
-from coachyard.catalog.guards import Guard
-from coachyard.catalog.reporting import CONSTRAINTS, TICKETS
+from coachyard.catalog.guards import FROZEN_PRICE, NAME_LENGTH, READ_ONLY_BUSES, Guard
+from coachyard.catalog.reporting import CONSTRAINTS, TICKETS, TRIPS
 from coachyard.catalog.rules import Check, Unique
+from coachyard.operators.claims import beaten_by, leading_claims
 from coachyard.operators.conform import Stamp
-from coachyard.operators.guarding import STATEMENT
+from coachyard.operators.guarding import CONSTRAINT, STATEMENT
 from coachyard.operators.joins import lookup, narrowed, unseen
 from coachyard.operators.mutations import REMOVED, latest_rows, union_all
-from coachyard.operators.validation import (
-    beaten_claims,
-    comparable_sql,
-    names_where,
-    with_failed_rules,
+from coachyard.operators.validation import comparable_sql, names_where, with_failed_rules
+from coachyard.plans.journal import (
+    CHANGED_ROW,
+    STATEMENT_VERDICTS,
+    ChangeLog,
+    claim_feed,
+    judged_by,
+    stage_changes,
 )
-from coachyard.plans.journal import STATEMENT_VERDICTS, claim_feed, judged_by, stage_changes
 from coachyard.policy import BUSINESS_DATE
 from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, Tables, open_tables
@@ -30,8 +40,14 @@ from coachyard.sources.warehouse import PROGRESS, Append, Upsert, Warehouse, Wri
 
 INSERT_LOG = "ticket_insert_log"
 INSERT_QUARANTINE = "ticket_insert_quarantine"
+UNIQUE_CLAIMS = "unique_claims"
 
-_GUARDS = [Guard("constraints", table) for table in CHANGEABLE]
+_CONSTRAINTS_ALONE = [Guard("constraints", table) for table in CHANGEABLE]
+# The constraint on trip dates is tested before their guard, and refuses the same statements.
+_WITH_GUARDS = [
+    replace(guard, name="guards_and_constraints")
+    for guard in (FROZEN_PRICE, Guard("trip_dates", TRIPS), READ_ONLY_BUSES, NAME_LENGTH)
+]
 _RULES = {
     number: (table, rule)
     for number, (table, rule) in enumerate(CONSTRAINTS, start=1)
@@ -47,51 +63,151 @@ def enforce_reporting_constraints(
     Every inserted or updated row is tested, whether or not it would apply; stored rows are not.
     A unique value is taken if the source's table, or any earlier such row, holds it under another
     key. Inserts that are delivered without a column get its default. ``broken_rules`` has the
-    numbers of :func:`~coachyard.plans.cleaning.add_reporting_constraints`, and so has the
-    ``offence`` of each row in ``rejected_changes``.
+    numbers of :func:`~coachyard.plans.cleaning.add_reporting_constraints`, here for a statement
+    and in ``rejected_changes`` for each of its rows.
     """
-    tables = open_tables(spark, source)
-    warehouse = Warehouse(spark, output)
-    changes = tables.changes_to(*CHANGEABLE, defaults=Stamp(today))
-    judge = partial(_with_broken_rules, tables, today)
-    stage_changes(tables, warehouse, _GUARDS, changes, judge).commit()
-    numbers = "flatten(transform(offences, rules -> CAST(split(rules, ',') AS array<int>)))"
-    return judged_by(warehouse, STATEMENT_VERDICTS, _GUARDS).selectExpr(
+    return _apply(spark, source, output, _CONSTRAINTS_ALONE, today).selectExpr(
         *STATEMENT,
         "rows_sent",
         "bad_rows",
-        f"array_join(sort_array(array_distinct({numbers})), ',') AS broken_rules",
+        "array_join(broken_rules, ',') AS broken_rules",
         "accepted",
         "rows_applied",
     )
 
 
-def _with_broken_rules(tables: Tables, today: date, changes: DataFrame) -> DataFrame:
-    written = "op IN ('I', 'U')"
-    claims, held, broken = [], [], {}
-    for number, (table, rule) in _RULES.items():
-        on_table = f"{written} AND target_table = '{table.name}'"
-        if isinstance(rule, Check):
-            broken[str(number)] = f"{on_table} AND {rule.broken_sql(today)}"
-        elif isinstance(rule, Unique):
-            broken[str(number)] = f"array_contains(taken, {number})"
-            value = f"array({', '.join(comparable_sql(table, rule.columns))})"
-            claim = [
-                f"struct({number} AS rule, {value} AS parts) AS value",
-                f"{table.id_column} AS owner",
-            ]
-            turn = "struct(changed_at, change_id) AS turn"
-            claims.append(changes.where(on_table).selectExpr(*claim, turn))
-            held.append(tables[table.name].selectExpr(*claim))
+def apply_guards_and_constraints(
+    spark: SparkSession, source: Source, output: str | None = None, today: date = BUSINESS_DATE
+) -> DataFrame:
+    """Apply the feed with the guards and the constraints binding the same writes.
+
+    A statement's ``verdict`` is the first that applies: ``read_only`` (it changes buses),
+    ``first_name`` (one is too long), ``constraint`` (as :func:`enforce_reporting_constraints`
+    judges it, which covers trip dates), or else ``accepted``. An update keeps the ticket's price,
+    so the price that it sends breaks no rule. Rejected rows are kept in ``rejected_changes``.
+    """
+    return _apply(spark, source, output, _WITH_GUARDS, today).selectExpr(
+        *STATEMENT,
+        "coalesce(reason, 'accepted') AS verdict",
+        f"IF(reason = '{CONSTRAINT}', array_join(broken_rules, ','), '') AS broken_rules",
+        "rows_sent",
+        "rows_applied",
+        "prices_kept",
+    )
+
+
+def contested_unique_values(spark: SparkSession, source: Source) -> DataFrame:
+    """Emails and licence plates that several keys hold or have asked for, with the first two.
+
+    This tells the desk whose ``value`` stands in the way when a write is refused as a duplicate.
+    A key's change is null if the table held the value from the start; of several such keys the
+    lowest come first. A warehouse under the constraints answers from their state alone.
+    """
+    tables = open_tables(spark, source)
+    if tables.is_stored(UNIQUE_CLAIMS):
+        leading = tables[UNIQUE_CLAIMS]
+    else:
+        leading = leading_claims(_claims(tables.changes_to(*CHANGEABLE)).union(_holders(tables)))
+    return (
+        leading.groupBy("value")
+        .agg(F.expr("sort_array(collect_list(struct(turn, owner))) AS leaders"))
+        .where("size(leaders) = 2")
+        .selectExpr(
+            "value.target_table AS table_name",
+            "value.rule AS rule_no",
+            "value.parts[0] AS value",
+            "leaders[0].owner AS first_id",
+            "leaders[0].turn.change_id AS first_change_id",
+            "leaders[1].owner AS rival_id",
+            "leaders[1].turn.change_id AS rival_change_id",
+        )
+    )
+
+
+def _apply(
+    spark: SparkSession, source: Source, output: str | None, guards: Sequence[Guard], today: date
+) -> DataFrame:
+    tables, warehouse = open_tables(spark, source), Warehouse(spark, output)
+    changes = tables.changes_to(*CHANGEABLE, defaults=Stamp(today))
+    constraints = partial(_test_constraints, tables, warehouse, guards, today)
+    stage_changes(tables, warehouse, guards, changes, constraints).commit()
+    return judged_by(warehouse, STATEMENT_VERDICTS, guards)
+
+
+def _test_constraints(
+    tables: Tables,
+    warehouse: Warehouse,
+    guards: Sequence[Guard],
+    today: date,
+    new: DataFrame,
+    log: ChangeLog | None,
+) -> tuple[DataFrame, Mapping[str, Write]]:
+    """Add ``broken_rules`` to the new changes, and to logged ones that lose a value to them."""
+    claims = materialize(_claims(new))
+    rows = new.withColumn("broken_rules", F.lit(None).cast("array<int>"))
+    if UNIQUE_CLAIMS in warehouse:
+        before = materialize(warehouse.read(UNIQUE_CLAIMS, claims.select("value")))
+        leading = materialize(leading_claims(before.union(claims)))
+        # A logged claim can only be beaten anew by a claim that has just become a leading one.
+        shaken = lookup(before, leading.exceptAll(before).select("value"), "value", "left_semi")
+        owners = shaken.selectExpr("owner AS row_id", "value.target_table")
+        suspects = materialize(log.sharing(CHANGED_ROW, owners))
+        rows = rows.unionByName(suspects, allowMissingColumns=True)
+        claims = claims.union(_claims(suspects))
+    else:
+        leading = materialize(leading_claims(claims.union(_holders(tables))))
     taken = (
-        beaten_claims(union_all(claims), union_all(held))
+        beaten_by(claims, narrowed(leading, claims, "value"))
         .groupBy("turn.change_id")
         .agg(F.collect_set("value.rule").alias("taken"))
     )
-    return (
-        lookup(changes, materialize(taken), "change_id")
-        .withColumn("offence", F.nullif(F.array_join(names_where(broken), ","), F.lit("")))
-        .drop("taken")
+    tested = (
+        lookup(rows, materialize(taken), "change_id")
+        .withColumn("found", _broken_rules(guards, today))
+        .where("broken_rules IS NULL OR found <> broken_rules")
+        .withColumn("broken_rules", F.col("found"))
+    )
+    state = Upsert(leading, ["value"], properties=PROGRESS, bucket_by=["value"])
+    return tested.drop("taken", "found"), {UNIQUE_CLAIMS: state}
+
+
+def _broken_rules(guards: Sequence[Guard], today: date) -> Column:
+    """The checks that a change breaks, and the unique rules that it breaks now or did before."""
+    frozen = {guard.table: set(guard.frozen) for guard in guards}
+    broken = {}
+    for number, (table, rule) in _RULES.items():
+        if isinstance(rule, Check):
+            ops = "'I'" if frozen[table].issuperset(rule.columns) else "'I', 'U'"
+            condition = f"op IN ({ops}) AND target_table = '{table.name}'"
+            broken[str(number)] = f"{condition} AND {rule.broken_sql(today)}"
+        else:
+            held = f"array_contains(broken_rules, {number})"
+            broken[str(number)] = f"array_contains(taken, {number}) OR {held}"
+    return names_where(broken).cast("array<int>")
+
+
+def _claims(changes: DataFrame) -> DataFrame:
+    written = changes.where(F.col("op").isin("I", "U"))
+    return _per_unique_rule(
+        lambda name: written.where(F.col("target_table") == name), "struct(changed_at, change_id)"
+    )
+
+
+def _holders(tables: Tables) -> DataFrame:
+    never = "CAST(NULL AS struct<changed_at: timestamp_ntz, change_id: bigint>)"
+    return _per_unique_rule(lambda name: tables[name], never)
+
+
+def _per_unique_rule(rows_of: Callable[[str], DataFrame], turn: str) -> DataFrame:
+    return union_all(
+        rows_of(table.name).selectExpr(
+            f"struct('{table.name}' AS target_table, {number} AS rule,"
+            f" array({', '.join(comparable_sql(table, rule.columns))}) AS parts) AS value",
+            f"{table.id_column} AS owner",
+            f"{turn} AS turn",
+        )
+        for number, (table, rule) in _RULES.items()
+        if isinstance(rule, Unique)
     )
 
 

@@ -1,8 +1,9 @@
 """The journal behind the change jobs, which makes their result independent of how a feed arrives.
 
 ``change_log`` keeps every change that a guard has judged, with the row that it replaced. A new
-delivery is judged together with that log. Where it brings a change that belongs earlier, or gets an
-applied statement rejected, the keys concerned are wound back to that moment and played again.
+delivery is judged together with the logged rows of its own statements. Where it brings a change that
+belongs earlier, or gets an applied statement rejected, the keys concerned are wound back to that
+moment and played again. No other part of the log is shuffled.
 
 ``statement_verdicts`` sums the log up, and ``rejected_changes`` keeps the rows of rejected
 statements whole. All three have a ``guard`` column, so what one refuses stays open to another.
@@ -10,7 +11,7 @@ statements whole. All three have a ``guard`` column, so what one refuses stays o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +20,17 @@ from pyspark.sql import functions as F
 from coachyard.catalog.feeds import CHANGEABLE, ROW_CHANGES
 from coachyard.catalog.guards import Guard
 from coachyard.catalog.table import Table
-from coachyard.operators.guarding import STATEMENT, guarded_images, message, offence, with_reasons
-from coachyard.operators.joins import lookup, narrowed, unseen
+from coachyard.operators.guarding import (
+    CONSTRAINT,
+    STATEMENT,
+    guarded_images,
+    message,
+    offence,
+    with_reasons,
+)
+from coachyard.operators.joins import lookup, unseen
 from coachyard.operators.mutations import apply_patch, union_all, without_repeats
 from coachyard.operators.replay import CHANGE_ORDER, net_patch
-from coachyard.operators.sizing import measured
 from coachyard.scratch import materialize, materialize_bulk
 from coachyard.session import map_concurrently
 from coachyard.sources.tables import Tables
@@ -33,10 +40,11 @@ CHANGE_LOG = "change_log"
 STATEMENT_VERDICTS = "statement_verdicts"
 REJECTED_CHANGES = "rejected_changes"
 
-# Adds `offence` to changes: why each one, by itself, gets its statement rejected, or null.
-Judge = Callable[[DataFrame], DataFrame]
+CHANGED_ROW = ("row_id", "target_table")
 
-_JUDGED = ["guard", *ROW_CHANGES.columns, "row_id", "offence", "reason"]
+_JUDGED = ["guard", *ROW_CHANGES.columns, "row_id", "broken_rules", "offence", "reason"]
+# A change's id settles the rest. With them in its key, the log can be read by statement or by row.
+_LOG_KEY = ["guard", "change_id", *STATEMENT, "row_id"]
 _REPLACED = {table.name: f"replaced_{table.name}" for table in CHANGEABLE}
 _WHEN = f"struct({', '.join(CHANGE_ORDER)})"
 _VERDICT = (
@@ -44,7 +52,7 @@ _VERDICT = (
     "min(reason) AS reason",
     "count(*) AS rows_sent",
     "count(offence) AS bad_rows",
-    "sort_array(collect_set(offence)) AS offences",
+    "sort_array(array_distinct(flatten(collect_set(broken_rules)))) AS broken_rules",
     "count_if(op = 'I') AS inserts",
     "count_if(op = 'U') AS updates",
     "count_if(op = 'D') AS deletes",
@@ -57,6 +65,23 @@ class FeedConflict(RuntimeError):
     """Two jobs would apply the same changes to one stored table under different rules."""
 
 
+@dataclass(frozen=True)
+class ChangeLog:
+    """The changes that some guards have judged so far."""
+
+    warehouse: Warehouse
+    guards: Sequence[Guard]
+
+    def sharing(self, columns: Sequence[str], rows: DataFrame) -> DataFrame:
+        """The logged changes with the same ``STATEMENT`` or ``CHANGED_ROW`` as one of ``rows``."""
+        return judged_by(self.warehouse, CHANGE_LOG, self.guards, rows.select(*columns))
+
+
+# Adds `broken_rules` to new changes, and to the logged ones that break more rules because of them.
+# Also gives the writes that keep its own state.
+Constraints = Callable[[DataFrame, ChangeLog | None], tuple[DataFrame, Mapping[str, Write]]]
+
+
 @dataclass
 class StagedChanges:
     """What a delivery amounts to. A job can add writes of its own before it commits them.
@@ -93,9 +118,15 @@ def claim_feed(warehouse: Warehouse, table: str, rules: str) -> dict[str, str]:
     return {feed_mark(table): rules}
 
 
-def judged_by(warehouse: Warehouse, name: str, guards: Sequence[Guard]) -> DataFrame:
+def judged_by(
+    warehouse: Warehouse, name: str, guards: Sequence[Guard], among: DataFrame | None = None
+) -> DataFrame:
     """The part of one of the journal's tables that belongs to these guards."""
-    return warehouse.read(name).where(F.col("guard") == _guard_name(guards))
+    return warehouse.read(name, among).where(F.col("guard") == _guard_name(guards))
+
+
+def _unconstrained(new: DataFrame, log: ChangeLog | None) -> tuple[DataFrame, Mapping[str, Write]]:
+    return new.withColumn("broken_rules", F.array().cast("array<int>")), {}
 
 
 def stage_changes(
@@ -103,13 +134,13 @@ def stage_changes(
     warehouse: Warehouse,
     guards: Sequence[Guard],
     changes: DataFrame | None = None,
-    judge: Judge | None = None,
+    constraints: Constraints = _unconstrained,
 ) -> StagedChanges:
     """Judge and play ``changes``, by default the whole feed, without committing them.
 
     They apply to the warehouse's version of a table if it has one, and then only the rows that
-    change are written. Otherwise they apply to the source's, which is written in full. ``judge``
-    can replace the guards' own conditions.
+    change are written. Otherwise they apply to the source's, which is written in full. Any
+    ``constraints`` bind the same changes as the guards do.
     """
     writers = [guard for guard in guards if not guard.read_only]
     marks = {}
@@ -118,13 +149,15 @@ def stage_changes(
     if changes is None:
         changes = tables.changes_to(*[guard.table for guard in guards])
     changes = changes.withColumn("guard", _guard_name(guards))
-    judge = judge or (lambda rows: rows.withColumn("offence", offence(guards)))
-    log = judged_by(warehouse, CHANGE_LOG, guards) if CHANGE_LOG in warehouse else None
+    log = ChangeLog(warehouse, guards) if CHANGE_LOG in warehouse else None
+    tested, state = constraints(changes if log is None else _not_logged(changes, log), log)
+    broken = F.when(F.size("broken_rules") > 0, CONSTRAINT)
+    tested = tested.withColumn("offence", F.coalesce(offence(guards), broken))
     if log is None:
-        judged = without_repeats(with_reasons(judge(changes)), "change_id")
+        judged = without_repeats(with_reasons(tested), "change_id")
     else:
-        judged = _with_later_changes(_revised(changes, log, judge), log)
-    staged = StagedChanges(warehouse, materialize_bulk(judged), marks)
+        judged = _with_later_changes(_revised(tested, log), log)
+    staged = StagedChanges(warehouse, materialize_bulk(judged), marks, writes=dict(state))
     current = tables.updated_by(warehouse)
 
     def play(guard: Guard) -> None:
@@ -133,7 +166,8 @@ def stage_changes(
             images = materialize(guarded_images(stored, staged.judged, guard))
             patch = net_patch(images, table)
         else:
-            images, patch = _replayed(stored, staged.judged, guard)
+            keys = staged.judged.where(F.col("target_table") == table.name).select(*table.key)
+            images, patch = _replayed(materialize(current.among(table.name, keys)), staged, guard)
         result = apply_patch(stored, patch, table.key)
         staged.images[table.name], staged.patches[table.name] = images, patch
         staged.results[table.name] = result
@@ -151,37 +185,40 @@ def _guard_name(guards: Sequence[Guard]) -> Column:
     return F.expr(f"CASE target_table {names} END")
 
 
-def _revised(changes: DataFrame, log: DataFrame, judge: Judge) -> DataFrame:
-    """The new changes, and the logged ones whose verdict they alter. No offence is ever lifted."""
-    new = materialize_bulk(without_repeats(unseen(changes, log, "change_id"), "change_id"))
-    earlier = log.withColumnsRenamed({"offence": "logged_offence", "reason": "logged_reason"})
-    known = judge(new.unionByName(earlier, allowMissingColumns=True))
-    return materialize_bulk(
-        with_reasons(known.withColumn("offence", F.coalesce("offence", "logged_offence")))
-        .where("applied IS NULL OR NOT (offence <=> logged_offence AND reason <=> logged_reason)")
-        .select(*log.columns)
-    )
+def _not_logged(changes: DataFrame, log: ChangeLog) -> DataFrame:
+    logged = materialize(log.sharing(STATEMENT, changes).select("change_id"))
+    new = lookup(changes, logged, "change_id", "left_anti")
+    return materialize_bulk(without_repeats(new, "change_id"))
+
+
+def _revised(tested: DataFrame, log: ChangeLog) -> DataFrame:
+    """The tested changes, and the logged ones whose verdict they alter. No offence is lifted."""
+    tested = materialize_bulk(tested.drop("reason").withColumn("is_tested", F.lit(True)))
+    mates = log.sharing(STATEMENT, tested).join(tested, "change_id", "left_anti")
+    earlier = mates.withColumnRenamed("reason", "logged_reason")
+    statements = materialize_bulk(tested.unionByName(earlier, allowMissingColumns=True))
+    altered = with_reasons(statements).where("is_tested OR NOT reason <=> logged_reason")
+    return altered.select(*mates.columns)
 
 
-def _with_later_changes(revised: DataFrame, log: DataFrame) -> DataFrame:
+def _with_later_changes(revised: DataFrame, log: ChangeLog) -> DataFrame:
     """Add the logged changes that follow, on the same key, one that may start or cease to apply."""
-    row = ["target_table", "row_id"]
-    since = (
-        revised.where("reason IS NULL OR applied")
-        .groupBy(*row)
+    since = materialize(
+        revised.where("row_id IS NOT NULL AND (reason IS NULL OR applied)")
+        .groupBy(*CHANGED_ROW)
         .agg(F.expr(f"min({_WHEN}) AS since"))
     )
-    later = lookup(log.where("reason IS NULL"), measured(since), row, "inner")
-    later = later.where(f"{_WHEN} > since").join(revised, "change_id", "left_anti")
-    return revised.unionByName(later.drop("since"))
+    accepted = log.sharing(CHANGED_ROW, since).where("reason IS NULL")
+    later = lookup(accepted, since, CHANGED_ROW, "inner").where(f"{_WHEN} > since")
+    return revised.unionByName(later.join(revised, "change_id", "left_anti").drop("since"))
 
 
-def _replayed(stored: DataFrame, judged: DataFrame, guard: Guard) -> tuple[DataFrame, DataFrame]:
+def _replayed(stored: DataFrame, staged: StagedChanges, guard: Guard) -> tuple[DataFrame, DataFrame]:
     """The images and the patch of changes of which some have been applied before.
 
     A row that another job has deleted since its last change stays deleted.
     """
-    table, key = guard.table, guard.table.id_column
+    table, key, judged = guard.table, guard.table.id_column, staged.judged
     undone = materialize(
         judged.where(f"target_table = '{table.name}' AND applied")
         .groupBy(key)
@@ -199,18 +236,17 @@ def _replayed(stored: DataFrame, judged: DataFrame, guard: Guard) -> tuple[DataF
 
 
 def _journal_writes(
-    staged: StagedChanges, log: DataFrame | None, guards: Sequence[Guard]
+    staged: StagedChanges, log: ChangeLog | None, guards: Sequence[Guard]
 ) -> dict[str, Write]:
     judged = staged.judged.select(*_JUDGED)
     entries = so_far = _log_entries(judged, staged.images)
     if log is not None:
-        statements = judged.select(*STATEMENT).distinct()
-        mates = lookup(narrowed(log, judged, "statement_id"), statements, STATEMENT, "left_semi")
+        mates = log.sharing(STATEMENT, judged)
         so_far = entries.unionByName(mates.join(judged, "change_id", "left_anti"))
     statement, change = ["guard", *STATEMENT], ["guard", "change_id"]
     verdicts = so_far.groupBy(*statement).agg(*map(F.expr, _VERDICT))
     return {
-        CHANGE_LOG: Upsert(entries, change, properties=PROGRESS),
+        CHANGE_LOG: Upsert(entries, _LOG_KEY, properties=PROGRESS, bucket_by=STATEMENT),
         STATEMENT_VERDICTS: Upsert(
             verdicts.withColumn("message", message(guards)), statement, properties=PROGRESS
         ),
