@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from coachyard.catalog.reporting import AUDIT_LOG
 from coachyard.catalog.table import Table
 from coachyard.operators.identity import last_issued, with_identity
+from coachyard.operators.mutations import latest_rows
+from coachyard.operators.replay import ABOUT_CHANGE
 from coachyard.operators.validation import any_sql
 
 AUDIT_TYPES = "IUD"
@@ -53,25 +55,32 @@ def audit_entries(images: DataFrame, table: Table, types: str = AUDIT_TYPES) ->
     )
 
 
-def audit_rows(
-    images: DataFrame, table: Table, log: DataFrame | None = None, types: str = AUDIT_TYPES
-) -> DataFrame:
-    """New rows for the audit log, with ids that continue those of ``log`` without a gap.
+def audit_history(images: DataFrame, table: Table, types: str = AUDIT_TYPES) -> DataFrame:
+    """One row per entry, with the change behind it and the whole row ``before`` and ``after``."""
+    entries = audit_entries(images, table, types)
+    return entries.select(*ABOUT_CHANGE, table.id_column, "audit_type", "before", "after")
+
+
+def standing_entries(history: DataFrame) -> DataFrame:
+    """The entries whose last word in the history, by ``revision``, is not a retraction."""
+    last = latest_rows(history, ["change_id", "audit_type"], ["revision", "stands"])
+    return last.where("stands").drop("revision", "stands")
+
+
+def audit_rows(entries: DataFrame, table: Table, earlier: DataFrame | None = None) -> DataFrame:
+    """The entries as rows of the audit log, with ids that continue ``earlier`` without a gap.
 
     Entries are numbered before they are spread into one row per column, which sorts far less.
-    Each row also names the ``change_id`` behind it.
     """
-    entries = audit_entries(images, table, types).withColumn(
-        "type_no", F.expr(f"instr('{AUDIT_TYPES}', audit_type)")
-    )
+    entries = entries.withColumn("type_no", F.expr(f"instr('{AUDIT_TYPES}', audit_type)"))
     order = ["changed_at", "statement_id", "type_no", "change_id"]
     offset = F.expr(f"(entry_no - 1) * {len(table.columns)} + column_no")
     rows = per_column(with_identity(entries, "entry_no", order), table).withColumns(
         {
-            "audit_id": last_issued(log, "audit_id") + offset,
+            "audit_id": last_issued(earlier, "audit_id") + offset,
             "table_name": F.lit(table.name),
             "key_value": F.col(table.id_column),
             "audit_date": F.col("changed_at"),
         }
     )
-    return rows.select(*[F.col(f.name).cast(f.type) for f in AUDIT_LOG.fields], "change_id")
+    return rows.select(*[F.col(field.name).cast(field.type) for field in AUDIT_LOG.fields])

@@ -19,17 +19,22 @@ from coachyard.catalog.guards import (
     Guard,
 )
 from coachyard.catalog.reporting import AUDIT_LOG, BUSES, CUSTOMERS, TRIPS
-from coachyard.operators.audit import AUDIT_TYPES, audit_rows
+from coachyard.operators.audit import AUDIT_TYPES, audit_history, audit_rows, standing_entries
 from coachyard.operators.guarding import STATEMENT, guarded_images, judge_statements
-from coachyard.operators.joins import lookup
 from coachyard.operators.mutations import without_repeats
 from coachyard.operators.replay import change_images, row_versions
-from coachyard.plans.journal import CHANGE_LOG, STATEMENT_VERDICTS, judged_by, stage_changes
+from coachyard.plans.journal import (
+    CHANGE_LOG,
+    STATEMENT_VERDICTS,
+    StagedChanges,
+    judged_by,
+    stage_changes,
+)
 from coachyard.scratch import materialize
 from coachyard.sources.tables import Source, open_tables
-from coachyard.sources.warehouse import Append, Upsert, Warehouse
+from coachyard.sources.warehouse import Append, Replace, Warehouse
 
-AUDIT_RETRACTIONS = "audit_retractions"
+AUDIT_HISTORY = "audit_history"
 CUSTOMER_HISTORY = "customer_history"
 
 
@@ -91,30 +96,40 @@ def bus_audit_log(
 ) -> DataFrame:
     """Apply changes to buses with their guard off, logging every column of every changed row.
 
-    The log is only ever appended to, in the same commit as the buses themselves. If a late change
-    alters what logged ones did, their corrected entries are appended, and the ids of the entries
-    that no longer hold go to ``audit_retractions``.
+    ``audit_history`` is only ever appended to, in the same commit as the buses themselves. If a
+    late change alters what logged ones did, it gets their retractions and their corrected entries.
+    ``audit_log`` serves the entries that stand, numbered in order of time. It is rewritten from a
+    delivery's earliest entry on, so it is the same however the feed was split.
     """
     warehouse = Warehouse(spark, output)
     staged = stage_changes(open_tables(spark, source), warehouse, [UNGUARDED_BUSES])
-    images, log = staged.images["buses"], warehouse.read_if_stored(AUDIT_LOG.name)
-    if log is not None and CHANGE_LOG in warehouse:
-        images, retracted = _audit_corrections(staged.judged, images, log)
-        staged.writes[AUDIT_RETRACTIONS] = Upsert(retracted, ["audit_id"])
-    staged.commit(**{AUDIT_LOG.name: Append(audit_rows(images, BUSES, log, types))})
-    return warehouse.read(AUDIT_LOG.name).select(*AUDIT_LOG.columns)
-
-
-def _audit_corrections(
-    judged: DataFrame, images: DataFrame, log: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The images that are not in the log as they now are, and the entries that no longer hold."""
-    logged = judged.where("applied").selectExpr("change_id", "replaced_buses AS logged")
-    confirmed = images.join(logged, "change_id").where("before <=> logged").select("change_id")
-    confirmed = materialize(confirmed)
-    stale = materialize(logged.join(confirmed, "change_id", "left_anti").select("change_id"))
-    retracted = lookup(log, stale, "change_id", "left_semi").select("audit_id")
-    return images.join(confirmed, "change_id", "left_anti"), retracted
+    news = audit_history(staged.images["buses"], BUSES, types).withColumn("stands", F.lit(True))
+    revision = F.lit(warehouse.version + 1)
+    if AUDIT_HISTORY not in warehouse:
+        news = news.withColumn("revision", revision)
+        served = Replace(audit_rows(news, BUSES))
+    else:
+        news = materialize(_corrections(staged, news).withColumn("revision", revision))
+        (since,) = news.selectExpr("CAST(min(changed_at) AS string)").first()
+        served = _renumbered(warehouse, news, f"TIMESTAMP_NTZ '{since}'" if since else "NULL")
+    staged.commit(**{AUDIT_HISTORY: Append(news), AUDIT_LOG.name: served})
+    return warehouse.read(AUDIT_LOG.name)
+
+
+def _corrections(staged: StagedChanges, entries: DataFrame) -> DataFrame:
+    """Of the changes just played, the entries that are new and those that no longer stand."""
+    history = staged.warehouse.read(AUDIT_HISTORY, staged.judged.select("change_id"))
+    logged = materialize(standing_entries(history).withColumn("stands", F.lit(True)))
+    retracted = logged.exceptAll(entries).withColumn("stands", F.lit(False))
+    return entries.exceptAll(logged).union(retracted)
+
+
+def _renumbered(warehouse: Warehouse, news: DataFrame, since: str) -> Replace:
+    """The served log from a moment on. Parquet skips the earlier entries, which keep their ids."""
+    history = warehouse.read(AUDIT_HISTORY).where(f"changed_at >= {since}").union(news)
+    earlier = warehouse.read(AUDIT_LOG.name).where(f"audit_date < {since}")
+    rows = audit_rows(materialize(standing_entries(history)), BUSES, earlier)
+    return Replace(rows, where=f"audit_date >= {since}")
 
 
 def trip_change_images(spark: SparkSession, source: Source) -> DataFrame:
