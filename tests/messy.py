@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 from typing import Any
 
-from coachyard.catalog.operational import DEPOT_TABLES
+from coachyard.catalog.operational import DEPOT_TABLES, OPERATIONAL
 
 BIG = 2**40
 SIZES = {"tickets": 900, "trips": 120, "routes": 40, "buses": 14, "customers": 70}
@@ -39,6 +39,32 @@ BAD_TEXT = {
 MALFORMED = [None, "", "null", "[]", '{"cost": 1}', '{"cost": {}}', '{"cost": "1"', "{'cost': '1'}"]
 MALFORMED += ['{"cost": "1"} x', '[{"cost": "1"}]', '{"other": true}']
 
+# Rows of the operational export by table, beside those about parts.
+EXPORTED = {"Customers": 30, "Employees": 6, "Locations": 20, "Routes": 30, "Buses": 10}
+EXPORTED |= {"Cabins": 12, "Trips": 60, "Tickets": 400, "Discounts": 12, "TicketDiscounts": 500}
+EXPORTED |= {"Drivers": 12, "DriverAssignments": 60, "CustomerReviews": 80, "SafetyMetrics": 40}
+EXPORTED |= dict.fromkeys(["Payments", "Exchanges", "Luggage", "Refunds", "Salaries"], 25)
+EXPORTED |= dict.fromkeys(["MaintenanceLogs", "CleaningLogs", "Damages", "Insurance", "Fuel_Gas"], 9)
+# Their usual values where a rule or a report asks for certain ones.
+EXPECTED = {
+    "Buses.status": ["Active", "retired "],
+    "Trips.status": ["Completed", "COMPLETED ", "Scheduled"],
+    "Tickets.status": ["Active", "used ", "Used", "Refunded"],
+    "status": ["Completed", "refunded ", "Processed", "Pending"],
+    "customer_type": ["Corporate", "corporate "],
+    "cabin_type": ["Economy", "premium ", "vip"],
+    "discount_type": ["Percentage", "Fixed Amount"],
+    "applicable_to": ["Ticket"],
+    "day_of_week": WEEKDAYS,
+    "city": NAMES[:5],
+    "state": ["Örn", "ÖRN "],
+    "last_service_date": [None],
+    "end_date": ["2019-01-01"],
+    "arrival_time": [90_000],
+    "estimated_duration": [30, 1500, 2**31 - 1],
+    "scheduled_time": [*TIMES, -4000],
+}
+
 
 class Messy:
     def __init__(self, seed: int):
@@ -234,6 +260,27 @@ class Messy:
             "usage_date": self.pick(["2017-01-01", "2017-06-30"]),
         }
 
+    def exported_row(self, name: str, number: int) -> dict[str, Any]:
+        """A row of the operational export that keeps its rules more often than not."""
+        table = OPERATIONAL[name]
+        parents = {link.column: EXPORTED.get(link.parent, 5) for link in table.foreign_keys}
+        by_type = {
+            "bigint": ([number], [0]),
+            "int": ([1, 3, 5, 6, 100], [0, 101]),
+            "decimal": (["1.00", "1.00", "9.99"], BAD_AMOUNTS),
+            "date": (["2016-01-31", "2016-02-01", "2016-02-29"], ["2018-02-28", "2018-03-01"]),
+            "boolean": ([True, False], []),
+            "string": ([f"é{number}"], ["É0 ", "x" * 300]),
+        }
+        row = {"table_name": name}
+        for field in (field for field in table.fields if not field.computed):
+            usual, odd = by_type[field.type.partition("(")[0]]
+            usual = EXPECTED.get(f"{name}.{field.name}") or EXPECTED.get(field.name, usual)
+            if field.name in parents:
+                usual, odd = range(parents[field.name]), [-1]
+            row[field.name] = self.random.choice(usual if self.random.random() < 0.98 else [*odd, None])
+        return row
+
     def as_feed(self, rows: list[dict[str, Any]]) -> list[dict[str, Any]]:
         """The rows out of order, some twice and one many times."""
         feed = rows + self.random.sample(rows, len(rows) // 10) + rows[:1] * 30
@@ -255,11 +302,16 @@ def messy_tables(seed: int) -> dict[str, list[dict[str, Any]]]:
     for name, key in (("tickets", "ticket_id"), ("trips", "trip_id")):
         tables[name] += [row | {key: row[key] + 10**6} for row in tables[name][:9]]
     payments = make.payments(tables["tickets"])
+    exported = [(name, number) for name, size in EXPORTED.items() for number in range(size)]
+    exported += exported[::15]
     return tables | {
         "code_lists": make.code_lists(),
         "payments": make.as_feed(payments),
         "row_changes": make.as_feed([make.change(n) for n in range(900)]),
         "adjustments": make.as_feed([make.adjustment(n, payments) for n in range(160)]),
         "depot_records": make.as_feed([make.depot_record(n) for n in range(700)]),
-        "operational_rows": [make.parts_row(n) for n in range(120)],
+        "operational_rows": [
+            *(make.parts_row(n) for n in range(120)),
+            *(make.exported_row(*row) | {"row_id": -n} for n, row in enumerate(exported)),
+        ],
     }
