@@ -62,16 +62,27 @@ def test_a_missing_or_mistyped_column_stops_the_load(spark, tmp_path, output):
     assert Warehouse(spark, output).names() == []
 
 
-def test_loads_fill_the_created_schema_with_rows_that_keep_its_rules(spark, messy, output):
+@pytest.fixture
+def half_affordable(spark, messy):
+    """The messy tables, in which every bus's costs overflow, less the huge amounts of every other."""
+    tables = open_tables(spark, messy)
+    records = tables["depot_records"].where("bus_id % 2 = 0 OR payload NOT LIKE '%99999999%'")
+    return tables.replacing(depot_records=records)
+
+
+def test_loads_fill_the_created_schema_with_rows_that_keep_its_rules(
+    spark, messy, half_affordable, output
+):
     create_operational_schema(spark, messy, output)
     for job in (loading.load_payments_and_adjustments, depot.load_depot_records):
         assert_same_rows(job(spark, messy, output), job(spark, messy, output))
-    depot.lifetime_bus_cost(spark, messy, output)
+    depot.lifetime_bus_cost(spark, half_affordable, output)
     loaded = [*MONEY_TABLES.values(), *DEPOT_TABLES.values()]
     assert broken_rules(spark, messy, output, loaded) == []
 
     sizes = dict(tuples(create_operational_schema(spark, messy, output).drop("column_count")))
-    assert (sizes["Roles"], sizes["PaymentMethods"], sizes["LifetimeBusCost"]) == (1, 3, 14)
+    assert (sizes["Roles"], sizes["PaymentMethods"], sizes["LifetimeBusCost"]) == (1, 3, 7)
+    assert Warehouse(spark, output).read(depot.LIFETIME_COST_QUARANTINE).count() == 7
     for table in DEPOT_TABLES.values():
         ids = Warehouse(spark, output).read(table.name).select(table.id_column)
         assert sizes[table.name] and bag(ids) == {(n + 1,): 1 for n in range(sizes[table.name])}
@@ -108,11 +119,12 @@ def test_a_late_old_payment_version_never_replaces_a_newer_one(spark, output):
     assert bag(stored) == {(1, None, "Failed"): 1, (2, Decimal(5), "Pending"): 1}
 
 
-def test_lifetime_costs_are_upserted_and_stamped(spark, messy, output):
+def test_lifetime_costs_are_upserted_and_stamped(spark, half_affordable, output):
     for now in (datetime(2018, 2, 27), datetime(2018, 2, 28, 6)):
-        costs = depot.lifetime_bus_cost(spark, messy, output, now)
+        costs = depot.lifetime_bus_cost(spark, half_affordable, output, now)
     expected = {(row[0], row[-1], now): 1 for row in tuples(costs) if row[-1] is not None}
     too_large = {row[:-1]: 1 for row in tuples(costs) if row[-1] is None}
+    assert len(expected) == len(too_large) == 7 and all(total > 0 for _, total, _ in expected)
     assert bag(Warehouse(spark, output).read("LifetimeBusCost")) == expected
     assert bag(Warehouse(spark, output).read(depot.LIFETIME_COST_QUARANTINE)) == too_large
 
