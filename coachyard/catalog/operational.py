@@ -39,6 +39,7 @@ from coachyard.catalog.table import Catalog, Table
 PAYMENT_STATUSES = ("Pending", "Completed", "Failed", "Refunded")
 REFUND_STATUSES = ("Pending", "Processed", "Rejected")
 INITIATORS = ("Customer", "Company")
+CABIN_TYPES = ("Economy", "Premium", "VIP")
 
 
 def owned_by(parent: str, column: str, **options: bool) -> tuple[Field, ForeignKey]:
@@ -152,7 +153,7 @@ OPERATIONAL = Catalog(
         text("cabin_type", 7),
         integer("seat_count"),
         decimal("price_multiplier", 3, default=1),
-        one_of("cabin_type", "Economy", "Premium", "VIP"),
+        one_of("cabin_type", *CABIN_TYPES),
         positive("seat_count"),
         positive("price_multiplier"),
     ),

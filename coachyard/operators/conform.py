@@ -41,8 +41,10 @@ class Stamp:
         return f"CAST({value} AS {field.type})"
 
 
-def complete_rows(rows: DataFrame, table: Table, stamp: Stamp | None = None) -> DataFrame:
-    """Typed rows with exactly the table's columns, as an insert would store them.
+def complete_rows(
+    rows: DataFrame, table: Table, stamp: Stamp | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Typed rows with the table's columns, as an insert would store them, and those to ``keep``.
 
     A column that ``rows`` lacks gets its default. A null in a column that it has stays null.
     """
@@ -52,7 +54,7 @@ def complete_rows(rows: DataFrame, table: Table, stamp: Stamp | None = None) ->
         f"CAST({field.name} AS {field.type})" if field.name in given else stamp.default_sql(field)
         for field in table.fields
     ]
-    return _with_computed(rows.selectExpr(*columns).toDF(*table.columns), table)
+    return _with_computed(rows.selectExpr(*columns, *keep).toDF(*table.columns, *keep), table)
 
 
 def conform_types(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -72,30 +72,6 @@ def rows_sharing(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return lookup(rows, measured(groups), key, "inner", nulls_match=True)
 
 
-def beaten_claims(claims: DataFrame, held: DataFrame) -> DataFrame:
-    """The claims on a ``value`` that another ``owner`` holds, or claimed at an earlier ``turn``.
-
-    Null owners are equal. No value's claims are gathered: it is enough to know who came first,
-    and when somebody else first came.
-    """
-    claims = materialize(claims)
-    relevant = lookup(held, measured(claims.select("value").distinct()), "value", "left_semi")
-    # A holder has no turn, which inside a struct sorts before every claim's.
-    everyone = materialize(claims.unionByName(relevant, allowMissingColumns=True))
-    firsts = everyone.groupBy("value").agg(F.expr("min(struct(turn, owner)).owner AS first_owner"))
-    rivals = (
-        lookup(everyone, firsts, "value")
-        .where("NOT owner <=> first_owner")
-        .groupBy("value", "first_owner")
-        .agg(F.expr("min(struct(turn)) AS contested_from"))
-    )
-    return (
-        lookup(claims, materialize(rivals), "value", "inner")
-        .where("NOT owner <=> first_owner OR contested_from < struct(turn)")
-        .select(*claims.columns)
-    )
-
-
 def orphan_flag(column: str) -> str:
     """The name of the column in which :func:`flag_orphans` reports on a reference."""
     return f"_orphan_{column}"

@@ -20,6 +20,8 @@ from coachyard.operators.identity import with_identity
 from coachyard.operators.joins import lookup
 from coachyard.operators.mutations import REMOVED, delete_where, union_all
 from coachyard.operators.validation import comparable_sql
+from coachyard.plans.export import issued_keys
+from coachyard.plans.row_facts import ORIGIN, with_origin
 from coachyard.scratch import materialize
 from coachyard.sources.warehouse import Append, Upsert, Warehouse
 
@@ -46,7 +48,8 @@ def insert_rows(
     table, stored, stamp = OPERATIONAL[name], warehouse.read(name), stamp or Stamp()
     _require_writable(table, [column for column in rows.columns if column not in order])
     if table.fields[0].identity and table.id_column not in rows.columns:
-        rows = with_identity(rows, table.id_column, order or rows.columns, issued=stored)
+        issued = issued_keys(warehouse, [name]).withColumnRenamed("key", table.id_column)
+        rows = with_identity(rows, table.id_column, order or rows.columns, issued=issued)
     new = materialize(complete_rows(rows, table, stamp))
     _reject_if_any(_breaches(warehouse, table, new, stored, stamp))
     warehouse.commit({name: Append(new)})
@@ -60,10 +63,11 @@ def update_rows(
     stamp: Stamp | None = None,
 ) -> None:
     """Set columns where the condition is true. A key that other rows refer to cannot change."""
-    table, stored, stamp = OPERATIONAL[name], warehouse.read(name), stamp or Stamp()
+    table, stamp = OPERATIONAL[name], stamp or Stamp()
     _require_writable(table, list(values))
+    stored = with_origin(warehouse.read(name, hidden=True))
     old = materialize(stored.where(condition))
-    new = materialize(complete_rows(old.withColumns(dict(values)), table, stamp))
+    new = materialize(complete_rows(old.withColumns(dict(values)), table, stamp, keep=[ORIGIN]))
     vacated = old.join(new, list(table.key), "left_anti")
     breaches = _breaches(warehouse, table, new, delete_where(stored, condition), stamp)
     if set(values) & set(table.key):

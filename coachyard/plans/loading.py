@@ -42,8 +42,14 @@ def load_reporting_tables(
     tables = open_tables(spark, source)
     tables.verify(*REPORTING)
     warehouse = Warehouse(spark, output)
+    store_reporting_tables(warehouse, {name: tables[name] for name in REPORTING})
+    return union_all(_null_counts(warehouse.read(name), table) for name, table in REPORTING.items())
+
+
+def store_reporting_tables(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
+    """Replace the twelve tables in one commit, and forget what jobs recorded about the old ones."""
     in_order = tables["tickets"].repartitionByRange("purchase_date", "ticket_id")
-    tables = tables.replacing(tickets=in_order.sortWithinPartitions("purchase_date"))
+    tables = tables | {"tickets": in_order.sortWithinPartitions("purchase_date")}
     warehouse.commit(
         {
             name: Replace(tables[name], properties=table.describe())
@@ -52,7 +58,6 @@ def load_reporting_tables(
         marks=dict.fromkeys(map(feed_mark, REPORTING)),
         forget=[name for name in warehouse.names() if warehouse.properties(name) == PROGRESS],
     )
-    return union_all(_null_counts(warehouse.read(name), table) for name, table in REPORTING.items())
 
 
 def _null_counts(rows: DataFrame, table: Table) -> DataFrame:

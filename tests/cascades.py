@@ -10,10 +10,18 @@ def delete_row_by_row(database, named):
     """The tables after deleting (table, key) pairs, and the counts of what that did."""
     gone, left, counts = set(), {}, Counter()
     for table in (table for generation in OPERATIONAL.generations() for table in generation):
+        bereft = {name for name, _ in gone}
+        links = [link for link in table.foreign_keys if link.parent in bereft]
+        if not links and all(name != table.name for name, _ in named):
+            left[table.name] = database[table.name]
+            continue
         left[table.name] = []
         for row in database[table.name]:
-            identity = (table.name, tuple(row[column] for column in table.key))
-            hit = [k for k in table.foreign_keys if (k.parent, (row[k.column],)) in gone]
+            identity = (table.name, tuple(map(row.get, table.key)))
+            hit = [link for link in links if (link.parent, (row[link.column],)) in gone]
+            if not hit and identity not in named:
+                left[table.name].append(row)
+                continue
             actions = [link.on_delete for link in hit]
             if identity in named or OnDelete.CASCADE in actions:
                 gone.add(identity)

@@ -9,7 +9,7 @@ from coachyard import Warehouse, open_tables
 from coachyard.catalog.feeds import ROW_CHANGES
 from coachyard.plans import changes, cleaning, constraints, deletes, journal, loading, serving
 from coachyard.statements import sql_statement
-from tests.support import arrow_table, assert_same_rows, change, deliver, run_sql, tuples
+from tests.support import arrow_table, assert_same_rows, bag, change, deliver, run_sql, tuples
 
 TABLES = ("tickets", "trips", "customers")
 
@@ -28,6 +28,8 @@ def in_three_deliveries(job, spark, source, output):
     [
         (changes.apply_guarded_changes, [*TABLES, journal.REJECTED_CHANGES]),
         (constraints.enforce_reporting_constraints, [*TABLES, "buses", journal.REJECTED_CHANGES]),
+        (constraints.apply_guards_and_constraints, [*TABLES, journal.REJECTED_CHANGES]),
+        (deletes.delete_customers_cascade, ["customers", "tickets", "payments", "adjustments"]),
         (constraints.insert_tickets_checked, ["tickets", constraints.INSERT_QUARANTINE]),
         (serving.refresh_revenue_after_changes, ["tickets"]),
     ],
@@ -40,12 +42,17 @@ def test_three_deliveries_end_like_one(spark, messy, tmp_path, job, stored):
         assert_same_rows(Warehouse(spark, parts).read(name), Warehouse(spark, whole).read(name))
 
 
-def test_the_audit_log_less_its_retractions_is_that_of_one_delivery(spark, messy, output):
+def test_the_audit_log_is_that_of_one_delivery_and_its_history_only_grows(spark, messy, output):
     log = in_three_deliveries(changes.bus_audit_log, spark, messy, output)
-    assert sorted(tuples(log.select("audit_id"))) == [(n + 1,) for n in range(log.count())]
-    retracted = Warehouse(spark, output).read(changes.AUDIT_RETRACTIONS)
-    expected = run_sql(messy, sql_statement(changes.bus_audit_log)).drop_columns("audit_id")
-    assert_same_rows(log.join(retracted, "audit_id", "left_anti").drop("audit_id"), expected)
+    expected = run_sql(messy, sql_statement(changes.bus_audit_log))
+    assert_same_rows(log, expected)
+    assert_same_rows(changes.bus_audit_log(spark, messy, output), expected)
+    assert_same_rows(Warehouse(spark, output).read("audit_log"), expected)
+    first, second, third, restarted = (
+        bag(Warehouse(spark, output, version).read(changes.AUDIT_HISTORY)) for version in (1, 2, 3, 4)
+    )
+    assert first < second < third == restarted
+    assert not Warehouse(spark, output).read(changes.AUDIT_HISTORY).where("NOT stands").isEmpty()
 
 
 @pytest.mark.parametrize(
