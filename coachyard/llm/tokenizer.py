@@ -40,7 +40,7 @@ _NORMALIZERS = [
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Latin-1 letters, then perhaps punctuation: that preparation only lower-cases and parts the two.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 _IS_LETTER = np.isin(np.arange(0x100), list(ascii_letters.encode()))
 _IS_STOP = np.isin(np.arange(0x100), list(b"!,.:;?"))
 _SPACE = re.compile(rb"\s")
@@ -86,7 +86,7 @@ def plain_pieces(word: str) -> list[str] | None:
     """The pieces to merge for an ordinary word, in byte symbols; None for any other word."""
     if word.isascii() and word.isalpha():
         return [word.lower()]
-    if not (plain := _PLAIN_WORD.fullmatch(word)):
+    if not (plain := PLAIN_WORD.fullmatch(word)):
         return None
     letters, marks = plain[1].lower(), plain[2]
     if not letters.isascii():

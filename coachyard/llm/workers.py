@@ -39,7 +39,11 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def in_slices(values: pa.Array, size: int) -> Iterator[slice]:
-    """Ranges of rows that hold about ``size`` bytes or list elements, or else a single row."""
+    """Ranges of rows that hold about ``size`` bytes or list elements, or else a single row.
+
+    A struct is measured by its first field.
+    """
+    values = values.field(0) if pa.types.is_struct(values.type) else values
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0)
     for first, end in bounded_runs(offsets_of(lengths.to_numpy()), size):

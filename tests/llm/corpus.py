@@ -27,8 +27,9 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for their own columns.
 CLASHING = (
-    "row block doc digest ticket cell to draw host paths group node label kept cut a.b".split()
-)
+    "row block doc digest ticket cell to draw host paths group node label kept cut a.b"
+    " alignment n_links number key code coded guess score"
+).split()
 
 
 def prose(seed: int, words: int, words_per_line: int = 25) -> str:
@@ -59,7 +60,8 @@ def odd_rows() -> list[Row]:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *[F.lit(f"own {name}").alias(name) for name in CLASHING])
+    own = [F.lit(f"own {name}").alias(name) for name in CLASHING]
+    return rows.drop(*CLASHING).select("*", *own)
 
 
 def assert_clashing_columns_survive(rows: DataFrame, replaced: Iterable[str] = ()) -> None:
