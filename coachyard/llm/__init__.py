@@ -11,6 +11,9 @@
 ``bpe``               Streaming byte-pair encoding and decoding.
 ``token_files``       Token ids stored in Simple-8b words.
 ``sharding``          A uniform shuffle into shards of exact sizes.
+``alignment``         Groups and links between two tokenizers' tokens, cut at their shared ends.
+``vector_codes``      Vectors as a byte per part, by k-means over anchors-hierarchy trees.
+``language``          The language of a text, summed over all its segmentations into pieces.
 ====================  ==========================================================================
 
 Each operator takes and returns DataFrames. An operator that adds columns replaces input columns

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coachyard.llm.alignment import align_tokens, count_links, group_digest, score_links
 from coachyard.llm.bpe import round_trip
 from coachyard.llm.chat import format_conversations
 from coachyard.llm.decontamination import find_leaks
 from coachyard.llm.html_extraction import extract_main_text
+from coachyard.llm.language import identify_languages, train_language_model
 from coachyard.llm.near_duplicates import near_duplicate_classes
+from coachyard.llm.piece_lattice import Vocabulary
 from coachyard.llm.quality import assess_quality, train_line_model
 from coachyard.llm.repeats import mark_repeats
 from coachyard.llm.sharding import shuffle_into_shards
 from coachyard.llm.tables import read_corpus_table, text_or_empty
 from coachyard.llm.token_files import read_token_files, write_token_files
+from coachyard.llm.token_pairs import TokenizerPair
 from coachyard.llm.tokenizer import TokenizerFile
-from coachyard.scratch import new_scratch_folder
+from coachyard.llm.vector_codes import encode_vectors, fit_codebooks, is_finite_vector
+from coachyard.operators.joins import lookup
+from coachyard.scratch import materialize, materialize_bulk, new_scratch_folder
 
 
 def document_shards(spark: SparkSession, source: str, shards: int = 16, seed: int = 0) -> DataFrame:
@@ -114,5 +122,46 @@ def token_round_trip(spark: SparkSession, source: str, tokenizer: str | None = N
     )
 
 
+def token_alignment(
+    spark: SparkSession, source: str, tokenizer_a: str | None = None, tokenizer_b: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens of each document group and link, and how usual those links are."""
+    pair = TokenizerPair.read(tokenizer_a, tokenizer_b)
+    aligned = materialize_bulk(align_tokens(_texts(spark, source), pair).drop("text"))
+    scored = score_links(aligned, count_links(aligned, pair), pair)
+    return scored.withColumn("groups", group_digest(spark, pair)).selectExpr(
+        "doc_id",
+        "bigint(length(alignment.a_closes)) AS n_a",
+        "bigint(length(alignment.b_closes)) AS n_b",
+        *("groups.n_groups", "n_links", "n_best", "count_sum"),
+        "groups.sha256 AS groups_sha256",
+    )
+
+
+def vector_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Every finite vector's code and error, its label's total error, and the codebooks' digest."""
+    vectors = read_corpus_table(spark, source, "embeddings").select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors)
+    coded = materialize_bulk(
+        encode_vectors(vectors.where(is_finite_vector()), books).drop("embedding")
+    )
+    per_label = materialize(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    return lookup(coded, per_label, "label", nulls_match=True).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def document_languages(
+    spark: SparkSession, source: str, vocabulary: str | None = None
+) -> DataFrame:
+    """Every document's likeliest language, by a model that never saw the ``held_out`` quarter."""
+    docs = read_corpus_table(spark, source, "documents").selectExpr(
+        "doc_id", "text", "lang", "crc32(string(doc_id)) % 4 <=> 2 AS held_out"
+    )
+    model = train_language_model(docs.where("NOT held_out"), Vocabulary.read(vocabulary))
+    return identify_languages(docs.drop("lang"), model).drop("text")
+
+
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_corpus_table(spark, source, "documents").select("doc_id", "text")
