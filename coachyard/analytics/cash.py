@@ -51,12 +51,16 @@ def monthly_cash_flow(spark: SparkSession, source: Source) -> DataFrame:
     entries = (
         export.where(F.col("table_name").isin(*_ACCOUNTS))
         .withColumn("entry", F.coalesce(*[_entry(*item) for item in _ACCOUNTS.items()]))
-        .selectExpr("table_name", "entry.*", "IF(table_name = 'Luggage', ticket_id, NULL) AS ticket_id")
+        .selectExpr(
+            "table_name", "entry.*", "IF(table_name = 'Luggage', ticket_id, NULL) AS ticket_id"
+        )
         .where("amount IS NOT NULL")
     )
     month = ("table_name", "entry_month")
     # One pass sums everything; only luggage, by now one row per ticket, still needs its date.
-    sums = materialize(totals(entries, *month, "ticket_id", entries=F.count("*"), amount=F.sum("amount")))
+    sums = materialize(
+        totals(entries, *month, "ticket_id", entries=F.count("*"), amount=F.sum("amount"))
+    )
     luggage = sums.where("ticket_id IS NOT NULL").drop("entry_month")
     tickets = export.where("table_name = 'Tickets'").select("ticket_id", "row_id", "purchase_date")
     bought = F.trunc(F.min_by("purchase_date", "row_id"), "month")

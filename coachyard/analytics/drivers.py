@@ -20,8 +20,8 @@ def driver_scorecard(spark: SparkSession, source: Source, today: date = BUSINESS
 
     The operational export is read as it is, once, and summed before anything is joined. A trip
     counts once however often it is assigned, and its reviews count for each of its drivers. Ratings
-    outside 1 to 5 and scores outside 1 to 100 are left out. Rows that share a ``driver_id`` each get
-    the whole figures.
+    outside 1 to 5 and scores outside 1 to 100 are left out. Rows that share a ``driver_id`` each
+    get the whole figures.
     """
     export = open_tables(spark, source)["operational_rows"]
     is_driver, is_assignment = _of("Drivers"), _of("DriverAssignments")
@@ -41,7 +41,9 @@ def driver_scorecard(spark: SparkSession, source: Source, today: date = BUSINESS
     reviews = sums.where(_of("CustomerReviews")).select("trip_id", "marks", "total")
     completed = lookup(sums.where(_of("Trips")).select("trip_id"), reviews, "trip_id")
     driven = totals(
-        lookup(sums.where(is_assignment).select("driver_id", "trip_id"), completed, "trip_id", "inner"),
+        lookup(
+            sums.where(is_assignment).select("driver_id", "trip_id"), completed, "trip_id", "inner"
+        ),
         "driver_id",
         trips_completed=F.count("*"),
         reviews=F.sum("marks"),

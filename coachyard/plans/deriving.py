@@ -1,4 +1,4 @@
-"""Filling the reporting tables from the operational database, so that the reports run on its data."""
+"""Filling the reporting tables from the operational database, so that reports run on its data."""
 
 from __future__ import annotations
 
@@ -53,7 +53,9 @@ def derive_reporting_tables(
     # Tickets are sampled before they are stored in order, which would otherwise join them twice.
     store_reporting_tables(warehouse, tables | {"tickets": materialize_bulk(tables["tickets"])})
     routes, buses = warehouse.read("routes"), warehouse.read("buses").select("bus_id", "capacity")
-    trips = lookup_all(warehouse.read("trips"), [Lookup(buses, ["bus_id"]), Lookup(routes, ["route_id"])])
+    trips = lookup_all(
+        warehouse.read("trips"), [Lookup(buses, ["bus_id"]), Lookup(routes, ["route_id"])]
+    )
     return lookup(warehouse.read("tickets"), trips, "trip_id").select(
         *("ticket_id", "customer_id", "purchase_date", "boarding_date", "boarding_time"),
         *("cabin_type_id", "discount_id", "final_price", "trip_id", "trip_date"),

@@ -1,9 +1,9 @@
 """The journal behind the change jobs, which makes their result independent of how a feed arrives.
 
 ``change_log`` keeps every change that a guard has judged, with the row that it replaced. A new
-delivery is judged together with the logged rows of its own statements. Where it brings a change that
-belongs earlier, or gets an applied statement rejected, the keys concerned are wound back to that
-moment and played again. No other part of the log is shuffled.
+delivery is judged together with the logged rows of its own statements. Where it brings a change
+that belongs earlier, or gets an applied statement rejected, the keys concerned are wound back to
+that moment and played again. No other part of the log is shuffled.
 
 ``statement_verdicts`` sums the log up, and ``rejected_changes`` keeps the rows of rejected
 statements whole. All three have a ``guard`` column, so what one refuses stays open to another.
@@ -213,7 +213,9 @@ def _with_later_changes(revised: DataFrame, log: ChangeLog) -> DataFrame:
     return revised.unionByName(later.join(revised, "change_id", "left_anti").drop("since"))
 
 
-def _replayed(stored: DataFrame, staged: StagedChanges, guard: Guard) -> tuple[DataFrame, DataFrame]:
+def _replayed(
+    stored: DataFrame, staged: StagedChanges, guard: Guard
+) -> tuple[DataFrame, DataFrame]:
     """The images and the patch of changes of which some have been applied before.
 
     A row that another job has deleted since its last change stays deleted.

@@ -40,6 +40,6 @@ def buckets_holding(keys: DataFrame, key: Sequence[StructField], count: int) ->
 
 
 def in_buckets(buckets: Sequence[int], count: int) -> Column:
-    """The partition filter, for a folder of ``count`` buckets, on buckets out of as many or more."""
+    """The partition filter for a folder of ``count`` buckets, given some of as many or more."""
     wanted = sorted({bucket % count for bucket in buckets})
     return F.expr(f"{BUCKET} IN ({', '.join(map(str, wanted))})" if wanted else "FALSE")

@@ -44,7 +44,9 @@ EXPORTED = {"Customers": 30, "Employees": 6, "Locations": 20, "Routes": 30, "Bus
 EXPORTED |= {"Cabins": 12, "Trips": 60, "Tickets": 400, "Discounts": 12, "TicketDiscounts": 500}
 EXPORTED |= {"Drivers": 12, "DriverAssignments": 60, "CustomerReviews": 80, "SafetyMetrics": 40}
 EXPORTED |= dict.fromkeys(["Payments", "Exchanges", "Luggage", "Refunds", "Salaries"], 25)
-EXPORTED |= dict.fromkeys(["MaintenanceLogs", "CleaningLogs", "Damages", "Insurance", "Fuel_Gas"], 9)
+EXPORTED |= dict.fromkeys(
+    ["MaintenanceLogs", "CleaningLogs", "Damages", "Insurance", "Fuel_Gas"], 9
+)
 # Their usual values where a rule or a report asks for certain ones.
 EXPECTED = {
     "Buses.status": ["Active", "retired "],
@@ -278,7 +280,9 @@ class Messy:
             usual = EXPECTED.get(f"{name}.{field.name}") or EXPECTED.get(field.name, usual)
             if field.name in parents:
                 usual, odd = range(parents[field.name]), [-1]
-            row[field.name] = self.random.choice(usual if self.random.random() < 0.98 else [*odd, None])
+            row[field.name] = self.random.choice(
+                usual if self.random.random() < 0.98 else [*odd, None]
+            )
         return row
 
     def as_feed(self, rows: list[dict[str, Any]]) -> list[dict[str, Any]]:

@@ -49,7 +49,9 @@ def test_the_audit_log_is_that_of_one_delivery_and_its_history_only_grows(spark,
     assert_same_rows(changes.bus_audit_log(spark, messy, output), expected)
     assert_same_rows(Warehouse(spark, output).read("audit_log"), expected)
     first, second, third, restarted = (
-        bag(Warehouse(spark, output, version).read(changes.AUDIT_HISTORY)) for version in (1, 2, 3, 4)
+        bag(
+            Warehouse(spark, output, version).read(changes.AUDIT_HISTORY)
+        ) for version in (1, 2, 3, 4)
     )
     assert first < second < third == restarted
     assert not Warehouse(spark, output).read(changes.AUDIT_HISTORY).where("NOT stands").isEmpty()

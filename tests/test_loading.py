@@ -64,7 +64,7 @@ def test_a_missing_or_mistyped_column_stops_the_load(spark, tmp_path, output):
 
 @pytest.fixture
 def half_affordable(spark, messy):
-    """The messy tables, in which every bus's costs overflow, less the huge amounts of every other."""
+    """The messy tables, where all buses' costs overflow, less every other bus's huge amounts."""
     tables = open_tables(spark, messy)
     records = tables["depot_records"].where("bus_id % 2 = 0 OR payload NOT LIKE '%99999999%'")
     return tables.replacing(depot_records=records)

@@ -1,4 +1,4 @@
-"""A small change to a large table costs what the change holds: in rows read, shuffled and sampled."""
+"""A small change to a large table costs what it holds, in rows read, shuffled and sampled."""
 
 from collections import Counter
 from pathlib import Path
@@ -149,7 +149,9 @@ def test_a_later_delivery_shuffles_only_the_claims_on_its_own_values(spark, tmp_
     constraints.enforce_reporting_constraints(session, source, output)
 
     # One is late and beats an applied insert, two are beaten, and one is free.
-    second = [signs_up(1, "NEW77"), signs_up(20_000, "new78"), signs_up(20_001, "old5"), signs_up(2, "x")]
+    second = [
+        signs_up(1, "NEW77"), signs_up(20_000, "new78"), signs_up(20_001, "old5"), signs_up(2, "x")
+    ]
     later = deliver(tmp_path / "later", row_changes=second)
     with metered(session, tmp_path) as work:
         verdicts = constraints.enforce_reporting_constraints(session, later, output)
