@@ -30,6 +30,7 @@ class ChatTemplate:
     begin: str = "<|im_start|>"
     end: str = "<|im_end|>"
     trained_role: str = "assistant"
+    prompt_role: str = "user"
 
     def defuse(self, value: Column) -> Column:
         """Break up the markers inside a value with a space, so that it cannot forge a turn."""
@@ -42,25 +43,29 @@ CHATML = ChatTemplate()
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = CHATML, turns_per_row: int = 1024
+    turns: DataFrame, template: ChatTemplate = CHATML, turns_per_row: int | None = None
 ) -> DataFrame:
     """Render the conversations that :func:`maximal_conversations` retains.
 
     Returns its columns with ``part``, ``text`` and ``trained_spans``: the code-point ranges
     (``start`` inclusive, ``end`` exclusive) of the trained role's replies with their end markers.
-    A conversation of more than ``turns_per_row`` turns continues in parts 1, 2 and so on, so that
-    no task or row has to hold all of it.
+    A conversation is one row, part 0. With ``turns_per_row``, no task or row has to hold all of a
+    very long one: after every so many turns, the next prompt begins a part with a higher number.
     """
     ordered = _ordered_turns(turns)
-    retained, key = _maximal(ordered), ["conv_id"]
-    if ordered.is_sliced:
+    retained, key, part = _maximal(ordered), ["conv_id"], F.lit(0)
+    if turns_per_row:
+        prompt = F.when(F.col("role") == template.prompt_role, F.col("position"))
+        ordered = ordered.with_greatest_before(last_prompt=prompt)
+        part = F.floor((F.coalesce(prompt, "last_prompt", F.lit(1)) - 1) / turns_per_row)
+    if turns_per_row and ordered.is_sliced:
         # Joining on the id alone would gather a huge conversation in one task again.
         parts = F.expr(f"explode(sequence(0, int((n_turns - 1) DIV {turns_per_row})))")
         retained, key = retained.withColumn("part", parts), ["conv_id", "part"]
     header = F.concat(F.lit(template.begin), template.defuse(F.col("role")), F.lit("\n"))
     pieces = ordered.rows.select(
         "conv_id",
-        F.floor((F.col("position") - 1) / turns_per_row).cast("int").alias("part"),
+        part.cast("int").alias("part"),
         "position",
         (F.col("role") == template.trained_role).alias("trained"),
         header.alias("header"),

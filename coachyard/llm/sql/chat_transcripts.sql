@@ -18,9 +18,9 @@ WITH turns AS (
           AND other.history[1:len(own.history)] = own.history)
     GROUP BY history
 ), placed AS (
-    SELECT *, CAST((place - 1) // 1024 AS INTEGER) AS part,
+    SELECT *, 0 AS part,
            CAST(sum(length(header || body) + 1)
-                OVER (PARTITION BY conv_id, (place - 1) // 1024 ORDER BY place) - 1 AS BIGINT) AS stop
+                OVER (PARTITION BY conv_id ORDER BY place) - 1 AS BIGINT) AS stop
     FROM pieces
 )
 SELECT m.conv_id, part, n_turns, n_copies,

@@ -56,6 +56,14 @@ def test_a_very_long_conversation_continues_in_parts(either):
     )
 
 
+def test_a_conversation_stays_whole_unless_asked_and_is_cut_only_before_a_prompt(spark):
+    rows = turns(spark, [(1, -1, "system", "Be brief."), *logged(1, *map(str, range(1100)))])
+    assert tuples(format_conversations(rows).select("part", "n_turns")) == [(0, 1101)]
+    first, second = records(format_conversations(rows, turns_per_row=1024), "part")
+    assert second["text"].startswith("<|im_start|>user\n1024<")
+    assert len(first["trained_spans"]) + len(second["trained_spans"]) == 550
+
+
 def test_the_query_equals_its_statement_and_runs_no_python(spark, sample, tmp_path):
     draw = random.Random(0)
     roles, texts = ["user"] * 5 + [None, "assistant"], ["a", "a", "b", "", None]
