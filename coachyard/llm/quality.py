@@ -7,13 +7,14 @@ sequence, a short line takes after its neighbours instead of being judged on too
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.llm.arrays import flat_lists, list_array, offsets_of, ranges, struct_array
+from coachyard.llm.arrays import flat_lists, list_array, offsets_of, owners, ranges, struct_array
 from coachyard.llm.crf import ChainModel
 from coachyard.llm.lines import Lines
 from coachyard.llm.tables import text_or_empty
@@ -21,7 +22,6 @@ from coachyard.llm.workers import sliced_udf
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _FEATURES = Lines.of(pa.array(["line"])).features().shape[1]
-_LINES_PER_RUN = 6
 _LINES_PER_SEQUENCE = 16
 
 
@@ -64,13 +64,18 @@ def keep_good_documents(
 
 
 def train_line_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 2000, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 2000,
+    seed: int = 0,
+    lines_per_document: int = 6,
 ) -> ChainModel:
     """Fit the line model to documents whose ``labels`` give a ``quality`` of 1 or 0.
 
     At most ``max_documents`` labelled documents are used, those whose ids hash lowest, and of each
-    a run of a few lines from its middle. A line takes its document's label. The runs are spliced
-    in random order into sequences, so that the model sees labels both persist and change.
+    at most ``lines_per_document``, evenly spread from its first line to its last. A line takes its
+    document's label. These runs of lines are spliced in random order into sequences, so that the
+    model sees labels both persist and change.
 
     Null ids and null labels are ignored, and of conflicting labels the lower counts. Without lines
     of both kinds there is nothing to learn, and the model labels every line as content.
@@ -83,11 +88,11 @@ def train_line_model(
         .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
         .limit(max_documents)
     )
-    middle_run = sliced_udf(docs.sparkSession, _middle_runs, "array<double>")
+    run = sliced_udf(docs.sparkSession, partial(_spread_lines, lines_per_document), "array<double>")
     runs = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "good", middle_run(text_or_empty()).alias("run"))
+        .select("doc_id", "good", run(text_or_empty()).alias("run"))
         .groupBy("doc_id", "good")
         .agg(F.max("run").alias("run"))
         .select("good", "run", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
@@ -103,11 +108,13 @@ def train_line_model(
     return ChainModel.fit(values.reshape(-1, _FEATURES)[spliced], good[spliced])
 
 
-def _middle_runs(texts: pa.Array) -> pa.Array:
+def _spread_lines(most: int, texts: pa.Array) -> pa.Array:
     lines = Lines.of(texts)
     counts = np.diff(lines.offsets)
-    taken = np.minimum(counts, _LINES_PER_RUN)
-    chosen = ranges(lines.offsets[:-1] + (counts - taken) // 2, taken)
+    taken = np.minimum(counts, most)
+    text = owners(offsets_of(taken))
+    places = ranges(0, taken) * (counts - 1)[text] // np.maximum(taken - 1, 1)[text]
+    chosen = lines.offsets[text] + places
     return list_array(lines.features()[chosen].ravel(), offsets_of(taken * _FEATURES))
 
 
