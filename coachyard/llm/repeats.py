@@ -26,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,8 @@ from coachyard.llm.segments import Segments, padded_rows
 from coachyard.llm.suffix_array import maximal_repeats
 from coachyard.llm.tables import doc_order, text_or_empty, unwrap_row, whole_row
 from coachyard.llm.workers import ship_package
+from coachyard.operators.joins import lookup
+from coachyard.scratch import materialize, materialize_bulk
 
 _SEGMENTS_PER_ARRAY = 2048
 _BYTES_PER_ROW = 64
@@ -56,11 +58,12 @@ _LONGEST_WINDOW = 1024
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """Repeats have ``min_bytes`` or more. The other settings affect only how work is spread.
+    """Repeats have ``min_bytes`` or more. The other settings never change which bytes repeat.
 
-    A task needs some twenty times ``block_bytes`` of memory; larger blocks mean fewer and fuller
-    rows in the shuffles. A key announced more than ``crowded_key`` times is scattered. More than
-    ``max_direct_blocks`` blocks talk to the buckets through relays (see ``parcels``).
+    A task needs some twenty times ``block_bytes`` of memory, or as many times a longer document,
+    which is never split. Larger blocks mean fewer and fuller rows in the shuffles. A key announced
+    more than ``crowded_key`` times is scattered. More than ``max_direct_blocks`` blocks talk to the
+    buckets through relays (see ``parcels``).
     """
 
     min_bytes: int = 50
@@ -76,9 +79,10 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = DEFAULT_SEARCH) -> Dat
     """All occurrences of every maximal repeat that two or more documents share.
 
     Returns ``group_id``, ``length``, ``first_doc_id`` (the earliest holder), ``doc_id`` and the
-    byte ``start``. Repeats are maximal within their segments, so a long passage is a chain of
-    overlapping groups. That keeps the result linear in the input, where the uncut repeats of
-    thousands of near copies would not be.
+    byte ``start``. A group is as long as it keeps the same occurrences, across any number of
+    segments. A stretch inside it that has more occurrences is a group of its own, and interrupts
+    the outer one if it is longer than about two segments; how far the two overlap can depend on
+    ``crowded_key``. That keeps the result linear in the input, even for thousands of near copies.
     """
 
     def occurrences(block: _Block, repeats: pa.Table) -> pa.Table:
@@ -96,7 +100,35 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = DEFAULT_SEARCH) -> Dat
         return pa.Table.from_batches(found, schema)
 
     columns = "group_id long, length long, first_doc_id long, doc_id long, start long"
-    return _search(docs.select("doc_id", "text"), search, occurrences, columns, with_row=False)
+    found = _search(docs.select("doc_id", "text"), search, occurrences, columns, with_row=False)
+    return _chained(materialize_bulk(found))
+
+
+def _chained(found: DataFrame) -> DataFrame:
+    """Join the groups that overlap and whose occurrences are the same but for one shift."""
+    first = F.min(F.struct(doc_order(), "start"))["start"]
+    anchors = found.groupBy("group_id").agg(first.alias("anchor"))
+    offset = F.col("start") - F.col("anchor")
+    sums = [F.sum(F.xxhash64(F.lit(n), doc_order(), offset).cast("decimal(38)")) for n in range(2)]
+    groups = (
+        lookup(found, materialize(anchors), "group_id")
+        .groupBy("group_id", "anchor", (F.col("anchor") + F.col("length")).alias("end"))
+        .agg(F.array(*sums).alias("shape"))
+    )
+    # The groups of one shape all start in the same document, which bounds their number.
+    in_order = Window.partitionBy("shape").orderBy("anchor", "group_id")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chains = (
+        groups.withColumn("gap", F.col("anchor") > reached)
+        .withColumn("chain", F.count_if("gap").over(in_order))
+        .groupBy("shape", "chain")
+        .agg(
+            F.expr("min_by(group_id, anchor) AS group_id"),
+            F.expr("max(end) - min(anchor) AS length"),
+        )
+    )
+    heads = materialize(chains.select("group_id", "length"))
+    return lookup(found.drop("length"), heads, "group_id", "inner").select(*found.columns)
 
 
 def mark_repeats(docs: DataFrame, search: RepeatSearch = DEFAULT_SEARCH) -> DataFrame:

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from coachyard.llm.queries import repeated_passages
 from coachyard.llm.repeats import RepeatSearch, mark_repeats, remove_repeats, repeat_groups
 from coachyard.llm.suffix_array import PADDING, maximal_repeats
 from coachyard.llm.tables import LAST_ID, read_corpus_table
@@ -130,6 +132,31 @@ def test_a_group_lists_all_occurrences_and_not_just_neighbours(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "search", [RepeatSearch(), RepeatSearch(crowded_key=1)], ids=["plain", "scattered"]
+)
+def test_a_long_passage_is_one_group(spark, search):
+    first, second = (prose(seed, 400).encode("ascii", "ignore").decode()[:1000] for seed in (1, 2))
+    rows = [(1, f"<{first}#{second}"), (2, f">>{first}%{second}"), (None, f"{first}!")]
+    found = repeat_groups(documents(spark, rows), search)
+    assert found.select("group_id").distinct().count() == 2
+    assert Counter(tuples(found.select("length", "doc_id", "start"))) == Counter(
+        (1000, *place) for place in [(1, 1), (2, 2), (None, 0), (1, 1002), (2, 1003)]
+    )
+
+
+def test_the_query_digests_what_a_table_of_all_windows_removes(spark, tmp_path):
+    rows = [*odd_rows(), (100, f"é{prose(1, 60)} and {prose(2, 50)}è"), (101, "a" * 70)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = Counter()
+    for id_, runs, kept in brute_force(rows, 50).elements():
+        removed = sum(end - start for start, end in runs)
+        expected[
+            id_, len(kept) + removed, removed, len(runs), hashlib.sha256(kept).hexdigest()
+        ] += 1
+    assert Counter(tuples(repeated_passages(spark, str(tmp_path)))) == expected
+
+
 def test_texts_lose_whole_characters_and_emptied_ones_go(spark):
     passage = prose(5, 30)
     rows = [
