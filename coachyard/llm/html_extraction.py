@@ -1,4 +1,4 @@
-"""The main text of web pages, cut out by the container paths that most pages of a host agree on.
+"""The main text of web pages, cut out by the container paths that the pages of a host agree on.
 
 One page can mislead, as when its comments outweigh a short article. The pages of a host share a
 few templates, so their vote names the article's container more reliably than any one of them.
@@ -9,26 +9,32 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachyard.llm.html_page import Page
+from coachyard.llm.html_page import Page, key_of
 from coachyard.llm.tables import text_or_empty, unwrap_row, whole_row
 from coachyard.llm.urls import url_host
 from coachyard.llm.workers import in_slices, ship_package, sliced_udf
 from coachyard.operators.joins import lookup
 from coachyard.scratch import materialize
 
-_MIN_EXACT_VOTES = 3
-_MIN_EXACT_SHARE = 2 / 3
+_MARK = pa.struct(
+    {"key": pa.int64(), "path": pa.string(), "text": pa.int64(), "article": pa.int64()}
+)
+_BALLOT = "array<struct<key: long, path: string, text: long, article: long>>"
+# So many different articles must stand beside a container before it can count as layout.
+_MIN_ARTICLES = 3
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Replace the ``html`` of each page by ``text`` and the ``content_path`` that it came from.
 
-    ``winners`` is a result of :func:`vote_on_paths`, by default over these same pages. A page uses
-    the first of its host's paths that it has, or else its own best container. Character references
-    are decoded, white space in a block becomes one space, and blocks are joined by newlines.
+    ``winners`` is a result of :func:`vote_on_paths`, by default over these same pages. Of its
+    host's paths at which it has text, a page uses the one with the best share, or a winning one
+    around that. If the host knows nothing against the page's own best container, that is used.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by newlines.
 
     A page with null or empty ``html``, or with furniture alone, has an empty text. A page without
     a host in its ``url`` is judged alone. Pages are read whole, every row gives one row (a repeated
@@ -41,47 +47,53 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
         url_host(F.col("url")).alias("host"),
         text_or_empty("html").cast("binary").alias("html"),
     )
-    found = F.arrow_udf(_extract, "text string, path string")("html", "paths")
+    found = F.arrow_udf(_extract, "text string, path string")("html", "paths", "layout")
     return unwrap_row(
-        lookup(hosted, winners.select("host", "paths"), "host"),
+        lookup(hosted, winners.select("host", "paths", "layout"), "host"),
         text=found["text"],
         content_path=found["path"],
     )
 
 
-def vote_on_paths(pages: DataFrame, templates: int = 4, min_support: float = 0.25) -> DataFrame:
-    """``host`` and its winning ``paths``, with most votes first and ties in path order.
+def vote_on_paths(pages: DataFrame, min_support: float = 0.001) -> DataFrame:
+    """Each ``host`` with the ``paths`` that got votes, best first, and its ``layout`` containers.
 
-    Every page votes for its best container. Up to ``templates`` paths win, if they have
-    ``min_support`` times the votes of the first. Votes are summed and ranked before each shuffle,
-    so a host that holds most pages costs no more than any other.
+    Every page votes for its best container. A path's ``share`` is its ``votes`` among the pages
+    that have text there, so each template is judged by its own pages, however many templates there
+    are. Ties go to more votes and then to the later path. A path is listed if two pages and
+    ``min_support`` of the host's have it. Votes are summed before each shuffle, so a host that
+    holds most pages costs no more than any other.
 
-    A path can lead to several containers, which are either parts of the article or columns of the
-    layout. If two thirds of its voters, and at least three, favour the same one, they are taken for
-    columns, and that one's exact path is listed before the general path.
+    A path can lead to several containers, which are parts of the article unless there is evidence
+    of layout: a container's text recurs, so that it has at most one for every two articles.
     """
-    ballot = sliced_udf(pages.sparkSession, _ballots, "path string, exact_path string")
-    favourite = F.max(F.when(F.isnotnull("exact_path"), F.struct("pages", "exact_path")))
-    needed = F.greatest(F.lit(_MIN_EXACT_VOTES), _MIN_EXACT_SHARE * F.col("votes"))
-    exact_path = F.when(F.col("favourite.pages") >= needed, F.col("favourite.exact_path"))
-    ranked = F.struct("place", F.array_compact(F.array(exact_path, "path")).alias("paths"))
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    return (
-        pages.select(
-            url_host(F.col("url")).alias("host"),
-            ballot(text_or_empty("html").cast("binary")).alias("ballot"),
-        )
-        .groupBy("host", "ballot.path", "ballot.exact_path")
+    ballot = sliced_udf(pages.sparkSession, _ballots, _BALLOT)
+    tallies = materialize(
+        pages.select(url_host(F.col("url")).alias("host"), text_or_empty("html").alias("html"))
+        .where("host <> ''")
+        .select("host", ballot(F.col("html").cast("binary")).alias("ballot"))
+        .select("host", F.inline_outer("ballot"))
+        .groupBy("host", "key", "path", "text", "article")
         .agg(F.count("*").alias("pages"))
-        .groupBy("host", "path")
-        .agg(F.sum("pages").alias("voters"), favourite.alias("favourite"))
-        .withColumn("votes", F.expr("IF(host = '' OR path IS NULL, 0, voters)"))
-        .withColumn("place", F.row_number().over(by_votes))
-        .where(f"place <= {templates} AND votes > 0")
-        .withColumn("most", F.max("votes").over(Window.partitionBy("host")))
-        .where(F.col("votes") >= min_support * F.col("most"))
+    )
+    containers = tallies.groupBy("host", "key").agg(
+        F.expr("sum(pages) AS holders"),
+        F.expr("sum(IF(path IS NULL, 0, pages)) AS votes"),
+        F.expr("max(path) AS path"),
+        F.expr("count(DISTINCT text) AS texts"),
+        F.expr("count(article) AS articles"),
+    )
+    voters = tallies.where("path IS NOT NULL").groupBy("host").agg(F.sum("pages").alias("voters"))
+    ranked = "IF(votes > 0, struct(votes / holders AS share, votes, path), NULL)"
+    layout = f"IF(articles >= greatest({_MIN_ARTICLES}, 2 * texts), key, NULL)"
+    return (
+        lookup(containers, voters, "host")
+        .where(f"holders >= greatest(2, {min_support} * voters)")
         .groupBy("host")
-        .agg(F.flatten(F.sort_array(F.collect_list(ranked))["paths"]).alias("paths"))
+        .agg(
+            F.expr(f"sort_array(collect_list({ranked}), FALSE) AS paths"),
+            F.expr(f"collect_list({layout}) AS layout"),
+        )
     )
 
 
@@ -90,20 +102,39 @@ def _parsed(html: pa.Array) -> Iterator[Page]:
 
 
 def _ballots(html: pa.Array) -> pa.Array:
-    ballot = pa.struct({"path": pa.string(), "exact_path": pa.string()})
-    return pa.array([(page.best_path(), page.exact_path()) for page in _parsed(html)], ballot)
+    return pa.array(map(_ballot, _parsed(html)), pa.list_(_MARK))
 
 
-def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    result = pa.struct({"text": pa.string(), "path": pa.string()})
-    for html, paths in batches:
-        for rows in in_slices(html, 1 << 20):
-            yield pa.array(map(_main_text, _parsed(html[rows]), paths[rows].to_pylist()), result)
+def _ballot(page: Page) -> list[tuple]:
+    """The paths at which a page has text, its best one spelt out, and the parts that lie there."""
+    if (best := page.best_path()) is None:
+        return []
+    marks = [(key, best if is_best else None, None, None) for key, is_best in page.path_keys()]
+    if len(parts := page.parts_at(best)) > 1:
+        article = key_of("\n".join(parts.values()))
+        marks += [(key, None, key_of(text), article) for key, text in parts.items()]
+    return marks
 
 
-def _main_text(page: Page, paths: list[str] | None) -> tuple[str, str | None]:
-    for path in paths or ():
-        if (text := page.text_at(path)) is not None:
-            return text, path
-    path = page.best_path()
-    return ("", None) if path is None else (page.text_at(path), path)
+def _extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    result = pa.struct({"text": pa.string(), "path": pa.string()})
+    for html, *verdict in batches:
+        for rows in in_slices(html, 1 << 20):
+            paths, layout = (column[rows].to_pylist() for column in verdict)
+            yield pa.array(map(_main_text, _parsed(html[rows]), paths, layout), result)
+
+
+def _main_text(
+    page: Page, paths: list[dict] | None, layout: list[int] | None
+) -> tuple[str, str | None]:
+    if (own := page.best_path()) is None:
+        return "", None
+    shares = {listed["path"]: listed["share"] for listed in paths or ()}
+    chosen = own
+    if own in shares:
+        chosen = next(path for path in shares if path == own or page.text_at(path))
+    around = [
+        path for path, share in shares.items() if share > 0.5 and chosen.startswith(f"{path}>")
+    ]
+    chosen = around[0] if around else chosen
+    return page.text_at(chosen, layout or ()) or page.text_at(chosen), chosen

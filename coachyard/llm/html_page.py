@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from html import unescape
-from operator import attrgetter
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 # Every alternative may end at the end of the page, so broken markup is still read in linear time.
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -19,6 +20,7 @@ _MARKUP = re.compile(
            | [!?][^>]*+(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_END_TAG = re.compile(r"</([^\s/<>]+)")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -27,9 +29,8 @@ _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 # HTML elements by their part in a page. All others are inline and do not break a run of text.
 _BREAKS = frozenset({"br", "hr"})
-_PARAGRAPHS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 pre address li dt dd figcaption caption summary legend".split()
-)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | set("p pre address li dt dd figcaption caption summary legend".split())
 _GROUPS = frozenset(
     "ul ol dl table thead tbody tfoot tr th blockquote figure details hgroup".split()
 )
@@ -57,17 +58,24 @@ _FURNITURE_WORDS = frozenset(
     sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+# The furniture words that no article, and no section of one, is named by.
+_SURE_WORDS = frozenset("ad ads adsense advert adverts comment commentlist comments disqus".split())
+# The first words of class names that tell a page's subject or state, and not an element's purpose.
+_QUALIFIERS = frozenset("author cat category has no series tag topic with without".split())
 _ARTICLE_BONUS = 2.0
-_GENERAL_STEP = attrgetter("step")
-_EXACT_ROOT = "body"
 
 
 class _StartTag(NamedTuple):
-    """Its ``step`` in a general path, its full ``spelling``, and what its attributes suggest."""
+    """Its ``step`` in a general path, its full ``spelling``, and what its attributes suggest.
+
+    ``furniture`` weighs its names. With ``by_title``, only an id that may be a heading says so.
+    """
 
     step: str
     spelling: str
+    hidden: bool
     furniture: bool
+    by_title: bool
     bonus: float
 
 
@@ -89,6 +97,19 @@ class _Element:
     in_article: bool = False
 
 
+@dataclass(slots=True)
+class _Hiding:
+    """An inline element that is left out, and the tags that are open from it on."""
+
+    tag: str
+    open_tags: Counter[str]
+
+    def ends_with(self, tag: str, closing: bool) -> bool:
+        """Count a tag in. The element ends with its own end tag, or that of a block around it."""
+        self.open_tags[tag] += -1 if closing else 1
+        return self.open_tags[self.tag] == 0 or tag in _BLOCKS and self.open_tags[tag] < 0
+
+
 class Page:
     """A page, parsed as tolerantly as a browser would: missing and stray end tags are no error.
 
@@ -96,12 +117,12 @@ class Page:
     in those, as in ``>div.page>article.post-``. Pages made from one template so share their paths.
 
     Such a path cannot tell ``col-8`` from ``col-4``, or one unnamed cell from the next. An exact
-    path does: it keeps digits and ids, and gives an unnamed element's place among its like, as in
-    ``body>div.col-8>div[2/3]``.
+    key does: it is a hash that covers digits and ids, and an unnamed element's place among its
+    like.
     """
 
     def __init__(self, html: str):
-        self._elements = [_Element("body", "", _EXACT_ROOT)]
+        self._elements = [_Element("body", "", "body")]
         self._blocks: list[tuple[_Element, str]] = []
         self._open = self._elements[:]
         self._open_tags: Counter[str] = Counter()
@@ -111,20 +132,43 @@ class Page:
 
     def best_path(self) -> str | None:
         """The path of the container that looks most like an article; None if none holds text."""
-        return self._best and _path_to(self._best, _GENERAL_STEP)
-
-    def exact_path(self) -> str | None:
-        """The exact path of that container; None unless others lie at :meth:`best_path` too."""
-        if self._best is None or len(self._containers_at(self.best_path())) == 1:
-            return None
-        return _path_to(self._best, self._exact_steps.get)
+        steps, element = [], self._best
+        while element:
+            steps.append(element.step)
+            element = element.parent
+        return ">".join(reversed(steps)) if steps else None
+
+    def path_keys(self) -> Iterator[tuple[int, bool]]:
+        """A hash of each container path with text outside furniture, and whether it is the best."""
+        keys, filled = {None: 0}, {element for element, _ in self._blocks}
+        for element in self._content:
+            keys[element] = key_of(element.step, keys[element.parent])
+        for element in reversed(self._content):
+            if element in filled:
+                filled.add(element.parent)
+        holders = (
+            e for e in self._content if e in filled and (e.tag in _CONTAINERS or not e.parent)
+        )
+        return ((key, key == keys[self._best]) for key in set(map(keys.get, holders)))
+
+    def parts_at(self, path: str) -> dict[int, str]:
+        """The text of the containers at ``path`` by their exact keys, if there are several."""
+        containers = self._containers_at(path)
+        parts: dict[int, list[str]] = {}
+        for container, text in self._blocks_in(containers) if len(containers) > 1 else ():
+            parts.setdefault(self._exact_keys[container], []).append(text)
+        return {key: "\n".join(blocks) for key, blocks in parts.items()}
+
+    def text_at(self, path: str, layout: Collection[int] = ()) -> str:
+        """The text at ``path``, less furniture and containers with an exact key in ``layout``."""
+        containers = self._containers_at(path)
+        if layout and len(containers) > 1:
+            containers = [own for own in containers if self._exact_keys[own] not in layout]
+        return "\n".join(text for _, text in self._blocks_in(containers))
 
-    def text_at(self, path: str) -> str | None:
-        """The text in the containers at ``path``, less furniture; None if there are none."""
-        if not (containers := self._containers_at(path)):
-            return None
-        wanted = set(self._outside_furniture(containers))
-        return "\n".join(text for element, text in self._blocks if element in wanted)
+    @cached_property
+    def _content(self) -> list[_Element]:
+        return list(self._outside_furniture(self._elements[:1]))
 
     @cached_property
     def _best(self) -> _Element | None:
@@ -135,7 +179,7 @@ class Page:
         """
         best, best_score = None, 0.0
         own, below, total = Counter(), Counter(), Counter()
-        for element in reversed(self._outside_furniture(self._elements[:1])):
+        for element in reversed(self._content):
             own[element] += element.direct
             total[element] += element.direct
             total[element.parent] += total[element]
@@ -150,31 +194,38 @@ class Page:
         return best
 
     @cached_property
-    def _exact_steps(self) -> dict[_Element, str]:
+    def _exact_keys(self) -> dict[_Element | None, int]:
         steps = {element: element.spelling for element in self._elements}
         unnamed = [element for element in self._elements[1:] if element.spelling == element.tag]
         alike, place = Counter((element.parent, element.tag) for element in unnamed), Counter()
         for element in unnamed:
             place[kind := (element.parent, element.tag)] += 1
             steps[element] += f"[{place[kind]}/{alike[kind]}]"
-        return steps
+        keys = {None: 0}
+        for element, step in steps.items():
+            keys[element] = key_of(step, keys[element.parent])
+        return keys
 
     def _containers_at(self, path: str) -> list[_Element]:
         steps = path.split(">")
-        step_of = self._exact_steps.get if steps[0] == _EXACT_ROOT else _GENERAL_STEP
         matched = {self._elements[0]: 1}
         for element in self._elements[1:]:
             depth = matched.get(element.parent, len(steps))
-            if depth < len(steps) and step_of(element) == steps[depth] and not element.furniture:
+            if depth < len(steps) and element.step == steps[depth] and not element.furniture:
                 matched[element] = depth + 1
         return [element for element, depth in matched.items() if depth == len(steps)]
 
-    def _outside_furniture(self, roots: Iterable[_Element]) -> list[_Element]:
-        reached = dict.fromkeys(roots)
+    def _blocks_in(self, containers: Iterable[_Element]) -> Iterator[tuple[_Element, str]]:
+        root_of = self._outside_furniture(containers)
+        return ((root_of[element], text) for element, text in self._blocks if element in root_of)
+
+    def _outside_furniture(self, roots: Iterable[_Element]) -> dict[_Element, _Element]:
+        """The elements that can be reached from the roots, each with its root."""
+        reached = {root: root for root in roots}
         for element in self._elements:
             if element.parent in reached and not element.furniture:
-                reached[element] = None
-        return list(reached)
+                reached[element] = reached[element.parent]
+        return reached
 
     def _settle_furniture(self) -> None:
         """Boxes of links are furniture too; the article's wrappers are not, however named."""
@@ -192,36 +243,47 @@ class Page:
             parent.holds_main |= element.holds_main
 
     def _parse(self, html: str) -> None:
-        position, in_link = 0, False
-        hidden_tag, hidden_depth = "", 0
+        position, in_link, in_code, hiding = 0, False, False, None
+        last_end_tags = cache(
+            lambda: {end[1].lower(): end.start() for end in _END_TAG.finditer(html)}
+        )
         for markup in _MARKUP.finditer(html):
-            if markup.start() > position and not hidden_depth:
+            if markup.start() > position and not hiding:
                 self._add_text(html[position : markup.start()], in_link)
             position = markup.end()
             _, closing, tag, attributes = markup.groups()
             if not tag or (tag := tag.lower()) in _CHILDLESS or tag in _FRAME:
                 continue
+            if hiding:
+                unclosed = tag in _BLOCKS and last_end_tags().get(hiding.tag, 0) < position
+                if not (unclosed or hiding.ends_with(tag, bool(closing))):
+                    continue
+                hiding = None
             if tag in _BREAKS:
                 self._end_block()
             elif tag in _BLOCKS:
-                if hidden_tag != "template":
-                    hidden_depth = 0
                 self._end_block()
                 if closing:
-                    in_link = False
+                    in_link = in_code = False
                     self._close(tag)
                 else:
                     self._start(tag, attributes)
-            elif hidden_depth:
-                hidden_depth += (tag == hidden_tag) * (-1 if closing else 1)
-            elif not (closing or attributes.endswith("/")) and _describe(tag, attributes).furniture:
-                hidden_tag, hidden_depth = tag, 1
+            elif not closing and self._is_hidden(tag, attributes, in_code):
+                hiding = _Hiding(tag, Counter([tag]))
             elif tag == "a":
                 in_link = not closing and "href" in attributes.lower()
-        if not hidden_depth:
+            elif tag == "code":
+                in_code = not closing
+        if not hiding:
             self._add_text(html[position:], in_link)
         self._end_block()
 
+    def _is_hidden(self, tag: str, attributes: str, in_code: bool) -> bool:
+        """Whether an inline element is left out. Inside code, names only tell the syntax."""
+        start = _describe(tag, attributes)
+        named = start.furniture and not (in_code or self._open_tags["pre"])
+        return (start.hidden or named) and not attributes.endswith("/")
+
     def _add_text(self, text: str, in_link: bool) -> None:
         if "&" in text:
             text = unescape(_ENDLESS_NUMBER.sub("�", text))
@@ -241,9 +303,12 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         while (top := self._open[-1]).tag == "p" or top.tag in _CLOSES.get(tag, ()):
             self._close(top.tag)
-        step, spelling, named_furniture, bonus = _describe(tag, attributes)
+        start = _describe(tag, attributes)
+        in_story = top.in_article or top.bonus > 1 and top.tag != "main"
+        is_chapter = start.by_title and in_story and (tag == "section" or tag in _HEADINGS)
+        named = start.furniture and not is_chapter
         heads_article = tag == "header" and top.in_article
-        element = _Element(tag, step, spelling, top, named_furniture, bonus)
+        element = _Element(tag, start.step, start.spelling, top, start.hidden or named, start.bonus)
         element.furniture |= tag in _FURNITURE and not heads_article
         element.holds_headline, element.holds_main = tag == "h1", tag == "main"
         element.in_article = top.in_article or tag == "article"
@@ -257,12 +322,9 @@ class Page:
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def _path_to(element: _Element | None, step_of: Callable[[_Element], str]) -> str:
-    steps = []
-    while element:
-        steps.append(step_of(element))
-        element = element.parent
-    return ">".join(reversed(steps))
+def key_of(text: str, seed: int = 0) -> int:
+    """A hash that fits a signed 64-bit column."""
+    return xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
 
 
 def _selector(tag: str, classes: str, name: str) -> str:
@@ -275,18 +337,30 @@ def _describe(tag: str, attributes: str) -> _StartTag:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, name = values.get("class", "").lower(), values.get("id", "").lower()
     general_classes = _DIGITS.sub("", classes).strip()
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_PARTS.findall(labels)}
+    title = _names_in(values.get("id", ""))
+    others = _names_in(" ".join(values.get(key, "") for key in ("class", "role", "itemprop")))
+    names = title + others
+    words, is_story = set().union(*names), tag in ("article", "main")
+    against = [own for own in names if own & _FURNITURE_WORDS]
+    # A name counts for the article only if it says nothing else, as "comment-text" does.
+    in_favour = is_story + sum(own <= _ARTICLE_WORDS for own in names)
     hidden = (
         tag in _WIDGETS
         or "hidden" in values
         or values.get("aria-hidden") == "true"
         or _INVISIBLE.search(values.get("style", "").lower())
     )
-    promising = tag in ("article", "main") or words & _ARTICLE_WORDS
     return _StartTag(
         step=_selector(tag, general_classes, "" if general_classes else _DIGITS.sub("", name)),
         spelling=_selector(tag, classes, name),
-        furniture=bool(hidden or words & _FURNITURE_WORDS),
-        bonus=_ARTICLE_BONUS if promising else 1.0,
+        hidden=bool(hidden),
+        furniture=bool(words & _SURE_WORDS) or len(against) >= max(in_favour, 1),
+        by_title=against == title and not words & _SURE_WORDS,
+        bonus=_ARTICLE_BONUS if is_story or words & _ARTICLE_WORDS else 1.0,
     )
+
+
+def _names_in(labels: str) -> list[set[str]]:
+    """The words of each name that can tell an element's purpose."""
+    names = ([word.lower() for word in _NAME_PARTS.findall(label)] for label in labels.split())
+    return [set(words) for words in names if words and words[0] not in _QUALIFIERS]

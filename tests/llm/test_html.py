@@ -1,5 +1,6 @@
 """All pages here are made up for the tests, and some are broken on purpose."""
 
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -59,6 +60,16 @@ def soup(number, story, chatter):
             "See this too",
         ),
         ("<nav>Menu</nav><div class=cookieNotice>Accept</div><footer>Legal</footer>", ""),
+        (f'<article class="post category-social"><h2>T</h2><p>{BODY}', f"T\n{BODY}"),
+        (f'<article class="post social"><p>{BODY}</article><article class="post comment">No', BODY),
+        (
+            f"<article><p>{BODY}<section id=related-work><h2 id=discussion>A</h2><p>B</section>"
+            "<section id=comments><p>No</section><section class=related><p>No</section>",
+            f"{BODY}\nA\nB",
+        ),
+        ('<pre>x <span class="hljs-comment"># one</span></pre><span class=ad>No</span>', "x # one"),
+        ("<article><p>A<button><div>No</div></button><video><p>No</video><p>B</article>", "A\nB"),
+        ("<div><p>A<label>No<p>B<span class=share>No</p><p>C<span>D</span>", "A\nB\nCD"),
         ("<p>cut <a href='never closed", "cut"),
         ("<p>a&#" + "9" * 5000 + ";", "a�"),
         ("<div>" * 30_000 + "deep" + "<a " * 30_000, "deep"),
@@ -79,7 +90,10 @@ def test_the_host_overrules_a_page_whose_comments_outweigh_its_story(either):
     ]
     found = dict(tuples(extract_main_text(pages(either, rows)).select("page_id", "text")))
     assert found == dict.fromkeys(range(9), BODY) | {10: "Brief.", 11: BODY, 12: "Another template"}
-    assert dict(tuples(vote_on_paths(pages(either, rows))))["a.test"] == (">div.w>div.k-.z",)
+    assert dict(tuples(vote_on_paths(pages(either, rows)).drop("layout")))["a.test"] == (
+        (0.9, 9, ">div.w>div.k-.z"),
+        (0.1, 1, ">div.w>div.y"),
+    )
 
 
 def test_the_host_tells_its_article_from_columns_at_the_same_general_path(spark):
@@ -97,11 +111,29 @@ def test_the_host_tells_its_article_from_columns_at_the_same_general_path(spark)
     found = records(extract_main_text(pages(spark, rows)))
     assert len(found) == len(rows)
     assert [row["text"] for row in found] == [stories[row["page_id"]][0] for row in found]
-    assert {row["content_path"] for row in found} == {
-        "body>div.row>div.col-8",
-        "body>div.box#middle",
-        "body>table[1/1]>tr[1/1]>td[2/3]",
-    }
+    paths = {row["content_path"] for row in found}
+    assert paths == {">div.row>div.col-", ">div.box", ">table>tr>td"}
+
+
+def test_every_template_of_a_host_is_judged_by_its_own_pages(spark):
+    cases = []
+    for name, size in zip("abcdef", (40, 8, 7, 6, 5, 4), strict=True):
+        layout = f"<div class={name}><p>{{}}</div><div class=y{name}><p>{{}}</div>"
+        stories = [(prose(n, 30, 30), "nice") for n in range(size)] + [("Brief.", BODY)]
+        cases += [(layout.format(*parts), parts[0]) for parts in stories]
+    # The host's commonest path is empty on one page, and holds a teaser on others.
+    cases.append((f"<div class=a></div><div class=b><p>{BODY}</div>", BODY))
+    cases += [(f"<div class=a><p>Teaser</div><div class={n}><p>{BODY}</div>", BODY) for n in "ggh"]
+    hosted = pages(spark, [(n, "https://a.test/", html) for n, (html, _) in enumerate(cases)])
+    found = records(extract_main_text(hosted), "page_id")
+    assert [row["text"] for row in found] == [text for _, text in cases]
+
+    parsed = [Page(html) for html, _ in cases]
+    votes = Counter(page.best_path() for page in parsed)
+    holders = {path: sum(bool(page.text_at(path)) for page in parsed) for path in votes}
+    counted = [(n / holders[path], n, path) for path, n in votes.items() if holders[path] > 1]
+    (host,) = records(vote_on_paths(hosted))
+    assert [tuple(listed.values()) for listed in host["paths"]] == sorted(counted, reverse=True)
 
 
 def test_an_article_in_parts_stays_whole(spark):
@@ -110,6 +142,7 @@ def test_an_article_in_parts_stays_whole(spark):
     cases = [
         *[("numbered", numbered, parts) for parts in [(BODY, "End."), ("Start.", BODY)] * 4],
         *[("alike", alike, (BODY, "End."))] * 4,
+        *[("serial", numbered, (prose(n, 30, 30), prose(-n, 5))) for n in range(1, 6)],
         ("lonely", numbered, (BODY, "End.")),
     ]
     rows = [
