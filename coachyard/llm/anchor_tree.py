@@ -154,7 +154,7 @@ class _Nodes:
         self.radii[new] = np.sqrt(np.maximum.reduceat(spread, offsets[:-1]))
 
     def merge_upwards(self, balls: np.ndarray, cells: np.ndarray) -> None:
-        """Merge each row of balls, most compatible pair first, into the two children of its cell."""
+        """Merge each row of balls, most compatible pair first, into its cell's two children."""
         rows = np.arange(len(cells))
         fit = np.stack(
             [self._enclosing(balls[:, [n]], balls) for n in range(balls.shape[1])], axis=1

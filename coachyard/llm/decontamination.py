@@ -3,34 +3,39 @@
 Both sides are folded to lower-case letters and digits with single spaces. An item leaks into a
 document if some stretch of the document is within its edit budget. Documents are read whole.
 
-The benchmark is measured first. Within a size limit it is broadcast, and no document is shuffled.
-A larger one stays on the executors: both sides are cut into parts of bounded size, and every part
-of the distinct texts meets every part of the benchmark in a task of its own.
+The benchmark is measured first. Within a size limit it is broadcast, and every worker indexes it
+once. A larger one is cut into parts of that size, the corpus is scanned once for each, and only the
+hits are shuffled and joined back to the documents that have any.
 
 A null text is empty and holds nothing. Each document row is judged alone, so repeats agree and an
-empty table stays empty. Repeated benchmark rows count once, and an empty benchmark finds nothing.
+empty table stays empty. Repeated benchmark rows count once. An empty benchmark finds nothing, and
+neither does an item without a letter or digit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.llm.edit_matching import Folded, PatternSet
 from coachyard.llm.tables import text_digest, text_or_empty, unwrap_row, whole_row
-from coachyard.llm.workers import in_slices, ship_package
+from coachyard.llm.workers import sliced_udf
+from coachyard.operators.bloom import might_be_among
 from coachyard.operators.joins import lookup
+from coachyard.operators.mutations import delete_where, union_all
+from coachyard.operators.sizing import is_small
 from coachyard.scratch import materialize
 
-_LEAK = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end": pa.int64()})
-_LEAKS = "array<struct<item_id:long,distance:int,end:long>>"
-_TEXT_BYTES_PER_STEP = 1 << 19
+_LEAK = pa.struct(
+    {"item_id": pa.int64(), "distance": pa.int32(), "end": pa.int64(), "size": pa.int32()}
+)
+_LEAKS = "array<struct<item_id:long,distance:int,end:long,size:int>>"
 _BYTES_PER_ROW = 32
 
 
@@ -38,16 +43,24 @@ _BYTES_PER_ROW = 32
 class LeakSearch:
     """An item may differ by ``error_rate`` edits per folded character.
 
-    One with fewer than ``min_chars`` of them, such as the answer "yes", is no evidence of a leak
-    and matches nothing. The other two settings affect only how work is spread: ``part_bytes`` is
-    the largest benchmark that is broadcast, and beyond that about what a task holds of each side;
-    ``index_bytes`` is how much of the benchmark a task indexes at once.
+    One with fewer than ``exact_below`` of them must match exactly. Every match is reported, but one
+    of under ``evidence_bytes``, such as the answer "yes", does not by itself contaminate a
+    document. With ``excerpt_chars``, consecutive stretches of that length are looked for as well,
+    so an item is also found where only a part twice as long is left of it.
+
+    ``part_bytes`` affects only how work is spread: it is about the most of the benchmark that is
+    broadcast at once. A worker needs some fifty times as much memory for its index.
     """
 
     error_rate: float = 0.1
-    min_chars: int = 20
-    part_bytes: int = 32 << 20
-    index_bytes: int = 2 << 20
+    exact_below: int = 20
+    evidence_bytes: int = 12
+    excerpt_chars: int | None = None
+    part_bytes: int = 6 << 20
+
+    def is_contaminated(self) -> Column:
+        """Whether the column ``leaks`` holds evidence of a leak."""
+        return F.exists("leaks", lambda leak: leak["size"] >= self.evidence_bytes)
 
 
 DEFAULT_SEARCH = LeakSearch()
@@ -58,8 +71,9 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) found in ``text``.
 
-    Each is a struct of ``item_id``, the least edit ``distance``, and the code point after the
-    ``end`` of the first match at that distance. They are sorted by item.
+    Each is a struct of ``item_id``, the least edit ``distance``, the code point after the ``end``
+    of the first match at that distance, and the ``size`` in bytes of the folded item. If only
+    excerpts are found, it is about the first of them. They are sorted by item.
     """
     return unwrap_row(_searched(docs, benchmark, search), leaks=F.sort_array("leaks"))
 
@@ -67,105 +81,83 @@ def find_leaks(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = DEFAULT_SEARCH
 ) -> DataFrame:
-    """The unchanged rows in which :func:`find_leaks` finds nothing."""
-    return unwrap_row(_searched(docs, benchmark, search).where(F.size("leaks") == 0))
+    """The unchanged rows in which :func:`find_leaks` finds no evidence of a leak."""
+    return unwrap_row(_searched(docs, benchmark, search).where(~search.is_contaminated()))
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """Each document as ``row``, with its ``leaks`` in any order."""
     if not 0 <= search.error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and below 0.5")
-    ship_package(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), _valid_text()).distinct()
-    item_parts = _count_parts(items, search)
-    if item_parts == 1:
-        return docs.select(whole_row(), _leaks_by_broadcast(items, search).alias("leaks"))
-    found = materialize(_leaks_by_parts(docs, items, item_parts, search))
-    return lookup(docs.select(whole_row(), text_digest()), found, "digest").select(
-        "row", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks")
+    size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 1
+    parts = -(-size * (2 if search.excerpt_chars else 1) // search.part_bytes)
+    spark = docs.sparkSession
+
+    def leaks(shared: Broadcast) -> Column:
+        return sliced_udf(
+            spark, partial(_leaks, shared, search), _LEAKS
+        )(_valid_text()).alias("leaks")
+
+    def hits(part: int) -> DataFrame:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        shared = spark.sparkContext.broadcast(own.toArrow())
+        found = materialize(
+            docs.select(text_digest(), leaks(shared)).where("size(leaks) > 0").distinct()
+        )
+        shared.destroy()
+        return found
+
+    if parts == 1:
+        return docs.select(whole_row(), leaks(spark.sparkContext.broadcast(items.toArrow())))
+    per_text = union_all(map(hits, range(parts))).groupBy("digest")
+    return _with_hits(
+        docs, materialize(per_text.agg(F.expr("flatten(collect_list(leaks)) AS leaks")))
     )
 
 
-def _valid_text() -> Column:
-    return F.make_valid_utf8(text_or_empty()).alias("text")
-
-
-def _count_parts(rows: DataFrame, search: LeakSearch) -> int:
-    size = rows.agg(F.sum(F.octet_length(text_or_empty()) + _BYTES_PER_ROW)).first()[0] or 1
-    return -(-size // search.part_bytes)
-
-
-def _leaks_by_broadcast(items: DataFrame, search: LeakSearch) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(items.toArrow())
-
-    @F.arrow_udf(_LEAKS)
-    def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Matcher(shared.value, search).leaks_in, batches)
-
-    return leaks(_valid_text())
+def _with_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Hits too many to broadcast are joined only to the documents that pass their Bloom filter."""
+    rows = docs.select(whole_row(), text_digest())
+    suspect = None if is_small(hits) else might_be_among(hits.select("digest"))
+    if suspect is None:
+        joined = lookup(rows, hits, "digest")
+    else:
+        clean = delete_where(rows, suspect)
+        joined = lookup(
+            rows.where(suspect), hits, "digest"
+        ).unionByName(clean, allowMissingColumns=True)
+    return joined.select("row", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks"))
 
 
-def _leaks_by_parts(
-    docs: DataFrame, items: DataFrame, item_parts: int, search: LeakSearch
-) -> DataFrame:
-    """``digest`` and ``leaks`` of the distinct texts that hold an item."""
-
-    def own(parts: int, *key: str) -> Column:
-        return F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int")
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def meet(texts: pa.Table, own_items: pa.Table) -> pa.Table:
-        leaks = _Matcher(own_items, search).leaks_in(texts["text"].combine_chunks())
-        return pa.table({"digest": texts["digest"], "leaks": leaks})
-
-    text_parts = _count_parts(docs, search)
-    text_side = (
-        docs.select(text_digest(), _valid_text())
-        .distinct()
-        .withColumn("text_part", own(text_parts, "digest"))
-        .withColumn("item_part", every(item_parts))
-    )
-    item_side = items.select(
-        "*",
-        every(text_parts).alias("text_part"),
-        own(item_parts, "item_id", "text").alias("item_part"),
-    )
-    return (
-        text_side.groupBy("text_part", "item_part")
-        .cogroup(item_side.groupBy("text_part", "item_part"))
-        .applyInArrow(meet, f"digest binary, leaks {_LEAKS}")
-        .where(F.size("leaks") > 0)
-        .groupBy("digest")
-        .agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
-    )
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_or_empty()).alias("text")
 
 
-class _Matcher:
-    """Some benchmark items, of which one block at a time is indexed."""
-
-    def __init__(self, items: pa.Table, search: LeakSearch):
-        texts = items["text"].combine_chunks()
-        blocks = [items[rows] for rows in in_slices(texts, search.index_bytes)]
-        self._block_numbers = range(len(blocks))
-        self._indexed = lru_cache(maxsize=1)(lambda number: _index(blocks[number], search))
-
-    def leaks_in(self, texts: pa.Array) -> pa.Array:
-        found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for item_ids, patterns in map(self._indexed, self._block_numbers):
-            for rows in in_slices(texts, _TEXT_BYTES_PER_STEP):
-                folded = Folded.of(texts[rows].to_pylist())
-                for row, item, distance, end in patterns.search(folded):
-                    found[rows.start + row].append((item_ids[item], distance, end))
-        return pa.array(found, pa.list_(_LEAK))
-
-
-def _index(items: pa.Table, search: LeakSearch) -> tuple[list[int], PatternSet]:
-    folded = Folded.of(items["text"].to_pylist())
-    joined = folded.joined()
-    patterns = [joined[start:end].rstrip() for start, end in pairwise(folded.offsets.tolist())]
-    usable = [at for at, pattern in enumerate(patterns) if len(pattern) >= max(search.min_chars, 1)]
-    item_ids = items["item_id"].to_pylist()
-    indexed = PatternSet([patterns[at] for at in usable], search.error_rate)
-    return [item_ids[at] for at in usable], indexed
+def _leaks(items: Broadcast, search: LeakSearch, texts: pa.Array) -> pa.Array:
+    sources, patterns = _indexed(items, search)
+    found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+    for row, pattern, distance, end in patterns.search(Folded.of(texts.to_pylist())):
+        item, item_id, size = sources[pattern]
+        found[row].setdefault(item, (item_id, distance, end, size))
+    return pa.array([list(own.values()) for own in found], pa.list_(_LEAK))
+
+
+@lru_cache(maxsize=1)
+def _indexed(items: Broadcast, search: LeakSearch) -> tuple[list[tuple], PatternSet]:
+    """Each pattern's item number, item id and size, and the index, which outlives a task."""
+    folded = Folded.of(items.value["text"].to_pylist())
+    joined, item_ids = folded.joined(), items.value["item_id"].to_pylist()
+    sources, patterns = [], []
+    for item, (start, end) in enumerate(pairwise(folded.offsets.tolist())):
+        for pattern in _with_excerpts(joined[start:end].rstrip(), search.excerpt_chars):
+            sources.append((item, item_ids[item], len(pattern.encode())))
+            patterns.append(pattern)
+    return sources, PatternSet(patterns, search.error_rate, search.exact_below)
+
+
+def _with_excerpts(item: str, chars: int | None) -> list[str]:
+    if not chars or len(item) <= chars:
+        return [item] if item else []
+    starts = [*range(0, len(item) - chars, chars), len(item) - chars]
+    return [item, *(item[start : start + chars] for start in starts)]

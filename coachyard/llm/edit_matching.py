@@ -86,12 +86,16 @@ def myers_distances(masks: Iterable[Bits], length: Bits) -> Iterator[Bits]:
 
 
 class PatternSet:
-    """Folded, non-empty patterns, each allowed ``error_rate`` edits per character, rounded down."""
+    """Folded, non-empty patterns, each allowed ``error_rate`` edits per character, rounded down.
 
-    def __init__(self, patterns: Sequence[str], error_rate: float):
+    Those shorter than ``exact_below`` are allowed none.
+    """
+
+    def __init__(self, patterns: Sequence[str], error_rate: float, exact_below: int = 0):
         self._patterns = patterns
         self._lengths = np.array([len(pattern) for pattern in patterns], np.int64)
         self._budgets = (self._lengths * error_rate + 1e-9).astype(np.int64)
+        self._budgets[self._lengths < exact_below] = 0
         spellings: dict[str, int] = {}
         pieces, runs, run_texts = [], [], []
         for number, pattern in enumerate(patterns):

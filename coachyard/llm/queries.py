@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coachyard.llm.alignment import align_tokens, count_links, group_digest, score_links
 from coachyard.llm.bpe import round_trip
 from coachyard.llm.chat import format_conversations
-from coachyard.llm.decontamination import find_leaks
+from coachyard.llm.decontamination import DEFAULT_SEARCH, find_leaks
 from coachyard.llm.html_extraction import extract_main_text
 from coachyard.llm.language import identify_languages, train_language_model
 from coachyard.llm.near_duplicates import near_duplicate_classes
@@ -105,7 +105,7 @@ def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     benchmark = read_corpus_table(spark, source, "benchmark")
     return find_leaks(_texts(spark, source), benchmark).select(
         "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
+        DEFAULT_SEARCH.is_contaminated().alias("contaminated"),
         F.size("leaks").cast("long").alias("n_items"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
         F.array_min("leaks.distance").alias("min_distance"),
@@ -148,7 +148,8 @@ def vector_codes(spark: SparkSession, source: str) -> DataFrame:
     per_label = materialize(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
     digest = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
     return lookup(coded, per_label, "label", nulls_match=True).selectExpr(
-        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+        *("vec_id", "lower(hex(code)) AS code", "error", "label_error"),
+        f"'{digest}' AS codebooks_sha256",
     )
 
 

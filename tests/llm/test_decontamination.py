@@ -4,10 +4,12 @@ import random
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from coachyard.llm import decontamination
 from coachyard.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
 from coachyard.llm.edit_matching import Folded, PatternSet, myers_distances
 from coachyard.llm.queries import benchmark_leaks
@@ -84,9 +86,7 @@ def test_the_filters_lose_no_match(percent):
     assert list(PatternSet(patterns, percent / 100).search(Folded.of(texts))) == expected
 
 
-@pytest.mark.parametrize(
-    "search", [LeakSearch(), LeakSearch(index_bytes=60), LeakSearch(part_bytes=400)]
-)
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(part_bytes=400)])
 def test_leaks_are_found_through_case_marks_and_edits(spark, search):
     question, other = "Which river runs through the old town of Ébreuil?", prose(8, 30)
     items = benchmark(
@@ -99,9 +99,31 @@ def test_leaks_are_found_through_case_marks_and_edits(spark, search):
         (4, " the old town of Ébreuil? one"),
     ]
     found = records(find_leaks(documents(spark, rows), items, search), "doc_id")
-    assert found[0]["leaks"] == [{"item_id": 1, "distance": 0, "end": rows[0][1].index("!")}]
+    end = rows[0][1].index("!")
+    assert found[0]["leaks"] == [{"item_id": 1, "distance": 0, "end": end, "size": 49}]
     assert [(leak["item_id"], leak["distance"]) for leak in found[1]["leaks"]] == [(1, 3), (2, 0)]
-    assert found[2]["leaks"] == found[3]["leaks"] == []
+    assert found[2]["leaks"] == []
+    assert found[3]["leaks"] == [{"item_id": 5, "distance": 0, "end": 29, "size": 3}]
+
+
+def test_short_items_are_matched_exactly(spark):
+    items = benchmark(spark, [(1, "What is 17 times 23?"), (2, "首都はどこですか"), (3, "Yes")])
+    texts = ["So, what is 17 times 23? Hm.", "What is 17 times 28?", "日本の首都はどこですか。", "Yes!"]
+    docs = documents(spark, list(enumerate(texts)))
+    assert tuples(drop_contaminated(docs, items).select("doc_id")) == [(1,), (3,)]
+    strict = drop_contaminated(docs, items, LeakSearch(evidence_bytes=1))
+    assert tuples(strict.select("doc_id")) == [(1,)]
+
+
+def test_a_worker_indexes_a_broadcast_part_once():
+    shared = mock.Mock(value=pa.table({"item_id": [1], "text": [prose(1, 30)]}))
+    with mock.patch.object(decontamination, "PatternSet", wraps=PatternSet) as indexing:
+        found = [
+            decontamination._leaks(
+                shared, LeakSearch(), pa.array([prose(seed, 30)])
+            ) for seed in range(3)
+        ]
+    assert [len(leaks[0]) for leaks in found] == [0, 1, 0] and indexing.call_count == 1
 
 
 def test_clean_odd_rows_stay_as_they_are(spark):
@@ -120,9 +142,11 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(either):
     copies = [(200 + n, quoting[0][1]) for n in range(20)]
     docs = with_clashing_columns(documents(either, odd_rows() + quoting + copies))
     in_parts = LeakSearch(part_bytes=20_000)
-    with mock.patch.object(either.sparkContext, "broadcast", side_effect=AssertionError):
+    context = either.sparkContext
+    with mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
         found, kept = find_leaks(docs, items, in_parts), drop_contaminated(docs, items, in_parts)
         assert tuples(find_leaks(documents(either, []), items, in_parts)) == []
+    assert max(call.args[0].nbytes for call in broadcast.call_args_list) < 20_000
     assert_same_rows(found, find_leaks(docs, items))
     assert_same_rows(kept, drop_contaminated(docs, items))
     assert found.where("size(leaks) = 2").count() == 40

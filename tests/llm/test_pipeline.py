@@ -46,6 +46,18 @@ def test_each_stage_removes_what_is_planted_for_it(spark, sample):
     assert_clashing_columns_survive(encoded)
 
 
+def test_an_item_is_caught_after_its_beginning_was_cut_out_as_a_repeat(spark, sample):
+    items = records(read_corpus_table(spark, sample, "benchmark"))
+    item = max((row["text"] for row in items), key=len)
+    rows = [(1, f"{prose(1, 99)} {item[:55]}"), (2, f"{prose(2, 99)} {item}"), (3, prose(3, 99))]
+    cut = materialize_bulk(
+        corpus_pipeline.deduplicate_passages(spark, documents(spark, rows), sample)
+    )
+    assert not any(item in text for (text,) in tuples(cut.select("text")))
+    kept = corpus_pipeline.decontaminate(spark, cut, sample)
+    assert sorted(tuples(kept.select("doc_id"))) == [(1,), (3,)]
+
+
 def test_empty_tables_pass_through_the_pipeline(spark, sample, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_corpus_table(spark, sample, name).limit(0).write.parquet(
