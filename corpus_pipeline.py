@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns that they were given. Null, empty and very short texts leave at
-the first stage, repeated rows at the second, and an empty table passes through all five.
+the first stage, repeated rows at the second, and an empty table passes through all five. A very
+long text is judged whole by one task. Extra columns pass through every stage whatever their names,
+except that the last stage replaces those named like its own.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachyard.llm.bpe import round_trip
-from coachyard.llm.decontamination import drop_contaminated
+from coachyard.llm.decontamination import LeakSearch, drop_contaminated
 from coachyard.llm.near_duplicates import drop_near_duplicates
 from coachyard.llm.quality import keep_good_documents, train_line_model
 from coachyard.llm.repeats import remove_repeats
@@ -37,12 +39,13 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold a benchmark item, or what cutting passages has left of one."""
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, LeakSearch(excerpt_chars=64))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``packed_ids``, their ``decoded`` text and ``n_tokens``."""
+    """Replace ``text`` and ``n_chars`` by ``packed_ids``, ``decoded`` and ``n_tokens``."""
     encoded = round_trip(docs, TokenizerFile.read()).drop("text", "n_chars")
     return encoded.withColumn("n_tokens", F.expr("length(packed_ids) DIV 4"))
 
