@@ -13,6 +13,7 @@ from random import Random
 from typing import Any
 
 from coachyard.catalog.operational import DEPOT_TABLES, OPERATIONAL
+from tests.support import change
 
 BIG = 2**40
 SIZES = {"tickets": 900, "trips": 120, "routes": 40, "buses": 14, "customers": 70}
@@ -306,12 +307,15 @@ def messy_tables(seed: int) -> dict[str, list[dict[str, Any]]]:
     for name, key in (("tickets", "ticket_id"), ("trips", "trip_id")):
         tables[name] += [row | {key: row[key] + 10**6} for row in tables[name][:9]]
     payments = make.payments(tables["tickets"])
+    recent_deletes = [
+        change(30_000 + n, "customers", "D", customer_id=BIG + n) for n in range(SIZES["customers"])
+    ]
     exported = [(name, number) for name, size in EXPORTED.items() for number in range(size)]
     exported += exported[::15]
     return tables | {
         "code_lists": make.code_lists(),
         "payments": make.as_feed(payments),
-        "row_changes": make.as_feed([make.change(n) for n in range(900)]),
+        "row_changes": make.as_feed([make.change(n) for n in range(900)]) + recent_deletes,
         "adjustments": make.as_feed([make.adjustment(n, payments) for n in range(160)]),
         "depot_records": make.as_feed([make.depot_record(n) for n in range(700)]),
         "operational_rows": [
