@@ -30,8 +30,8 @@ from coachyard.llm.arrays import (
 )
 from coachyard.llm.shared_cuts import group_ends, overlapping_tokens
 from coachyard.llm.tables import text_or_empty, unwrap_row, whole_row
-from coachyard.llm.token_pairs import Side, TokenizerPair, Tokens, pair_encoder
-from coachyard.llm.workers import in_slices, ship_package, sliced_udf
+from coachyard.llm.token_pairs import Lengths, TokenizerPair, Tokens, pair_encoder
+from coachyard.llm.workers import in_slices, ship_package, sliced_udf, summary_udf
 from coachyard.operators.joins import lookup
 from coachyard.scratch import materialize, materialize_bulk
 
@@ -58,20 +58,20 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     or if either tokenizer cannot give its bytes back exactly. Every row is aligned by itself and
     none is shuffled. A text is held whole, at some 100 bytes of memory for each of its bytes.
     """
-    align = sliced_udf(docs.sparkSession, partial(_align, pair), ALIGNMENT)
+    align = sliced_udf(docs.sparkSession, partial(_align, pair, pair.lengths), ALIGNMENT)
     wrapped = docs.select(whole_row(), align(text_or_empty()).alias("alignment"))
     return unwrap_row(wrapped, alignment=F.col("alignment"))
 
 
 def token_groups(spark: SparkSession, pair: TokenizerPair) -> Column:
     """The groups of ``alignment``: both sides' ids, and their bytes' ``start`` and ``end``."""
-    return sliced_udf(spark, partial(_groups, pair), GROUPS)("alignment")
+    return sliced_udf(spark, partial(_groups, pair.lengths), GROUPS)("alignment")
 
 
 def group_digest(spark: SparkSession, pair: TokenizerPair) -> Column:
     """``n_groups``, and the ``sha256`` of the groups written as ``a1,a2|b1;a3|b2,b3``, or ''."""
     returns = "struct<n_groups: long, sha256: string>"
-    return sliced_udf(spark, partial(_digests, pair), returns)("alignment")
+    return summary_udf(spark, partial(_digests, pair.lengths), returns)("alignment")
 
 
 def count_links(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -83,7 +83,7 @@ def count_links(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
     ship_package(aligned.sparkSession)
     counts = materialize(
         aligned.select("alignment")
-        .mapInArrow(partial(_count_pairs, pair), "a_id int, b_id int, documents long")
+        .mapInArrow(partial(_count_pairs, pair.lengths), "a_id int, b_id int, documents long")
         .groupBy("a_id", "b_id")
         .agg(F.sum("documents").alias("documents"))
     )
@@ -112,7 +112,7 @@ def score_links(
     floor = 0 if fits else _count_that_few_exceed(counts, max_broadcast_pairs)
     table = counts.where(F.col("documents") > floor).toArrow().sort_by("key")
     frequent = spark.sparkContext.broadcast([column.to_numpy() for column in table.columns])
-    score = sliced_udf(spark, partial(_score, pair, frequent), _SCORED)
+    score = summary_udf(spark, partial(_score, pair.lengths, frequent), _SCORED)
     scored = aligned.select(whole_row(), score("alignment").alias("score"))
     if fits:
         return unwrap_row(scored, **{name: F.col("score")[name] for name in _SCORES})
@@ -141,60 +141,58 @@ def _count_that_few_exceed(counts: DataFrame, few: int) -> int:
 class _Sequence:
     """One side of a slice of alignments."""
 
-    side: Side
+    lengths: np.ndarray
     ids: np.ndarray
     offsets: np.ndarray
     closes: np.ndarray
 
     @property
     def ends(self) -> np.ndarray:
-        return _ends(self.side, self.ids)
+        return _ends(self.lengths, self.ids)
 
     @property
     def group_offsets(self) -> np.ndarray:
         return np.concatenate([[0], np.flatnonzero(self.closes) + 1])
 
 
-def _ends(side: Side, ids: np.ndarray) -> np.ndarray:
-    return np.cumsum(side.lengths.take(ids))
+def _ends(lengths: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths.take(ids))
 
 
-def _id_type(side: Side) -> np.dtype:
-    if len(side.lengths) > 1 << _ID_BITS:
+def _id_type(lengths: np.ndarray) -> np.dtype:
+    if len(lengths) > 1 << _ID_BITS:
         raise ValueError(f"a vocabulary can have {1 << _ID_BITS} tokens at most")
-    return np.dtype("<u2" if len(side.lengths) <= 1 << 16 else "<u4")
+    return np.dtype("<u2" if len(lengths) <= 1 << 16 else "<u4")
 
 
-def _align(pair: TokenizerPair, texts: pa.Array) -> pa.Array:
-    encoder = pair_encoder(pair)
-    a, b = encoder.encode(texts)
-    closes = group_ends(_ends(encoder.a, a.ids), _ends(encoder.b, b.ids), a.offsets, b.offsets)
+def _align(pair: TokenizerPair, lengths: Lengths, texts: pa.Array) -> pa.Array:
+    a, b = pair_encoder(pair).encode(texts)
+    closes = group_ends(_ends(lengths.a, a.ids), _ends(lengths.b, b.ids), a.offsets, b.offsets)
 
     def packed(tokens: Tokens, values: np.ndarray) -> pa.Array:
         return binary_array(values, tokens.offsets * values.itemsize).cast(pa.binary())
 
     return struct_array(
-        a_ids=packed(a, a.ids.astype(_id_type(encoder.a))),
-        b_ids=packed(b, b.ids.astype(_id_type(encoder.b))),
+        a_ids=packed(a, a.ids.astype(_id_type(lengths.a))),
+        b_ids=packed(b, b.ids.astype(_id_type(lengths.b))),
         a_closes=packed(a, closes[0].view(np.uint8)),
         b_closes=packed(b, closes[1].view(np.uint8)),
     )
 
 
-def _unpacked(pair: TokenizerPair, alignments: pa.StructArray) -> tuple[_Sequence, _Sequence]:
-    def sequence(side: Side, name: str) -> _Sequence:
+def _unpacked(lengths: Lengths, alignments: pa.StructArray) -> tuple[_Sequence, _Sequence]:
+    def sequence(side: np.ndarray, name: str) -> _Sequence:
         ids, _ = flat_bytes(alignments.field(f"{name}_ids"))
         closes, offsets = flat_bytes(alignments.field(f"{name}_closes"))
         return _Sequence(
             side, ids.view(_id_type(side)).astype(np.int64), offsets, closes.view(bool)
         )
 
-    encoder = pair_encoder(pair)
-    return sequence(encoder.a, "a"), sequence(encoder.b, "b")
+    return sequence(lengths.a, "a"), sequence(lengths.b, "b")
 
 
-def _groups(pair: TokenizerPair, alignments: pa.StructArray) -> pa.Array:
-    a, b = _unpacked(pair, alignments)
+def _groups(lengths: Lengths, alignments: pa.StructArray) -> pa.Array:
+    a, b = _unpacked(lengths, alignments)
     per_text = np.searchsorted(a.group_offsets, a.offsets)
     bounds = np.concatenate([[0], a.ends])[a.group_offsets]
     origin = bounds[per_text[owners(per_text)]]
@@ -207,9 +205,9 @@ def _groups(pair: TokenizerPair, alignments: pa.StructArray) -> pa.Array:
     return list_array(groups, per_text)
 
 
-def _digests(pair: TokenizerPair, alignments: pa.StructArray) -> pa.Array:
-    a, b = _unpacked(pair, alignments)
-    size = max(len(a.side.lengths), len(b.side.lengths))
+def _digests(lengths: Lengths, alignments: pa.StructArray) -> pa.Array:
+    a, b = _unpacked(lengths, alignments)
+    size = max(map(len, lengths))
     a_groups, b_groups = a.group_offsets, b.group_offsets
     codes = np.empty(len(a.ids) + len(b.ids), np.int64)
     codes[ranges(a_groups[:-1] + b_groups[:-1], np.diff(a_groups))] = a.ids + size * a.closes
@@ -232,16 +230,16 @@ def _decimals(size: int) -> pa.Array:
     )
 
 
-def _links(pair: TokenizerPair, alignments: pa.StructArray) -> np.ndarray:
+def _links(lengths: Lengths, alignments: pa.StructArray) -> np.ndarray:
     """Every link as its pair of ids above the number of its text, in ascending order."""
-    a, b = _unpacked(pair, alignments)
+    a, b = _unpacked(lengths, alignments)
     in_a, in_b = overlapping_tokens(a.ends, b.ends)
     of_a = a.ids << _ID_BITS + _TEXT_BITS | owners(a.offsets)
     return np.sort(of_a[in_a] | (b.ids << _TEXT_BITS)[in_b])
 
 
 def _count_pairs(
-    pair: TokenizerPair, batches: Iterator[pa.RecordBatch]
+    lengths: Lengths, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def summed(parts: list[pa.Table]) -> pa.Table:
         by_pair = pa.concat_tables(parts).group_by("key", use_threads=False)
@@ -255,8 +253,8 @@ def _count_pairs(
 
     held: list[pa.Table] = []
     for batch in batches:
-        for rows in in_slices(batch["alignment"], 1 << 19):
-            links = _links(pair, batch["alignment"][rows])
+        for rows in in_slices(batch["alignment"], 1 << 18):
+            links = _links(lengths, batch["alignment"][rows])
             keys = links[run_offsets(links)[:-1]] >> _TEXT_BITS
             runs = run_offsets(keys)
             held.append(pa.table({"key": keys[runs[:-1]], "documents": np.diff(runs)}))
@@ -268,10 +266,10 @@ def _count_pairs(
         yield from handed_on(summed(held))
 
 
-def _score(pair: TokenizerPair, frequent: Broadcast, alignments: pa.StructArray) -> pa.Array:
+def _score(lengths: Lengths, frequent: Broadcast, alignments: pa.StructArray) -> pa.Array:
     """The scores of the links to broadcast pairs, and the pairs of the other links."""
     known, documents, is_best = frequent.value
-    a, b = _unpacked(pair, alignments)
+    a, b = _unpacked(lengths, alignments)
     in_a, in_b = overlapping_tokens(a.ends, b.ends)
     per_text = np.searchsorted(in_a, a.offsets)
     keys = (a.ids << _ID_BITS)[in_a] | b.ids[in_b]

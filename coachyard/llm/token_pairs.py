@@ -10,7 +10,7 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -39,6 +39,13 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
 
+class Lengths(NamedTuple):
+    """The number of bytes of each token of the two sides."""
+
+    a: np.ndarray
+    b: np.ndarray
+
+
 @dataclass(frozen=True)
 class TokenizerPair:
     """The files of tokenizers A and B. They are sent along, so executors need no copy.
@@ -66,6 +73,12 @@ class TokenizerPair:
             raise ValueError("tokenizer B has pieces that span words")
         return pair
 
+    @cached_property
+    def lengths(self) -> Lengths:
+        """All that is needed to read ids again, and far smaller than the tokenizers."""
+        sides = _byte_level_bytes(self.load_a()), _piece_bytes(self.load_b())
+        return Lengths(*(np.array([len(token) for token in side], np.int16) for side in sides))
+
     def load_a(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.byte_level)
         tokenizer.encode_special_tokens = True
@@ -77,12 +90,11 @@ class TokenizerPair:
         return SentencePieceProcessor(model_proto=self.sentence_piece)
 
 
-class Side:
+class _Side:
     """One tokenizer: the bytes of its tokens, and the ids of segments."""
 
     def __init__(self, spellings: Sequence[bytes], encode: Callable[[str], Sequence[int]]):
         self.spellings = pa.array(spellings, pa.large_binary())
-        self.lengths = pc.binary_length(self.spellings).to_numpy()
         self._cache = WordCache(encode, _CACHE_BYTES)
 
     def encode(self, segments: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -107,8 +119,8 @@ class PairEncoder:
             word = f" {plain[1]}".encode().decode("latin-1").translate(BYTE_SYMBOLS)
             return [token.id for piece in (word, plain[2]) if piece for token in merge(piece)]
 
-        self.a = Side(_byte_level_bytes(a), encode_a)
-        self.b = Side(_piece_bytes(b), lambda segment: b.encode(segment[1:]))
+        self.a = _Side(_byte_level_bytes(a), encode_a)
+        self.b = _Side(_piece_bytes(b), lambda segment: b.encode(segment[1:]))
 
     def encode(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
         """Both sides' tokens. A text has none if it is null, empty or not spelt exactly by both."""
@@ -124,6 +136,8 @@ class PairEncoder:
         exact = run_sums(~(a_spelt & b_spelt)[codes], firsts) == 0
         codes, firsts = codes[exact[owners(firsts)]], offsets_of(np.diff(firsts) * exact)
         sides = [flat_lists(lists.take(codes)) for lists in (a, b)]
+        # A worker outlives its task, and would otherwise keep the peak of its hash tables.
+        pa.default_memory_pool().release_unused()
         return tuple(Tokens(ids, id_offsets[firsts]) for ids, id_offsets in sides)
 
 

@@ -66,3 +66,18 @@ def sliced_udf(
                 yield function(batch[rows])
 
     return F.arrow_udf(apply, returns)
+
+
+def summary_udf(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, size: int = 1 << 18
+) -> Callable[[Column], Column]:
+    """Like :func:`sliced_udf`, for a function with small results.
+
+    Spark gives every sliced function a worker process of its own, but several of these share one.
+    """
+    ship_package(spark)
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(batch[rows]) for rows in in_slices(batch, size)])
+
+    return F.arrow_udf(apply, returns)
