@@ -166,6 +166,12 @@ class Page:
             containers = [own for own in containers if self._exact_keys[own] not in layout]
         return "\n".join(text for _, text in self._blocks_in(containers))
 
+    def labelled_blocks(self) -> list[tuple[str, bool]]:
+        """Every block of text, furniture included, and whether it lies at the best path."""
+        path = self.best_path()
+        article = self._outside_furniture([] if path is None else self._containers_at(path))
+        return [(text, element in article) for element, text in self._blocks]
+
     @cached_property
     def _content(self) -> list[_Element]:
         return list(self._outside_furniture(self._elements[:1]))

@@ -2,6 +2,7 @@
 
 A conditional random field labels each line as content or boilerplate. Because it labels the whole
 sequence, a short line takes after its neighbours instead of being judged on too little evidence.
+It sees each line's shape, and whether it is a stock line that recurs across unrelated texts.
 """
 
 from __future__ import annotations
@@ -11,17 +12,34 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachyard.llm.arrays import flat_lists, list_array, offsets_of, owners, ranges, struct_array
+from coachyard.llm.arrays import (
+    flat_lists,
+    list_array,
+    offsets_of,
+    owners,
+    ranges,
+    run_sums,
+    struct_array,
+)
 from coachyard.llm.crf import ChainModel
+from coachyard.llm.line_labels import label_page_lines
 from coachyard.llm.lines import Lines
-from coachyard.llm.tables import text_or_empty
+from coachyard.llm.stock_lines import with_stock_lines
+from coachyard.llm.tables import (
+    read_corpus_table,
+    read_optional_table,
+    text_or_empty,
+    unwrap_row,
+    whole_row,
+)
 from coachyard.llm.workers import sliced_udf
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_FEATURES = Lines.of(pa.array(["line"])).features().shape[1]
+# A line's shape, and last whether it is a stock line.
+_FEATURES = Lines.of(pa.array(["line"])).features().shape[1] + 1
 _LINES_PER_SEQUENCE = 16
 
 
@@ -38,7 +56,7 @@ DEFAULT_RULES = QualityRules()
 def assess_quality(
     docs: DataFrame, model: ChainModel, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add counts, line labels and a verdict for each whole ``text``, in one pass and no shuffle.
+    """Add counts, line labels and a verdict for each whole ``text``.
 
     Words are separated by ASCII white space, and lines by newlines.
 
@@ -50,17 +68,19 @@ def assess_quality(
     - ``base_failed``: too few words, or too many in repeated windows.
     - ``kept``: not ``base_failed``, and enough content.
 
-    A null text is empty, so it fails. Each row is judged alone: repeated rows agree, and an empty
-    table stays empty.
+    A null text is empty, so it fails. Repeated rows agree, and an empty table stays empty. Stock
+    lines are found among all of ``docs``; a model that gives them no weight needs no shuffle.
     """
-    return docs.withColumns(_assessment(docs, model, rules))
+    marked = _marked(docs, model)
+    return unwrap_row(marked, **_assessment(marked, model, rules))
 
 
 def keep_good_documents(
     docs: DataFrame, model: ChainModel, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, unchanged."""
-    return docs.where(_assessment(docs, model, rules)["kept"])
+    marked = _marked(docs, model)
+    return unwrap_row(marked.where(_assessment(marked, model, rules)["kept"]))
 
 
 def train_line_model(
@@ -69,6 +89,7 @@ def train_line_model(
     max_documents: int = 2000,
     seed: int = 0,
     lines_per_document: int = 6,
+    line_labels: DataFrame | None = None,
 ) -> ChainModel:
     """Fit the line model to documents whose ``labels`` give a ``quality`` of 1 or 0.
 
@@ -77,6 +98,12 @@ def train_line_model(
     document's label. These runs of lines are spliced in random order into sequences, so that the
     model sees labels both persist and change.
 
+    Such labels tell junk from prose. ``line_labels``, rows of ``text`` with a list ``is_content``
+    as from :func:`~coachyard.llm.line_labels.label_page_lines`, also teach what boilerplate in a
+    good text looks like, and what it means that a line recurs. At most ``max_documents`` of these
+    texts are used, with twice ``lines_per_document``. One with another number of labels than of
+    lines is left out. An article can be junk too, so its lines are first judged by their shape.
+
     Null ids and null labels are ignored, and of conflicting labels the lower counts. Without lines
     of both kinds there is nothing to learn, and the model labels every line as content.
     """
@@ -88,40 +115,103 @@ def train_line_model(
         .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
         .limit(max_documents)
     )
-    run = sliced_udf(docs.sparkSession, partial(_spread_lines, lines_per_document), "array<double>")
-    runs = (
+    spark = docs.sparkSession
+    run = sliced_udf(spark, partial(_inheriting_lines, lines_per_document), "array<double>")
+    inherited, _ = _collected(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "good", run(text_or_empty()).alias("run"))
-        .groupBy("doc_id", "good")
+        .select("doc_id", run(F.struct(text_or_empty(), "good")).alias("run"))
+        .groupBy("doc_id")
         .agg(F.max("run").alias("run"))
-        .select("good", "run", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
-        .toArrow()
-        .sort_by("draw")
+        .select("run", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
     )
-    values, offsets = flat_lists(runs["run"].combine_chunks())
-    good = np.repeat(runs["good"].to_numpy(), np.diff(offsets) // _FEATURES)
+    by_shape = _fitted(inherited)
+    if line_labels is None:
+        return by_shape
+    run = sliced_udf(spark, partial(_labelled_lines, 2 * lines_per_document), "array<double>")
+    lines = F.struct(text_or_empty(), "stock_lines", F.array_compact("is_content"))
+    labelled, offsets = _collected(
+        with_stock_lines(line_labels.select("text", F.col("is_content").cast("array<int>")))
+        .select(run(lines).alias("run"), F.xxhash64(F.lit(seed), lines).alias("draw"))
+        .orderBy("draw")
+        .limit(max_documents)
+    )
+    content = labelled[:, -1] > 0
+    articles = offsets_of(run_sums(content, offsets))
+    labelled[content, -1] = by_shape.decode(labelled[content, :-1], articles)
+    return _fitted(np.concatenate([inherited, labelled]))
+
+
+def corpus_line_model(spark: SparkSession, source: str, max_documents: int = 2000) -> ChainModel:
+    """The line model for a corpus folder: from its ``labels`` and, if it has them, its ``pages``.
+
+    ``max_documents`` bounds the labelled documents that it is fitted to, and the pages too.
+    """
+    docs, labels = (read_corpus_table(spark, source, name) for name in ("documents", "labels"))
+    pages = read_optional_table(spark, source, "pages")
+    line_labels = None if pages is None else label_page_lines(pages, max_documents)
+    return train_line_model(docs, labels, max_documents, line_labels=line_labels)
+
+
+def _collected(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each line, of its features and then its label; and the offsets of the runs."""
+    values, offsets = flat_lists(runs.toArrow().sort_by("draw")["run"].combine_chunks())
+    return values.reshape(-1, _FEATURES + 1).copy(), offsets // (_FEATURES + 1)
+
+
+def _fitted(examples: np.ndarray) -> ChainModel:
+    good = examples[:, -1].astype(int)
     if len(np.unique(good)) < 2:
         return ChainModel(np.zeros(_FEATURES), np.zeros((2, 2)))
     sequences = -(-len(good) // _LINES_PER_SEQUENCE)
     spliced = np.resize(np.arange(len(good)), (sequences, _LINES_PER_SEQUENCE))
-    return ChainModel.fit(values.reshape(-1, _FEATURES)[spliced], good[spliced])
+    return ChainModel.fit(examples[spliced, :-1], good[spliced])
+
+
+def _inheriting_lines(most: int, rows: pa.StructArray) -> pa.Array:
+    lines = Lines.of(rows.field(0))
+    labels = rows.field(1).to_numpy()[owners(lines.offsets)]
+    return _spread_lines(most, lines, np.c_[lines.features(), np.zeros(len(labels)), labels])
+
 
+def _labelled_lines(most: int, rows: pa.StructArray) -> pa.Array:
+    lines = Lines.of(rows.field(0))
+    given, offsets = flat_lists(rows.field(2))
+    fits = np.diff(offsets) == np.diff(lines.offsets)
+    labels = np.zeros(len(lines.words))
+    labels[fits[owners(lines.offsets)]] = given[fits[owners(offsets)]]
+    return _spread_lines(most * fits, lines, np.c_[_features(lines, rows.field(1)), labels])
 
-def _spread_lines(most: int, texts: pa.Array) -> pa.Array:
-    lines = Lines.of(texts)
+
+def _spread_lines(most: int | np.ndarray, lines: Lines, examples: np.ndarray) -> pa.Array:
     counts = np.diff(lines.offsets)
     taken = np.minimum(counts, most)
     text = owners(offsets_of(taken))
     places = ranges(0, taken) * (counts - 1)[text] // np.maximum(taken - 1, 1)[text]
     chosen = lines.offsets[text] + places
-    return list_array(lines.features()[chosen].ravel(), offsets_of(taken * _FEATURES))
+    return list_array(examples[chosen].ravel(), offsets_of(taken * examples.shape[1]))
+
+
+def _features(lines: Lines, stock_lines: pa.Array) -> np.ndarray:
+    places, offsets = flat_lists(stock_lines)
+    is_stock = np.zeros(len(lines.words))
+    is_stock[lines.offsets[owners(offsets)] + places] = 1
+    return np.c_[lines.features(), is_stock]
+
+
+def _marked(docs: DataFrame, model: ChainModel) -> DataFrame:
+    wrapped = docs.select(whole_row(), "text")
+    if model.weights[-1] == 0:
+        return wrapped.withColumn("stock_lines", F.array().cast("array<int>"))
+    # The text is taken out of the row and put back, so that no shuffle carries it twice.
+    rest = wrapped.withColumn("row", F.col("row").withField("text", F.lit(0)))
+    return with_stock_lines(rest).withColumn("row", F.col("row").withField("text", F.col("text")))
 
 
 def _assessment(docs: DataFrame, model: ChainModel, rules: QualityRules) -> dict[str, Column]:
-    def measure(texts: pa.Array) -> pa.Array:
-        lines = Lines.of(texts)
-        content = model.decode(lines.features(), lines.offsets)
+    def measure(rows: pa.StructArray) -> pa.Array:
+        lines = Lines.of(rows.field(0))
+        content = model.decode(_features(lines, rows.field(1)), lines.offsets)
         word_chars = lines.per_text(lines.chars)
         return struct_array(
             n_words=lines.per_text(lines.words),
@@ -137,7 +227,8 @@ def _assessment(docs: DataFrame, model: ChainModel, rules: QualityRules) -> dict
         "content_lines": "array<boolean>", "content_share": "double"
     }
     returns = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
-    measured = sliced_udf(docs.sparkSession, measure, returns, 1 << 18)(text_or_empty())
+    lines = F.struct(text_or_empty(), "stock_lines")
+    measured = sliced_udf(docs.sparkSession, measure, returns, 1 << 18)(lines)
     base_failed = (measured["n_words"] < rules.min_words) | (
         100 * measured["n_repeat_words"] > rules.max_repeat_percent * measured["n_words"]
     )

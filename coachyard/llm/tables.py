@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,15 @@ def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
+def read_optional_table(spark: SparkSession, source: str, name: str) -> DataFrame | None:
+    try:
+        return read_corpus_table(spark, source, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
