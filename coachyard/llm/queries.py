@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +16,27 @@ from coachyard.llm.html_extraction import extract_main_text
 from coachyard.llm.language import identify_languages, train_language_model
 from coachyard.llm.near_duplicates import near_duplicate_classes
 from coachyard.llm.piece_lattice import Vocabulary
-from coachyard.llm.quality import assess_quality, train_line_model
+from coachyard.llm.quality import assess_quality, corpus_line_model
 from coachyard.llm.repeats import mark_repeats
 from coachyard.llm.sharding import shuffle_into_shards
 from coachyard.llm.tables import read_corpus_table, text_or_empty
 from coachyard.llm.token_files import read_token_files, write_token_files
 from coachyard.llm.token_pairs import TokenizerPair
 from coachyard.llm.tokenizer import TokenizerFile
+from coachyard.llm.url_filter import UrlRule, judge_urls, train_url_model
+from coachyard.llm.url_labels import starter_url_labels
 from coachyard.llm.vector_codes import encode_vectors, fit_codebooks, is_finite_vector
 from coachyard.operators.joins import lookup
 from coachyard.scratch import materialize, materialize_bulk, new_scratch_folder
 
+SITE_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
 
 def document_shards(spark: SparkSession, source: str, shards: int = 16, seed: int = 0) -> DataFrame:
     """The shard and slot of every document, with its size (bytes plus one) and checksum.
@@ -74,6 +85,23 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     return extract_main_text(pages).select("page_id", "url", "text", n_chars, "content_path")
 
 
+def url_verdicts(
+    spark: SparkSession,
+    source: str,
+    labels: str | None = None,
+    rules: Sequence[UrlRule] = SITE_RULES,
+) -> DataFrame:
+    """The verdict on every page's URL: the longest fitting rule's, else the model's.
+
+    The model learns from the Parquet table ``labels`` of ``url`` and ``blocked``, by default from
+    the small table in ``url_labels``.
+    """
+    labelled = spark.read.parquet(labels) if labels else starter_url_labels(spark)
+    pages = read_corpus_table(spark, source, "pages").select("page_id", "url")
+    judged = judge_urls(pages, rules, train_url_model(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and what is left."""
     n_removed = F.expr("aggregate(removed, 0L, (total, run) -> total + run.end - run.start)")
@@ -87,10 +115,9 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
-    """The counts and the verdict of every document, by a line model fitted to ``labels``."""
-    docs = _texts(spark, source)
-    model = train_line_model(docs, read_corpus_table(spark, source, "labels"))
-    assessed = assess_quality(docs, model).drop("text", "content_lines")
+    """Every document's counts and verdict, by a line model fitted to ``labels`` and ``pages``."""
+    model = corpus_line_model(spark, source)
+    assessed = assess_quality(_texts(spark, source), model).drop("text", "content_lines")
     return assessed.select(*assessed.drop("content_share").columns, "content_share")
 
 

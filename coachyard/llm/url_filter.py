@@ -17,6 +17,8 @@ from coachyard.llm.fitting import minimize
 from coachyard.llm.urls import url_host, url_path
 
 GRAM_SIZES = (3, 4, 5)
+# The bias is penalised as little as a telling n-gram.
+_BIAS_SCALE = 3.0
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,9 @@ def train_url_model(
 
     At most ``max_examples`` distinct rows are used, those with the lowest hashes; rows with a null
     are not. With no examples every probability is one half, so nothing is blocked.
+
+    A small table holds many n-grams by chance. So each is scaled by how unevenly the two classes
+    hold it (Wang and Manning, 2012), which makes the penalty fall on those that say little.
     """
     examples = (
         labelled.select("url", "blocked")
@@ -98,17 +103,22 @@ def train_url_model(
     blocked = np.array([label for _, label in examples], float)
     bucket = np.array([number for grams, _ in examples for number in (*grams, buckets)], int)
     example = owners(offsets_of(np.array([len(grams) + 1 for grams, _ in examples], int)))
+    in_blocked, in_allowed = (
+        (np.bincount(bucket, own[example], buckets + 1) + 1) / (own.sum() + 2)
+        for own in (blocked, 1 - blocked)
+    )
+    scales = np.append(np.abs(np.log(in_blocked / in_allowed))[:-1], _BIAS_SCALE)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margin = np.bincount(example, weights[bucket], len(examples))
+        margin = np.bincount(example, (scales * weights)[bucket], len(examples))
         normalizer = np.logaddexp(0, margin)
         error = np.exp(margin - normalizer) - blocked
         return (
             (normalizer - blocked * margin).sum() + penalty * (weights @ weights) / 2,
-            np.bincount(bucket, error[example], buckets + 1) + penalty * weights,
+            scales * np.bincount(bucket, error[example], buckets + 1) + penalty * weights,
         )
 
-    fitted = minimize(loss, buckets + 1)
+    fitted = scales * minimize(loss, buckets + 1)
     return UrlModel(fitted[:-1], float(fitted[-1]))
 
 

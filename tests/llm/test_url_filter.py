@@ -1,13 +1,19 @@
 """All URLs here are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from coachyard.llm.queries import SITE_RULES, url_verdicts
 from coachyard.llm.url_filter import UrlModel, UrlRule, judge_urls, train_url_model
+from coachyard.llm.url_labels import UNWANTED_HOSTS, UNWANTED_PATHS, WANTED, starter_url_labels
+from coachyard.llm.urls import url_host
+from coachyard.scratch import materialize
 from tests.llm.corpus import assert_clashing_columns_survive, prose, table, with_clashing_columns
-from tests.support import tuples
+from tests.support import records, tuples
 
 RULES = [
     UrlRule("allow", "test"),
@@ -27,6 +33,16 @@ CASES = [
     (None, "", "", None, "block"),
     (None, "", "", None, "block"),
 ]
+SITE_CASES = {
+    "http://a.com/": ("com/", "allow"),
+    "http://m.example.com/en/1": ("example.com/en/", "block"),
+    "http://a.WWW.example.com/en/": ("www.example.com/en/", "allow"),
+    "http://myexample.com/en/": ("com/", "allow"),
+    "http://a.net/es/": ("net/es/", "block"),
+    "http://a.net/fr/?x": ("net/fr/", "block"),
+    "http://a.net/de/": (None, "allow"),
+    "http://a.com": (None, "allow"),
+}
 
 
 def labelled(spark, seed, count):
@@ -61,3 +77,56 @@ def test_without_examples_nothing_is_blocked(spark, rows):
     urls = table(spark, rows, url="string", blocked="bool")
     judged = judge_urls(urls, [], train_url_model(urls))
     assert tuples(judged.select("verdict")) == [("allow",)] * len(rows)
+
+
+def test_the_starter_labels_carry_over_to_held_out_hosts(spark):
+    folds = 8
+    urls = starter_url_labels(spark)
+    urls = materialize(urls.withColumn("fold", F.pmod(F.xxhash64(url_host(F.col("url"))), folds)))
+    verdicts = {}
+    for fold in range(folds):
+        model = train_url_model(urls.where(F.col("fold") != fold))
+        judged = judge_urls(urls.where(F.col("fold") == fold), [], model)
+        verdicts |= dict(tuples(judged.select("url", "verdict")))
+    blocked = [
+        np.mean([verdicts[f"https://{address}"] == "block" for address in addresses])
+        for addresses in (UNWANTED_HOSTS, UNWANTED_PATHS, WANTED)
+    ]
+    assert min(blocked[:2]) >= 0.75 and blocked[2] <= 0.25
+
+
+def test_the_query_applies_the_site_rules(spark, tmp_path):
+    pages = table(spark, enumerate(SITE_CASES), page_id="int64", url="string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    judged = records(url_verdicts(spark, str(tmp_path)), "page_id")
+    assert [(row["rule"], row["verdict"]) for row in judged] == list(SITE_CASES.values())
+
+
+def test_the_query_learns_from_labels_that_it_is_given(spark, tmp_path):
+    rows = [("http://garden.test/", True), ("http://casino.test/", False)]
+    urls = table(spark, rows, url="string", blocked="bool")
+    urls.selectExpr("url", "bigint(blocked) AS page_id").write.parquet(f"{tmp_path}/pages.parquet")
+    urls.write.parquet(f"{tmp_path}/own")
+    judged = url_verdicts(spark, str(tmp_path), f"{tmp_path}/own").select("page_id", "verdict")
+    assert dict(tuples(judged)) == {0: "allow", 1: "block"}
+
+
+def test_the_query_equals_plain_python_on_hosts_that_it_never_saw(spark, data_dir):
+    def plainly(url):
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        host = host.lower()
+        fitting = [
+            (len(rule.name), rule.name, rule.verdict)
+            for rule in SITE_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        unwanted = re.search(r"\b(ads|adult|bets|casino|pills|spam)\b", host)
+        return host, path, *max(fitting, default=(0, None, "block" if unwanted else "allow"))[1:]
+
+    folder = data_dir / "sf0.1"
+    pages = tuples(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url"))
+    judged = tuples(url_verdicts(spark, str(folder)).drop("block_probability"))
+    assert sorted(judged) == sorted((number, *plainly(url)) for number, url in pages)
+    assert {verdict for *_, rule, verdict in judged if rule is None} == {"allow", "block"}
+    learnt = {address.partition("/")[0] for address in UNWANTED_HOSTS + UNWANTED_PATHS + WANTED}
+    assert not learnt & {host for _, host, *_ in judged}
