@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.operators.bloom import might_be_among
+from coachyard.operators.key_ranges import within_key_ranges, worth_skipping
 from coachyard.operators.sizing import is_small, shuffle_partitions
 from coachyard.operators.statistics import PARTNER, hot_join_keys
 from coachyard.scratch import materialize
@@ -37,6 +38,8 @@ class KeySet:
     Keys within the broadcast threshold are broadcast. More of them become a Bloom filter, which
     drops nearly all other rows as they are read, so a shuffle follows the keys and not the table.
     Only keys beyond the filter's size limit cost a shuffle of the whole table. Null is a key too.
+
+    Either way, the scan of a large table skips the pages that lie outside the ranges of the keys.
     """
 
     def __init__(self, rows: DataFrame):
@@ -46,15 +49,22 @@ class KeySet:
     def _bloom(self) -> Column | None:
         return might_be_among(self.keys)
 
+    @cached_property
+    def _ranges(self) -> Column:
+        return within_key_ranges(self.keys)
+
     def candidates(self, table: DataFrame) -> DataFrame:
         """The table's rows with these keys and perhaps others, found without a shuffle."""
+        if worth_skipping(table):
+            table = table.where(self._ranges)
         if is_small(self.keys):
             return self._semi_join(table)
         return table if self._bloom is None else table.where(self._bloom)
 
     def matching(self, table: DataFrame) -> DataFrame:
         """Exactly the table's rows with these keys."""
-        return self._semi_join(table if is_small(self.keys) else self.candidates(table))
+        candidates = self.candidates(table)
+        return candidates if is_small(self.keys) else self._semi_join(candidates)
 
     def _semi_join(self, table: DataFrame) -> DataFrame:
         return lookup(table, self.keys, self.keys.columns, "left_semi", nulls_match=True)
@@ -89,9 +99,12 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 def lookup_few(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Like :func:`lookup_all`, but keeping only the rows that match some table, as few will.
 
-    Each table's last column must not be null. If any join needs a shuffle, Bloom filters of the
-    tables' keys first drop nearly all rows that match none.
+    Each table's last column must not be null. A large scan skips what lies outside the ranges of
+    their keys. If any join needs a shuffle, Bloom filters drop nearly all other unmatched rows.
     """
+    if worth_skipping(rows):
+        ranges = [within_key_ranges(step.table.select(*step.on)) for step in lookups]
+        rows = rows.where(reduce(operator.or_, ranges))
     if not all(is_small(step.table) for step in lookups):
         tests = [might_be_among(step.table.select(*step.on)) for step in lookups]
         if all(test is not None for test in tests):

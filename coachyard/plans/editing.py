@@ -1,15 +1,20 @@
-"""Inserting into and updating any table of a stored operational database, under all its rules.
+"""Inserting, updating and deleting in any table of a stored operational database, under its rules.
 
-A statement is all or nothing: if one row breaks a rule, it raises and nothing is written. Only the
-rows that it writes are judged, so flaws that a table already has do not stand in its way. For
-deletes, see :func:`coachyard.plans.deletes.delete_across_catalog`.
+A statement is all or nothing: if one row breaks a rule, it raises and nothing is written. Inside
+``warehouse.as_one_commit()`` several statements see each other's rows and stand or fall together.
+
+Only the rows that a statement writes are judged, so flaws that a table already has do not stand in
+its way. Stored tables are cut down to those rows' own values as they are read, so the shuffles
+follow the statement and not the database. A statement that matches no row commits nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coachyard.catalog.operational import OPERATIONAL
 from coachyard.catalog.rules import Unique
@@ -17,14 +22,24 @@ from coachyard.catalog.table import Table
 from coachyard.operators.census import count_violations
 from coachyard.operators.conform import Stamp, complete_rows
 from coachyard.operators.identity import with_identity
-from coachyard.operators.joins import lookup
-from coachyard.operators.mutations import REMOVED, delete_where, union_all
+from coachyard.operators.joins import KeySet
+from coachyard.operators.literals import literal_rows
+from coachyard.operators.mutations import REMOVED, union_all
 from coachyard.operators.validation import comparable_sql
+from coachyard.plans.delete_ledger import DeleteLedger
+from coachyard.plans.deletes import operational_ledger
 from coachyard.plans.export import issued_keys
 from coachyard.plans.row_facts import ORIGIN, with_origin
 from coachyard.scratch import materialize
 from coachyard.sources.warehouse import Append, Upsert, Warehouse
 
+# The rows where a condition is true, or those with the given values in some columns.
+Selection = Column | DataFrame
+
+# The warehouse mark that counts the deletes made here. Each is a job of its own in the ledger, so
+# that it sees what the earlier ones have done.
+_DELETES = "edited_deletes"
+
 
 class StatementRejected(ValueError):
     """``violations`` maps each broken rule, as ``table.rule``, to its number of offending rows."""
@@ -45,31 +60,34 @@ def insert_rows(
 
     An omitted identity is issued in the given ``order``, or else in that of all the columns.
     """
-    table, stored, stamp = OPERATIONAL[name], warehouse.read(name), stamp or Stamp()
+    table, stamp = OPERATIONAL[name], stamp or Stamp()
     _require_writable(table, [column for column in rows.columns if column not in order])
     if table.fields[0].identity and table.id_column not in rows.columns:
         issued = issued_keys(warehouse, [name]).withColumnRenamed("key", table.id_column)
         rows = with_identity(rows, table.id_column, order or rows.columns, issued=issued)
     new = materialize(complete_rows(rows, table, stamp))
-    _reject_if_any(_breaches(warehouse, table, new, stored, stamp))
+    if new.isEmpty():
+        return
+    _reject_if_any(_breaches(warehouse, table, new, stamp))
     warehouse.commit({name: Append(new)})
 
 
 def update_rows(
     warehouse: Warehouse,
     name: str,
-    condition: Column,
+    where: Selection,
     values: Mapping[str, Column],
     stamp: Stamp | None = None,
 ) -> None:
-    """Set columns where the condition is true. A key that other rows refer to cannot change."""
+    """Set columns in the selected rows. A key that other rows refer to cannot change."""
     table, stamp = OPERATIONAL[name], stamp or Stamp()
     _require_writable(table, list(values))
-    stored = with_origin(warehouse.read(name, hidden=True))
-    old = materialize(stored.where(condition))
+    old = materialize(with_origin(_selected(warehouse, name, where)))
+    if old.isEmpty():
+        return
     new = materialize(complete_rows(old.withColumns(dict(values)), table, stamp, keep=[ORIGIN]))
     vacated = old.join(new, list(table.key), "left_anti")
-    breaches = _breaches(warehouse, table, new, delete_where(stored, condition), stamp)
+    breaches = _breaches(warehouse, table, new, stamp, replaced=old)
     if set(values) & set(table.key):
         breaches += _stranded_children(warehouse, table, vacated)
     _reject_if_any(breaches)
@@ -79,6 +97,60 @@ def update_rows(
     warehouse.commit({name: Upsert(patch, table.key)})
 
 
+def delete_rows(
+    warehouse: Warehouse, name: str, where: Selection, stamp: Stamp | None = None
+) -> int | None:
+    """Delete the selected rows, following every cascade and clearing optional references.
+
+    Rows that must keep a removed parent reject the statement, and are counted as ``table.blocks``.
+    Returns the number by which :func:`restore_rows` knows the delete; None if no row was selected.
+    """
+    keys = materialize(_selected(warehouse, name, where).select(*OPERATIONAL[name].key))
+    if keys.isEmpty():
+        return None
+    ledger, number = _ledger(warehouse, stamp), warehouse.marks.get(_DELETES, 0) + 1
+    with warehouse.as_one_commit():
+        ledger.delete(_job(number), {name: keys.withColumn("statement_id", F.expr(f"{number}L"))})
+        effects = warehouse.read(ledger.log, _statement(warehouse, number))
+        blockers = effects.selectExpr("table_name", "'blocks' AS rule", "blockers AS violations")
+        _reject_if_any([blockers])
+        warehouse.commit({}, marks={_DELETES: number})
+    return number
+
+
+def restore_rows(warehouse: Warehouse, number: int, stamp: Stamp | None = None) -> None:
+    """Undo one :func:`delete_rows`, leaving later statements in force. A second call does nothing.
+
+    It is rejected, as ``table.stays_deleted``, for as long as one of its rows would come back to
+    find a unique value taken or a parent gone.
+    """
+    ledger, statement = _ledger(warehouse, stamp), _statement(warehouse, number)
+    known = warehouse.read_if_stored(ledger.requests, statement)
+    if known is None or known.isEmpty():
+        raise ValueError(f"{warehouse.folder} has no delete number {number} since its last load")
+    ledger.withdraw(_job(number), statement.drop("job"))
+    standing = warehouse.read(ledger.requests, statement).where("refusal IS NULL")
+    _reject_if_any([standing.selectExpr("*", "'stays_deleted' AS rule", "1 AS violations")])
+
+
+def _selected(warehouse: Warehouse, name: str, where: Selection) -> DataFrame:
+    if isinstance(where, DataFrame):
+        return warehouse.read(name, where, hidden=True)
+    return warehouse.read(name, hidden=True).where(where)
+
+
+def _ledger(warehouse: Warehouse, stamp: Stamp | None) -> DeleteLedger:
+    return replace(operational_ledger(warehouse, (stamp or Stamp()).today), enforced=True)
+
+
+def _job(number: int) -> str:
+    return f"edit/{number}"
+
+
+def _statement(warehouse: Warehouse, number: int) -> DataFrame:
+    return literal_rows(warehouse.spark, "statement_id long, job string", [(number, _job(number))])
+
+
 def _require_writable(table: Table, columns: Sequence[str]) -> None:
     writable = {field.name for field in table.fields if not field.computed}
     if unknown := [column for column in columns if column not in writable]:
@@ -86,18 +158,29 @@ def _require_writable(table: Table, columns: Sequence[str]) -> None:
 
 
 def _breaches(
-    warehouse: Warehouse, table: Table, new: DataFrame, others: DataFrame, stamp: Stamp
+    warehouse: Warehouse,
+    table: Table,
+    new: DataFrame,
+    stamp: Stamp,
+    replaced: DataFrame | None = None,
 ) -> list[DataFrame]:
     """Counts of the rules that new rows break among themselves, and of the keys they take over."""
-    tables = {link.parent: warehouse.read(link.parent) for link in table.foreign_keys}
+
+    def named_rows(parent: str) -> DataFrame:
+        links = [link.column for link in table.foreign_keys if link.parent == parent]
+        ids = new.select(F.explode(F.array(*links)).alias(OPERATIONAL[parent].id_column))
+        return warehouse.read(parent, ids.dropna())
+
+    def values(rows: DataFrame, rule: Unique) -> DataFrame:
+        return rows.selectExpr(*comparable_sql(table, rule.columns)).toDF(*rule.columns)
+
+    tables = {name: named_rows(name) for name in {link.parent for link in table.foreign_keys}}
     rules = [(table, rule) for rule in table.all_rules]
     counts = [count_violations(tables | {table.name: new}, OPERATIONAL, rules, stamp.today)]
     for unique in (rule for rule in table.all_rules if isinstance(rule, Unique)):
-        held, wanted = (
-            rows.selectExpr(*comparable_sql(table, unique.columns)).toDF(*unique.columns)
-            for rows in (others, new)
-        )
-        taken = lookup(held, wanted.distinct(), unique.columns, "left_semi", nulls_match=True)
+        taken = KeySet(values(new, unique)).matching(values(warehouse.read(table.name), unique))
+        if replaced is not None:
+            taken = taken.exceptAll(values(replaced, unique))
         counts.append(_counted(taken, table, unique.name))
     return counts
 
@@ -106,9 +189,8 @@ def _stranded_children(warehouse: Warehouse, table: Table, vacated: DataFrame) -
     counts = []
     for child in OPERATIONAL.values():
         for link in (link for link in child.foreign_keys if link.parent == table.name):
-            keys = vacated.selectExpr(f"{table.id_column} AS {link.column}")
-            stranded = lookup(warehouse.read(child.name), keys, link.column, "left_semi")
-            counts.append(_counted(stranded, child, link.name))
+            keys = vacated.selectExpr(f"{table.id_column} AS {link.column}").dropna()
+            counts.append(_counted(warehouse.read(child.name, keys), child, link.name))
     return counts
 
 

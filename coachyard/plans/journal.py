@@ -3,7 +3,8 @@
 ``change_log`` keeps every change that a guard has judged, with the row that it replaced. A new
 delivery is judged together with the logged rows of its own statements. Where it brings a change
 that belongs earlier, or gets an applied statement rejected, the keys concerned are wound back to
-that moment and played again. No other part of the log is shuffled.
+that moment and played again. No other part of the log is shuffled. It is bucketed by statement and
+sorted by row, so that a search for either reads only a part of it.
 
 ``statement_verdicts`` sums the log up, and ``rejected_changes`` keeps the rows of rejected
 statements whole. All three have a ``guard`` column, so what one refuses stays open to another.
@@ -248,7 +249,9 @@ def _journal_writes(
     statement, change = ["guard", *STATEMENT], ["guard", "change_id"]
     verdicts = so_far.groupBy(*statement).agg(*map(F.expr, _VERDICT))
     return {
-        CHANGE_LOG: Upsert(entries, _LOG_KEY, properties=PROGRESS, bucket_by=STATEMENT),
+        CHANGE_LOG: Upsert(
+            entries, _LOG_KEY, properties=PROGRESS, bucket_by=STATEMENT, sort_by=CHANGED_ROW
+        ),
         STATEMENT_VERDICTS: Upsert(
             verdicts.withColumn("message", message(guards)), statement, properties=PROGRESS
         ),

@@ -48,12 +48,14 @@ PROGRESS = {"progress": True}
 class Write:
     """Rows for one table, and what the table keeps if this write creates it anew.
 
-    Those are its ``properties``, and the columns ``bucket_by`` whose values it is read by.
+    Those are its ``properties``, and the columns ``bucket_by`` whose values it is read by. Each
+    file is in the order ``sort_by``, so that a read by those columns skips most of its pages.
     """
 
     rows: DataFrame
     properties: Mapping[str, Any] = field(default_factory=dict, kw_only=True)
     bucket_by: Sequence[str] = field(default=(), kw_only=True)
+    sort_by: Sequence[str] = field(default=(), kw_only=True)
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,7 @@ class _Entry:
     parts: Sequence[_Part] = ()
     version: int = 0
     bucket_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     @property
     def fields(self) -> StructType:
@@ -255,6 +258,7 @@ class Warehouse:
             partition_by=write.partition_by if isinstance(write, Replace) else (),
             properties={**self.properties(name), **write.properties},
             bucket_by=write.bucket_by,
+            sort_by=write.sort_by,
         )
         return self._with_part(name, entry, rows)
 
@@ -276,6 +280,8 @@ class Warehouse:
         if layout:
             # Gathers small partitions into few files and splits large ones over many tasks.
             rows = rows.hint("rebalance", *layout)
+        if entry.sort_by:
+            rows = rows.sortWithinPartitions(*layout, *entry.sort_by)
         rows.write.partitionBy(*layout).parquet(f"{self.folder}/{folder}")
         files = self._files(entry, part)
         if not (is_small(files) or fits_one_task(files)):

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coachyard.catalog.feeds import EXTRACT
 from coachyard.catalog.table import Table
+from coachyard.operators.key_ranges import SKIP_SCAN_BYTES
 from coachyard.operators.sizing import HOT_KEY_ROWS
 from coachyard.sources.extract import delivered_as
 from coachyard.sources.files import publish_text
@@ -35,6 +36,7 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HOT_KEY_ROWS: "3",
+    SKIP_SCAN_BYTES: "0",
 }
 
 _PLAIN_TYPES = {
