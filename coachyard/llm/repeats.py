@@ -26,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,12 +44,12 @@ from coachyard.llm.arrays import (
     substrings,
 )
 from coachyard.llm.parcels import NO_PARCELS, PARCEL_COLUMNS, Parcels, district_size
+from coachyard.llm.repeat_extension import holder, maximal_groups
 from coachyard.llm.segments import Segments, padded_rows
 from coachyard.llm.suffix_array import maximal_repeats
 from coachyard.llm.tables import doc_order, text_or_empty, unwrap_row, whole_row
 from coachyard.llm.workers import ship_package
-from coachyard.operators.joins import lookup
-from coachyard.scratch import materialize, materialize_bulk
+from coachyard.scratch import materialize_bulk
 
 _SEGMENTS_PER_ARRAY = 2048
 _BYTES_PER_ROW = 64
@@ -76,59 +76,29 @@ DEFAULT_SEARCH = RepeatSearch()
 
 
 def repeat_groups(docs: DataFrame, search: RepeatSearch = DEFAULT_SEARCH) -> DataFrame:
-    """All occurrences of every maximal repeat that two or more documents share.
+    """The maximal repeat around each string of ``min_bytes`` that two or more documents share.
 
-    Returns ``group_id``, ``length``, ``first_doc_id`` (the earliest holder), ``doc_id`` and the
-    byte ``start``. A group is as long as it keeps the same occurrences, across any number of
-    segments. A stretch inside it that has more occurrences is a group of its own, and interrupts
-    the outer one if it is longer than about two segments; how far the two overlap can depend on
-    ``crowded_key``. That keeps the result linear in the input, even for thousands of near copies.
+    Returns a row for each occurrence: ``group_id``, ``length``, ``first_doc_id`` (the earliest
+    holder), ``doc_id`` and the byte ``start``. A group has all occurrences of such a string, and no
+    byte extends it in all of them. So a stretch that more documents hold is a group of its own
+    inside a longer one. A repeat that is wholly made of such stretches is not listed again, which
+    spares thousands of near copies a group for each pair of them.
     """
+    names = ["group_id", "length", "first_doc_id", "doc_id", "start", "holder"]
 
     def occurrences(block: _Block, repeats: pa.Table) -> pa.Table:
-        names = ["group_id", "length", "first_doc_id", "doc_id", "start"]
         schema = pa.schema(dict.fromkeys(names, pa.int64()))
-        doc_ids = block.rows["row"].combine_chunks().field("doc_id")
-        found = [
-            pa.record_batch(
-                [
-                    group, length, first_doc, doc_ids.take(row), start - block.offsets[row]
-                ], schema=schema
-            )
-            for group, first_doc, row, start, length in block.occurrences(repeats)
-        ]
+        rows, found = block.rows["row"].combine_chunks(), []
+        for group, first_doc, row, start, length in block.occurrences(repeats):
+            doc_id, held_by = (rows.field(name).take(row) for name in ("doc_id", "holder"))
+            values = [group, length, first_doc, doc_id, start - block.offsets[row], held_by]
+            found.append(pa.record_batch(values, schema=schema))
         return pa.Table.from_batches(found, schema)
 
-    columns = "group_id long, length long, first_doc_id long, doc_id long, start long"
-    found = _search(docs.select("doc_id", "text"), search, occurrences, columns, with_row=False)
-    return _chained(materialize_bulk(found))
-
-
-def _chained(found: DataFrame) -> DataFrame:
-    """Join the groups that overlap and whose occurrences are the same but for one shift."""
-    first = F.min(F.struct(doc_order(), "start"))["start"]
-    anchors = found.groupBy("group_id").agg(first.alias("anchor"))
-    offset = F.col("start") - F.col("anchor")
-    sums = [F.sum(F.xxhash64(F.lit(n), doc_order(), offset).cast("decimal(38)")) for n in range(2)]
-    groups = (
-        lookup(found, materialize(anchors), "group_id")
-        .groupBy("group_id", "anchor", (F.col("anchor") + F.col("length")).alias("end"))
-        .agg(F.array(*sums).alias("shape"))
-    )
-    # The groups of one shape all start in the same document, which bounds their number.
-    in_order = Window.partitionBy("shape").orderBy("anchor", "group_id")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    chains = (
-        groups.withColumn("gap", F.col("anchor") > reached)
-        .withColumn("chain", F.count_if("gap").over(in_order))
-        .groupBy("shape", "chain")
-        .agg(
-            F.expr("min_by(group_id, anchor) AS group_id"),
-            F.expr("max(end) - min(anchor) AS length"),
-        )
-    )
-    heads = materialize(chains.select("group_id", "length"))
-    return lookup(found.drop("length"), heads, "group_id", "inner").select(*found.columns)
+    columns = ", ".join(f"{name} long" for name in names)
+    texts = docs.select("doc_id", "text", holder())
+    found = materialize_bulk(_search(texts, search, occurrences, columns, with_row=False))
+    return maximal_groups(found, docs).drop("holder")
 
 
 def mark_repeats(docs: DataFrame, search: RepeatSearch = DEFAULT_SEARCH) -> DataFrame:
@@ -370,7 +340,7 @@ def _find_repeats(parcels: pa.Table, min_bytes: int, mail: _Mail) -> pa.Table:
         segment, group = own[found.strings], owners(found.offsets)
         earliest = np.minimum.reduceat(first_doc[segment], found.offsets[:-1])
         elsewhere = several[segment] | (first_doc[segment] > earliest[group])
-        crossing = np.flatnonzero(np.bincount(group, elsewhere)[group])
+        crossing = np.flatnonzero((np.bincount(group, elsewhere) * found.owns_window)[group])
         for index, record in senders.find(segment[crossing]):
             of = group[crossing[index]]
             start, length = found.starts[crossing[index]], found.lengths[of]

@@ -22,12 +22,15 @@ class Repeats:
     """Repeat ``i`` has ``lengths[i]`` bytes and the occurrences ``offsets[i]:offsets[i + 1]``.
 
     An occurrence is the row in ``strings`` that holds it, and its ``starts`` within that row.
+    A repeat ``owns_window`` if some stretch of it of the least length occurs nowhere else. The
+    others cover no byte, and link no strings, that those do not.
     """
 
     lengths: np.ndarray
     offsets: np.ndarray
     strings: np.ndarray
     starts: np.ndarray
+    owns_window: np.ndarray
 
 
 def maximal_repeats(
@@ -44,6 +47,8 @@ def maximal_repeats(
     order, lcp = _sort_suffixes(rows, string, start, lengths[string] - start)
 
     lcp[lcp < min_length] = 0
+    window, holders = np.cumsum(lcp[:-1] == 0), np.empty(len(order), np.int64)
+    holders[order] = np.bincount(window, order < counts.sum())[window]
     repeated = np.flatnonzero(lcp[:-1] | lcp[1:])
     order, lcp = order[repeated], lcp[repeated]
     string, start = string[order], start[order]
@@ -58,7 +63,10 @@ def maximal_repeats(
     originals = offsets_of(is_original)
     sizes = originals[end] - originals[first]
     members = np.flatnonzero(is_original)[ranges(originals[first], sizes)]
-    return Repeats(length, offsets_of(sizes), string[members], start[members])
+    offsets, windows = offsets_of(sizes), length - min_length + 1
+    inside = holders[ranges(order[members[offsets[:-1]]], windows)]
+    owns_window = np.minimum.reduceat(inside, offsets_of(windows)[:-1]) == sizes
+    return Repeats(length, offsets, string[members], start[members], owns_window)
 
 
 def lcp_intervals(lcp: list[int]) -> Iterator[tuple[int, int, int]]:

@@ -45,6 +45,42 @@ def brute_force(rows, size):
     return results
 
 
+def groups_by_brute_force(rows, size):
+    """The length, earliest id and occurrences of each shared window, grown a byte at a time."""
+    texts = [(text or "").encode() for _, text in rows]
+    windows = defaultdict(list)
+    for row, data in enumerate(texts):
+        for at in range(len(data) - size + 1):
+            windows[data[at : at + size]].append((row, at))
+
+    def agree(places, shift):
+        inside = all(0 <= at + shift < len(texts[row]) for row, at in places)
+        return inside and len({texts[row][at + shift] for row, at in places}) == 1
+
+    # A window that stands one byte after another in all their places grows into the same repeat.
+    repeats, shared = set(), set(map(tuple, windows.values()))
+    for places in shared - {tuple((row, at + 1) for row, at in own) for own in shared}:
+        if len(ids := {rows[row][0] for row, _ in places}) > 1:
+            start, end = 0, size
+            while agree(places, start - 1):
+                start -= 1
+            while agree(places, end):
+                end += 1
+            moved = tuple((row, at + start) for row, at in places)
+            repeats.add((end - start, min(ids - {None}), moved))
+    return Counter(
+        frozenset(Counter((length, first, rows[row][0], at) for row, at in places).items())
+        for length, first, places in repeats
+    )
+
+
+def listed_groups(docs, search):
+    groups = defaultdict(Counter)
+    for group, *occurrence in tuples(repeat_groups(docs, search)):
+        groups[group][tuple(occurrence)] += 1
+    return Counter(frozenset(own.items()) for own in groups.values())
+
+
 def marked(docs, search):
     return Counter(
         (
@@ -145,6 +181,25 @@ def test_a_long_passage_is_one_group(spark, search):
     )
 
 
+@pytest.mark.parametrize(
+    ("session", "search"), [("spark", RepeatSearch()), ("huge", RELAYED)], ids=["plain", "huge"]
+)
+def test_groups_equal_growing_every_shared_window(request, session, search):
+    rows = [*tangled_rows(), (7, f"{prose(1, 60)} again"), (None, f"Again {prose(2, 50)}")]
+    docs = with_clashing_columns(documents(request.getfixturevalue(session), rows))
+    found = listed_groups(docs.withColumn("holder", F.lit(0)), search)
+    assert found == groups_by_brute_force(rows, 50)
+
+
+def test_a_stretch_that_more_documents_hold_does_not_interrupt_a_passage(spark):
+    passage = prose(1, 900).encode("ascii", "ignore").decode()[:3000]
+    rows = [(1, f"<{passage}"), (2, f">>{passage}!"), (3, f"#{passage[500:2500]}#")]
+    found = repeat_groups(documents(spark, rows)).select("length", "doc_id", "start")
+    inner, outer = [(2000, 1, 501), (2000, 2, 502), (2000, 3, 1)], [(3000, 1, 1), (3000, 2, 2)]
+    assert sorted(tuples(found)) == inner + outer
+    assert tuples(repeat_groups(documents(spark, []))) == []
+
+
 def test_the_query_digests_what_a_table_of_all_windows_removes(spark, tmp_path):
     rows = [*odd_rows(), (100, f"é{prose(1, 60)} and {prose(2, 50)}è"), (101, "a" * 70)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
