@@ -53,6 +53,16 @@ class QualityRules:
 DEFAULT_RULES = QualityRules()
 
 
+@dataclass(frozen=True)
+class _ScreenedModel(ChainModel):
+    """Labels a line as content only if the model ``screen`` does too."""
+
+    screen: ChainModel
+
+    def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return super().decode(features, offsets) & self.screen.decode(features, offsets)
+
+
 def assess_quality(
     docs: DataFrame, model: ChainModel, rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -103,6 +113,7 @@ def train_line_model(
     good text looks like, and what it means that a line recurs. At most ``max_documents`` of these
     texts are used, with twice ``lines_per_document``. One with another number of labels than of
     lines is left out. An article can be junk too, so its lines are first judged by their shape.
+    That judgement also binds the fitted model: what pages teach never turns junk into content.
 
     Null ids and null labels are ignored, and of conflicting labels the lower counts. Without lines
     of both kinds there is nothing to learn, and the model labels every line as content.
@@ -139,7 +150,8 @@ def train_line_model(
     content = labelled[:, -1] > 0
     articles = offsets_of(run_sums(content, offsets))
     labelled[content, -1] = by_shape.decode(labelled[content, :-1], articles)
-    return _fitted(np.concatenate([inherited, labelled]))
+    fitted = _fitted(np.concatenate([inherited, labelled]))
+    return _ScreenedModel(fitted.weights, fitted.transitions, by_shape)
 
 
 def corpus_line_model(spark: SparkSession, source: str, max_documents: int = 2000) -> ChainModel:

@@ -24,9 +24,9 @@ from tests.support import bag, records, tuples
 NOTICE = "Accept our biscuits."
 
 
-@pytest.fixture(scope="module")
-def corpus(spark, data_dir):
-    return partial(read_corpus_table, spark, str(data_dir / "sf0.1"))
+@pytest.fixture(scope="module", params=["sf0.1", "sf0.01"])
+def corpus(request, spark, data_dir):
+    return partial(read_corpus_table, spark, str(data_dir / request.param))
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +87,8 @@ def test_labels_that_do_not_fit_their_lines_are_left_out(spark):
     assert not train_line_model(docs, labels, line_labels=lines).weights.any()
 
 
+# Only the larger corpus has more pages than the model is fitted to.
+@pytest.mark.parametrize("corpus", ["sf0.1"], indirect=True)
 def test_lines_of_held_out_pages_are_labelled_like_their_markup(corpus, page_lines, model):
     held_out = label_page_lines(corpus("pages").join(page_lines, "page_id", "left_anti"))
     assessed = records(assess_quality(held_out, model))
