@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads and shuffles, from its event log."""
+"""The rows that Spark reads, shuffles and writes, and its tasks' memory, from its event log."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    rows_written: int = 0
+    peak_task_bytes: int = 0
 
 
 @contextmanager
@@ -41,3 +43,5 @@ def metered(spark: SparkSession, folder: Path) -> Iterator[Work]:
         if metrics := json.loads(line).get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.rows_written += metrics["Output Metrics"]["Records Written"]
+            work.peak_task_bytes = max(work.peak_task_bytes, metrics["Peak Execution Memory"])
