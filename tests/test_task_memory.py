@@ -39,3 +39,10 @@ def test_maintaining_holds_neither_export_nor_feed_in_one_task(spark, roles, tmp
         removed = bag(maintenance.maintain_operational_database(session, roles).select("removed"))
     assert removed == {(False,): ROWS * 9 // 10, (True,): 1}
     assert work.peak_task_bytes < HALF_OF_THE_WIDE_ROWS
+
+
+def test_withdrawing_does_not_hold_the_export_in_one_task(spark, roles, tmp_path):
+    with metered(spark, tmp_path) as work:
+        result = bag(maintenance.withdraw_operational_deletes(spark, roles, table="Roles"))
+    assert result == {(ROWS, "Roles", 1, 0, True): 1}
+    assert work.peak_task_bytes < HALF_OF_THE_WIDE_ROWS
