@@ -46,3 +46,10 @@ def test_withdrawing_does_not_hold_the_export_in_one_task(spark, roles, tmp_path
         result = bag(maintenance.withdraw_operational_deletes(spark, roles, table="Roles"))
     assert result == {(ROWS, "Roles", 1, 0, True): 1}
     assert work.peak_task_bytes < HALF_OF_THE_WIDE_ROWS
+
+
+def test_deleting_does_not_hold_the_export_in_one_task(spark, roles, tmp_path):
+    with metered(spark, tmp_path) as work:
+        effects = maintenance.delete_operational_rows(spark, roles)
+    assert bag(effects.select("table_name", "removed", "accepted")) == {("Roles", 1, True): 1}
+    assert work.peak_task_bytes < HALF_OF_THE_WIDE_ROWS
