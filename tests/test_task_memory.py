@@ -4,7 +4,7 @@ import pytest
 
 from coachyard import Warehouse
 from coachyard.catalog.feeds import OPERATIONAL_ROWS
-from coachyard.plans import maintenance
+from coachyard.plans import export, maintenance
 from tests.meter import metered
 from tests.support import bag, deliver, session_with
 
@@ -53,3 +53,16 @@ def test_deleting_does_not_hold_the_export_in_one_task(spark, roles, tmp_path):
         effects = maintenance.delete_operational_rows(spark, roles)
     assert bag(effects.select("table_name", "removed", "accepted")) == {("Roles", 1, True): 1}
     assert work.peak_task_bytes < HALF_OF_THE_WIDE_ROWS
+
+
+def test_a_load_without_broadcasts_quarantines_whole_rows_in_small_tasks(
+    spark, roles, output, tmp_path
+):
+    session = session_with(spark, SMALL_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with metered(session, tmp_path) as work:
+        export.load_operational_database(session, roles, output)
+    warehouse = Warehouse(spark, output)
+    quarantined = warehouse.read(export.LOAD_QUARANTINE).select("row_id", "city", "outcome")
+    assert bag(quarantined) == {(n, "stray", "duplicate"): 1 for n in range(10, ROWS, 10)}
+    assert warehouse.read("Roles").count() == ROWS * 9 // 10 + 1
+    assert work.peak_task_bytes < HALF_OF_THE_WIDE_ROWS
