@@ -4,7 +4,7 @@ import pytest
 
 from coachyard import Warehouse
 from coachyard.catalog.feeds import OPERATIONAL_ROWS
-from coachyard.plans import export, maintenance
+from coachyard.plans import export, maintenance, settlement
 from tests.meter import metered
 from tests.support import bag, deliver, session_with
 
@@ -66,3 +66,9 @@ def test_a_load_without_broadcasts_quarantines_whole_rows_in_small_tasks(
     assert bag(quarantined) == {(n, "stray", "duplicate"): 1 for n in range(10, ROWS, 10)}
     assert warehouse.read("Roles").count() == ROWS * 9 // 10 + 1
     assert work.peak_task_bytes < HALF_OF_THE_WIDE_ROWS
+
+
+def test_settling_does_not_hold_the_export_in_one_task(spark, roles, tmp_path):
+    with metered(spark, tmp_path) as work:
+        assert settlement.settle_cancelled_trips(spark, roles).isEmpty()
+    assert work.peak_task_bytes < HALF_OF_THE_WIDE_ROWS
