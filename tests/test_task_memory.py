@@ -4,7 +4,7 @@ import pytest
 
 from coachyard import Warehouse
 from coachyard.catalog.feeds import OPERATIONAL_ROWS
-from coachyard.plans import export, maintenance, settlement
+from coachyard.plans import deriving, export, maintenance, settlement
 from tests.meter import metered
 from tests.support import bag, deliver, session_with
 
@@ -72,3 +72,11 @@ def test_settling_does_not_hold_the_export_in_one_task(spark, roles, tmp_path):
     with metered(spark, tmp_path) as work:
         assert settlement.settle_cancelled_trips(spark, roles).isEmpty()
     assert work.peak_task_bytes < HALF_OF_THE_WIDE_ROWS
+
+
+def test_deriving_does_not_hold_the_export_in_one_task(spark, tmp_path):
+    rows = [{"row_id": n, "table_name": "Tickets", "ticket_id": n} for n in range(ROWS)]
+    source = deliver(tmp_path / "extract", operational_rows=rows)
+    with metered(spark, tmp_path) as work:
+        assert deriving.derive_reporting_tables(spark, source).isEmpty()
+    assert work.peak_task_bytes < HALF_OF_THE_WIDE_ROWS
