@@ -80,3 +80,10 @@ def test_deriving_does_not_hold_the_export_in_one_task(spark, tmp_path):
     with metered(spark, tmp_path) as work:
         assert deriving.derive_reporting_tables(spark, source).isEmpty()
     assert work.peak_task_bytes < HALF_OF_THE_WIDE_ROWS
+
+
+def test_validating_the_export_writes_no_copy_of_it(spark, roles, tmp_path):
+    with metered(spark, tmp_path) as work:
+        broken = export.validate_operational_export(spark, roles).where("violations > 0")
+        assert bag(broken.select("table_name", "violations")) == {("Roles", ROWS // 10): 1}
+    assert work.rows_written == 0
