@@ -5,6 +5,9 @@ numbered slots: slot 0 counts the rows that hold a value, and each further slot
 reference that name it. A value held twice breaks the unique rule, and a value held by none breaks
 every reference that names it. Checks ride along as one more key, which no row holds and whose
 value lists the checks that a row fails.
+
+Most values are used once or twice, so a task that tallied what it scans would hold all its input.
+Large tables are therefore sampled in one more scan, and their uses dealt out before being tallied.
 """
 
 from __future__ import annotations
@@ -13,13 +16,14 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachyard.catalog.rules import Check, ForeignKey, Rule, Unique
 from coachyard.catalog.table import Catalog, Table
 from coachyard.operators.literals import literal_rows
 from coachyard.operators.mutations import union_all
+from coachyard.operators.sizing import salted_parts
 from coachyard.operators.validation import comparable_sql
 from coachyard.policy import BUSINESS_DATE
 
@@ -28,6 +32,9 @@ _NumberedRules = Mapping[int, tuple[Table, Rule]]
 _Slots = dict[tuple[Table, tuple[str, ...]], list[int | None]]
 
 _FAILED_CHECKS = -1
+_VALUE = ("key_no", "number", "text")
+# The room that a value and its entry in a hash table take beside its tally, counted in columns.
+_VALUE_WIDTH = 12
 
 
 def count_violations(
@@ -94,9 +101,30 @@ def _use_sql(key_no: int, slot: int, number: str = "NULL", text: str = "NULL") -
     )
 
 
+def _tallies(uses: DataFrame, width: int) -> DataFrame:
+    """Each value's ``tally`` of uses by slot. Values that break the same rules may be summed."""
+
+    def per_slot(sql: str) -> Column:
+        return F.expr(f"array({', '.join(map(sql.format, range(width)))}) AS tally")
+
+    # Only a hot value has several tallies. Of any other it is enough to know whether it is held.
+    return (
+        salted_parts(uses, _VALUE, width + _VALUE_WIDTH)
+        .groupBy(*_VALUE, "salt")
+        .agg(per_slot("count_if(slot = {})"))
+        .where("salt IS NOT NULL OR tally[0] <> 1")
+        .groupBy(
+            "key_no",
+            F.expr("IF(salt IS NOT NULL, number, NULL) AS number"),
+            F.expr(f"IF(salt IS NOT NULL OR key_no = {_FAILED_CHECKS}, text, NULL) AS text"),
+            F.expr("IF(salt IS NULL, tally[0] > 0, NULL) AS held"),
+        )
+        .agg(per_slot("sum(tally[{}])"))
+    )
+
+
 def _broken_rules(uses: DataFrame, slots: _Slots) -> DataFrame:
     width = max([2, *map(len, slots.values())])
-    tally = ", ".join(f"count_if(slot = {slot})" for slot in range(width))
     padded = [numbers + [None] * (width - len(numbers)) for numbers in slots.values()]
     tested = ", ".join(str(number or "NULL") for numbers in padded for number in numbers)
     rule_numbers = (
@@ -104,9 +132,7 @@ def _broken_rules(uses: DataFrame, slots: _Slots) -> DataFrame:
         f" array(get(array({tested}), key_no * {width} + slot)))"
     )
     return (
-        uses.where("slot = 0 OR number IS NOT NULL OR text <> ''")
-        .groupBy("key_no", "number", "text")
-        .agg(F.expr(f"array({tally}) AS tally"))
+        _tallies(uses.where("slot = 0 OR number IS NOT NULL OR text <> ''"), width)
         .where("tally[0] <> 1")
         .selectExpr("*", "posexplode(tally) AS (slot, violations)")
         .where("violations > 0 AND (slot = 0 OR tally[0] = 0)")

@@ -4,7 +4,7 @@ import pytest
 
 from coachyard import Warehouse
 from coachyard.catalog.feeds import OPERATIONAL_ROWS
-from coachyard.plans import deriving, export, maintenance, settlement
+from coachyard.plans import deriving, export, maintenance, operational, settlement
 from tests.meter import metered
 from tests.support import bag, deliver, session_with
 
@@ -87,3 +87,18 @@ def test_validating_the_export_writes_no_copy_of_it(spark, roles, tmp_path):
         broken = export.validate_operational_export(spark, roles).where("violations > 0")
         assert bag(broken.select("table_name", "violations")) == {("Roles", ROWS // 10): 1}
     assert work.rows_written == 0
+
+
+def test_validating_the_catalog_does_not_tally_a_whole_file_in_one_task(spark, tmp_path):
+    # Customer 0 is hot and present, trip 0 is hot and absent, and ticket 0 is held twice.
+    tickets = [
+        {"ticket_id": n % 199_999, "customer_id": n * (n % 2), "trip_id": n * (n % 3)}
+        for n in range(200_000)
+    ]
+    customers = [{"customer_id": n} for n in range(10)]
+    source = deliver(tmp_path / "extract", tickets=tickets, customers=customers)
+    session = session_with(spark, SMALL_TASKS)
+    with metered(session, tmp_path) as work:
+        counts = bag(operational.validate_operational_catalog(session, source))
+    assert counts == bag(operational.validate_operational_catalog(spark, source))
+    assert work.peak_task_bytes < 16_000_000
