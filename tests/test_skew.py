@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coachyard.operators.attribution import count_per_statement
 from coachyard.operators.identity import with_identity
-from coachyard.operators.joins import join_spread, lookup, narrowed, unseen
+from coachyard.operators.joins import join_spread, lookup, lookup_unsorted, narrowed, unseen
 from coachyard.operators.literals import literal_rows
 from coachyard.operators.ordered import OrderedGroups
 from coachyard.operators.sizing import HOT_KEY_ROWS, hot_keys, is_small, measured
@@ -50,6 +50,20 @@ def test_a_salted_join_equals_the_plain_join(huge, how, nulls_match):
     assert bag(lookup(rows, table, "key", how, nulls_match)) == bag(plain.drop("other"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_an_unsorted_join_equals_the_plain_join(either, how):
+    rows = skewed(either, 300)
+    table = literal_rows(either, "key int, tag string", [(0, "a"), (0, "b"), (None, "c"), (4, "d")])
+    plain = rows.join(table.withColumnRenamed("key", "other"), F.expr("key = other"), how)
+    assert bag(lookup_unsorted(rows, table, "key", how)) == bag(plain.drop("other"))
+
+
+def test_an_unsorted_join_spreads_a_hot_key_over_the_tasks(session):
+    session.conf.set("spark.coachyard.taskBytes", "400000")
+    table = session.range(90_000).selectExpr("id AS key", "-id AS tag")
+    assert largest_share(lookup_unsorted(skewed(session), table, "key")) < 0.2
+
+
 def test_salting_spreads_a_hot_key_over_the_tasks(session):
     rows, table = skewed(session), session.range(90_000).selectExpr("id AS key", "-id AS tag")
     assert largest_share(rows.join(table, "key", "left")) > 0.33
