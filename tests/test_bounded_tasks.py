@@ -2,7 +2,7 @@
 
 import pytest
 
-from coachyard.plans.row_facts import orphans
+from coachyard.plans.row_facts import orphans, with_fault
 from tests.meter import metered
 from tests.support import bag, session_with
 
@@ -33,3 +33,12 @@ def test_orphans_are_found_without_sorting_the_references(crowded, tmp_path):
         stray = bag(orphans(facts, "row_id", parents).select("row_id"))
     assert stray == {(0,): 1, (8,): 1}
     assert work.peak_task_bytes < MOST_TASK_BYTES
+
+
+def test_faults_are_marked_without_sorting_the_rows(crowded, tmp_path):
+    facts = numbered(crowded, "nullif(id, 0) AS row_id", "IF(id = 2, 'check', NULL) AS fault")
+    faulty = numbered(crowded, "nullif(id - id % 2, 0) AS row_id")
+    with metered(crowded, tmp_path) as work:
+        counts = bag(with_fault(facts, faulty, "row_id", "reference").groupBy("fault").count())
+    assert counts == {("check", 1): 1, ("reference", ROWS // 2 - 2): 1, (None, ROWS // 2 + 1): 1}
+    assert work.peak_task_bytes < MOST_TASK_BYTES
