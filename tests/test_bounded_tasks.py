@@ -2,7 +2,13 @@
 
 import pytest
 
+from coachyard import Warehouse
+from coachyard.catalog.feeds import OPERATIONAL_ROWS
+from coachyard.operators.literals import no_rows
+from coachyard.plans.export import LOAD_QUARANTINE, load_operational_database
 from coachyard.plans.row_facts import orphans, with_fault
+from coachyard.scratch import materialize_bulk
+from coachyard.sources.tables import Tables
 from tests.meter import metered
 from tests.support import bag, session_with
 
@@ -42,3 +48,22 @@ def test_faults_are_marked_without_sorting_the_rows(crowded, tmp_path):
         counts = bag(with_fault(facts, faulty, "row_id", "reference").groupBy("fault").count())
     assert counts == {("check", 1): 1, ("reference", ROWS // 2 - 2): 1, (None, ROWS // 2 + 1): 1}
     assert work.peak_task_bytes < MOST_TASK_BYTES
+
+
+def stored(session, table, *columns):
+    """Numbered rows of a table, whose other columns are null."""
+    rows = materialize_bulk(numbered(session, *columns))
+    return rows.unionByName(no_rows(session, table), allowMissingColumns=True)
+
+
+def test_a_load_parts_good_rows_from_failed_ones_without_sorting_them(crowded, output, tmp_path):
+    name = "IF(id % 10 = 0, NULL, 'role ' || id) AS role_name"
+    columns = ("id AS row_id", "'Roles' AS table_name", "id AS role_id", name)
+    export = {"operational_rows": stored(crowded, OPERATIONAL_ROWS, *columns)}
+    with metered(crowded, tmp_path) as work:
+        load_operational_database(crowded, Tables(crowded, frames=export), output)
+    warehouse = Warehouse(crowded, output)
+    quarantined = warehouse.read(LOAD_QUARANTINE).select("role_id", "outcome")
+    assert bag(quarantined) == {(n, "not_null"): 1 for n in range(0, ROWS, 10)}
+    assert warehouse.read("Roles").count() == ROWS * 9 // 10
+    assert work.peak_task_bytes < MOST_TASK_BYTES
