@@ -96,8 +96,9 @@ def salted_parts(rows: DataFrame, key: Sequence[str], width: int) -> DataFrame:
     sampled, and :func:`dealt_out` first. The salt is null except for hot keys, which are spread
     over several groups that the caller must merge.
     """
+    unsalted = rows.withColumn("salt", F.lit(None).cast("int"))
     if input_bytes(rows) <= task_bytes(rows.sparkSession):
-        return rows.withColumn("salt", F.lit(None).cast("int"))
+        return unsalted
     hot_rows = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
     largest = dict(
@@ -110,6 +111,9 @@ def salted_parts(rows: DataFrame, key: Sequence[str], width: int) -> DataFrame:
         .take(_MAX_HOT_KEYS + 1)
     )
     count = round(largest.pop(None, 0) / fraction)
+    if not largest:
+        # Spark would not see that parts cut by a constant salt suit the groups, and shuffle again.
+        return dealt_out(unsalted, count, *key, width=width)
     salt = F.when(F.xxhash64(*key).isin(list(largest)), F.spark_partition_id())
     return dealt_out(rows.withColumn("salt", salt), count, *key, "salt", width=width)
 

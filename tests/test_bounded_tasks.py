@@ -4,6 +4,8 @@ import pytest
 
 from coachyard import Warehouse
 from coachyard.catalog.feeds import OPERATIONAL_ROWS
+from coachyard.catalog.operational import OPERATIONAL
+from coachyard.operators.census import count_violations
 from coachyard.operators.literals import no_rows
 from coachyard.plans.export import LOAD_QUARANTINE, load_operational_database
 from coachyard.plans.row_facts import orphans, with_fault
@@ -67,3 +69,13 @@ def test_a_load_parts_good_rows_from_failed_ones_without_sorting_them(crowded, o
     assert bag(quarantined) == {(n, "not_null"): 1 for n in range(0, ROWS, 10)}
     assert warehouse.read("Roles").count() == ROWS * 9 // 10
     assert work.peak_task_bytes < MOST_TASK_BYTES
+
+
+def test_keys_of_which_none_is_hot_are_tallied_in_parts_after_one_shuffle(crowded, tmp_path):
+    table = OPERATIONAL["Refunds"]
+    refunds = {table.name: stored(crowded, table, "greatest(id, 1) AS refund_id")}
+    with metered(crowded, tmp_path) as work:
+        counts = count_violations(refunds, OPERATIONAL, [(table, table.all_rules[0])])
+        assert bag(counts.select("violations")) == {(2,): 1}
+    assert work.peak_task_bytes < MOST_TASK_BYTES
+    assert work.rows_shuffled < ROWS * 1.1
