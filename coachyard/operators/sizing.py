@@ -64,7 +64,13 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def dealt_out(rows: DataFrame, count: int, *key: str, width: int | None = None) -> DataFrame:
-    """About ``count`` rows, partitioned by ``key`` so that a task can sort or group its part.
+    """About ``count`` rows, partitioned by ``key`` into their :func:`task_parts`."""
+    parts = task_parts(rows, count, width)
+    return rows.repartition(parts, *key) if parts > 1 else rows
+
+
+def task_parts(rows: DataFrame, count: int, width: int | None = None) -> int:
+    """Into how many parts about ``count`` rows must be cut for a task to sort or group one.
 
     Spark sizes tasks by compressed bytes, which says little about rows of mostly nulls or zeros.
     Here a row counts as ``width`` columns, by default its own. A very large job gets as many parts
@@ -73,9 +79,9 @@ def dealt_out(rows: DataFrame, count: int, *key: str, width: int | None = None)
     spark = rows.sparkSession
     parts = -(-count * (width or len(rows.columns)) * _BYTES_PER_COLUMN // task_bytes(spark))
     if parts <= 1:
-        return rows
+        return 1
     most = max(shuffle_partitions(rows), _UNBUFFERED_PARTITIONS)
-    return rows.repartition(min(max(parts, spark.sparkContext.defaultParallelism), most), *key)
+    return min(max(parts, spark.sparkContext.defaultParallelism), most)
 
 
 def hash_parts(rows: DataFrame) -> int:

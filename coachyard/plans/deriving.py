@@ -12,9 +12,10 @@ from coachyard.catalog.operational import CABIN_TYPES
 from coachyard.catalog.reporting import REPORTING
 from coachyard.functions.text import folded, is_any_of
 from coachyard.operators.conform import complete_rows
-from coachyard.operators.joins import Lookup, lookup, lookup_all
+from coachyard.operators.joins import Lookup, lookup, lookup_all, lookup_unsorted
 from coachyard.operators.literals import literal_rows, no_rows
 from coachyard.operators.ranking import top_per_group
+from coachyard.operators.sizing import dealt_out
 from coachyard.plans.export import loaded_tables
 from coachyard.plans.loading import store_reporting_tables
 from coachyard.policy import BUSINESS_DATE, LAST_SECOND_OF_DAY, WEEKEND_DAYS, WORKING_DAYS
@@ -56,7 +57,7 @@ def derive_reporting_tables(
     trips = lookup_all(
         warehouse.read("trips"), [Lookup(buses, ["bus_id"]), Lookup(routes, ["route_id"])]
     )
-    return lookup(warehouse.read("tickets"), trips, "trip_id").select(
+    return lookup_unsorted(warehouse.read("tickets"), trips, "trip_id").select(
         *("ticket_id", "customer_id", "purchase_date", "boarding_date", "boarding_time"),
         *("cabin_type_id", "discount_id", "final_price", "trip_id", "trip_date"),
         *("start_time_actual", *buses.columns, *routes.columns),
@@ -115,15 +116,16 @@ def _tickets(database: Mapping[str, DataFrame]) -> DataFrame:
     departures = database["Trips"].select("trip_id", "trip_date", "departure_time")
     cabin_type = _number_of("cabin_type", CABIN_TYPES).alias("cabin_type_id")
     largest_first = (F.desc("applied_value"), "discount_id")
-    discounts = top_per_group(database["TicketDiscounts"], "ticket_id", 1, *largest_first)
+    granted = database["TicketDiscounts"]
+    # A ticket has each discount at most once, so none has enough rows to burden a task.
+    granted = dealt_out(granted, granted.count(), "ticket_id")
+    discounts = top_per_group(granted, "ticket_id", 1, *largest_first)
     sold = database["Tickets"].where(is_any_of("status", ["Active", "Used"]))
     used = is_any_of("status", ["Used"])
-    details = [
-        Lookup(database["Cabins"].select("cabin_id", cabin_type), ["cabin_id"]),
-        Lookup(departures, ["trip_id"]),
-        Lookup(discounts.select("ticket_id", "discount_id"), ["ticket_id"]),
-    ]
-    return lookup_all(sold, details).withColumns(
+    sold = lookup_unsorted(sold, database["Cabins"].select("cabin_id", cabin_type), "cabin_id")
+    sold = lookup_unsorted(sold, departures, "trip_id")
+    sold = lookup_unsorted(sold, discounts.select("ticket_id", "discount_id"), "ticket_id")
+    return sold.withColumns(
         {
             "boarding_date": F.when(used, F.col("trip_date")),
             "boarding_time": F.when(used, F.col("departure_time")),

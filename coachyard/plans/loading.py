@@ -15,6 +15,7 @@ from coachyard.catalog.table import Table
 from coachyard.operators.conform import complete_rows
 from coachyard.operators.joins import narrowed
 from coachyard.operators.mutations import latest_rows, newer_rows, union_all
+from coachyard.operators.sizing import task_parts
 from coachyard.operators.validation import LOADED, screen
 from coachyard.plans.journal import feed_mark
 from coachyard.plans.operational import MONEY_TABLES, money_rows
@@ -48,7 +49,11 @@ def load_reporting_tables(
 
 def store_reporting_tables(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
     """Replace the twelve tables in one commit, and forget what jobs recorded about the old ones."""
-    in_order = tables["tickets"].repartitionByRange("purchase_date", "ticket_id")
+    sold, order = tables["tickets"], ("purchase_date", "ticket_id")
+    if (parts := task_parts(sold, sold.count())) > 1:
+        in_order = sold.repartitionByRange(parts, *order)
+    else:
+        in_order = sold.repartitionByRange(*order)
     tables = tables | {"tickets": in_order.sortWithinPartitions("purchase_date")}
     warehouse.commit(
         {

@@ -7,6 +7,7 @@ from coachyard.catalog.feeds import OPERATIONAL_ROWS
 from coachyard.catalog.operational import OPERATIONAL
 from coachyard.operators.census import count_violations
 from coachyard.operators.literals import no_rows
+from coachyard.plans.deriving import derive_reporting_tables
 from coachyard.plans.export import LOAD_QUARANTINE, load_operational_database
 from coachyard.plans.row_facts import orphans, with_fault
 from coachyard.scratch import materialize_bulk
@@ -79,3 +80,19 @@ def test_keys_of_which_none_is_hot_are_tallied_in_parts_after_one_shuffle(crowde
         assert bag(counts.select("violations")) == {(2,): 1}
     assert work.peak_task_bytes < MOST_TASK_BYTES
     assert work.rows_shuffled < ROWS * 1.1
+
+
+def test_tickets_are_derived_and_ordered_in_parts(crowded, tmp_path):
+    columns = {
+        "Tickets": ("id AS ticket_id", "id AS trip_id", "id AS cabin_id", "'Used' AS status"),
+        "TicketDiscounts": ("id DIV 2 AS ticket_id", "id % 2 AS discount_id"),
+        "Trips": ("id AS trip_id", "60 AS departure_time"),
+        "Cabins": ("id AS cabin_id", "'VIP' AS cabin_type"),
+    }
+    database = {name: no_rows(crowded, table) for name, table in OPERATIONAL.items()}
+    database |= {name: stored(crowded, OPERATIONAL[name], *own) for name, own in columns.items()}
+    with metered(crowded, tmp_path) as work:
+        tickets = derive_reporting_tables(crowded, Tables(crowded, frames=database))
+        counts = bag(tickets.groupBy("boarding_time", "cabin_type_id", "discount_id").count())
+    assert counts == {(60, 3, 0, ROWS // 2): 1, (60, 3, None, ROWS // 2): 1}
+    assert work.peak_task_bytes < MOST_TASK_BYTES
